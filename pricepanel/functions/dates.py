@@ -7,8 +7,7 @@ MONDAY = 1
 SUNDAY = 7
 
 MINUTE_MICROS = 60_000_000
-HOUR_MICROS = 60 * MINUTE_MICROS
-DAY_MICROS = 24 * HOUR_MICROS
+DAY_MICROS = 24 * 60 * MINUTE_MICROS
 
 # Full weekday names from Monday and month names from January, by language.
 DAY_NAMES = {
@@ -93,4 +92,7 @@ def period_bounds(day: Column, period: str = "month") -> tuple[Column, Column]:
 
 def wall_clock_micros(time: str) -> Column:
     """Microseconds from 1970-01-01 00:00 to a timestamp without time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+    day = F.col(time).cast("date")
+    # An interval casts to whole seconds, so stretch the time of day until those are microseconds.
+    time_of_day = (F.col(time) - day.cast("timestamp_ntz")) * 1_000_000
+    return F.unix_date(day) * DAY_MICROS + time_of_day.cast("long")

@@ -33,6 +33,7 @@ from pricepanel.plans.reports import (
     market_median,
     monthly_run,
     picks,
+    tracing,
 )
 from pricepanel.plans.tax import flags, prices
 from pricepanel.streaming import (
@@ -49,6 +50,7 @@ JOBS: dict[str, Job] = {
     job.__name__: job
     for job in (
         calendar.calendar_for_observed_years,
+        calendar.daily_arrivals,
         corrected.price_history_corrected,
         corrected.price_evolution_corrected,
         evolution.price_evolution,
@@ -58,6 +60,12 @@ JOBS: dict[str, Job] = {
         monthly_run.monthly_reports_run,
         picks.two_level_price_pick,
         picks.ranked_price_frequencies,
+        tracing.competitor_memberships,
+        tracing.median_window_months,
+        tracing.reported_tax_flags,
+        tracing.price_history_unfilled,
+        tracing.price_history_origins,
+        tracing.price_evolution_staleness,
         archive.observation_archive_refresh,
         feed.price_feed_load,
         incremental_history.price_history_incremental_refresh,

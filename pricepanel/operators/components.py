@@ -45,5 +45,5 @@ def _merge_roots(links: DataFrame) -> DataFrame:
     """Keep each node's link to its smallest root, and link its other roots to that one."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     member = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = join_lookup(links, smallest, ["node"], "inner")
+    joined = join_lookup(links, smallest, ["node"])
     return joined.select(member.alias("node"), F.col("smallest").alias("root")).distinct()

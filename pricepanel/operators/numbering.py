@@ -22,7 +22,7 @@ def global_row_id(
     """Number the rows by ``keys``, then ``order``: ``id`` over all, ``position`` in each series."""
     numbered = running_totals(rows, keys, order, {position: row_position()}, Ties.MANY)
     offsets = series_offsets(rows.groupBy(*keys).count(), keys).drop("count")
-    joined = join_lookup(numbered, offsets, keys, "inner", match_nulls=True)
+    joined = join_lookup(numbered, offsets, keys, match_nulls=True)
     return joined.withColumn("id", F.col("rows_before") + F.col(position)).drop("rows_before")
 
 

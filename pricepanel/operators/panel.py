@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.months import month_of, period_of
+from pricepanel.operators.lookups import join_lookup
 
 Axis = Sequence[int | None]
 
@@ -56,17 +57,33 @@ def densify_panel(series: DataFrame, months: Axis) -> DataFrame:
     return series.withColumn("period", F.explode(axis_array(months)))
 
 
-def spread_to_later_months(rows: DataFrame, months: int, year_to_date: bool = False) -> DataFrame:
-    """Move each row to every later ``period`` whose look-back window holds it.
+def lookback_reach(months: int, year_to_date: bool = False) -> tuple[Column, Column]:
+    """The first and the last month whose look-back window holds a row's ``period``.
 
     A month looks back ``months`` months, or with ``year_to_date`` to January if that is further.
-    It never sees itself. This turns a range join into a plain grouping.
+    It never sees itself.
     """
     if months < 1:
         raise ValueError(f"a look-back needs at least one month, not {months}")
     period = F.col("period")
     reach = F.greatest(F.lit(months), 12 - month_of(period)) if year_to_date else months
-    return rows.withColumn("period", F.explode(F.sequence(period + 1, period + reach)))
+    return period + 1, period + reach
+
+
+def spread_to_later_months(rows: DataFrame, months: int, year_to_date: bool = False) -> DataFrame:
+    """Move each row to every later ``period`` that looks back on it."""
+    return rows.withColumn("period", F.explode(F.sequence(*lookback_reach(months, year_to_date))))
+
+
+def lookback_join(
+    rows: DataFrame, targets: DataFrame, keys: Sequence[str], months: int, year_to_date: bool
+) -> DataFrame:
+    """Each row once for every target with its keys that looks back on it, in that ``period``.
+
+    This is a range join done as an equi-join, so rows never meet targets outside their reach.
+    """
+    spread = spread_to_later_months(rows, months, year_to_date)
+    return join_lookup(spread, targets, [*keys, "period"], "left_semi")
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

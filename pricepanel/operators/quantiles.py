@@ -15,9 +15,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.functions.months import year_of
 from pricepanel.operators.frequencies import FREQUENCY, value_frequencies
 from pricepanel.operators.lookups import join_lookup
-from pricepanel.operators.panel import spread_to_later_months
+from pricepanel.operators.panel import lookback_reach
 from pricepanel.operators.running import Reach, Running, Scan, Ties, per_series
 
 _HALF = Decimal("0.5")
@@ -35,7 +36,10 @@ class Ranks:
     def totals(self) -> dict[str, Running]:
         """What a scan in order of the value must add before the other methods can be used."""
         weight = F.col(self._weight)
-        return {self.through: Running("sum", weight), self.size: Running("sum", weight, Reach.WHOLE)}
+        return {
+            self.through: Running("sum", weight),
+            self.size: Running("sum", weight, Reach.WHOLE),
+        }
 
     def quantile(self, fraction: float) -> Column:
         """Aggregate: the value at position ``fraction * (size - 1)``, counted from 0."""
@@ -156,13 +160,23 @@ def trailing_quantiles(
     months: int,
     year_to_date: bool,
     size: str,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Quantiles over the look-back window of every ``period`` that has a row in its window.
 
-    ``counts`` is per key and ``period``. Monthly quantiles cannot be combined, but counts can.
+    ``counts`` is per key and ``period``. Monthly quantiles cannot be combined, but counts can. A
+    count is shuffled once per year that looks back on it, and copied to its months only afterwards.
     """
-    windows = spread_to_later_months(counts, months, year_to_date)
-    return weighted_quantiles(windows, [*keys, "period"], value, fractions, size)
+    first, last = lookback_reach(months, year_to_date)
+    yearly = counts.withColumn("_year", F.explode(F.sequence(year_of(first), year_of(last))))
+    january = F.col("_year").cast("long") * 12
+    targets = F.sequence(F.greatest(first, january), F.least(last, january + 11))
+    summarise = _summariser([*keys, "_year", "period"], value, fractions, size, also, Ties.FEW)
+
+    def summarise_months(rows: DataFrame, scan: Scan) -> DataFrame:
+        return summarise(rows.withColumn("period", F.explode(targets)), scan).drop("_year")
+
+    return per_series(yearly, [*keys, "_year"], summarise_months, counted_by=value)
 
 
 def median_and_deviation(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

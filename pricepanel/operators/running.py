@@ -137,8 +137,10 @@ def per_series(
 
     The scans of ordinary series share one shuffle, however many ``compute`` makes.
     """
+    if not keys:
+        return compute(rows, in_slices)
     ordinary, oversized = split_oversized(rows, keys, counted_by)
-    result = compute(ordinary, in_window)
+    result = compute(ordinary.repartition(*keys), in_window)
     return result if oversized is None else result.unionByName(compute(oversized, in_slices))
 
 
@@ -172,4 +174,4 @@ def _scan_distinct_positions(rows, keys, order, totals) -> DataFrame:
     )
     of_points = {name: replace(total, value=F.col(name)) for name, total in totals.items()}
     scanned = in_slices(points, keys, order, of_points)
-    return join_lookup(rows.drop(*totals), scanned, position, "inner", match_nulls=True)
+    return join_lookup(rows.drop(*totals), scanned, position, match_nulls=True)

@@ -12,9 +12,11 @@ from pricepanel.plans.loads.revisions import RevisedPriceList
 from pricepanel.plans.reports.history import (
     HISTORY_INPUTS,
     HistoryRules,
-    history_panel,
+    filled_history,
     present_history,
+    relate_products,
 )
+from pricepanel.plans.shared.observations import PRODUCT_MONTH
 from pricepanel.sources.inputs import Source, scan_tables
 from pricepanel.sources.loads import arrived, time_of_mark, yearly_marks
 from pricepanel.sources.staging import output_folder, temporary_staging
@@ -24,6 +26,8 @@ from pricepanel.sources.tables import DELETED, KeyedTable, StoredTable
 # known by its product, its month and its position within that month.
 ROW_KEY = ["product_id", "year", "month", "month_row"]
 
+_FINGERPRINT = "fingerprint"
+
 
 class IncrementalHistory:
     """The stored price history, its change feed, and the medians and price list behind them."""
@@ -53,38 +57,38 @@ class IncrementalHistory:
         """The report's 31 columns, then the kind and the load of each row's last change."""
         numbered = global_row_id(self.rows.read(), ["product_id"], ROW_KEY[1:], "product_row")
         numbers = ["id", "product_row"]
-        return numbered.select(*numbers, *numbered.drop(*numbers, "month_row").columns)
+        others = numbered.drop(*numbers, "month_row", _FINGERPRINT).columns
+        return numbered.select(*numbers, *others)
 
     def changes(self) -> DataFrame:
-        """Each ``insert``, ``update`` and ``delete`` so far; a deletion shows the old values."""
-        return self.feed.read()
+        """Each ``insert``, ``update`` and ``delete`` so far; a deletion has only its key."""
+        return self.feed.read().drop(_FINGERPRINT)
 
     def _wanted_rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The report as it should be now. Stored medians stand in for the observations."""
         rules = HistoryRules()
         current = {**tables, "list_prices": self.price_list.entries()}
-        panel = history_panel(current, self.market.medians.read(), self.market.months(), rules)
-        rows = present_history(panel, rules)
-        keyed = running_totals(rows, ROW_KEY[:3], ["product_row"], {"month_row": row_position()})
-        return keyed.drop("id", "product_row")
+        rows = filled_history(current, self.market.medians.read(), self.market.months(), rules)
+        rows = running_totals(rows, PRODUCT_MONTH, ["product_row"], {"month_row": row_position()})
+        rows = present_history(relate_products(rows, current, rules), rules, also=["month_row"])
+        rows = rows.drop("id", "product_row")
+        return rows.withColumn(_FINGERPRINT, F.unhex(F.md5(F.to_json(F.struct("*")))))
 
     def _changes(self, wanted: DataFrame) -> DataFrame:
+        """Compare fingerprints, so that only the keys of the stored rows need to be read."""
         if not self.rows.exists:
             return wanted.withColumn("change", F.lit("insert"))
-
-        def packed(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(F.struct(*ROW_KEY).alias("key"), F.struct(wanted.columns).alias(name))
-
-        pairs = packed(wanted, "new").join(packed(self.rows.read(), "old"), "key", "full")
+        key = F.struct(*ROW_KEY).alias("key")
+        old = self.rows.read().select(key, F.col(_FINGERPRINT).alias("stored"))
+        pairs = wanted.select("*", key).join(old, "key", "full")
         change = (
-            F.when(F.col("old").isNull(), "insert")
-            .when(F.col("new").isNull(), "delete")
+            F.when(F.col("stored").isNull(), "insert")
+            .when(F.col(_FINGERPRINT).isNull(), "delete")
             .otherwise("update")
         )
-        differing = pairs.where("new IS DISTINCT FROM old")
-        return differing.withColumn("row", F.coalesce("new", "old")).select(
-            "row.*", change.alias("change")
-        )
+        differing = pairs.where(~F.col(_FINGERPRINT).eqNullSafe(F.col("stored")))
+        keys = {name: F.col("key")[name] for name in ROW_KEY}
+        return differing.withColumns({**keys, "change": change}).drop("key", "stored")
 
     def _catch_up_with_feed(self) -> None:
         if self.feed.exists:

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from pricepanel.functions.months import year_and_month
 from pricepanel.operators.frequencies import FREQUENCY, value_frequencies
 from pricepanel.operators.lookups import join_lookup
-from pricepanel.operators.panel import distinct_months, in_months, spread_to_later_months
+from pricepanel.operators.panel import (
+    distinct_months,
+    in_months,
+    lookback_join,
+    spread_to_later_months,
+)
 from pricepanel.operators.quantiles import weighted_median
 from pricepanel.plans.reports.market_median import LOOKBACK_MONTHS
 from pricepanel.plans.shared.observations import PRODUCT_MONTH, with_period
@@ -56,7 +61,8 @@ class IncrementalMedians:
         seen = counts.where(in_months(later)).groupBy(PRODUCT_MONTH)
         seen = seen.agg(F.bool_and("is_new").alias("first_seen"))
         new_prices = new.where(F.col(FREQUENCY) > 0).select(PRODUCT_MONTH).distinct()
-        grown = _to_windows(new_prices).distinct().withColumn("grown", F.lit(True))
+        grown = spread_to_later_months(new_prices, LOOKBACK_MONTHS, year_to_date=True)
+        grown = grown.distinct().withColumn("grown", F.lit(True))
         due = seen.join(grown, PRODUCT_MONTH, "left").where("first_seen OR grown")
         due = stage_result(due.select(PRODUCT_MONTH), "due_medians")
 
@@ -64,7 +70,7 @@ class IncrementalMedians:
         last_received = F.max("last_received_at").alias("last_received_at")
         prices = counts.where(in_months(earlier) & (F.col(FREQUENCY) > 0))
         prices = value_frequencies(prices, PRODUCT_MONTH, "amount", FREQUENCY, [last_received])
-        windows = join_lookup(_to_windows(prices), due, PRODUCT_MONTH, "left_semi")
+        windows = lookback_join(prices, due, ["product_id"], LOOKBACK_MONTHS, year_to_date=True)
         return weighted_median(
             windows, PRODUCT_MONTH, "amount", "median_amount", "price_count", [last_received]
         )
@@ -100,9 +106,5 @@ def _count_prices(load: DataFrame, outlets: DataFrame) -> DataFrame:
     return value_frequencies(rows, PRODUCT_MONTH, "amount", also=[last_received])
 
 
-def _to_windows(rows: DataFrame) -> DataFrame:
-    return spread_to_later_months(rows, LOOKBACK_MONTHS, year_to_date=True)
-
-
 def _shifted(months: list[int], steps: range) -> list[int]:
     return sorted({month + step for month in months for step in steps})

@@ -55,7 +55,7 @@ class RevisedPriceList:
 
 
 def list_price_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Merge the corrections into the stored price list: update, insert and delete by code and month.
+    """Merge corrections into the stored price list: update, insert and delete by code and month.
 
     The result does not depend on the order or the batches in which the corrections come.
     """

@@ -72,7 +72,10 @@ def chained_price_index(spark: SparkSession, source: Source) -> DataFrame:
     classes = scan_table(spark, source, "products").select("product_id", "atc1").dropna()
     item_history = Window.partitionBy(ITEM).orderBy("period")
     steps = item_medians(scan_table(spark, source, "price_obs")).withColumns(
-        {"old_price": F.lag("price").over(item_history), "since": F.lag("period").over(item_history)}
+        {
+            "old_price": F.lag("price").over(item_history),
+            "since": F.lag("period").over(item_history),
+        }
     )
     plausible = F.expr("2 * price >= old_price AND price <= 2 * old_price")
     change = F.when(plausible, F.log(ratio("price", "old_price")))

@@ -38,10 +38,10 @@ def observation_numbering(spark: SparkSession, source: Source) -> DataFrame:
 
     series = stage_result(series_offsets(rows.groupBy(ITEM).count(), ITEM), "series_offsets")
     products = series.groupBy("product_id").agg(F.min("rows_before").alias("before_product"))
-    offsets = join_lookup(series, products, ["product_id"], "inner", match_nulls=True)
+    offsets = join_lookup(series, products, ["product_id"], match_nulls=True)
 
     position = F.col("rows_before") + F.col("series_row")
-    return join_lookup(numbered, offsets, ITEM, "inner", match_nulls=True).select(
+    return join_lookup(numbered, offsets, ITEM, match_nulls=True).select(
         position.alias("id"),
         (position - F.col("before_product")).alias("product_row"),
         "series_row",

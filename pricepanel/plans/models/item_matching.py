@@ -86,20 +86,21 @@ def _strength(text: str) -> Column:
 
 def _catalogue_words(products: DataFrame) -> DataFrame:
     """One row per ``word`` of a product's name, with its ``place`` and the product's details."""
+    name = F.coalesce("product_name", "active_ingredient")
     return products.select(
         "product_id",
         _strength("strength").alias("strength"),
         F.get(_words("dosage_form"), 0).alias("form"),
         F.col("units_per_pack").cast("string").alias("pack"),
         F.try_element_at(_words("laboratory"), F.lit(-1)).alias("maker"),
-        F.posexplode(_words(F.coalesce("product_name", "active_ingredient"))).alias("place", "word"),
+        F.posexplode(_words(name)).alias("place", "word"),
     )
 
 
 def _item_words(items: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per item and catalogue ``word`` that it seems to name, with the item's details."""
-    words = items.select("partner_code", F.posexplode(_words("partner_desc")).alias("at", "written"))
-    words = stage_result(words, "item_words")
+    each_word = F.posexplode(_words("partner_desc")).alias("at", "written")
+    words = stage_result(items.select("partner_code", each_word), "item_words")
 
     terms = catalogue.unpivot([], ["form", "maker"], "detail", "written").distinct()
     spelled_out = words.replace(SHORT_FORMS, subset=["written"])

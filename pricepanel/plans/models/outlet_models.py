@@ -52,7 +52,9 @@ def outlet_segment_prediction(spark: SparkSession, source: Source) -> DataFrame:
         return outlets.select(*register.columns, unknown.alias("predicted_segment"))
     labels = StringIndexer(inputCol="known_segment", outputCol="label").fit(training)
     model = NaiveBayes(modelType="gaussian").fit(labels.transform(training))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_segment", labels=labels.labels)
+    names = IndexToString(
+        inputCol="prediction", outputCol="predicted_segment", labels=labels.labels
+    )
     return names.transform(model.transform(outlets)).select(*register.columns, "predicted_segment")
 
 
@@ -80,7 +82,7 @@ def outlet_pricing_clusters(spark: SparkSession, source: Source, seed: int = 1)
 def _against_market(spark: SparkSession, source: Source) -> DataFrame:
     """Priced observations with the ``median_amount`` of their product and month."""
     rows = priced_at_outlets(scan_table(spark, source, "price_obs"))
-    return join_lookup(rows, monthly_medians(rows), PRODUCT_MONTH, "inner")
+    return join_lookup(rows, monthly_medians(rows), PRODUCT_MONTH)
 
 
 def _k_means(outlets: DataFrame, seed: int) -> DataFrame:

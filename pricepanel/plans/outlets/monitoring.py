@@ -69,7 +69,7 @@ def outlet_audit_sample(
     drawn = top_per_group(candidates, stratum, [lot, *REPORT_COLUMNS], per_stratum, "draw")
     sizes = candidates.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
     size = F.col("stratum_size")
-    return join_lookup(drawn, sizes, stratum, "inner", match_nulls=True).select(
+    return join_lookup(drawn, sizes, stratum, match_nulls=True).select(
         *REPORT_COLUMNS,
         "segment",
         *year_and_month(),

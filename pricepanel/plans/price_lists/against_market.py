@@ -13,6 +13,7 @@ from pricepanel.operators.panel import active_months
 from pricepanel.plans.shared.observations import PRODUCT_MONTH, monthly_medians, priced_at_outlets
 from pricepanel.plans.shared.price_list import product_entries
 from pricepanel.sources.inputs import Source, scan_table, scan_tables
+from pricepanel.sources.staging import stage_result
 
 
 def market_markup_over_list(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,6 +45,7 @@ def above_suggested_retail(
     )
     listed = _with_list_entry(spark, source, active_months(rows, ["product_id"], "observed_at"))
     ceilings = listed.select(*PRODUCT_MONTH, "units_per_pack", suggested.alias("suggested"))
+    ceilings = stage_result(ceilings, "suggested_prices")
 
     above = F.col("amount") * F.col("units_per_pack") > F.col("suggested")
     per_product = (
@@ -62,4 +64,5 @@ def above_suggested_retail(
 def _with_list_entry(spark: SparkSession, source: Source, product_months: DataFrame) -> DataFrame:
     """Those product-months for which a list entry is in force, with its columns."""
     entries = product_entries(**scan_tables(spark, source, "list_prices", "crosswalk", "products"))
-    return entry_in_force(product_months, entries, ["product_id"]).where(all_present("entry_period"))
+    found = entry_in_force(product_months, entries, ["product_id"])
+    return found.where(all_present("entry_period"))

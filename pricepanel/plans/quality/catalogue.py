@@ -58,6 +58,6 @@ def product_code_clusters(spark: SparkSession, source: Source) -> DataFrame:
         F.count_if(F.isnull("code")).alias("cluster_size"),
         F.count_distinct("code").alias("list_code_count"),
     )
-    return join_lookup(with_cluster(catalogue), sizes, ["cluster_id"], "inner").select(
+    return join_lookup(with_cluster(catalogue), sizes, ["cluster_id"]).select(
         "product_id", "cluster_id", "cluster_size", "list_code_count"
     )

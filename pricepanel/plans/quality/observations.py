@@ -14,7 +14,7 @@ from pricepanel.plans.shared.observations import (
     priced,
 )
 from pricepanel.sources.inputs import Source, scan_table, scan_tables
-from pricepanel.sources.staging import output_folder
+from pricepanel.sources.staging import output_folder, stage_result
 from pricepanel.sources.tables import StoredTable
 
 MIN_GROUP_ROWS = 5
@@ -81,7 +81,7 @@ def price_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """
     observations = scan_table(spark, source, "price_obs")
     spread = median_and_deviation(monthly_counts(observations), PRODUCT_MONTH, "amount")
-    judged = spread.where(F.col(FREQUENCY) >= MIN_GROUP_ROWS)
+    judged = stage_result(spread.where(F.col(FREQUENCY) >= MIN_GROUP_ROWS), "monthly_spreads")
 
     amount, median = F.col("amount"), F.col("median")
     far = F.abs(amount - median) > OUTLIER_DEVIATIONS * F.col("deviation")
@@ -111,7 +111,7 @@ def pack_price_entry_errors(spark: SparkSession, source: Source) -> DataFrame:
     medians = group_median(rows, keys, "amount", "quarter_median", size="prices")
     judged = medians.where(F.col("prices") >= MIN_GROUP_ROWS).join(packs, "product_id")
     judged = judged.withColumn("pack_price", F.col("quarter_median") * F.col("units_per_pack"))
-    suspects = join_lookup(rows, judged, keys, "inner").where(
+    suspects = join_lookup(rows, stage_result(judged, "pack_prices"), keys, "inner").where(
         "2 * amount >= pack_price AND amount <= 2 * pack_price"
     )
     return suspects.select(

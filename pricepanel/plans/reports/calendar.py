@@ -66,11 +66,8 @@ def calendar_for_observed_years(spark: SparkSession, source: Source) -> DataFram
     activity = dated.groupBy(F.col("observed_at").cast("date").alias("date")).agg(
         F.count("*").alias("observation_count"), F.count_distinct("outlet_id").alias("outlet_count")
     )
-    activity = stage_result(activity, "daily_activity")
-    first, last = activity.agg(F.year(F.min("date")), F.year(F.max("date"))).first()
-    if first is not None:
-        days = date_spine(spark, date(first, 1, 1), date(last, 12, 31))
-        activity = days.join(activity, "date", "left").fillna(0)
+    new_year, years_end = dates.period_bounds(F.col("date"), "year")
+    activity = _on_every_day(activity, F.min(new_year), F.max(years_end)).fillna(0)
     return activity.withColumns(calendar_attributes(F.col("date"), "es")).select(
         "date",
         "day_name",
@@ -83,3 +80,28 @@ def calendar_for_observed_years(spark: SparkSession, source: Source) -> DataFram
         "observation_count",
         "outlet_count",
     )
+
+
+def daily_arrivals(spark: SparkSession, source: Source) -> DataFrame:
+    """Set each day's received observations beside the 13 calendar columns, to spot missed loads.
+
+    Every day from the first load to the last is shown, with the delay of its oldest observation.
+    """
+    day = F.col("received_at").cast("date")
+    delay = F.datediff(day, F.col("observed_at").cast("date"))
+    loads = scan_table(spark, source, "price_obs").groupBy(day.alias("date"))
+    loads = loads.agg(
+        F.count("*").alias("received_count"), F.max(delay).alias("longest_delay_days")
+    )
+    days = _on_every_day(loads, F.min("date"), F.max("date")).fillna(0, ["received_count"])
+    described = days.withColumns(calendar_attributes(F.col("date")))
+    return described.select(*CALENDAR_COLUMNS, "received_count", "longest_delay_days")
+
+
+def _on_every_day(daily: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Add rows of nulls for the missing dates between two aggregates of a daily table."""
+    daily = stage_result(daily, "daily_figures")
+    start, end = daily.agg(first, last).first()
+    if start is None:
+        return daily
+    return date_spine(daily.sparkSession, start, end).join(daily, "date", "left")

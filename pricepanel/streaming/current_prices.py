@@ -41,7 +41,8 @@ class CheapestOutlets(StreamingJob):
         prices = self.prices.read(only_keys_of(self.prices.last_written(), ["product_id"]))
         offers = join_lookup(prices, departments, ["outlet_id"], "inner")
         offers = offers.transform(only_keys_of(touched, _MARKET))
-        ranked = top_per_group(offers, _MARKET, ["amount", "outlet_id"], CHEAPEST_SHOWN, "price_rank")
+        by_price = ["amount", "outlet_id"]
+        ranked = top_per_group(offers, _MARKET, by_price, CHEAPEST_SHOWN, "price_rank")
         columns = [*_MARKET, "price_rank", "outlet_id", "amount", "observed_at"]
         self.ranking.upsert(ranked.select(columns), batch_id)
 

@@ -45,8 +45,8 @@ class RevisionResponse(StreamingJob):
         new_watches = join_lookup(revisions.distinct(), links, ["list_code"], "inner")
         self.watches.append(new_watches.select(_WATCH), batch_id)
 
-        changed_blocks = self.prices.last_written().withColumn("block", _block("observed_at"))
-        revisited = _ends(self.watches.read()).transform(only_keys_of(changed_blocks, _PRODUCT_BLOCK))
+        grown = self.prices.last_written().withColumn("block", _block("observed_at"))
+        revisited = _ends(self.watches.read()).transform(only_keys_of(grown, _PRODUCT_BLOCK))
         due = revisited.select(_WATCH).unionByName(self.watches.last_written()).distinct()
         self.responses.upsert(self._respond(stage_result(_ends(due), "due_watches")), batch_id)
 

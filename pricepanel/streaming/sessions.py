@@ -59,7 +59,8 @@ def _changed_sessions(stretches: DataFrame) -> DataFrame:
     """The sessions that hold a new stretch, and deletions for the stored ones they absorb."""
     timeline = Window.partitionBy("outlet_id").orderBy("session_start", "is_new")
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    pause = wall_clock_micros("session_start") - F.max(wall_clock_micros("session_end")).over(earlier)
+    busy_until = F.max(wall_clock_micros("session_end")).over(earlier)
+    pause = wall_clock_micros("session_start") - busy_until
     marked = stretches.withColumn("opens", F.coalesce(pause > LONGEST_PAUSE, F.lit(True)))
     numbered = marked.withColumn("session", F.count_if("opens").over(timeline))
 

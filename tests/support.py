@@ -1,16 +1,24 @@
 """Building small inputs, and comparing Spark's results with DuckDB's."""
 
 import os
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from pricepanel.sources.folders import Folder
 from pricepanel.sources.schemas import MONEY, SCHEMAS, TIME
 
 _ARROW_TYPES = {
@@ -59,11 +67,45 @@ def run_sql(folder: str, sql: str, **extra_tables: pa.Table) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the given rows, handed over through Arrow so that no Python worker starts."""
+    columns = to_arrow_schema(spark.createDataFrame([], schema).schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
+
+
+def nulls_first(rows: Iterable[tuple]) -> list[tuple]:
+    """The rows in Spark's ascending order."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
-    """The chosen columns of all rows, sorted with nulls first."""
+    """The chosen columns of all rows, sorted."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    values = zip(*[table[name].to_pylist() for name in columns or table.column_names])
-    return sorted(values, key=lambda row: [(value is not None, value) for value in row])
+    return nulls_first(zip(*[table[name].to_pylist() for name in columns or table.column_names]))
+
+
+def approximately(*rows: tuple) -> list:
+    """Expected rows whose numbers may differ in the last digits."""
+    return [pytest.approx(row, rel=1e-9) for row in rows]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_commit(table: str, after: int = 0) -> Iterator[None]:
+    """Let ``after`` commits to a table pass, then stop a job whose rows are already written."""
+    publish, commits = Folder.publish_text, count()
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table}/_commits") and next(commits) >= after:
+            raise Stopped(table)
+        publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", publish_or_stop):
+        yield
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -93,5 +135,5 @@ def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     keys = {name: table[name] for name in table.column_names if name not in doubles}
     keys |= {name: table[name].cast(pa.float32()) for name in doubles}
-    order = pa.compute.sort_indices(pa.table(keys), [(name, "ascending") for name in keys])
+    order = pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys])
     return table.take(order)
