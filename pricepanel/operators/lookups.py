@@ -43,21 +43,7 @@ def all_present(*columns: str) -> Column:
     return reduce(lambda left, right: left & right, (F.col(name).isNotNull() for name in columns))
 
 
-def lookup_fallback(
-    preferred: DataFrame, fallback: DataFrame, keys: Sequence[str], value: str
-) -> DataFrame:
-    """Merge two lookups: the preferred value wins, the other fills in if it is missing or null.
-
-    Repeated keys multiply, just as if both lookups were left-joined to a table in turn.
-    """
-    other = fallback.select(*keys, F.col(value).alias("_fallback"))
-    both = preferred.select(*keys, value).join(other, list(keys), "full")
-    return both.select(*keys, F.coalesce(value, "_fallback").alias(value))
-
-
-def update_from(
-    rows: DataFrame, patch: DataFrame, keys: Sequence[str], where: Column
-) -> DataFrame:
+def update_from(rows: DataFrame, patch: DataFrame, keys: Sequence[str], where: Column) -> DataFrame:
     """Overwrite rows that meet ``where`` and have a patch with all of the patch's other columns.
 
     ``patch`` must hold each key once. No row is added or removed, and ``where`` sees old values.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.months import year_of
 from pricepanel.operators.frequencies import FREQUENCY, value_frequencies
 from pricepanel.operators.lookups import join_lookup
-from pricepanel.operators.panel import lookback_reach
+from pricepanel.operators.panel import Axis, axis_array, lookback_reach
 from pricepanel.operators.running import Reach, Running, Scan, Ties, per_series
 
 _HALF = Decimal("0.5")
@@ -161,16 +161,20 @@ def trailing_quantiles(
     year_to_date: bool,
     size: str,
     also: Sequence[Column] = (),
+    only: Axis | None = None,
 ) -> DataFrame:
     """Quantiles over the look-back window of every ``period`` that has a row in its window.
 
     ``counts`` is per key and ``period``. Monthly quantiles cannot be combined, but counts can. A
     count is shuffled once per year that looks back on it, and copied to its months only afterwards.
+    ``only`` names the months to compute, where not all are wanted.
     """
     first, last = lookback_reach(months, year_to_date)
     yearly = counts.withColumn("_year", F.explode(F.sequence(year_of(first), year_of(last))))
     january = F.col("_year").cast("long") * 12
     targets = F.sequence(F.greatest(first, january), F.least(last, january + 11))
+    if only is not None:
+        targets = F.array_intersect(targets, axis_array(only))
     summarise = _summariser([*keys, "_year", "period"], value, fractions, size, also, Ties.FEW)
 
     def summarise_months(rows: DataFrame, scan: Scan) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.operators.lookups import join_lookup
-from pricepanel.operators.skew import split_oversized
+from pricepanel.operators.skew import oversized_keys, split_by_keys
 from pricepanel.sources.staging import stage_result
 
 _SLICE = "_slice"
@@ -123,7 +123,8 @@ def in_slices(rows, keys, order, totals, ties=Ties.FEW) -> DataFrame:
         name: total.merge(total.over(piece, order), F.col(f"_carry_{name}"))
         for name, total in totals.items()
     }
-    scanned = join_lookup(sliced, carries, piece, match_nulls=True).withColumns(merged)
+    one_per_task = sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+    scanned = join_lookup(one_per_task, carries, piece, match_nulls=True).withColumns(merged)
     return scanned.drop(_SLICE, *[f"_carry_{name}" for name in totals])
 
 
@@ -139,9 +140,12 @@ def per_series(
     """
     if not keys:
         return compute(rows, in_slices)
-    ordinary, oversized = split_oversized(rows, keys, counted_by)
-    result = compute(ordinary.repartition(*keys), in_window)
-    return result if oversized is None else result.unionByName(compute(oversized, in_slices))
+    hot = oversized_keys(rows, keys, counted_by)
+    if hot is None:
+        return compute(rows.repartition(*keys), in_window)
+    ordinary, oversized = split_by_keys(rows, hot)
+    windowed = compute(ordinary.repartition(*keys), in_window)
+    return windowed.unionByName(compute(oversized, in_slices))
 
 
 def running_totals(rows, keys, order, totals, ties=Ties.FEW) -> DataFrame:

@@ -21,20 +21,20 @@ _PROBE_ROWS_AT_LIMIT = 200
 _STORED_BYTES_PER_ROW = 16
 
 
-def split_oversized(
+def oversized_keys(
     rows: DataFrame, keys: Sequence[str], counted_by: str | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """Split ``rows`` into the ordinary groups and the oversized ones, or None if there are none.
+) -> DataFrame | None:
+    """The keys of the groups with more rows than one task should take, or None if there are none.
 
-    Sizes are estimated from a thin sample. It only chooses the route that a group takes: every
-    row is in exactly one of the two results. Inputs that would fit one task whole are not probed.
+    Sizes are estimated from a thin sample. It only chooses the route that a group takes, never
+    which rows count. Inputs that would fit one task whole are not probed.
 
     Where ``rows`` are counts per group and value, name the value in ``counted_by``. The probe
     then samples values instead of rows, a filter that Spark pushes below the counting.
     """
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
     if _input_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
-        return rows, None
+        return None
 
     share = min(1.0, _PROBE_ROWS_AT_LIMIT / limit)
     if counted_by:
@@ -43,11 +43,14 @@ def split_oversized(
         probe = rows.select(*keys).sample(share, seed=0)
     large = probe.groupBy(*keys).count().where(F.col("count") > limit * share)
     oversized = stage_result(large.select(*keys), "oversized_groups")
-    if oversized.isEmpty():
-        return rows, None
+    return None if oversized.isEmpty() else oversized
+
+
+def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys are not ``listed`` and those whose keys are; nulls count as values."""
     return (
-        join_lookup(rows, oversized, keys, "left_anti", match_nulls=True),
-        join_lookup(rows, oversized, keys, "left_semi", match_nulls=True),
+        join_lookup(rows, listed, listed.columns, "left_anti", match_nulls=True),
+        join_lookup(rows, listed, listed.columns, "left_semi", match_nulls=True),
     )
 
 

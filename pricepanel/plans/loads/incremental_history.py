@@ -91,8 +91,9 @@ class IncrementalHistory:
         return differing.withColumns({**keys, "change": change}).drop("key", "stored")
 
     def _catch_up_with_feed(self) -> None:
-        if self.feed.exists:
-            changes = self.feed.last_written().withColumn(DELETED, F.col("change") == "delete")
+        if self.feed.exists and not self.rows.reached(self.feed.mark):
+            latest = self.feed.read().where(F.col("changed_at") == time_of_mark(self.feed.mark))
+            changes = latest.withColumn(DELETED, F.col("change") == "delete")
             self.rows.upsert(changes, self.feed.mark)
 
 

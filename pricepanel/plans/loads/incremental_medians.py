@@ -5,14 +5,9 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.months import year_and_month
 from pricepanel.operators.frequencies import FREQUENCY, value_frequencies
-from pricepanel.operators.lookups import join_lookup
-from pricepanel.operators.panel import (
-    distinct_months,
-    in_months,
-    lookback_join,
-    spread_to_later_months,
-)
-from pricepanel.operators.quantiles import weighted_median
+from pricepanel.operators.lookups import all_present, join_lookup, only_keys_of
+from pricepanel.operators.panel import distinct_months, in_months, spread_to_later_months
+from pricepanel.operators.quantiles import trailing_quantiles
 from pricepanel.plans.reports.market_median import LOOKBACK_MONTHS
 from pricepanel.plans.shared.observations import PRODUCT_MONTH, with_period
 from pricepanel.plans.shared.outlets import market_outlets
@@ -43,37 +38,46 @@ class IncrementalMedians:
             self.counts.append(_count_prices(load, outlets), mark)
         if not self.medians.reached(mark):
             with temporary_staging(observations.sparkSession):
-                self.medians.upsert(self._affected_medians(), self.counts.mark)
+                self.medians.upsert(self._compute(self._due()), self.counts.mark)
 
     def months(self) -> list[int | None]:
         """The months of all observations taken in so far."""
         return distinct_months(self.counts.read())
 
-    def _affected_medians(self) -> DataFrame:
-        counts = self.counts.read().dropna(subset=PRODUCT_MONTH)
-        counts = counts.withColumn(
-            "is_new", arrived("last_received_at", self.medians.mark, self.counts.mark)
-        )
-        new = counts.where("is_new")
+    def _due(self) -> DataFrame:
+        """The product-months that are seen for the first time, or whose window has grown."""
+        is_new = arrived("last_received_at", self.medians.mark, self.counts.mark)
+        counts = self.counts.read().where(all_present(*PRODUCT_MONTH))
+        new = counts.where(is_new)
         later = _shifted(distinct_months(new), range(_LONGEST_WINDOW + 1))
 
-        # A median is due if its product-month is seen for the first time or its window grew.
         seen = counts.where(in_months(later)).groupBy(PRODUCT_MONTH)
-        seen = seen.agg(F.bool_and("is_new").alias("first_seen"))
+        seen = seen.agg(F.bool_and(is_new).alias("first_seen"))
         new_prices = new.where(F.col(FREQUENCY) > 0).select(PRODUCT_MONTH).distinct()
         grown = spread_to_later_months(new_prices, LOOKBACK_MONTHS, year_to_date=True)
         grown = grown.distinct().withColumn("grown", F.lit(True))
         due = seen.join(grown, PRODUCT_MONTH, "left").where("first_seen OR grown")
-        due = stage_result(due.select(PRODUCT_MONTH), "due_medians")
-
-        earlier = _shifted(distinct_months(due), range(-_LONGEST_WINDOW, 0))
-        last_received = F.max("last_received_at").alias("last_received_at")
-        prices = counts.where(in_months(earlier) & (F.col(FREQUENCY) > 0))
-        prices = value_frequencies(prices, PRODUCT_MONTH, "amount", FREQUENCY, [last_received])
-        windows = lookback_join(prices, due, ["product_id"], LOOKBACK_MONTHS, year_to_date=True)
-        return weighted_median(
-            windows, PRODUCT_MONTH, "amount", "median_amount", "price_count", [last_received]
+        return stage_result(due.select(PRODUCT_MONTH), "due_medians")
+
+    def _compute(self, due: DataFrame) -> DataFrame:
+        """The medians of these product-months, from only the folders that their windows cover."""
+        months = distinct_months(due)
+        earlier = _shifted(months, range(-_LONGEST_WINDOW, 0))
+        prices = self.counts.read().where(in_months(earlier) & (F.col(FREQUENCY) > 0))
+        prices = prices.transform(only_keys_of(due, ["product_id"]))
+        last_received = [F.max("last_received_at").alias("last_received_at")]
+        medians = trailing_quantiles(
+            value_frequencies(prices, PRODUCT_MONTH, "amount", FREQUENCY, last_received),
+            ["product_id"],
+            "amount",
+            {"median_amount": 0.5},
+            LOOKBACK_MONTHS,
+            year_to_date=True,
+            size="price_count",
+            also=last_received,
+            only=months,
         )
+        return medians.join(due, PRODUCT_MONTH, "left_semi")
 
 
 def trailing_median_incremental_refresh(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricepanel.functions.months import period_of, year_and_month
+from pricepanel.functions.months import year_and_month
 from pricepanel.operators.frequencies import value_frequencies
 from pricepanel.operators.panel import densify_panel, observed_months, overall
 from pricepanel.operators.quantiles import weighted_median
@@ -16,6 +16,7 @@ from pricepanel.plans.shared.observations import (
     priced_at_outlets,
 )
 from pricepanel.sources.inputs import Source, scan_table
+from pricepanel.sources.staging import stage_result
 
 # A price stands in the month of its report and in this many months after it.
 MONTHS_A_PRICE_STANDS = 2
@@ -67,13 +68,9 @@ def standing_price_panel(spark: SparkSession, source: Source) -> DataFrame:
     rows = priced_at_outlets(scan_table(spark, source, "price_obs"))
     closing = latest_reports(rows, [*ITEM, "period"]).withColumnRenamed("period", "reported")
     replaced = F.lead("reported").over(Window.partitionBy(ITEM).orderBy("reported"))
-    last_month = overall(rows, period_of(F.max("observed_at")))
-    until = F.least(F.col("reported") + MONTHS_A_PRICE_STANDS, F.col("replaced") - 1, last_month)
-    standing = (
-        closing.withColumn("replaced", replaced)
-        .withColumn("until", until)
-        .withColumn("period", F.explode(F.sequence("reported", "until")))
-    )
+    until = F.least(F.col("reported") + MONTHS_A_PRICE_STANDS, F.col("replaced") - 1)
+    standing = closing.withColumn("replaced", replaced)
+    standing = standing.withColumn("period", F.explode(F.sequence("reported", until)))
 
     carried = F.count_if(F.col("reported") < F.col("period")).alias("carried")
     counts = value_frequencies(standing, PRODUCT_MONTH, "amount", also=[carried])
@@ -83,7 +80,9 @@ def standing_price_panel(spark: SparkSession, source: Source) -> DataFrame:
         F.max("amount").alias("max_amount"),
     ]
     panel = weighted_median(counts, PRODUCT_MONTH, "amount", "median", "outlet_count", figures)
-    return panel.select(
+    panel = stage_result(panel, "standing_prices")
+    last_month = overall(panel, F.max("period") - MONTHS_A_PRICE_STANDS)
+    return panel.where(F.col("period") <= last_month).select(
         "product_id",
         *year_and_month(),
         "outlet_count",

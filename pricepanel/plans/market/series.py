@@ -73,8 +73,8 @@ def running_price_extremes(spark: SparkSession, source: Source) -> DataFrame:
 def latest_price_per_outlet(spark: SparkSession, source: Source) -> DataFrame:
     """Take a snapshot of each outlet's latest price for each product, with its age in days."""
     rows = priced_at_outlets(scan_table(spark, source, "price_obs"))
-    last_day = overall(rows, F.max("observed_at").cast("date"))
-    latest = latest_reports(rows, ITEM, F.count("*").alias("report_count"))
+    latest = stage_result(latest_reports(rows, ITEM, F.count("*").alias("report_count")), "latest")
+    last_day = overall(latest, F.max("observed_at").cast("date"))
     return latest.withColumn("age_days", F.datediff(last_day, F.col("observed_at").cast("date")))
 
 

@@ -27,7 +27,9 @@ from pricepanel.plans.shared.observations import (
     with_period,
 )
 from pricepanel.sources.inputs import Source, scan_table
+from pricepanel.sources.staging import stage_result
 
+BAND_MONTHS = 6
 QUARTILES = {"lower_quartile": 0.25, "median_amount": 0.5, "upper_quartile": 0.75}
 
 
@@ -91,11 +93,12 @@ def rolling_six_month_quartiles(spark: SparkSession, source: Source) -> DataFram
         ["product_id"],
         "amount",
         QUARTILES,
-        months=6,
+        months=BAND_MONTHS,
         year_to_date=False,
         size="price_count",
     )
-    last_month = overall(priced(observations), period_of(F.max("observed_at")))
+    bands = stage_result(bands, "price_bands")
+    last_month = overall(bands, F.max("period") - BAND_MONTHS)
     return bands.where(F.col("period") <= last_month).select(
         "product_id",
         *year_and_month(),

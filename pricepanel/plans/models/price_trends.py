@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricepanel.functions.months import period_of, year_and_month
+from pricepanel.functions.months import year_and_month
 from pricepanel.functions.repeatable import repeatable_sum
 from pricepanel.operators.panel import densify_panel, overall
 from pricepanel.operators.quantiles import group_median
-from pricepanel.plans.shared.observations import PRODUCT_MONTH, monthly_medians, priced
+from pricepanel.plans.shared.observations import PRODUCT_MONTH, monthly_medians
 from pricepanel.sources.inputs import Source, scan_table
 from pricepanel.sources.staging import stage_result
 
@@ -33,8 +33,10 @@ def product_price_trend(spark: SparkSession, source: Source) -> DataFrame:
         F.regr_slope(log_price, "period").alias("slope"),
         F.avg(log_price).alias("mean_price"),
         F.avg("period").alias("mean_period"),
+        F.max("period").alias("last_period"),
     )
-    coming_month = overall(priced(observations), period_of(F.max("observed_at")) + 1)
+    lines = stage_result(lines, "trend_lines")
+    coming_month = overall(lines, F.max("last_period") + 1)
     projected = F.col("mean_price") + F.col("slope") * (coming_month - F.col("mean_period"))
     return lines.where(F.col("month_count") >= MIN_MONTHS).select(
         "product_id",

@@ -18,7 +18,7 @@ from pricepanel.plans.shared.outlets import (
     at_market_outlets,
     competitor_groups,
 )
-from pricepanel.plans.shared.tax import filed_flags
+from pricepanel.plans.shared.tax import dated_flags, tax_keys, with_filed_flags
 from pricepanel.sources.inputs import Source, scan_table, scan_tables
 
 
@@ -43,8 +43,10 @@ def median_window_months(spark: SparkSession, source: Source) -> DataFrame:
 def reported_tax_flags(spark: SparkSession, source: Source) -> DataFrame:
     """List the tax flags as both reports look them up: barcode first, repeats multiplied."""
     tables = scan_tables(spark, source, "tax_flags", "products")
-    flags = join_lookup(filed_flags(**tables), tables["products"], ["product_id"], "left_semi")
-    return flags.select("product_id", *year_and_month(), "taxable")
+    keys, flags = tax_keys(tables["products"]), dated_flags(tables["tax_flags"])
+    filed = flags.select("tax_key", "period").distinct()
+    flagged = join_lookup(keys, filed, ["tax_key"], "inner").select(PRODUCT_MONTH).distinct()
+    return with_filed_flags(flagged, **tables).select("product_id", *year_and_month(), "taxable")
 
 
 def price_history_unfilled(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.months import period_from
-from pricepanel.operators.lookups import all_present, join_lookup, lookup_fallback
+from pricepanel.operators.lookups import all_present, join_lookup
+from pricepanel.operators.measures import lookup_fallback
 
 
 def tax_keys(products: DataFrame) -> DataFrame:
@@ -13,14 +14,13 @@ def tax_keys(products: DataFrame) -> DataFrame:
     return products.select("product_id", keys.alias("tax_key", "by_barcode"))
 
 
-def filed_flags(tax_flags: DataFrame, products: DataFrame) -> DataFrame:
-    """``taxable`` per product and ``period`` as filed: repeated flags multiply, nulls stay.
+def with_filed_flags(panel: DataFrame, tax_flags: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``taxable`` as filed for each row's product and ``period``; repeated flags multiply rows.
 
-    The flag under the barcode wins unless it is null. Any key may be a product code, so the result
-    is meant to be joined to a table of products.
+    The flag under the barcode wins unless it is null.
     """
-    by_barcode, by_code = _by_product(_dated(tax_flags), products)
-    return lookup_fallback(by_barcode, by_code, ["product_id", "period"], "taxable")
+    by_barcode, by_code = _by_product(dated_flags(tax_flags), products)
+    return lookup_fallback(panel, by_barcode, by_code, ["product_id", "period"], "taxable")
 
 
 def resolved_flags(
@@ -30,7 +30,7 @@ def resolved_flags(
 
     It is the highest non-null flag under the barcode, else under the product code.
     """
-    flags = _dated(tax_flags).where(all_present("taxable"))
+    flags = dated_flags(tax_flags).where(all_present("taxable"))
     highest = flags.groupBy("tax_key", "period").agg(F.max("taxable").alias("taxable"))
     if catalogued_only:
         matches = join_lookup(tax_keys(products), highest, ["tax_key"], "inner")
@@ -45,7 +45,8 @@ def resolved_flags(
     )
 
 
-def _dated(tax_flags: DataFrame) -> DataFrame:
+def dated_flags(tax_flags: DataFrame) -> DataFrame:
+    """The flags that have a key and a real month, with their ``period``."""
     flags = tax_flags.select("tax_key", period_from().alias("period"), "taxable")
     return flags.where(all_present("tax_key", "period"))
 

@@ -63,7 +63,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
 _NARROWER_TYPES = {
     "int": {"tinyint", "smallint"},
     "bigint": {"tinyint", "smallint", "int"},
-    TIME: {"date"},
+    TIME: {"date", "timestamp"},
 }
 
 
@@ -77,7 +77,10 @@ def schema_ddl(table: str) -> str:
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Return exactly the declared columns of ``table``, widening types where nothing is lost."""
+    """Return exactly the declared columns of ``table``, widening narrower types.
+
+    A timestamp with a time zone becomes the local time of the session.
+    """
     found = {field.name.lower(): field.dataType for field in rows.schema}
     for column, declared in SCHEMAS[table].items():
         if column not in found:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.dates import MINUTE_MICROS, wall_clock_micros
-from pricepanel.operators.lookups import only_keys_of
+from pricepanel.operators.lookups import join_lookup
 from pricepanel.sources.inputs import Source
 from pricepanel.sources.tables import DELETED, KeyedTable
 from pricepanel.streaming.job import DEFAULT_LOADS, StreamingJob
@@ -29,7 +29,7 @@ class ReportingSessions(StreamingJob):
         reports = batch.dropna(subset=["outlet_id", "observed_at"])
         stretches = _half_hours(reports).withColumn("is_new", F.lit(True))
         if self.sessions.exists:
-            stored = self.sessions.read(only_keys_of(reports, ["outlet_id"]))
+            stored = self.sessions.read(lambda sessions: _within_reach(sessions, reports))
             stretches = stretches.unionByName(stored.withColumn("is_new", F.lit(False)))
         self.sessions.upsert(_changed_sessions(stretches), batch_id)
 
@@ -44,6 +44,17 @@ def stream_reporting_sessions(
     return ReportingSessions.replay(spark, source, output, "reporting_sessions", loads)
 
 
+def _within_reach(sessions: DataFrame, reports: DataFrame) -> DataFrame:
+    """Leave out the sessions that were over before their outlet's earliest new report.
+
+    A session's end only ever moves later, so this cannot keep an old version and drop the newest.
+    """
+    earliest = reports.groupBy("outlet_id").agg(F.min("observed_at").alias("earliest"))
+    pause = wall_clock_micros("earliest") - wall_clock_micros("session_end")
+    joined = join_lookup(sessions, earliest, ["outlet_id"], "inner")
+    return joined.where(pause <= LONGEST_PAUSE).drop("earliest")
+
+
 def _half_hours(reports: DataFrame) -> DataFrame:
     slot = F.floor(wall_clock_micros("observed_at") / LONGEST_PAUSE).alias("slot")
     stretches = reports.groupBy("outlet_id", slot).agg(

@@ -85,9 +85,14 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return nulls_first(zip(*[table[name].to_pylist() for name in columns or table.column_names]))
 
 
-def approximately(*rows: tuple) -> list:
+def nearly(value):
+    """An expected value that, if it is a float, may differ in the last digits."""
+    return pytest.approx(value, rel=1e-12) if isinstance(value, float) else value
+
+
+def approximately(*rows: tuple) -> list[tuple]:
     """Expected rows whose numbers may differ in the last digits."""
-    return [pytest.approx(row, rel=1e-9) for row in rows]
+    return [tuple(nearly(float(v) if isinstance(v, int) else v) for v in row) for row in rows]
 
 
 class Stopped(Exception):
