@@ -43,6 +43,11 @@ def ratio(numerator: str, denominator: str) -> Column:
     return F.try_divide(F.col(numerator).cast("double"), F.col(denominator).cast("double"))
 
 
+def clip(value: Column, lowest: Column | float, highest: Column | float) -> Column:
+    """A value that is not null, moved into the given range."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def geometric_mean(value: Column | str) -> Column:
     """Aggregate: the geometric mean of positive values."""
     return F.exp(F.avg(F.log(value)))

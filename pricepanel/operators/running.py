@@ -118,12 +118,16 @@ def in_slices(rows, keys, order, totals, ties=Ties.FEW) -> DataFrame:
     ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     sliced = stage_result(ranged, "slices")
     piece = [*keys, _SLICE]
+    slices = len(sliced.inputFiles())
+    if slices <= 1:
+        return in_window(sliced, piece, order, totals).drop(_SLICE)
+
     carries = F.broadcast(_carries(sliced, keys, order, totals))
     merged = {
         name: total.merge(total.over(piece, order), F.col(f"_carry_{name}"))
         for name, total in totals.items()
     }
-    one_per_task = sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+    one_per_task = sliced.repartitionById(slices, _SLICE)
     scanned = join_lookup(one_per_task, carries, piece, match_nulls=True).withColumns(merged)
     return scanned.drop(_SLICE, *[f"_carry_{name}" for name in totals])
 

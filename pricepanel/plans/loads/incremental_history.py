@@ -18,7 +18,7 @@ from pricepanel.plans.reports.history import (
 )
 from pricepanel.plans.shared.observations import PRODUCT_MONTH
 from pricepanel.sources.inputs import Source, scan_tables
-from pricepanel.sources.loads import arrived, time_of_mark, yearly_marks
+from pricepanel.sources.loads import DEFAULT_LOADS, arrived, even_marks, time_of_mark
 from pricepanel.sources.staging import output_folder, temporary_staging
 from pricepanel.sources.tables import DELETED, KeyedTable, StoredTable
 
@@ -37,7 +37,7 @@ class IncrementalHistory:
         self.market = IncrementalMedians(spark, output)
         self.price_list = RevisedPriceList(spark, output)
         self.rows = KeyedTable(spark, f"{output}/price_history_rows", ROW_KEY)
-        self.feed = StoredTable(spark, f"{output}/price_history_changes")
+        self.feed = StoredTable(spark, f"{output}/price_history_changes", ["load"])
 
     def apply_load(self, tables: Mapping[str, DataFrame], mark: int) -> None:
         """Take in the observations and corrections that arrived up to ``mark``."""
@@ -50,7 +50,8 @@ class IncrementalHistory:
         self.price_list.merge(tables["list_price_revisions"].where(issued), mark)
         with temporary_staging(self.spark):
             changes = self._changes(self._wanted_rows(tables))
-            self.feed.append(changes.withColumn("changed_at", time_of_mark(mark)), mark)
+            stamp = {"changed_at": time_of_mark(mark), "load": F.lit(mark).cast("long")}
+            self.feed.append(changes.withColumns(stamp), mark, gather=False)
         self._catch_up_with_feed()
 
     def report(self) -> DataFrame:
@@ -92,24 +93,25 @@ class IncrementalHistory:
 
     def _catch_up_with_feed(self) -> None:
         if self.feed.exists and not self.rows.reached(self.feed.mark):
-            latest = self.feed.read().where(F.col("changed_at") == time_of_mark(self.feed.mark))
+            latest = self.feed.read().where(F.col("load") == self.feed.mark).drop("load")
             changes = latest.withColumn(DELETED, F.col("change") == "delete")
             self.rows.upsert(changes, self.feed.mark)
 
 
 def price_history_incremental_refresh(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
     """Keep the stored price history current from new observations and list price corrections.
 
-    There is one load per year of arrival. It reads only its own observations, writes only the
-    report rows that differ, and adds them to the feed ``price_history_changes``. The result is
-    the price history over the corrected list, plus ``change`` and ``changed_at``.
+    The inputs are taken in ``loads`` parts, in order of arrival. Each load reads only its own
+    observations, writes only the report rows that differ, and adds them to the feed
+    ``price_history_changes``. The result is the price history over the corrected list, plus
+    ``change`` and ``changed_at``.
     """
     tables = scan_tables(spark, source, *HISTORY_INPUTS, "list_price_revisions")
     received = tables["price_obs"].select("received_at")
     arrivals = received.union(tables["list_price_revisions"].select("issued_at"))
     history = IncrementalHistory(spark, output_folder(spark, output))
-    for mark in yearly_marks(arrivals, "received_at"):
+    for mark in even_marks(arrivals, "received_at", loads):
         history.apply_load(tables, mark)
     return history.report()

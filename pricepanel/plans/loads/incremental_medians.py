@@ -86,7 +86,8 @@ def trailing_median_incremental_refresh(
     """Keep the table of trailing market medians current, one load per year of arrival.
 
     Each load rewrites only the medians that it affects, late observations included. Loads that
-    the tables in ``output`` already hold are skipped.
+    the tables in ``output`` already hold are skipped, so later runs need only be given the new
+    observations.
     """
     observations = scan_table(spark, source, "price_obs")
     outlets = scan_table(spark, source, "outlets")

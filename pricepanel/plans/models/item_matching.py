@@ -41,8 +41,8 @@ _PACK = r"\bx\s*0*(\d+)"
 def partner_item_matching(spark: SparkSession, source: Source) -> DataFrame:
     """Propose a catalogue product for each of the partner's items, to extend the hand-kept links.
 
-    ``match_score`` runs from 0.5 for a bare name to 1 when all details agree. The existing links
-    are only counted, so all of them can serve to test the proposals.
+    ``match_score`` runs from 0.5 for a bare name to 1 when all details agree, and is shared out if
+    several products fit equally well. The existing links are only counted, never learned from.
     """
     tables = scan_tables(spark, source, "partner_items", "partner_codes", "products")
     described = tables["partner_items"].where(all_present("partner_code", "partner_desc"))
@@ -50,16 +50,19 @@ def partner_item_matching(spark: SparkSession, source: Source) -> DataFrame:
     catalogue = stage_result(_catalogue_words(tables["products"]), "catalogue_words")
 
     offered = _signatures(catalogue).groupBy("word", "signature")
-    offered = offered.agg(F.min(F.struct("place", "product_id")).alias("best"))
+    offered = offered.agg(
+        F.min(F.struct("place", "product_id")).alias("best"), F.count("*").alias("rivals")
+    )
     sought = _signatures(_item_words(items, catalogue))
     score = F.col("name_score") / (F.col("best.place") + 1) + F.col("detail_score")
     candidates = join_lookup(sought, offered, ["word", "signature"], "inner").select(
-        "partner_code", "best.product_id", score.cast("decimal(5,4)").alias("score")
+        "partner_code", "best.product_id", "rivals", score.cast("decimal(5,4)").alias("score")
     )
+    winner = F.min(F.struct(-F.col("score"), "rivals", "product_id"))
     matches = candidates.where(F.col("score") >= LOWEST_SCORE).groupBy("partner_code")
     matches = matches.agg(
-        F.min(F.struct(-F.col("score"), "product_id"))["product_id"].alias("matched_product_id"),
-        F.max("score").cast("double").alias("match_score"),
+        winner["product_id"].alias("matched_product_id"),
+        (F.max("score").cast("double") / winner["rivals"]).alias("match_score"),
     )
 
     known = tables["products"].select("product_id")

@@ -6,7 +6,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.functions.pricing import ratio
+from pricepanel.functions.pricing import clip, ratio
 from pricepanel.functions.repeatable import repeatable_mean
 from pricepanel.operators.lookups import join_lookup
 from pricepanel.plans.models.holdout import is_held_out
@@ -28,8 +28,7 @@ def outlet_segment_prediction(spark: SparkSession, source: Source) -> DataFrame:
     Gaussian naive Bayes learns from the classified outlets that are not ``held_out``. It sees how
     far and how evenly an outlet departs from the market median, and how often it sets it.
     """
-    gap = F.log(ratio("amount", "median_amount"))
-    gap = F.least(F.greatest(gap, F.lit(-LARGEST_GAP)), F.lit(LARGEST_GAP))
+    gap = clip(F.log(ratio("amount", "median_amount")), -LARGEST_GAP, LARGEST_GAP)
     level, square = repeatable_mean(F.col("gap")), repeatable_mean(F.col("gap") ** 2)
     traits = {
         "level": level,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.months import year_and_month
+from pricepanel.functions.pricing import clip
 from pricepanel.functions.repeatable import repeatable_sum
 from pricepanel.operators.panel import densify_panel, overall
 from pricepanel.operators.quantiles import group_median
@@ -18,6 +19,8 @@ FORECAST_MONTHS = 3
 MONTHLY_DECAY = 0.75
 # No month may pull the level further than this from the product's typical one, in logarithms.
 LARGEST_PULL = 0.3
+# Keeps a forecast finite even if a mistyped year puts it centuries ahead.
+_LOG_PRICE_LIMIT = 40
 
 
 def product_price_trend(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,12 +67,13 @@ def market_price_forecast(spark: SparkSession, source: Source) -> DataFrame:
     grown = growth * (F.col("period") - held_out.start)
     levels = _current_levels(past.withColumn("level", F.log("median_amount") - grown))
     forecasts = densify_panel(levels, held_out).join(medians, PRODUCT_MONTH, "left")
+    log_forecast = clip(F.col("level") + grown, -_LOG_PRICE_LIMIT, _LOG_PRICE_LIMIT)
     return forecasts.select(
         "product_id",
         *year_and_month(),
         F.col("median_amount").alias("actual_median"),
         "carried_median",
-        F.exp(F.col("level") + grown).alias("forecast_amount"),
+        F.exp(log_forecast).alias("forecast_amount"),
     )
 
 
@@ -88,7 +92,7 @@ def _current_levels(past: DataFrame) -> DataFrame:
     age = F.max("period").over(product) - F.col("period")
     weighted = past.withColumns(
         {
-            "level": F.least(F.greatest("level", typical - LARGEST_PULL), typical + LARGEST_PULL),
+            "level": clip(F.col("level"), typical - LARGEST_PULL, typical + LARGEST_PULL),
             "weight": F.sqrt("observation_count") * F.pow(F.lit(MONTHLY_DECAY), age),
         }
     )

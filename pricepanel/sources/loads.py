@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.dates import wall_clock_micros
 
+DEFAULT_LOADS = 3
+
 _EPOCH = datetime(1970, 1, 1)
 
 # The mark of a load without rows: earlier than any real arrival.

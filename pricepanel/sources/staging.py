@@ -41,7 +41,7 @@ def stage_result(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     scratch = _scratch.get()
     path = f"{scratch.path if scratch else shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

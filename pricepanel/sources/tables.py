@@ -137,7 +137,6 @@ class KeyedTable(StoredTable):
     """A stored table with one row per key, changed by writing only the rows that differ.
 
     The latest write of a key wins. After ``compact_after`` writes they are folded into one.
-    Partition columns must be among the keys.
     """
 
     def __init__(
@@ -153,7 +152,11 @@ class KeyedTable(StoredTable):
         self.compact_after = compact_after
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows; ``narrow`` may drop unwanted keys before anything is shuffled."""
+        """The current rows.
+
+        ``narrow`` drops unwanted rows before anything is shuffled. It sees all versions of a key,
+        and must keep the newest if it keeps any.
+        """
         rows = self._scan(self._commit.folders)
         if narrow:
             rows = narrow(rows)

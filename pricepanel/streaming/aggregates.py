@@ -16,10 +16,11 @@ from pricepanel.operators.lookups import join_lookup, only_keys_of
 from pricepanel.operators.panel import distinct_months, in_months
 from pricepanel.plans.reports.picks import competitor_observations
 from pricepanel.sources.inputs import Source
+from pricepanel.sources.loads import DEFAULT_LOADS
 from pricepanel.sources.schemas import MONEY_SUM
 from pricepanel.sources.staging import stage_result
 from pricepanel.sources.tables import KeyedTable, StoredTable
-from pricepanel.streaming.job import DEFAULT_LOADS, StreamingJob
+from pricepanel.streaming.job import StreamingJob
 
 _DAY_KEY = ["observed_date", "segment", "atc1"]
 _FAMILY_MONTH = ["product_id", "family", "period"]

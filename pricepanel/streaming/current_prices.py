@@ -9,8 +9,9 @@ from pricepanel.operators.running import Reach, Running, Ties, running_totals
 from pricepanel.plans.shared.observations import ITEM, latest_reports, priced_at_outlets
 from pricepanel.plans.shared.outlets import outlet_departments
 from pricepanel.sources.inputs import Source
+from pricepanel.sources.loads import DEFAULT_LOADS
 from pricepanel.sources.tables import KeyedTable, StoredTable
-from pricepanel.streaming.job import DEFAULT_LOADS, StreamingJob
+from pricepanel.streaming.job import StreamingJob
 
 CHEAPEST_SHOWN = 3
 

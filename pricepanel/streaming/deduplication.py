@@ -6,8 +6,9 @@ from pricepanel.operators.lookups import join_lookup
 from pricepanel.operators.panel import distinct_months, in_months
 from pricepanel.plans.shared.observations import REPORT_COLUMNS, with_period
 from pricepanel.sources.inputs import Source
+from pricepanel.sources.loads import DEFAULT_LOADS
 from pricepanel.sources.tables import StoredTable
-from pricepanel.streaming.job import DEFAULT_LOADS, StreamingJob
+from pricepanel.streaming.job import StreamingJob
 
 
 class DeduplicatedLoad(StreamingJob):

@@ -12,14 +12,13 @@ from pricepanel.sources.loads import arrived, even_marks
 from pricepanel.sources.schemas import schema_ddl
 from pricepanel.sources.staging import output_folder, temporary_staging
 
-DEFAULT_LOADS = 3
-
 
 class StreamingJob(ABC):
     """Follows landing folders and keeps tables in ``output`` up to date.
 
     Every table write carries the batch id as its mark. A batch that Spark repeats after a stop
     skips the writes that were committed and redoes the rest, so each row counts exactly once.
+    The stream's checkpoint lies beside the tables, and only makes sense together with them.
     """
 
     # The tables read as streams, each with the column that tells when a row arrived.
@@ -44,6 +43,7 @@ class StreamingJob(ABC):
         """Follow ``landing/<table>``. Without a ``trigger``, stop once all files have been read."""
         stream = None
         for table in self.streams:
+            Folder(self.spark, f"{landing}/{table}").create()
             reader = self.spark.readStream.schema(schema_ddl(table))
             rows = reader.option("recursiveFileLookup", True).parquet(f"{landing}/{table}")
             stream = rows if stream is None else stream.unionByName(rows, allowMissingColumns=True)

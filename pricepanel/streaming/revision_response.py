@@ -10,9 +10,10 @@ from pricepanel.operators.panel import distinct_months, in_months
 from pricepanel.operators.running import Reach, Running, Ties, running_totals
 from pricepanel.plans.shared.observations import priced
 from pricepanel.sources.inputs import Source
+from pricepanel.sources.loads import DEFAULT_LOADS
 from pricepanel.sources.staging import stage_result
 from pricepanel.sources.tables import KeyedTable, StoredTable
-from pricepanel.streaming.job import DEFAULT_LOADS, StreamingJob
+from pricepanel.streaming.job import StreamingJob
 
 RESPONSE_DAYS = 7
 

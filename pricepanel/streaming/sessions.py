@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.dates import MINUTE_MICROS, wall_clock_micros
+from pricepanel.functions.months import period_of
 from pricepanel.operators.lookups import join_lookup
+from pricepanel.operators.panel import observed_months
 from pricepanel.sources.inputs import Source
+from pricepanel.sources.loads import DEFAULT_LOADS
+from pricepanel.sources.staging import stage_result
 from pricepanel.sources.tables import DELETED, KeyedTable
-from pricepanel.streaming.job import DEFAULT_LOADS, StreamingJob
+from pricepanel.streaming.job import StreamingJob
 
 LONGEST_PAUSE = 30 * MINUTE_MICROS
 
+_SESSION_KEY = ["outlet_id", "session_start"]
 _COUNTS = ["report_count", "unpriced_count"]
 
 
@@ -23,18 +28,20 @@ class ReportingSessions(StreamingJob):
 
     def __init__(self, spark: SparkSession, source: Source, output: str):
         super().__init__(spark, source, output)
-        self.sessions = KeyedTable(spark, f"{output}/sessions", ["outlet_id", "session_start"])
+        self.sessions = KeyedTable(spark, f"{output}/sessions", _SESSION_KEY, ["period"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         reports = batch.dropna(subset=["outlet_id", "observed_at"])
         stretches = _half_hours(reports).withColumn("is_new", F.lit(True))
         if self.sessions.exists:
             stored = self.sessions.read(lambda sessions: _within_reach(sessions, reports))
-            stretches = stretches.unionByName(stored.withColumn("is_new", F.lit(False)))
-        self.sessions.upsert(_changed_sessions(stretches), batch_id)
+            stored = stored.drop("period").withColumn("is_new", F.lit(False))
+            stretches = stretches.unionByName(stored)
+        changes = _changed_sessions(stretches).withColumn("period", period_of("session_end"))
+        self.sessions.upsert(changes, batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("period")
 
 
 def stream_reporting_sessions(
@@ -47,11 +54,15 @@ def stream_reporting_sessions(
 def _within_reach(sessions: DataFrame, reports: DataFrame) -> DataFrame:
     """Leave out the sessions that were over before their outlet's earliest new report.
 
-    A session's end only ever moves later, so this cannot keep an old version and drop the newest.
+    They are stored by the month of their end, so most folders are not even read. An end only ever
+    moves later; this therefore cannot keep an old version of a session and drop its newest.
     """
     earliest = reports.groupBy("outlet_id").agg(F.min("observed_at").alias("earliest"))
+    earliest = stage_result(earliest, "earliest_reports")
+    first_month = min(observed_months(earliest, "earliest"), default=0)
+    recent = sessions.where(F.col("period") >= first_month - 1)
     pause = wall_clock_micros("earliest") - wall_clock_micros("session_end")
-    joined = join_lookup(sessions, earliest, ["outlet_id"], "inner")
+    joined = join_lookup(recent, earliest, ["outlet_id"], "inner")
     return joined.where(pause <= LONGEST_PAUSE).drop("earliest")
 
 
@@ -84,5 +95,5 @@ def _changed_sessions(stretches: DataFrame) -> DataFrame:
         }
     )
     return merged.where("changed AND (opens OR NOT is_new)").select(
-        "outlet_id", "session_start", "session_end", *_COUNTS, (~F.col("opens")).alias(DELETED)
+        *_SESSION_KEY, "session_end", *_COUNTS, (~F.col("opens")).alias(DELETED)
     )

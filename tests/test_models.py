@@ -47,6 +47,42 @@ def test_forecast_beats_carrying_the_last_price(standard_spark, tables):
     assert tuples(again, *columns) == tuples(result, *columns)
 
 
+def test_steady_growth_is_continued_past_a_wild_month(spark, inputs):
+    def price(month):
+        return f"{100 * 1.02**month:.4f}"
+
+    observations = [
+        (product, None, price(month), f"2020-{month:02d}-01")
+        for product, months in {"steady": 12, "gone": 6, "wild": 12, "brief": 5}.items()
+        for month in range(1, months + 1)
+    ]
+    observations += [("wild", None, 9999, "2020-02-01")] * 2
+    unusable = [("steady", None, 0, "2021-06-01"), (None, None, 5, "2021-06-01"), ("gone", None, 5)]
+    result = market_price_forecast(spark, inputs(price_obs=observations + unusable))
+    rows = tuples(result, "product_id", "month", "actual_median", "forecast_amount")
+
+    assert [row[:2] for row in rows] == [
+        (product, month) for product in ("gone", "steady", "wild") for month in (10, 11, 12)
+    ]
+    for product, month, actual, forecast in rows:
+        assert actual == (None if product == "gone" else float(price(month)))
+        assert forecast == pytest.approx(float(price(month)), rel=0.02)
+
+
+def test_unobserved_products_get_the_usual_markup(spark, inputs):
+    packs = {"1": 10, "2": 5, "3": 4, "10": 2, "4": 0}
+    folder = inputs(
+        price_obs=[(code, None, price, "2020-01-01") for code, price in zip(packs, (15, 30, 0, 9))],
+        products=[{"product_id": code, "units_per_pack": units} for code, units in packs.items()],
+        crosswalk=[(code, "L") for code in [*packs, "3", None]],
+        list_prices=[("L", 2020, 1, 100), ("L", 2020, 13, 5), ("L", 2020, 2, -1)],
+    )
+    result = market_price_imputation(spark, folder)
+    estimates = dict(tuples(result, "product_id", "estimated_amount"))
+    assert 15 < estimates.pop("4") < 30
+    assert estimates == pytest.approx({"1": 15, "2": 30, "3": 37.5, "10": 75}, rel=1e-3)
+
+
 def test_imputation_beats_one_price_for_all(standard_spark, tables):
     result = market_price_imputation(standard_spark, tables).toArrow()
     rows = result.to_pandas().dropna()
@@ -98,6 +134,18 @@ def test_segments_beat_the_most_common_label(standard_spark, tables):
     assert tuples(again, *columns) == tuples(result, *columns)
 
 
+def test_unclassified_outlets_join_the_segment_that_prices_like_them(spark, inputs):
+    prices = {"1": 6, "2": 7, "3": 14, "4": 15, "6": 10, "5": 6.5, "7": 14.5}
+    segments = ["hospital", "HOSPITAL ", "clínica", "Clínica", "", "clínica", None]
+    observations = [("A", outlet, price, "2020-01-01") for outlet, price in prices.items()]
+    folder = inputs(
+        price_obs=[*observations, ("A", "7", -1, "2020-01-01"), ("A", "5", 99)],
+        outlets=list(zip(prices, segments)),
+    )
+    result = outlet_segment_prediction(spark, folder).where("outlet_id IN ('5', '7')")
+    assert tuples(result) == [("5", True, "clínica", "hospital"), ("7", False, None, "clínica")]
+
+
 @pytest.mark.parametrize(("segment", "expected"), [(" Cadena ", "cadena"), (" ", None)])
 def test_segments_with_one_label_or_none(spark, inputs, segment, expected):
     folder = inputs(
