@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=10, help="rows to print (default: 10)")
     options = parser.parse_args(arguments)
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("pricepanel").setLevel(logging.INFO)
     result = run_job(build_session(), options.job, options.input, options.output)
     if options.show:
         result.show(options.show)

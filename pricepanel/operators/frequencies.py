@@ -30,22 +30,28 @@ def value_frequencies(
     return rows.groupBy(*keys, value).agg(frequency.alias(FREQUENCY), *also)
 
 
+def pick_order(value: str, pick: str) -> Column:
+    """A record of frequency and value that is smallest for the value to pick, the lowest on ties.
+
+    As a null counts 0, it always wins under ``"least"``, and under ``"most"`` only when alone.
+    """
+    signs = {"least": 1, "most": -1}
+    if pick not in signs:
+        raise ValueError(f"pick must be 'least' or 'most', not {pick!r}")
+    return F.struct(F.col(FREQUENCY) * signs[pick], value)
+
+
 def least_frequent(value: str) -> Column:
-    """Aggregate over frequencies: the rarest value, lowest on ties. A null, counting 0, wins."""
-    return F.min(F.struct(FREQUENCY, value))[value]
+    """Aggregate over frequencies: the rarest value."""
+    return F.min(pick_order(value, "least"))[value]
 
 
 def most_frequent(value: str) -> Column:
-    """Aggregate over frequencies: the commonest value, lowest on ties. A null wins only alone."""
-    return F.min(F.struct(-F.col(FREQUENCY), value))[value]
+    """Aggregate over frequencies: the commonest value."""
+    return F.min(pick_order(value, "most"))[value]
 
 
-def frequency_pick(
-    rows: DataFrame, keys: Sequence[str], value: str, pick: str, weight: str | None = None
-) -> DataFrame:
-    """One value per group: the ``"least"`` or the ``"most"`` frequent."""
-    rules = {"least": least_frequent, "most": most_frequent}
-    if pick not in rules:
-        raise ValueError(f"pick must be 'least' or 'most', not {pick!r}")
-    counts = value_frequencies(rows, keys, value, weight)
-    return counts.groupBy(*keys).agg(rules[pick](value).alias(value))
+def frequency_pick(rows: DataFrame, keys: Sequence[str], value: str, pick: str) -> DataFrame:
+    """One value per group of raw rows: the ``"least"`` or the ``"most"`` frequent."""
+    winner = F.min(pick_order(value, pick))[value]
+    return value_frequencies(rows, keys, value).groupBy(*keys).agg(winner.alias(value))

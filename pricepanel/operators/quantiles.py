@@ -9,7 +9,7 @@ Most functions take ``counts``: values with their frequency, as ``value_frequenc
 A value may be listed a few times, and a null value must have frequency 0.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -112,10 +112,15 @@ def uncounted_median(
     name: str,
     size: str | None = None,
     also: Sequence[Column] = (),
+    shuffle_by: Sequence[str] = (),
 ) -> DataFrame:
-    """As ``group_median``, for values that seldom repeat, where counting would waste a shuffle."""
+    """As ``group_median``, for values that seldom repeat, where counting would waste a shuffle.
+
+    ``shuffle_by`` may name some of the keys, if the next step needs the result arranged by those.
+    """
     weighted = rows.withColumn(FREQUENCY, F.col(value).isNotNull().cast("long"))
-    return per_series(weighted, keys, _summariser(keys, value, {name: 0.5}, size, also, Ties.MANY))
+    summarise = _summariser(keys, value, {name: 0.5}, size, also, Ties.MANY)
+    return per_series(weighted, shuffle_by or keys, summarise)
 
 
 def window_percentile(
@@ -246,7 +251,14 @@ def leave_one_out_medians(
     return per_series(counts, keys, summarise, counted_by=value)
 
 
-def _summariser(keys, value, fractions, size, also, ties):
+def _summariser(
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    size: str | None,
+    also: Sequence[Column],
+    ties: Ties,
+) -> Callable[[DataFrame, Scan], DataFrame]:
     ranks = Ranks(value)
     results = [ranks.quantile(fraction).alias(name) for name, fraction in fractions.items()]
     if size:

@@ -78,16 +78,15 @@ class Running:
         return {"min": F.least, "max": F.greatest, "nearest": F.coalesce}[self.kind](near, far)
 
 
+Columns = Sequence[str]
+Totals = Mapping[str, Running]
+
+
 class Scan(Protocol):
     """Adds one column per entry of ``totals``. Order is ascending, nulls first."""
 
     def __call__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        totals: Mapping[str, Running],
-        ties: Ties = Ties.FEW,
+        self, rows: DataFrame, keys: Columns, order: Columns, totals: Totals, ties: Ties = Ties.FEW
     ) -> DataFrame: ...
 
 
@@ -96,19 +95,23 @@ def row_position() -> Running:
     return Running("sum", F.lit(1))
 
 
-def in_window(rows, keys, order, totals, ties=Ties.FEW) -> DataFrame:
+def in_window(
+    rows: DataFrame, keys: Columns, order: Columns, totals: Totals, ties: Ties = Ties.FEW
+) -> DataFrame:
     """The ``Scan`` for series that fit one task."""
     return rows.withColumns({name: total.over(keys, order, ties) for name, total in totals.items()})
 
 
-def in_slices(rows, keys, order, totals, ties=Ties.FEW) -> DataFrame:
+def in_slices(
+    rows: DataFrame, keys: Columns, order: Columns, totals: Totals, ties: Ties = Ties.FEW
+) -> DataFrame:
     """The ``Scan`` for series of any length; without ``keys`` the whole table is one series.
 
     A range shuffle cuts the ordered rows into slices. Each slice is scanned on its own and then
     corrected by what the slices before or after it add up to.
     """
     if ties is Ties.SHARED:
-        return _scan_distinct_positions(rows, keys, order, totals)
+        return _scan_positions(rows, keys, order, totals)
     if ties is Ties.MANY:
         # Staging freezes the arbitrary numbers, so a retried task shuffles its rows the same way.
         unique = stage_result(rows.withColumn("_tie", F.monotonically_increasing_id()), "untied")
@@ -152,12 +155,24 @@ def per_series(
     return windowed.unionByName(compute(oversized, in_slices))
 
 
-def running_totals(rows, keys, order, totals, ties=Ties.FEW) -> DataFrame:
+def in_one_shuffle(
+    rows: DataFrame, keys: Columns, compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Let several groupings within ``keys`` share a shuffle, where the first hardly shrinks rows.
+
+    Oversized groups skip it, and so still have their rows combined before they are moved.
+    """
+    return per_series(rows, keys, lambda part, _: compute(part))
+
+
+def running_totals(
+    rows: DataFrame, keys: Columns, order: Columns, totals: Totals, ties: Ties = Ties.FEW
+) -> DataFrame:
     """The ``Scan`` that picks a window or slices for each series."""
     return per_series(rows, keys, lambda part, scan: scan(part, keys, order, totals, ties))
 
 
-def _carries(sliced, keys, order, totals) -> DataFrame:
+def _carries(sliced: DataFrame, keys: Columns, order: Columns, totals: Totals) -> DataFrame:
     """What each piece of a series that crosses a slice border inherits from the other pieces.
 
     Only a slice's first and last series can cross a border, so there are at most two rows per
@@ -174,7 +189,7 @@ def _carries(sliced, keys, order, totals) -> DataFrame:
     return in_window(pieces, keys, [_SLICE], inherited).where("_pieces > 1").drop("_pieces")
 
 
-def _scan_distinct_positions(rows, keys, order, totals) -> DataFrame:
+def _scan_positions(rows: DataFrame, keys: Columns, order: Columns, totals: Totals) -> DataFrame:
     """Reduce tied rows to one, scan those, and hand the result back to every row."""
     position = [*keys, *order]
     points = rows.groupBy(*position).agg(

@@ -18,7 +18,7 @@ from pricepanel.plans.reports.history import (
 )
 from pricepanel.plans.shared.observations import PRODUCT_MONTH
 from pricepanel.sources.inputs import Source, scan_tables
-from pricepanel.sources.loads import DEFAULT_LOADS, arrived, even_marks, time_of_mark
+from pricepanel.sources.loads import arrived, time_of_mark, yearly_marks
 from pricepanel.sources.staging import output_folder, temporary_staging
 from pricepanel.sources.tables import DELETED, KeyedTable, StoredTable
 
@@ -99,19 +99,18 @@ class IncrementalHistory:
 
 
 def price_history_incremental_refresh(
-    spark: SparkSession, source: Source, output: str | None = None, loads: int = DEFAULT_LOADS
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Keep the stored price history current from new observations and list price corrections.
 
-    The inputs are taken in ``loads`` parts, in order of arrival. Each load reads only its own
-    observations, writes only the report rows that differ, and adds them to the feed
-    ``price_history_changes``. The result is the price history over the corrected list, plus
-    ``change`` and ``changed_at``.
+    There is one load per year of arrival. It needs only its own observations, writes only the
+    report rows that differ, and adds them to the feed ``price_history_changes``. The result is
+    the price history over the corrected list, plus ``change`` and ``changed_at``.
     """
     tables = scan_tables(spark, source, *HISTORY_INPUTS, "list_price_revisions")
     received = tables["price_obs"].select("received_at")
     arrivals = received.union(tables["list_price_revisions"].select("issued_at"))
     history = IncrementalHistory(spark, output_folder(spark, output))
-    for mark in even_marks(arrivals, "received_at", loads):
+    for mark in yearly_marks(arrivals, "received_at"):
         history.apply_load(tables, mark)
     return history.report()

@@ -7,7 +7,7 @@ from pricepanel.functions.months import year_and_month
 from pricepanel.operators.frequencies import value_frequencies
 from pricepanel.operators.panel import densify_panel, observed_months, overall
 from pricepanel.operators.quantiles import weighted_median
-from pricepanel.operators.running import Reach, Running, in_window
+from pricepanel.operators.running import Reach, Running, in_one_shuffle, in_window
 from pricepanel.plans.shared.observations import (
     ITEM,
     PRODUCT_MONTH,
@@ -66,12 +66,7 @@ def standing_price_panel(spark: SparkSession, source: Source) -> DataFrame:
     An outlet's price is its latest, and lapses two months after the month of its report.
     """
     rows = priced_at_outlets(scan_table(spark, source, "price_obs"))
-    closing = latest_reports(rows, [*ITEM, "period"]).withColumnRenamed("period", "reported")
-    replaced = F.lead("reported").over(Window.partitionBy(ITEM).orderBy("reported"))
-    until = F.least(F.col("reported") + MONTHS_A_PRICE_STANDS, F.col("replaced") - 1)
-    standing = closing.withColumn("replaced", replaced)
-    standing = standing.withColumn("period", F.explode(F.sequence("reported", until)))
-
+    standing = in_one_shuffle(rows, ITEM, _standing_prices)
     carried = F.count_if(F.col("reported") < F.col("period")).alias("carried")
     counts = value_frequencies(standing, PRODUCT_MONTH, "amount", also=[carried])
     figures = [
@@ -91,3 +86,12 @@ def standing_price_panel(spark: SparkSession, source: Source) -> DataFrame:
         F.col("median").cast("double").alias("median_amount"),
         "max_amount",
     )
+
+
+def _standing_prices(rows: DataFrame) -> DataFrame:
+    """Each month's closing price of an item, repeated for every ``period`` in which it stands."""
+    closing = latest_reports(rows, [*ITEM, "period"]).withColumnRenamed("period", "reported")
+    replaced = F.lead("reported").over(Window.partitionBy(ITEM).orderBy("reported"))
+    until = F.least(F.col("reported") + MONTHS_A_PRICE_STANDS, replaced - 1)
+    spans = closing.withColumn("until", until)
+    return spans.withColumn("period", F.explode(F.sequence("reported", "until")))

@@ -32,20 +32,27 @@ def observation_numbering(spark: SparkSession, source: Source) -> DataFrame:
     The order is product, outlet, time observed, time received and amount, nulls first. Only the
     last numbering sorts observations; the other two add the sizes of earlier series to it.
     """
-    rows = scan_table(spark, source, "price_obs")
     order = ["observed_at", "received_at", "amount"]
+    # With a prefix on every code, "" can stand for null and sort like it. The sizes then come back
+    # through a plain join, which uses the window's partitioning instead of shuffling again.
+    rows = scan_table(spark, source, "price_obs").withColumns(
+        {code: F.coalesce(F.concat(F.lit("="), code), F.lit("")) for code in ITEM}
+    )
     numbered = running_totals(rows, ITEM, order, {"series_row": row_position()}, Ties.MANY)
 
-    series = stage_result(series_offsets(rows.groupBy(ITEM).count(), ITEM), "series_offsets")
+    series = series_offsets(rows.groupBy(ITEM).count(), ITEM)
     products = series.groupBy("product_id").agg(F.min("rows_before").alias("before_product"))
-    offsets = join_lookup(series, products, ["product_id"], match_nulls=True)
+    offsets = stage_result(join_lookup(series, products, ["product_id"]), "series_offsets")
 
     position = F.col("rows_before") + F.col("series_row")
-    return join_lookup(numbered, offsets, ITEM, match_nulls=True).select(
+    return numbered.join(offsets, ITEM, "left").select(
         position.alias("id"),
         (position - F.col("before_product")).alias("product_row"),
         "series_row",
-        *rows.columns,
+        *[F.when(F.col(code) != "", F.substr(code, F.lit(2))).alias(code) for code in ITEM],
+        "amount",
+        "observed_at",
+        "received_at",
     )
 
 

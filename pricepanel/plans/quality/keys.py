@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.months import period_from, year_and_month
 from pricepanel.operators.lookups import all_present, join_lookup
 from pricepanel.operators.panel import densify_panel, observed_months
+from pricepanel.operators.running import in_one_shuffle
 from pricepanel.plans.shared.observations import PRODUCT_MONTH
 from pricepanel.plans.shared.price_list import LIST_KEY, published
 from pricepanel.plans.shared.tax import tax_keys
@@ -127,14 +128,12 @@ def product_source_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _key_counts(name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-    per_key = (
-        rows.groupBy(rows.columns)
-        .count()
-        .groupBy(keys)
-        .agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
-    )
+    def per_key(part: DataFrame) -> DataFrame:
+        variants = part.groupBy(rows.columns).count().groupBy(keys)
+        return variants.agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
+
     complete = all_present(*keys)
-    return per_key.agg(
+    return in_one_shuffle(rows, keys, per_key).agg(
         F.lit(name).alias("table_name"),
         F.sum("copies").alias("row_count"),
         F.sum(F.when(~complete, F.col("copies"))).alias("null_key_rows"),

@@ -44,7 +44,8 @@ def monthly_medians(observations: DataFrame) -> DataFrame:
 
 def item_medians(observations: DataFrame) -> DataFrame:
     """``price``, the median amount of each product at each outlet in each month."""
-    return uncounted_median(priced_at_outlets(observations), [*ITEM, "period"], "amount", "price")
+    rows = priced_at_outlets(observations).select(*ITEM, "period", "amount")
+    return uncounted_median(rows, [*ITEM, "period"], "amount", "price", shuffle_by=ITEM)
 
 
 def latest_reports(rows: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:

@@ -4,7 +4,9 @@ A staged result is a Parquet table: it outlives any executor, cuts the lineage,
 by column, and has a known size, from which Spark decides whether it may be broadcast.
 """
 
+import logging
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.sources.folders import ScratchFolder
 
+_log = logging.getLogger(__name__)
 _scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
 
 
@@ -41,7 +44,9 @@ def stage_result(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     scratch = _scratch.get()
     path = f"{scratch.path if scratch else shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    started = time.monotonic()
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    _log.info("staged %s in %.1f s", name, time.monotonic() - started)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ A table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -23,6 +24,8 @@ from pricepanel.sources.folders import Folder
 DELETED = "_deleted"
 _VERSION = "table_version"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -104,6 +107,14 @@ class StoredTable:
         """The plain Parquet folders that hold the committed rows."""
         return [f"{self._data}/{name}" for name in self._commit.folders]
 
+    def create_view(self, name: str) -> None:
+        """Point a catalog view at the rows of a replaced table, for those who query it in SQL."""
+        if len(self._commit.folders) != 1:
+            raise ValueError(f"{self.path} is not a single folder; compact it first")
+        columns = ", ".join(f"`{column}`" for column in self.read().columns)
+        select = f"SELECT {columns} FROM parquet.`{self.folders()[0]}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select}")
+
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, which no new reader will open."""
         written = [
@@ -124,6 +135,7 @@ class StoredTable:
         commit = _Commit(version, self.mark if mark is None else mark, [*kept, folder], schema)
         self._commits.publish_text(f"{version:012d}.json", json.dumps(asdict(commit)))
         self._commit = commit
+        _log.info("committed version %d of %s", version, self.path)
 
     def _scan(self, folders: list[str], schema: dict | None = None) -> DataFrame:
         if not folders:

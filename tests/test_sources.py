@@ -84,6 +84,17 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, output):
     assert not set(table.superseded_folders()) & set(table.folders())
 
 
+def test_a_view_can_follow_a_replaced_table(spark, output):
+    table = StoredTable(spark, output)
+    for size in (3, 1):
+        table.replace(spark.range(size))
+        table.create_view("published_report")
+    assert tuples(spark.table("published_report")) == [(0,)]
+    table.append(spark.range(1))
+    with pytest.raises(ValueError, match="compact"):
+        table.create_view("published_report")
+
+
 def test_a_mark_is_applied_once(spark, output):
     for mark, row in [(0, ("007", 1)), (0, ("x", 9)), (1, (None, 2)), (0, ("x", 9))]:
         StoredTable(spark, output, ["k"]).append(frame(spark, [row], PAIRS), mark)
