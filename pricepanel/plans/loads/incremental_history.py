@@ -18,7 +18,7 @@ from pricepanel.plans.reports.history import (
 )
 from pricepanel.plans.shared.observations import PRODUCT_MONTH
 from pricepanel.sources.inputs import Source, scan_tables
-from pricepanel.sources.loads import arrived, time_of_mark, yearly_marks
+from pricepanel.sources.loads import time_of_mark, yearly_marks
 from pricepanel.sources.staging import output_folder, temporary_staging
 from pricepanel.sources.tables import DELETED, KeyedTable, StoredTable
 
@@ -46,7 +46,8 @@ class IncrementalHistory:
             return
         self.market.apply_load(tables["price_obs"], tables["outlets"], mark)
         self.price_list.start_from(tables["list_prices"])
-        issued = arrived("issued_at", self.price_list.table.mark, mark)
+        # The whole log is merged, as a correction may be delivered long after it was issued.
+        issued = F.col("issued_at") <= time_of_mark(mark)
         self.price_list.merge(tables["list_price_revisions"].where(issued), mark)
         with temporary_staging(self.spark):
             changes = self._changes(self._wanted_rows(tables))
