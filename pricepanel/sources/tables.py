@@ -36,7 +36,10 @@ class _Commit:
 
 
 class StoredTable:
-    """A Parquet table that is replaced or appended to in all-or-nothing steps."""
+    """A Parquet table that is replaced or appended to in all-or-nothing steps.
+
+    An instance shows the table as it was when opened, plus the instance's own writes.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark

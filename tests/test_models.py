@@ -181,6 +181,17 @@ def test_fewer_distinct_outlets_give_fewer_clusters(spark, inputs):
     ]
 
 
+def test_clusters_that_k_means_leaves_empty_are_filled(spark, inputs, monkeypatch):
+    monkeypatch.setattr(
+        "pricepanel.plans.models.outlet_models._k_means",
+        lambda outlets, seed: outlets.withColumn("cluster", F.lit(2)),
+    )
+    prices = {str(dear): [20] * dear + [10] * (20 - dear) for dear in range(5)}
+    observations = [("A", o, a, "2020-01-01") for o, amounts in prices.items() for a in amounts]
+    result = outlet_pricing_clusters(spark, inputs(price_obs=observations))
+    assert [number for *_, number in tuples(result)] == [1, 1, 2, 3, 4]
+
+
 def test_price_levels_are_the_least_squares_solution(spark, messy):
     sql = """
         SELECT outlet_id, dense_rank() OVER (ORDER BY product_id, month) - 1 AS market, y
