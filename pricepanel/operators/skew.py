@@ -54,7 +54,8 @@ def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFr
     )
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """Total size of the tables that a plan reads; huge where Spark does not know it."""
+def _input_bytes(rows: DataFrame) -> float:
+    """Stored size of the tables that a plan reads; huge where Spark does not know it."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
+    estimate = sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
+    return estimate / float(rows.sparkSession.conf.get("spark.sql.sources.fileCompressionFactor"))

@@ -14,7 +14,6 @@ _FOR_TINY_TABLES = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.codegen.factoryMode": "NO_CODEGEN",
-    "spark.sql.maxPlanStringLength": "0",
     "spark.sql.shuffle.partitions": "3",
 }
 

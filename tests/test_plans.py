@@ -11,7 +11,9 @@ from tests.support import sample_tables
 
 
 def _plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.startswith("AdaptiveSparkPlan")
+    return plan
 
 
 @pytest.fixture(scope="module")
