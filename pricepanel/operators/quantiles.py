@@ -226,7 +226,8 @@ def leave_one_out_medians(
 
     def summarise(rows: DataFrame, scan: Scan) -> DataFrame:
         ranked = scan(rows, keys, [value, member], group.totals())
-        summaries = scan(ranked, members, [value], own.totals()).groupBy(*members).agg(
+        by_member = scan(ranked, members, [value], own.totals())
+        summaries = by_member.groupBy(*members).agg(
             F.sum(FREQUENCY).alias("own_count"),
             own.quantile(0.5).alias("own_median"),
             F.max(rest_size).alias("rest_count"),

@@ -51,8 +51,11 @@ class IncrementalMedians:
         new = counts.where(is_new)
         later = _shifted(distinct_months(new), range(_LONGEST_WINDOW + 1))
 
-        seen = counts.where(in_months(later)).groupBy(PRODUCT_MONTH)
-        seen = seen.agg(F.bool_and(is_new).alias("first_seen"))
+        seen = (
+            counts.where(in_months(later))
+            .groupBy(PRODUCT_MONTH)
+            .agg(F.bool_and(is_new).alias("first_seen"))
+        )
         new_prices = new.where(F.col(FREQUENCY) > 0).select(PRODUCT_MONTH).distinct()
         grown = spread_to_later_months(new_prices, LOOKBACK_MONTHS, year_to_date=True)
         grown = grown.distinct().withColumn("grown", F.lit(True))

@@ -45,10 +45,13 @@ def drug_class_rollup(spark: SparkSession, source: Source) -> DataFrame:
     counts = by_class(value_frequencies(rows, per_product, "amount"))
     counts = value_frequencies(counts, per_class, "amount", FREQUENCY)
     medians = weighted_median(counts, per_class, "amount", "median_amount", "observation_count")
-    members = by_class(rows.select(per_product).distinct()).groupBy(per_class)
-    members = members.agg(
-        F.count("*").alias("product_count"),
-        F.count_distinct("laboratory").alias("laboratory_count"),
+    members = (
+        by_class(rows.select(per_product).distinct())
+        .groupBy(per_class)
+        .agg(
+            F.count("*").alias("product_count"),
+            F.count_distinct("laboratory").alias("laboratory_count"),
+        )
     )
     path = F.from_json("path", "array<string>")
     return medians.join(members, per_class).select(

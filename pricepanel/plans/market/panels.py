@@ -30,9 +30,13 @@ def product_availability_panel(spark: SparkSession, source: Source) -> DataFrame
     """
     observations = scan_table(spark, source, "price_obs")
     catalogue = scan_table(spark, source, "products").select("product_id")
-    offers = priced(observations).groupBy(PRODUCT_MONTH)
-    offers = offers.agg(
-        F.count("*").alias("observation_count"), F.count_distinct("outlet_id").alias("outlet_count")
+    offers = (
+        priced(observations)
+        .groupBy(PRODUCT_MONTH)
+        .agg(
+            F.count("*").alias("observation_count"),
+            F.count_distinct("outlet_id").alias("outlet_count"),
+        )
     )
     panel = densify_panel(catalogue, observed_months(observations, "observed_at"))
     panel = panel.join(offers, PRODUCT_MONTH, "left").fillna(0)

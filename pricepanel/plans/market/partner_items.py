@@ -25,8 +25,11 @@ def partner_item_market_prices(spark: SparkSession, source: Source) -> DataFrame
         .groupBy("partner_code")
         .agg(F.max("partner_taxable").alias("partner_taxable"))
     )
-    last_priced = priced(tables["price_obs"]).groupBy("product_id")
-    last_priced = last_priced.agg(period_of(F.max("observed_at")).alias("period"))
+    last_priced = (
+        priced(tables["price_obs"])
+        .groupBy("product_id")
+        .agg(period_of(F.max("observed_at")).alias("period"))
+    )
     links = join_lookup(tables["partner_codes"].dropna().distinct(), last_priced, ["product_id"])
     links = stage_result(links, "partner_links")
     reach = links.groupBy("partner_code").agg(

@@ -28,8 +28,11 @@ def tax_flag_prediction(spark: SparkSession, source: Source) -> DataFrame:
     sees it for ``held_out`` products.
     """
     tables = scan_tables(spark, source, "tax_flags", "products")
-    known = resolved_flags(**tables).groupBy("product_id")
-    known = known.agg((F.max_by("taxable", "period") == 1).alias("known_taxed"))
+    known = (
+        resolved_flags(**tables)
+        .groupBy("product_id")
+        .agg((F.max_by("taxable", "period") == 1).alias("known_taxed"))
+    )
     examples = (
         tables["products"]
         .select("product_id", is_held_out("product_id").alias("held_out"), *DRUG_CLASS_LEVELS)

@@ -49,9 +49,10 @@ def partner_item_matching(spark: SparkSession, source: Source) -> DataFrame:
     items = described.groupBy("partner_code").agg(F.min("partner_desc").alias("partner_desc"))
     catalogue = stage_result(_catalogue_words(tables["products"]), "catalogue_words")
 
-    offered = _signatures(catalogue).groupBy("word", "signature")
-    offered = offered.agg(
-        F.min(F.struct("place", "product_id")).alias("best"), F.count("*").alias("rivals")
+    offered = (
+        _signatures(catalogue)
+        .groupBy("word", "signature")
+        .agg(F.min(F.struct("place", "product_id")).alias("best"), F.count("*").alias("rivals"))
     )
     sought = _signatures(_item_words(items, catalogue))
     score = F.col("name_score") / (F.col("best.place") + 1) + F.col("detail_score")
@@ -59,10 +60,13 @@ def partner_item_matching(spark: SparkSession, source: Source) -> DataFrame:
         "partner_code", "best.product_id", "rivals", score.cast("decimal(5,4)").alias("score")
     )
     winner = F.min(F.struct(-F.col("score"), "rivals", "product_id"))
-    matches = candidates.where(F.col("score") >= LOWEST_SCORE).groupBy("partner_code")
-    matches = matches.agg(
-        winner["product_id"].alias("matched_product_id"),
-        (F.max("score").cast("double") / winner["rivals"]).alias("match_score"),
+    matches = (
+        candidates.where(F.col("score") >= LOWEST_SCORE)
+        .groupBy("partner_code")
+        .agg(
+            winner["product_id"].alias("matched_product_id"),
+            (F.max("score").cast("double") / winner["rivals"]).alias("match_score"),
+        )
     )
 
     known = tables["products"].select("product_id")

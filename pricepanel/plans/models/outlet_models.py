@@ -35,8 +35,12 @@ def outlet_segment_prediction(spark: SparkSession, source: Source) -> DataFrame:
         "spread": F.sqrt(F.greatest(square - level**2, F.lit(0.0))),
         "at_median": F.count_if(F.col("gap") == 0) / F.count("*"),
     }
-    profiles = _against_market(spark, source).withColumn("gap", gap).groupBy("outlet_id")
-    profiles = profiles.agg(*[trait.alias(name) for name, trait in traits.items()])
+    profiles = (
+        _against_market(spark, source)
+        .withColumn("gap", gap)
+        .groupBy("outlet_id")
+        .agg(*[trait.alias(name) for name, trait in traits.items()])
+    )
     register = scan_table(spark, source, "outlets").select(
         "outlet_id",
         is_held_out("outlet_id").alias("held_out"),
@@ -64,11 +68,14 @@ def outlet_pricing_clusters(spark: SparkSession, source: Source, seed: int = 1)
     above the month's median. Cluster 1 is the cheapest. Outlets need 20 prices to take part.
     """
     prices = F.count("*")
-    outlets = _against_market(spark, source).groupBy("outlet_id")
-    outlets = outlets.agg(
-        (F.count_if(F.expr("amount < 0.9 * median_amount")) / prices).alias("low_share"),
-        (F.count_if(F.expr("amount > 1.1 * median_amount")) / prices).alias("high_share"),
-        prices.alias("prices"),
+    outlets = (
+        _against_market(spark, source)
+        .groupBy("outlet_id")
+        .agg(
+            (F.count_if(F.expr("amount < 0.9 * median_amount")) / prices).alias("low_share"),
+            (F.count_if(F.expr("amount > 1.1 * median_amount")) / prices).alias("high_share"),
+            prices.alias("prices"),
+        )
     )
     outlets = stage_result(outlets.where(F.col("prices") >= MIN_ROWS_TO_CLUSTER), "outlet_shares")
 

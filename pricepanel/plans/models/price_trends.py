@@ -30,13 +30,16 @@ def product_price_trend(spark: SparkSession, source: Source) -> DataFrame:
     """
     observations = scan_table(spark, source, "price_obs")
     log_price = F.log("median_amount")
-    lines = monthly_medians(observations).groupBy("product_id")
-    lines = lines.agg(
-        F.count("*").alias("month_count"),
-        F.regr_slope(log_price, "period").alias("slope"),
-        F.avg(log_price).alias("mean_price"),
-        F.avg("period").alias("mean_period"),
-        F.max("period").alias("last_period"),
+    lines = (
+        monthly_medians(observations)
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("month_count"),
+            F.regr_slope(log_price, "period").alias("slope"),
+            F.avg(log_price).alias("mean_price"),
+            F.avg("period").alias("mean_period"),
+            F.max("period").alias("last_period"),
+        )
     )
     lines = stage_result(lines, "trend_lines")
     coming_month = overall(lines, F.max("last_period") + 1)

@@ -19,12 +19,10 @@ def barcode_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Check the barcodes that tax lookups rely on: form, check digit, sharing and flag coverage."""
     products = scan_table(spark, source, "products")
     flags = scan_table(spark, source, "tax_flags")
-    holders = products.where("gtin != ''").groupBy("gtin")
-    usage = holders.agg((F.count("*") - 1).alias("other_products")).join(
-        flags.groupBy(F.col("tax_key").alias("gtin")).agg(F.count("*").alias("flag_rows")),
-        "gtin",
-        "left",
-    )
+    others = F.count("*") - 1
+    sharing = products.where("gtin != ''").groupBy("gtin").agg(others.alias("other_products"))
+    filings = flags.groupBy("tax_key").count().toDF("gtin", "flag_rows")
+    usage = sharing.join(filings, "gtin", "left")
     checked = products.select("product_id", "gtin", barcode_status(F.col("gtin")).alias("status"))
     return join_lookup(checked, usage, ["gtin"]).fillna(0)
 

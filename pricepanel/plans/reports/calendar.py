@@ -89,9 +89,10 @@ def daily_arrivals(spark: SparkSession, source: Source) -> DataFrame:
     """
     day = F.col("received_at").cast("date")
     delay = F.datediff(day, F.col("observed_at").cast("date"))
-    loads = scan_table(spark, source, "price_obs").groupBy(day.alias("date"))
-    loads = loads.agg(
-        F.count("*").alias("received_count"), F.max(delay).alias("longest_delay_days")
+    loads = (
+        scan_table(spark, source, "price_obs")
+        .groupBy(day.alias("date"))
+        .agg(F.count("*").alias("received_count"), F.max(delay).alias("longest_delay_days"))
     )
     days = _on_every_day(loads, F.min("date"), F.max("date")).fillna(0, ["received_count"])
     described = days.withColumns(calendar_attributes(F.col("date")))

@@ -66,8 +66,11 @@ def tax_flag_conflicts(spark: SparkSession, source: Source) -> DataFrame:
             F.max(F.when(~F.col("by_barcode"), F.col("says"))).alias("code"),
         )
     )
-    items = tables["partner_items"].groupBy("partner_code")
-    items = items.agg(_opinion("partner_taxable").alias("says"))
+    items = (
+        tables["partner_items"]
+        .groupBy("partner_code")
+        .agg(_opinion("partner_taxable").alias("says"))
+    )
     partner = (
         join_lookup(tables["partner_codes"], items, ["partner_code"], "inner")
         .groupBy("product_id")

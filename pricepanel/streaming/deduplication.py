@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepanel.operators.lookups import join_lookup
+from pricepanel.operators.lookups import join_lookup, only_keys_of
 from pricepanel.operators.panel import distinct_months, in_months
 from pricepanel.plans.shared.observations import REPORT_COLUMNS, with_period
 from pricepanel.sources.inputs import Source
@@ -22,7 +22,9 @@ class DeduplicatedLoad(StreamingJob):
         new = batch.select(REPORT_COLUMNS).distinct()
         if self.reports.exists:
             stored = self.reports.read().where(in_months(distinct_months(with_period(batch))))
-            new = join_lookup(new, stored, REPORT_COLUMNS, "left_anti", match_nulls=True)
+            # An anti join alone would shuffle those months; this way a small batch is broadcast.
+            known = stored.transform(only_keys_of(batch, REPORT_COLUMNS))
+            new = join_lookup(new, known, REPORT_COLUMNS, "left_anti", match_nulls=True)
         self.reports.append(with_period(new), batch_id)
 
     def result(self) -> DataFrame:

@@ -39,13 +39,19 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as of the last finished batch."""
 
-    def start(self, landing: str, **trigger) -> StreamingQuery:
-        """Follow ``landing/<table>``. Without a ``trigger``, stop once all files have been read."""
+    def start(self, landing: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
+        """Follow ``landing/<table>``. Without a ``trigger``, stop once all files have been read.
+
+        ``files_per_batch`` works off a backlog in parts, taking the oldest files first.
+        """
+        options = {"recursiveFileLookup": True}
+        if files_per_batch:
+            options["maxFilesPerTrigger"] = files_per_batch
         stream = None
         for table in self.streams:
             Folder(self.spark, f"{landing}/{table}").create()
             reader = self.spark.readStream.schema(schema_ddl(table))
-            rows = reader.option("recursiveFileLookup", True).parquet(f"{landing}/{table}")
+            rows = reader.options(**options).parquet(f"{landing}/{table}")
             stream = rows if stream is None else stream.unionByName(rows, allowMissingColumns=True)
 
         def apply(batch: DataFrame, batch_id: int) -> None:

@@ -74,11 +74,14 @@ class RevisionResponse(StreamingJob):
         def own_part(kind: str) -> Column:
             return F.when(F.col("is_start"), F.col(f"tail_{kind}")).otherwise(F.col(f"head_{kind}"))
 
-        responses = scanned.where(F.col("is_start").isNotNull()).groupBy(_WATCH)
-        responses = responses.agg(
-            F.sum(own_part("sum")).alias("observation_count"),
-            F.min(own_part("min")).alias("min_amount"),
-            F.max(own_part("max")).alias("max_amount"),
+        responses = (
+            scanned.where(F.col("is_start").isNotNull())
+            .groupBy(_WATCH)
+            .agg(
+                F.sum(own_part("sum")).alias("observation_count"),
+                F.min(own_part("min")).alias("min_amount"),
+                F.max(own_part("max")).alias("max_amount"),
+            )
         )
         return responses.where("observation_count > 0")
 

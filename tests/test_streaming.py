@@ -55,6 +55,17 @@ def test_a_late_report_joins_two_sessions_of_a_running_stream(spark, inputs, out
         stream.stop()
 
 
+def test_a_backlog_is_worked_off_file_by_file(spark, messy, output, tmp_path):
+    backlog = scan_table(spark, messy, "price_obs").repartition(3)
+    backlog.write.parquet(str(tmp_path / "landing" / "price_obs"))
+    job = ReportingSessions(spark, {}, output)
+    job.start(str(tmp_path / "landing"), files_per_batch=1).awaitTermination()
+
+    assert job.sessions.mark == 2
+    sql = equivalent_sql(JOBS["stream_reporting_sessions"])
+    assert_same_rows(job.result(), run_sql(messy, sql))
+
+
 def test_a_response_week_includes_its_start_but_not_its_end(spark, inputs):
     arrivals = {
         "2020-01-09 11:59:59.999999": "2020-01-10",
