@@ -137,22 +137,33 @@ def in_slices(
 
 def per_series(
     rows: DataFrame,
-    keys: Sequence[str],
+    keys: Columns,
     compute: Callable[[DataFrame, Scan], DataFrame],
     counted_by: str | None = None,
+    attach: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``compute`` to whole series, handing it the scan that suits their size.
 
-    The scans of ordinary series share one shuffle, however many ``compute`` makes.
+    The scans of ordinary series share one shuffle, however many ``compute`` makes. So does the
+    join to ``attach``, a table with one row per series and no null keys. ``counted_by`` is as in
+    ``oversized_keys``.
     """
     if not keys:
         return compute(rows, in_slices)
+
+    def finish(part: DataFrame, scan: Scan, lookup: DataFrame | None) -> DataFrame:
+        result = compute(part, scan)
+        return result if lookup is None else result.join(lookup, list(keys), "left")
+
     hot = oversized_keys(rows, keys, counted_by)
     if hot is None:
-        return compute(rows.repartition(*keys), in_window)
-    ordinary, oversized = split_by_keys(rows, hot)
-    windowed = compute(ordinary.repartition(*keys), in_window)
-    return windowed.unionByName(compute(oversized, in_slices))
+        return finish(rows.repartition(*keys), in_window, attach)
+
+    ordinary, oversized = split_by_keys(stage_result(rows, "counts") if counted_by else rows, hot)
+    # Staged apart, the few rows for oversized series are seen to be small enough to broadcast.
+    of_hot = None if attach is None else stage_result(split_by_keys(attach, hot)[1], "attached")
+    windowed = finish(ordinary.repartition(*keys), in_window, attach)
+    return windowed.unionByName(finish(oversized, in_slices, of_hot))
 
 
 def in_one_shuffle(

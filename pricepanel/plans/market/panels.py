@@ -73,6 +73,7 @@ def standing_price_panel(spark: SparkSession, source: Source) -> DataFrame:
     standing = in_one_shuffle(rows, ITEM, _standing_prices)
     carried = F.count_if(F.col("reported") < F.col("period")).alias("carried")
     counts = value_frequencies(standing, PRODUCT_MONTH, "amount", also=[carried])
+    counts = stage_result(counts, "standing_price_counts")
     figures = [
         F.sum("carried").alias("carried_count"),
         F.min("amount").alias("min_amount"),

@@ -38,14 +38,15 @@ def observation_numbering(spark: SparkSession, source: Source) -> DataFrame:
     rows = scan_table(spark, source, "price_obs").withColumns(
         {code: F.coalesce(F.concat(F.lit("="), code), F.lit("")) for code in ITEM}
     )
-    numbered = running_totals(rows, ITEM, order, {"series_row": row_position()}, Ties.MANY)
-
     series = series_offsets(rows.groupBy(ITEM).count(), ITEM)
     products = series.groupBy("product_id").agg(F.min("rows_before").alias("before_product"))
     offsets = stage_result(join_lookup(series, products, ["product_id"]), "series_offsets")
 
+    def number(part: DataFrame, scan: Scan) -> DataFrame:
+        return scan(part, ITEM, order, {"series_row": row_position()}, Ties.MANY)
+
     position = F.col("rows_before") + F.col("series_row")
-    return numbered.join(offsets, ITEM, "left").select(
+    return per_series(rows, ITEM, number, attach=offsets).select(
         position.alias("id"),
         (position - F.col("before_product")).alias("product_row"),
         "series_row",
