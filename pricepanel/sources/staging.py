@@ -8,7 +8,7 @@ import logging
 import tempfile
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -41,13 +41,14 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 def stage_result(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once, keep them under ``name`` and return them for repeated use."""
-    spark = rows.sparkSession
-    scratch = _scratch.get()
-    path = f"{scratch.path if scratch else shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    started = time.monotonic()
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    _log.info("staged %s in %.1f s", name, time.monotonic() - started)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, _staging_path(rows.sparkSession, name))
+
+
+def staged_outcome(spark: SparkSession, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and discard whatever it staged on the way."""
+    path = _staging_path(spark, name)
+    with temporary_staging(spark):
+        return _write(compute(), path)
 
 
 @contextmanager
@@ -60,3 +61,15 @@ def temporary_staging(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch.reset(token)
         scratch.discard()
+
+
+def _staging_path(spark: SparkSession, name: str) -> str:
+    scratch = _scratch.get()
+    return f"{scratch.path if scratch else shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    started = time.monotonic()
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    _log.info("staged %s in %.1f s", path, time.monotonic() - started)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
