@@ -4,11 +4,20 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding), each as ``<table>.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricepanel.llm.columns import literal_table
+from pricepanel.llm.jaccard_join import jaccard_join
+from pricepanel.llm.language import fit_languages, identify_languages
 from pricepanel.llm.mixing import mix_sources, source_rates
+from pricepanel.llm.neighbours import build_index, nearest_neighbours
+from pricepanel.llm.piece_codec import decoded_text, sampled_pieces
+from pricepanel.llm.quality import classify_quality, fit_quality
+from pricepanel.llm.repeated_passages import remove_repeats
+from pricepanel.llm.token_counts import token_count
 from pricepanel.llm.url_filter import ALLOW, BLOCK, judge_urls
+from pricepanel.llm.vocabulary import Vocabulary
 
 # The crawl's standing rules: host, path prefix and verdict.
 URL_RULES = [
@@ -35,3 +44,76 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Draw one shuffled epoch in which each source weighs by the square root of its size."""
     docs = read_table(spark, folder, "documents")
     return mix_sources(docs, source_rates(docs))
+
+
+def sampled_encodings(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Encode every document with a sampled segmentation, and confirm that it decodes to itself."""
+    return encode_and_verify(read_table(spark, folder, "documents"), Vocabulary.load(model))
+
+
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per row: ``doc_id``, ``piece_ids``, ``n_pieces`` and whether decoding was ``lossless``.
+
+    A null text has null ids and 0 pieces. Other columns are ignored.
+    """
+    ids = sampled_pieces(F.col("text"), F.col("doc_id"), vocabulary)
+    # As a generator's output the ids are computed once, and not again for the decoder.
+    encoded = docs.select("doc_id", "text", F.explode(F.array(ids)).alias("piece_ids"))
+    return encoded.select(
+        "doc_id",
+        "piece_ids",
+        F.coalesce(F.array_size("piece_ids"), F.lit(0)).alias("n_pieces"),
+        decoded_text(F.col("piece_ids"), vocabulary).eqNullSafe(F.col("text")).alias("lossless"),
+    )
+
+
+def token_counts(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Count the tokens of every document's best segmentation."""
+    count = token_count(F.col("text"), Vocabulary.load(model))
+    return read_table(spark, folder, "documents").select("doc_id", count.alias("n_tokens"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality; a third of the labels is held out to measure the model."""
+    docs, held_out = read_table(spark, folder, "documents"), _fold(3) == 1
+    model = fit_quality(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = classify_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Name every document's nearest language; a fifth is held out to measure the model.
+
+    Doubtful documents keep their nearest language here and are marked as ``rejected``.
+    """
+    docs, held_out = read_table(spark, folder, "documents"), _fold(5) == 0
+    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("nearest_lang").alias("lang_pred"),
+        "score",
+        "rejected",
+    )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 nearest of all embeddings for each one whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose sets of five-word runs have a Jaccard similarity of 0.8 or more."""
+    return jaccard_join(read_table(spark, folder, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its text without the long lines and passages that occurred before."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    lost = F.aggregate("removed", F.lit(0), lambda total, cut: total + cut["end"] - cut["start"])
+    return cleaned.withColumn("removed_chars", lost)
+
+
+def _fold(folds: int) -> Column:
+    """A split of the documents that any tool can reproduce from their ids."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
