@@ -185,7 +185,8 @@ def trailing_quantiles(
     def summarise_months(rows: DataFrame, scan: Scan) -> DataFrame:
         return summarise(rows.withColumn("period", F.explode(targets)), scan).drop("_year")
 
-    return per_series(yearly, [*keys, "_year"], summarise_months, counted_by=value)
+    copies = min(12, max(months, 11) if year_to_date else months)
+    return per_series(yearly, [*keys, "_year"], summarise_months, counted_by=value, fan_out=copies)
 
 
 def median_and_deviation(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -141,12 +141,13 @@ def per_series(
     compute: Callable[[DataFrame, Scan], DataFrame],
     counted_by: str | None = None,
     attach: DataFrame | None = None,
+    fan_out: int = 1,
 ) -> DataFrame:
     """Apply ``compute`` to whole series, handing it the scan that suits their size.
 
     The scans of ordinary series share one shuffle, however many ``compute`` makes. So does the
-    join to ``attach``, a table with one row per series and no null keys. ``counted_by`` is as in
-    ``oversized_keys``.
+    join to ``attach``, a table with one row per series and no null keys. ``counted_by`` and
+    ``fan_out`` are as in ``oversized_keys``.
     """
     if not keys:
         return compute(rows, in_slices)
@@ -155,7 +156,7 @@ def per_series(
         result = compute(part, scan)
         return result if lookup is None else result.join(lookup, list(keys), "left")
 
-    hot = oversized_keys(rows, keys, counted_by)
+    hot = oversized_keys(rows, keys, counted_by, fan_out)
     if hot is None:
         return finish(rows.repartition(*keys), in_window, attach)
 

@@ -18,32 +18,28 @@ DEFAULT_GROUP_LIMIT = 1_000_000
 
 # A group right at the limit leaves this many rows in the probe, which sizes it to about 7%.
 _PROBE_ROWS_AT_LIMIT = 200
-_STORED_BYTES_PER_ROW = 16
 
 
 def oversized_keys(
-    rows: DataFrame, keys: Sequence[str], counted_by: str | None = None
+    rows: DataFrame, keys: Sequence[str], counted_by: str | None = None, fan_out: int = 1
 ) -> DataFrame | None:
     """The keys of the groups with more rows than one task should take, or None if there are none.
 
     Sizes are estimated from a thin sample. It only chooses the route that a group takes, never
-    which rows count. Inputs that would fit one task whole are not probed.
+    which rows count. ``fan_out`` is the most rows that the task will make of each one.
 
     Where ``rows`` are counts per group and value, name the value in ``counted_by``. The probe
     then samples values instead of rows, a filter that Spark pushes below the counting.
     """
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    if _input_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
-        return None
-
+    limit = max(1, limit // fan_out)
     share = min(1.0, _PROBE_ROWS_AT_LIMIT / limit)
     if counted_by:
         probe = rows.where(F.abs(F.xxhash64(counted_by) / 2.0**63) <= share)
     else:
         probe = rows.select(*keys).sample(share, seed=0)
     large = probe.groupBy(*keys).count().where(F.col("count") > limit * share)
-    oversized = stage_result(large.select(*keys), "oversized_groups")
-    return None if oversized.isEmpty() else oversized
+    return None if large.isEmpty() else stage_result(large.select(*keys), "oversized_groups")
 
 
 def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,10 +48,3 @@ def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFr
         join_lookup(rows, listed, listed.columns, "left_anti", match_nulls=True),
         join_lookup(rows, listed, listed.columns, "left_semi", match_nulls=True),
     )
-
-
-def _input_bytes(rows: DataFrame) -> float:
-    """Stored size of the tables that a plan reads; huge where Spark does not know it."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    estimate = sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
-    return estimate / float(rows.sparkSession.conf.get("spark.sql.sources.fileCompressionFactor"))

@@ -17,6 +17,9 @@ from pricepanel.sources.staging import stage_result
 CLUSTERS = 4
 MIN_ROWS_TO_CLUSTER = 20
 SHARES = ["low_share", "high_share"]
+# The seeding depends on the partitioning, which is therefore the same for any number of outlets.
+# An outlet is two numbers here, so a partition holds many millions of them.
+K_MEANS_PARTITIONS = 16
 
 # Gaps to the market beyond this, in logarithms, are mostly entry errors and count as this much.
 LARGEST_GAP = 0.6
@@ -93,11 +96,10 @@ def _against_market(spark: SparkSession, source: Source) -> DataFrame:
 
 def _k_means(outlets: DataFrame, seed: int) -> DataFrame:
     """Add ``cluster``. Hashing and sorting fix the rows' order, which the seeding depends on."""
-    size = outlets.count()
-    if not size:
+    if outlets.isEmpty():
         return outlets.withColumn("cluster", F.lit(0))
     points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(outlets)
-    ordered = points.repartition(size // 500_000 + 1, "outlet_id").sortWithinPartitions("outlet_id")
+    ordered = points.repartition(K_MEANS_PARTITIONS, "outlet_id").sortWithinPartitions("outlet_id")
     model = KMeans(k=CLUSTERS, seed=seed, maxIter=100, predictionCol="cluster").fit(ordered)
     return model.transform(points)
 
