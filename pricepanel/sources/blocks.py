@@ -1,0 +1,46 @@
+"""A file layout from which a few keys can be read without scanning the rest."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BLOCK, BLOCK_RANGE = "key_block", "block_range"
+
+_BLOCKS_PER_RANGE = 256
+_HASHED_RANGES = 16
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Rows fall into blocks by the hash of ``keys`` and, if ``monthly``, by their ``period``.
+
+    Each range of blocks, such as a month's, has a folder, and its files are sorted by block. Spark
+    thus skips the other folders, and Parquet's statistics skip the other parts of each file.
+    """
+
+    keys: Sequence[str]
+    monthly: bool = False
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Add ``BLOCK`` and ``BLOCK_RANGE``, and order the rows for writing."""
+        placed = rows.withColumn(BLOCK, self._block())
+        placed = placed.withColumn(BLOCK_RANGE, F.floor(F.col(BLOCK) / _BLOCKS_PER_RANGE))
+        return placed.hint("rebalance", BLOCK_RANGE).sortWithinPartitions(BLOCK_RANGE, BLOCK)
+
+    def holding(self, rows: DataFrame) -> Column:
+        """A scan filter for the blocks of ``rows``: at most 256 a month, or 4,096 in all."""
+        blocks = sorted(block for (block,) in rows.select(self._block()).distinct().collect())
+        if not blocks:
+            return F.lit(False)
+        ranges = sorted({block // _BLOCKS_PER_RANGE for block in blocks})
+        listed = F.expr(f"{BLOCK} IN ({', '.join(map(str, blocks))})")
+        return F.col(BLOCK_RANGE).isin(ranges) & listed
+
+    def _block(self) -> Column:
+        hashed = F.xxhash64(*self.keys)
+        if not self.monthly:
+            return F.pmod(hashed, _HASHED_RANGES * _BLOCKS_PER_RANGE)
+        month = F.coalesce("period", F.lit(0))
+        return month * _BLOCKS_PER_RANGE + F.pmod(hashed, _BLOCKS_PER_RANGE)

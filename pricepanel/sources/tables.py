@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricepanel.sources.blocks import BLOCK, BLOCK_RANGE, Blocks
 from pricepanel.sources.folders import Folder
 
 DELETED = "_deleted"
+COMPACT_AFTER = 32
+
 _VERSION = "table_version"
 
 _log = logging.getLogger(__name__)
@@ -38,13 +41,24 @@ class _Commit:
 class StoredTable:
     """A Parquet table that is replaced or appended to in all-or-nothing steps.
 
-    An instance shows the table as it was when opened, plus the instance's own writes.
+    An instance shows the table as it was when opened, plus the instance's own writes. Files are
+    laid out by the columns in ``partition_by``, or by ``blocks`` for reading a few keys at a time.
+    The table never consists of more than ``compact_after`` written folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        blocks: Blocks | None = None,
+        compact_after: int = COMPACT_AFTER,
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = list(partition_by)
+        self.blocks = blocks
+        self.compact_after = compact_after
         self._data = f"{self.path}/_data"
         self._commits = Folder(spark, f"{self.path}/_commits")
         self._commit = _Commit()
@@ -65,9 +79,9 @@ class StoredTable:
         """Whether a write with this mark, or a later one, is already in the table."""
         return mark is not None and self.mark is not None and self.mark >= mark
 
-    def read(self) -> DataFrame:
-        """The committed rows."""
-        return self._scan(self._commit.folders).drop(_VERSION)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The committed rows; with ``near``, only the blocks in which those rows would lie."""
+        return self._scan(self._commit.folders, near=near).drop(_VERSION)
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write alone."""
@@ -98,22 +112,36 @@ class StoredTable:
             return
         if self.exists:
             rows = rows.select(StructType.fromJson(self._commit.schema).names)
+        if len(self._commit.folders) >= self.compact_after:
+            self.compact(self._settled_folders())
         if gather and self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         self._write(rows, self._commit.folders, mark)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, so that readers no longer list every past write."""
-        self.replace(self.read().hint("rebalance", *self.partition_by))
+    def compact(self, leave: int = 0) -> None:
+        """Rewrite all but the first ``leave`` folders as one, so that readers list fewer."""
+        folders = self._commit.folders
+        merged = self._standing(folders[leave:], whole=not leave)
+        gathered = merged if self.blocks else merged.hint("rebalance", *self.partition_by)
+        self._write(gathered, folders[:leave], None)
 
     def folders(self) -> list[str]:
         """The plain Parquet folders that hold the committed rows."""
         return [f"{self._data}/{name}" for name in self._commit.folders]
 
     def create_view(self, name: str) -> None:
-        """Point a catalog view at the rows of a replaced table, for those who query it in SQL."""
+        """Point a catalog view at the rows of a replaced table, for those who query it in SQL.
+
+        Whatever else bears the name makes way. A catalog table is renamed, and keeps its rows.
+        """
         if len(self._commit.folders) != 1:
             raise ValueError(f"{self.path} is not a single folder; compact it first")
+        catalog = self.spark.catalog
+        catalog.dropTempView(name)
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "VIEW":
+            aside = f"{name}_superseded_{uuid.uuid4().hex[:8]}"
+            self.spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+            _log.warning("renamed table %s to %s", name, aside)
         columns = ", ".join(f"`{column}`" for column in self.read().columns)
         select = f"SELECT {columns} FROM parquet.`{self.folders()[0]}`"
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select}")
@@ -123,7 +151,7 @@ class StoredTable:
         written = [
             f"{version}/{attempt}"
             for version in Folder(self.spark, self._data).names()
-            if int(version.partition("=")[2]) <= self._commit.version
+            if _version_of(version) <= self._commit.version
             for attempt in Folder(self.spark, f"{self._data}/{version}").names()
         ]
         return [f"{self._data}/{name}" for name in written if name not in self._commit.folders]
@@ -132,7 +160,9 @@ class StoredTable:
         version = self._commit.version + 1
         folder = f"{_VERSION}={version}/attempt=t{uuid.uuid4().hex}"
         schema = rows.schema.jsonValue()
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self._data}/{folder}")
+        layout = [BLOCK_RANGE] if self.blocks else self.partition_by
+        arranged = self.blocks.arrange(rows) if self.blocks else rows
+        arranged.write.partitionBy(*layout).parquet(f"{self._data}/{folder}")
         if check:
             check(self._scan([folder], schema).drop(_VERSION))
         commit = _Commit(version, self.mark if mark is None else mark, [*kept, folder], schema)
@@ -140,18 +170,36 @@ class StoredTable:
         self._commit = commit
         _log.info("committed version %d of %s", version, self.path)
 
-    def _scan(self, folders: list[str], schema: dict | None = None) -> DataFrame:
+    def _scan(
+        self, folders: list[str], schema: dict | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"table {self.path} has no completed write")
         columns = StructType.fromJson(schema or self._commit.schema).add(_VERSION, "long")
+        shown = list(columns.names)
+        if self.blocks:
+            columns.add(BLOCK, "long").add(BLOCK_RANGE, "long")
         reader = self.spark.read.schema(columns).option("basePath", self._data)
-        return reader.parquet(*[f"{self._data}/{name}" for name in folders]).select(columns.names)
+        rows = reader.parquet(*[f"{self._data}/{name}" for name in folders])
+        return (rows if near is None else rows.where(self.blocks.holding(near))).select(shown)
+
+    def _standing(self, folders: list[str], whole: bool) -> DataFrame:
+        """What must be kept of some folders; ``whole`` tells that no older folder remains."""
+        return self._scan(folders).drop(_VERSION)
+
+    def _settled_folders(self) -> int:
+        """How many old folders to leave alone, as they hold far more writes than the rest."""
+        versions = [0, *(_version_of(folder) for folder in self._commit.folders)]
+        for count in range(len(versions) - 3, 0, -1):
+            if versions[count] - versions[count - 1] > 2 * (versions[-1] - versions[count]):
+                return count
+        return 0
 
 
 class KeyedTable(StoredTable):
     """A stored table with one row per key, changed by writing only the rows that differ.
 
-    The latest write of a key wins. After ``compact_after`` writes they are folded into one.
+    The latest write of a key wins.
     """
 
     def __init__(
@@ -160,25 +208,28 @@ class KeyedTable(StoredTable):
         path: str,
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
-        compact_after: int = 32,
+        blocks: Blocks | None = None,
+        compact_after: int = COMPACT_AFTER,
     ):
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, partition_by, blocks, compact_after)
         self.keys = list(keys)
-        self.compact_after = compact_after
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(
+        self,
+        near: DataFrame | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """The current rows.
 
         ``narrow`` drops unwanted rows before anything is shuffled. It sees all versions of a key,
         and must keep the newest if it keeps any.
         """
-        rows = self._scan(self._commit.folders)
+        rows = self._scan(self._commit.folders, near=near)
         if narrow:
             rows = narrow(rows)
         if len(self._commit.folders) > 1:
-            newest = F.max(_VERSION).over(Window.partitionBy(*self.keys))
-            rows = rows.withColumn("_newest", newest).where(F.col(_VERSION) == F.col("_newest"))
-        return rows.where(~F.col(DELETED)).drop(_VERSION, "_newest", DELETED)
+            rows = self._newest(rows)
+        return rows.where(~F.col(DELETED)).drop(_VERSION, DELETED)
 
     def replace(self, rows: DataFrame, mark: int | None = None, check=None) -> None:
         """Replace all rows; ``rows`` must hold each key once."""
@@ -186,10 +237,18 @@ class KeyedTable(StoredTable):
 
     def upsert(self, changes: DataFrame, mark: int | None = None) -> None:
         """Insert or update one row per key, or remove the key where ``DELETED`` is true."""
-        if self.reached(mark):
-            return
-        if len(self._commit.folders) >= self.compact_after:
-            self.compact()
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         self.append(changes, mark)
+
+    def _standing(self, folders: list[str], whole: bool) -> DataFrame:
+        newest = self._newest(self._scan(folders)).drop(_VERSION)
+        return newest.where(~F.col(DELETED)) if whole else newest
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max(_VERSION).over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_newest", newest).where(f"{_VERSION} = _newest").drop("_newest")
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.partition("/")[0].partition("=")[2])

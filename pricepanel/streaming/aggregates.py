@@ -13,8 +13,8 @@ from pricepanel.operators.frequencies import (
     value_frequencies,
 )
 from pricepanel.operators.lookups import join_lookup, only_keys_of
-from pricepanel.operators.panel import distinct_months, in_months
 from pricepanel.plans.reports.picks import competitor_observations
+from pricepanel.sources.blocks import Blocks
 from pricepanel.sources.inputs import Source
 from pricepanel.sources.loads import DEFAULT_LOADS
 from pricepanel.sources.schemas import MONEY_SUM
@@ -39,7 +39,7 @@ class DailyPriceSummary(StreamingJob):
         days = _add_up(self._figures(batch))
         if self.days.exists:
             days = stage_result(days, "batch_days")
-            days = _add_up(days.unionByName(self.days.read(only_keys_of(days, _DAY_KEY))))
+            days = _add_up(days.unionByName(self.days.read(narrow=only_keys_of(days, _DAY_KEY))))
         self.days.upsert(days, batch_id)
 
     def result(self) -> DataFrame:
@@ -70,7 +70,8 @@ class FrequencyPick(StreamingJob):
 
     def __init__(self, spark: SparkSession, source: Source, output: str):
         super().__init__(spark, source, output)
-        self.counts = StoredTable(spark, f"{output}/price_counts", ["period"])
+        by_product = Blocks(["product_id"], monthly=True)
+        self.counts = StoredTable(spark, f"{output}/price_counts", blocks=by_product)
         self.picks = KeyedTable(spark, f"{output}/picks", _FAMILY_MONTH)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -78,8 +79,7 @@ class FrequencyPick(StreamingJob):
         self.counts.append(value_frequencies(rows, _FAMILY_MONTH, "amount", "copies"), batch_id)
 
         touched = self.counts.last_written()
-        counts = self.counts.read().where(in_months(distinct_months(touched)))
-        counts = counts.transform(only_keys_of(touched, _FAMILY_MONTH))
+        counts = self.counts.read(near=touched).transform(only_keys_of(touched, _FAMILY_MONTH))
         totals = value_frequencies(counts, _FAMILY_MONTH, "amount", FREQUENCY)
         picks = totals.groupBy(_FAMILY_MONTH).agg(
             F.sum(FREQUENCY).alias("price_count"),

@@ -8,6 +8,7 @@ from pricepanel.operators.numbering import top_per_group
 from pricepanel.operators.running import Reach, Running, Ties, running_totals
 from pricepanel.plans.shared.observations import ITEM, latest_reports, priced_at_outlets
 from pricepanel.plans.shared.outlets import outlet_departments
+from pricepanel.sources.blocks import Blocks
 from pricepanel.sources.inputs import Source
 from pricepanel.sources.loads import DEFAULT_LOADS
 from pricepanel.sources.tables import KeyedTable, StoredTable
@@ -28,18 +29,20 @@ class CheapestOutlets(StreamingJob):
 
     def __init__(self, spark: SparkSession, source: Source, output: str):
         super().__init__(spark, source, output)
-        self.prices = KeyedTable(spark, f"{output}/current_prices", ITEM)
+        by_product = Blocks(["product_id"])
+        self.prices = KeyedTable(spark, f"{output}/current_prices", ITEM, blocks=by_product)
         self.ranking = KeyedTable(spark, f"{output}/ranking", [*_MARKET, "price_rank"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         reports = priced_at_outlets(batch).drop("period")
         if self.prices.exists:
-            reports = reports.unionByName(self.prices.read(only_keys_of(reports, ITEM)))
+            reports = reports.unionByName(self.prices.read(reports, only_keys_of(reports, ITEM)))
         self.prices.upsert(latest_reports(reports, ITEM), batch_id)
 
         departments = outlet_departments(self.fixed["outlet_groups"])
-        touched = join_lookup(self.prices.last_written(), departments, ["outlet_id"], "inner")
-        prices = self.prices.read(only_keys_of(self.prices.last_written(), ["product_id"]))
+        changed = self.prices.last_written()
+        touched = join_lookup(changed, departments, ["outlet_id"], "inner")
+        prices = self.prices.read(changed, only_keys_of(changed, ["product_id"]))
         offers = join_lookup(prices, departments, ["outlet_id"], "inner")
         offers = offers.transform(only_keys_of(touched, _MARKET))
         by_price = ["amount", "outlet_id"]
@@ -61,12 +64,12 @@ class PriceJumpAlerts(StreamingJob):
     def __init__(self, spark: SparkSession, source: Source, output: str):
         super().__init__(spark, source, output)
         self.alerts = StoredTable(spark, f"{output}/alerts")
-        self.accepted = KeyedTable(spark, f"{output}/last_accepted", ITEM)
+        self.accepted = KeyedTable(spark, f"{output}/last_accepted", ITEM, blocks=Blocks(ITEM))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         reports = priced_at_outlets(batch).drop("period").withColumn("is_new", F.lit(True))
         if self.accepted.exists:
-            remembered = self.accepted.read(only_keys_of(reports, ITEM))
+            remembered = self.accepted.read(reports, only_keys_of(reports, ITEM))
             reports = reports.unionByName(remembered.withColumn("is_new", F.lit(False)))
         # Larger for a later observation; among equal ones, larger for the first to arrive.
         standing = F.struct(

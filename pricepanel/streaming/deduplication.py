@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.operators.lookups import join_lookup, only_keys_of
-from pricepanel.operators.panel import distinct_months, in_months
-from pricepanel.plans.shared.observations import REPORT_COLUMNS, with_period
+from pricepanel.plans.shared.observations import ITEM, REPORT_COLUMNS, with_period
+from pricepanel.sources.blocks import Blocks
 from pricepanel.sources.inputs import Source
 from pricepanel.sources.loads import DEFAULT_LOADS
 from pricepanel.sources.tables import StoredTable
@@ -12,16 +12,16 @@ from pricepanel.streaming.job import StreamingJob
 
 
 class DeduplicatedLoad(StreamingJob):
-    """Appends the reports that the table lacks, looking only in the months that a batch names."""
+    """Appends the reports that the table lacks, looking only in the blocks that a batch names."""
 
     def __init__(self, spark: SparkSession, source: Source, output: str):
         super().__init__(spark, source, output)
-        self.reports = StoredTable(spark, f"{output}/reports", ["period"])
+        self.reports = StoredTable(spark, f"{output}/reports", blocks=Blocks(ITEM, monthly=True))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         new = batch.select(REPORT_COLUMNS).distinct()
         if self.reports.exists:
-            stored = self.reports.read().where(in_months(distinct_months(with_period(batch))))
+            stored = self.reports.read(near=with_period(batch))
             # An anti join alone would shuffle those months; this way a small batch is broadcast.
             known = stored.transform(only_keys_of(batch, REPORT_COLUMNS))
             new = join_lookup(new, known, REPORT_COLUMNS, "left_anti", match_nulls=True)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from pricepanel.functions.dates import wall_clock_micros
 from pricepanel.functions.months import period_of
 from pricepanel.operators.lookups import join_lookup, only_keys_of
-from pricepanel.operators.panel import distinct_months, in_months
 from pricepanel.operators.running import Reach, Running, Ties, running_totals
 from pricepanel.plans.shared.observations import priced
+from pricepanel.sources.blocks import Blocks
 from pricepanel.sources.inputs import Source
 from pricepanel.sources.loads import DEFAULT_LOADS
 from pricepanel.sources.staging import stage_result
@@ -34,8 +34,9 @@ class RevisionResponse(StreamingJob):
 
     def __init__(self, spark: SparkSession, source: Source, output: str):
         super().__init__(spark, source, output)
-        self.prices = StoredTable(spark, f"{output}/prices", ["period"])
-        self.watches = StoredTable(spark, f"{output}/watches")
+        by_product = Blocks(["product_id"], monthly=True)
+        self.prices = StoredTable(spark, f"{output}/prices", blocks=by_product)
+        self.watches = StoredTable(spark, f"{output}/watches", blocks=by_product)
         self.responses = KeyedTable(spark, f"{output}/responses", _WATCH[:2])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -44,18 +45,22 @@ class RevisionResponse(StreamingJob):
         revisions = batch.where("NOT withdrawn AND factory_price > 0").drop("product_id")
         links = self.fixed["crosswalk"].distinct()
         new_watches = join_lookup(revisions.distinct(), links, ["list_code"], "inner")
-        self.watches.append(new_watches.select(_WATCH), batch_id)
+        issued_in = period_of("issued_at").alias("period")
+        self.watches.append(new_watches.select(*_WATCH, issued_in), batch_id)
 
+        # A price counts only for watches that began in its own month or in the one before.
         grown = self.prices.last_written().withColumn("block", _block("observed_at"))
-        revisited = _ends(self.watches.read()).transform(only_keys_of(grown, _PRODUCT_BLOCK))
-        due = revisited.select(_WATCH).unionByName(self.watches.last_written()).distinct()
+        months = F.explode(F.array(F.col("period") - 1, "period"))
+        watching = self.watches.read(near=grown.withColumn("period", months)).select(_WATCH)
+        revisited = _ends(watching).transform(only_keys_of(grown, _PRODUCT_BLOCK))
+        due = revisited.select(_WATCH).union(self.watches.last_written().select(_WATCH)).distinct()
         self.responses.upsert(self._respond(stage_result(_ends(due), "due_watches")), batch_id)
 
     def result(self) -> DataFrame:
         return self.responses.read()
 
     def _respond(self, ends: DataFrame) -> DataFrame:
-        prices = self.prices.read().where(in_months(distinct_months(ends, period_of("at"))))
+        prices = self.prices.read(near=ends.withColumn("period", period_of("at")))
         prices = prices.select("product_id", F.col("observed_at").alias("at"), "amount")
         prices = prices.withColumn("block", _block("at"))
         prices = prices.transform(only_keys_of(ends, _PRODUCT_BLOCK))

@@ -34,7 +34,7 @@ class ReportingSessions(StreamingJob):
         reports = batch.dropna(subset=["outlet_id", "observed_at"])
         stretches = _half_hours(reports).withColumn("is_new", F.lit(True))
         if self.sessions.exists:
-            stored = self.sessions.read(lambda sessions: _within_reach(sessions, reports))
+            stored = self.sessions.read(narrow=lambda sessions: _within_reach(sessions, reports))
             stored = stored.drop("period").withColumn("is_new", F.lit(False))
             stretches = stretches.unionByName(stored)
         changes = _changed_sessions(stretches).withColumn("period", period_of("session_end"))
