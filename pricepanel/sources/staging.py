@@ -51,6 +51,23 @@ def staged_outcome(spark: SparkSession, name: str, compute: Callable[[], DataFra
         return _write(compute(), path)
 
 
+class IterationState:
+    """Stages the successive states of an iteration, and keeps only the latest."""
+
+    def __init__(self, name: str):
+        self._name = name
+        self._folder: ScratchFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Stage the next state; the one before can no longer be read."""
+        folder = ScratchFolder(rows.sparkSession, _staging_folder(rows.sparkSession))
+        staged = _write(rows, f"{folder.path}/{self._name}")
+        if self._folder:
+            self._folder.discard()
+        self._folder = folder
+        return staged
+
+
 @contextmanager
 def temporary_staging(spark: SparkSession) -> Iterator[None]:
     """Discard on exit whatever was staged inside the block, for work that ends in a write."""
@@ -63,9 +80,13 @@ def temporary_staging(spark: SparkSession) -> Iterator[None]:
         scratch.discard()
 
 
-def _staging_path(spark: SparkSession, name: str) -> str:
+def _staging_folder(spark: SparkSession) -> str:
     scratch = _scratch.get()
-    return f"{scratch.path if scratch else shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return scratch.path if scratch else shared_folder(spark)
+
+
+def _staging_path(spark: SparkSession, name: str) -> str:
+    return f"{_staging_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from pricepanel.sources.inputs import scan_table
 from pricepanel.sources.schemas import SCHEMAS, SchemaError
-from pricepanel.sources.staging import shared_folder, stage_result, temporary_staging
+from pricepanel.sources.staging import (
+    IterationState,
+    shared_folder,
+    stage_result,
+    staged_outcome,
+    temporary_staging,
+)
 from pricepanel.sources.tables import DELETED, KeyedTable, StoredTable
 from tests.support import frame, tuples
 
@@ -46,10 +52,26 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session({}))
 
 
-def test_temporary_staging_discards_only_its_own_results(spark):
-    def first_file(rows):
-        return Path(urlparse(rows.inputFiles()[0]).path)
+def first_file(rows) -> Path:
+    return Path(urlparse(rows.inputFiles()[0]).path)
+
+
+def test_an_iteration_keeps_only_its_last_state_and_then_only_its_outcome(spark):
+    files = []
+
+    def iterate():
+        latest, state = IterationState("state"), spark.range(1)
+        for _ in range(3):
+            state = latest.advance(state.selectExpr("id + 1 AS id"))
+            files.append(first_file(state))
+        assert [file.exists() for file in files] == [False, False, True]
+        return state
+
+    assert tuples(staged_outcome(spark, "outcome", iterate)) == [(3,)]
+    assert not files[-1].exists()
 
+
+def test_temporary_staging_discards_only_its_own_results(spark):
     kept = stage_result(spark.range(3), "kept")
     with temporary_staging(spark):
         passing = first_file(stage_result(spark.range(3), "passing"))
@@ -121,3 +143,18 @@ def test_upserts_survive_compaction(spark, output):
     table.upsert(frame(spark, [("a", 3)], PAIRS))
     assert len(table.folders()) == 2
     assert tuples(table.read()) == [(None, 2), ("a", 3), ("b", 1), ("c", 2)]
+
+
+def test_folders_stay_few_over_many_writes_and_old_rows_are_seldom_rewritten(spark, output):
+    log = StoredTable(spark, f"{output}/log", compact_after=3)
+    keyed = KeyedTable(spark, f"{output}/keyed", ["k"], compact_after=3)
+    oldest = set()
+    for batch in range(12):
+        log.append(frame(spark, [("a", batch)], PAIRS), batch)
+        changes = [(str(batch), batch, False), (str(batch - 4), None, True)]
+        keyed.upsert(frame(spark, changes, f"{PAIRS}, {DELETED} boolean"), batch)
+        assert len(log.folders()) <= 3 and len(keyed.folders()) <= 3
+        oldest.add(log.folders()[0])
+    assert tuples(log.read(), "v") == [(batch,) for batch in range(12)]
+    assert tuples(keyed.read(), "v") == [(8,), (9,), (10,), (11,)]
+    assert len(oldest) < 8
