@@ -1,9 +1,11 @@
-"""Sums and means that come out the same in whatever order the rows are added.
+"""Sums, means and checksums that come out the same in whatever order the rows are added.
 
 Floating-point addition depends on its order, and Spark's order varies from run to run. These add
 whole billionths instead, so a model fitted twice gives identical predictions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +21,13 @@ def repeatable_sum(value: Column) -> Column:
 def repeatable_mean(value: Column) -> Column:
     """Aggregate: the mean of the non-null values, or null."""
     return F.try_divide(repeatable_sum(value), F.count(value))
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns that, unlike Spark's own, also tells which of them are null."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def checksum(hashes: Column) -> Column:
+    """Aggregate: the sum of 64-bit hashes, in which a repeated one counts every time."""
+    return F.sum(hashes.cast("decimal(28,0)"))

@@ -1,32 +1,58 @@
-"""The price history, kept current load by load, with a feed of what each load changed."""
+"""The price history, kept current load by load, with a feed of what each load changed.
+
+A load recomputes a product's rows only if the inputs behind them have changed, or if it borrows its
+tax flag from such a product. To the other products it adds just the rows of new months, carrying on
+from their last stored values.
+"""
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricepanel.functions.months import period_from
+from pricepanel.functions.repeatable import checksum, row_hash
+from pricepanel.operators.lookups import join_lookup, only_keys_of
 from pricepanel.operators.numbering import global_row_id
-from pricepanel.operators.running import row_position, running_totals
+from pricepanel.operators.panel import Axis, axis_array
+from pricepanel.operators.running import Reach, Running, in_slices, row_position, running_totals
 from pricepanel.plans.loads.incremental_medians import IncrementalMedians
 from pricepanel.plans.loads.revisions import RevisedPriceList
 from pricepanel.plans.reports.history import (
     HISTORY_INPUTS,
     HistoryRules,
+    describe_rows,
     filled_history,
     present_history,
-    relate_products,
 )
 from pricepanel.plans.shared.observations import PRODUCT_MONTH
+from pricepanel.plans.shared.tax import dated_flags, tax_keys
+from pricepanel.sources.blocks import Blocks
 from pricepanel.sources.inputs import Source, scan_tables
-from pricepanel.sources.loads import time_of_mark, yearly_marks
-from pricepanel.sources.staging import output_folder, temporary_staging
+from pricepanel.sources.loads import cut_into_loads, time_of_cut, yearly_cuts
+from pricepanel.sources.staging import output_folder, stage_result, temporary_staging
 from pricepanel.sources.tables import DELETED, KeyedTable, StoredTable
 
 # A new month shifts the report's running numbers in every row, so they are not stored. A row is
 # known by its product, its month and its position within that month.
 ROW_KEY = ["product_id", "year", "month", "month_row"]
 
+_RULES = HistoryRules()
+_PRODUCT = ["product_id"]
 _FINGERPRINT = "fingerprint"
+_CARRIED = ["factory_price", "retail_price", "median_amount", "taxable"]
+# Stands for the month of inputs that hold in all months, and for the end of an empty axis.
+_EVER = -(2**62)
+# What is remembered of each product: a checksum of its inputs up to its last month, where the
+# search for a flag ends for the products before it, and the values that its last row passes on.
+_MEMORY = {
+    "inputs": "bigint",
+    "through": "bigint",
+    "first_stop": "struct<taxable: int>",
+    "last": "struct<factory_price: double, retail_price: double, median_amount: double, "
+    "taxable: int>",
+}
 
 
 class IncrementalHistory:
@@ -36,52 +62,115 @@ class IncrementalHistory:
         self.spark = spark
         self.market = IncrementalMedians(spark, output)
         self.price_list = RevisedPriceList(spark, output)
-        self.rows = KeyedTable(spark, f"{output}/price_history_rows", ROW_KEY)
+        self.rows = KeyedTable(
+            spark, f"{output}/price_history_rows", ROW_KEY, blocks=Blocks(_PRODUCT)
+        )
         self.feed = StoredTable(spark, f"{output}/price_history_changes", ["load"])
+        self.memory = KeyedTable(spark, f"{output}/price_history_products", _PRODUCT)
 
-    def apply_load(self, tables: Mapping[str, DataFrame], mark: int) -> None:
-        """Take in the observations and corrections that arrived up to ``mark``."""
-        self._catch_up_with_feed()
-        if self.feed.reached(mark):
-            return
-        self.market.apply_load(tables["price_obs"], tables["outlets"], mark)
-        self.price_list.start_from(tables["list_prices"])
-        # The whole log is merged, as a correction may be delivered long after it was issued.
-        issued = F.col("issued_at") <= time_of_mark(mark)
-        self.price_list.merge(tables["list_price_revisions"].where(issued), mark)
+    def take_in(self, tables: Mapping[str, DataFrame]) -> None:
+        """Apply all that is new in ``tables``, in one load per year of arrival."""
+        self.market.finish_load(tables["outlets"])
+        self.price_list.take_in(tables["list_prices"])
+        revisions = tables["list_price_revisions"]
         with temporary_staging(self.spark):
-            changes = self._changes(self._wanted_rows(tables))
-            stamp = {"changed_at": time_of_mark(mark), "load": F.lit(mark).cast("long")}
-            self.feed.append(changes.withColumns(stamp), mark, gather=False)
-        self._catch_up_with_feed()
+            unseen = self.market.unseen(tables["price_obs"])
+            issued = self.price_list.overriding(revisions).select("issued_at")
+            cuts = yearly_cuts(unseen.select("received_at").union(issued), "received_at")
+            for cut, observations in zip(cuts, cut_into_loads(unseen, "received_at", cuts)):
+                self.market.apply_load(observations, tables["outlets"])
+                self.price_list.merge(revisions.where(F.col("issued_at") <= time_of_cut(cut)))
+                self._refresh(tables, cut)
+            if not cuts:
+                self.market.start(unseen, tables["outlets"])
+                self._refresh(tables, None)
 
     def report(self) -> DataFrame:
-        """The report's 31 columns, then the kind and the load of each row's last change."""
-        numbered = global_row_id(self.rows.read(), ["product_id"], ROW_KEY[1:], "product_row")
+        """The report's 31 columns, then the kind and the time of each row's last change."""
+        numbered = global_row_id(self.rows.read(), _PRODUCT, ROW_KEY[1:], "product_row")
         numbers = ["id", "product_row"]
         others = numbered.drop(*numbers, "month_row", _FINGERPRINT).columns
         return numbered.select(*numbers, *others)
 
     def changes(self) -> DataFrame:
-        """Each ``insert``, ``update`` and ``delete`` so far; a deletion has only its key."""
+        """Each ``insert``, ``update`` and ``delete`` by ``load``; a deletion has only its key."""
         return self.feed.read().drop(_FINGERPRINT)
 
-    def _wanted_rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """The report as it should be now. Stored medians stand in for the observations."""
-        rules = HistoryRules()
-        current = {**tables, "list_prices": self.price_list.entries()}
-        rows = filled_history(current, self.market.medians.read(), self.market.months(), rules)
-        rows = running_totals(rows, PRODUCT_MONTH, ["product_row"], {"month_row": row_position()})
-        rows = present_history(relate_products(rows, current, rules), rules, also=["month_row"])
-        rows = rows.drop("id", "product_row")
-        return rows.withColumn(_FINGERPRINT, F.unhex(F.md5(F.to_json(F.struct("*")))))
-
-    def _changes(self, wanted: DataFrame) -> DataFrame:
-        """Compare fingerprints, so that only the keys of the stored rows need to be read."""
+    def recomputed(self) -> DataFrame:
+        """The products that the latest load worked on, each with its ``recomputed_rows``."""
+        return self.memory.last_written().select("product_id", "recomputed_rows")
+
+    def _refresh(self, tables: Mapping[str, DataFrame], cut: int | None) -> None:
+        """Bring the rows in line with the stored medians and price list and the given lookups."""
+        self._catch_up_with_feed()
+        load = (self.feed.mark or 0) + 1
+        tables = {**tables, "list_prices": self.price_list.entries()}
+        medians, months = self.market.medians.read(), self.market.months()
+        with temporary_staging(self.spark):
+            plan = self._plan(_input_hashes(tables, medians), tables["products"], months)
+            due = plan.where("is_due").select("product_id", "after")
+            rows = filled_history(tables, medians, months, _RULES, only=due)
+            rows = _carry_on(rows, plan.where("is_due AND after IS NOT NULL"))
+            products = stage_result(_remember(rows, plan).where("is_due"), "due_products")
+
+            stamp = {"changed_at": time_of_cut(cut), "load": F.lit(load).cast("long")}
+            changes = self._changes(_report_rows(rows, products, tables), due)
+            self.feed.append(changes.withColumns(stamp), load, gather=False)
+            self._catch_up_with_feed()
+            gone = F.col("inputs").isNull().alias(DELETED)
+            self.memory.upsert(products.select(*_PRODUCT, *_MEMORY, "recomputed_rows", gone), load)
+
+    def _plan(self, hashes: DataFrame, products: DataFrame, months: Axis) -> DataFrame:
+        """Every product with its memory, whether it ``is_due``, and ``after`` which month.
+
+        A product without a flag so far takes one from later rows or products. It is recomputed
+        whole when it gets a new month, or when the search for that flag meets a changed product.
+        """
+        if self.memory.reached(self.feed.mark):
+            memory = self.memory.read().select(*_PRODUCT, *_MEMORY)
+        else:
+            blank = {name: F.lit(None).cast(kind) for name, kind in _MEMORY.items()}
+            memory = products.select(_PRODUCT).withColumns(blank)
+            if self.rows.exists:
+                stored = self.rows.read().select(_PRODUCT).withColumns(blank)
+                memory = memory.union(stored).distinct()
+
+        def up_to(month: Column) -> Column:
+            axis = F.filter(axis_array(months), lambda one: F.coalesce(one <= month, F.lit(True)))
+            inputs = checksum(F.when(F.col("period") <= month, F.col("hash")))
+            return F.xxhash64(inputs, axis.cast("string"))
+
+        last_month = F.lit(max((one for one in months if one is not None), default=_EVER))
+        current = (
+            join_lookup(hashes, memory.select(*_PRODUCT, "through"), _PRODUCT)
+            .groupBy(*_PRODUCT, "through")
+            .agg(up_to(F.col("through")).alias("before"), up_to(last_month).alias("now"))
+        )
+        compared = memory.join(current.drop("through"), _PRODUCT, "full")
+        same = F.coalesce(F.col("before") == F.col("inputs"), F.lit(False))
+        unflagged, grown = F.col("last.taxable").isNull(), F.col("through") != last_month
+        marked = compared.withColumn("whole", ~same | (unflagged & grown))
+        ends_search = F.col("whole") | F.col("first_stop").isNotNull()
+        lender = {"lender": Running("nearest", F.when(ends_search, F.col("whole")), Reach.AFTER)}
+        whole = F.col("whole") | (unflagged & F.coalesce("lender", F.lit(False)))
+        plan = in_slices(marked, [], _PRODUCT, lender).select(
+            *_PRODUCT,
+            (whole | grown).alias("is_due"),
+            F.when(~whole, F.col("through")).alias("after"),
+            F.col("now").alias("inputs"),
+            last_month.cast("long").alias("through"),
+            "first_stop",
+            "last",
+        )
+        return stage_result(plan, "plan")
+
+    def _changes(self, wanted: DataFrame, due: DataFrame) -> DataFrame:
+        """Compare fingerprints, so that only the keys of the due stored rows need to be read."""
         if not self.rows.exists:
             return wanted.withColumn("change", F.lit("insert"))
         key = F.struct(*ROW_KEY).alias("key")
-        old = self.rows.read().select(key, F.col(_FINGERPRINT).alias("stored"))
+        old = self.rows.read(due, only_keys_of(due.where("after IS NULL"), _PRODUCT))
+        old = old.select(key, F.col(_FINGERPRINT).alias("stored"))
         pairs = wanted.select("*", key).join(old, "key", "full")
         change = (
             F.when(F.col("stored").isNull(), "insert")
@@ -94,7 +183,7 @@ class IncrementalHistory:
 
     def _catch_up_with_feed(self) -> None:
         if self.feed.exists and not self.rows.reached(self.feed.mark):
-            latest = self.feed.read().where(F.col("load") == self.feed.mark).drop("load")
+            latest = self.feed.last_written().drop("load")
             changes = latest.withColumn(DELETED, F.col("change") == "delete")
             self.rows.upsert(changes, self.feed.mark)
 
@@ -104,14 +193,67 @@ def price_history_incremental_refresh(
 ) -> DataFrame:
     """Keep the stored price history current from new observations and list price corrections.
 
-    There is one load per year of arrival. It needs only its own observations, writes only the
-    report rows that differ, and adds them to the feed ``price_history_changes``. The result is
-    the price history over the corrected list, plus ``change`` and ``changed_at``.
+    Whatever the tables in ``output`` lack is taken in, however old its time stamp, and so are newly
+    published list prices and changed lookups. Each load writes only the report rows that differ,
+    and adds them to the feed ``price_history_changes``. The result is the price history over the
+    corrected list, plus each row's last ``change`` and ``changed_at``, the latest arrival of that
+    load; it is null for a load that brought no observation or correction.
     """
-    tables = scan_tables(spark, source, *HISTORY_INPUTS, "list_price_revisions")
-    received = tables["price_obs"].select("received_at")
-    arrivals = received.union(tables["list_price_revisions"].select("issued_at"))
     history = IncrementalHistory(spark, output_folder(spark, output))
-    for mark in yearly_marks(arrivals, "received_at"):
-        history.apply_load(tables, mark)
+    history.take_in(scan_tables(spark, source, *HISTORY_INPUTS, "list_price_revisions"))
     return history.report()
+
+
+def _input_hashes(tables: Mapping[str, DataFrame], medians: DataFrame) -> DataFrame:
+    """A ``hash`` of every input row that bears on a product, with the ``period`` that it is for."""
+    products, links = tables["products"], tables["crosswalk"]
+    entries = tables["list_prices"].drop("revision_id").withColumn("period", period_from())
+    inputs = [
+        join_lookup(products, tables["conditions"], ["condition_id"]),
+        links,
+        join_lookup(entries, links, ["list_code"], "inner"),
+        join_lookup(dated_flags(tables["tax_flags"]), tax_keys(products), ["tax_key"], "inner"),
+        medians.select(*PRODUCT_MONTH, "median_amount"),
+    ]
+    hashed = [
+        rows.select(
+            *_PRODUCT,
+            (F.col("period") if "period" in rows.columns else F.lit(_EVER)).alias("period"),
+            row_hash(rows.columns).alias("hash"),
+        )
+        for rows in inputs
+    ]
+    return reduce(DataFrame.union, hashed).where(F.col("product_id").isNotNull())
+
+
+def _carry_on(rows: DataFrame, extended: DataFrame) -> DataFrame:
+    """Fill the gaps at the start of an extended product's new rows from its last stored row."""
+    seeded = join_lookup(rows, extended.select(*_PRODUCT, "last"), _PRODUCT)
+    filled = seeded.withColumns({name: F.coalesce(name, f"last.{name}") for name in _CARRIED})
+    found = F.when(F.col("stop").isNotNull(), F.struct("stop.taxable"))
+    stop = F.when(F.col("last").isNotNull(), F.struct("taxable")).otherwise(found)
+    return filled.withColumn("stop", stop).drop("last")
+
+
+def _remember(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Every product's memory after the load, and the ``next_stop`` from which it may borrow."""
+    fresh = rows.groupBy(_PRODUCT).agg(
+        F.count("*").alias("recomputed_rows"),
+        F.min_by("stop", "product_row").alias("new_stop"),
+        F.max_by(F.struct(*_CARRIED), "product_row").alias("new_last"),
+    )
+    first_stop = F.when(F.col("after").isNull(), F.col("new_stop")).otherwise(F.col("first_stop"))
+    products = plan.join(fresh, _PRODUCT, "left").fillna(0, ["recomputed_rows"])
+    products = products.withColumns({"first_stop": first_stop, "last": F.col("new_last")})
+    next_stop = Running("nearest", F.col("first_stop"), Reach.AFTER)
+    return in_slices(products, [], _PRODUCT, {"next_stop": next_stop})
+
+
+def _report_rows(
+    rows: DataFrame, products: DataFrame, tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The recomputed rows as they are stored: keyed within their month, and fingerprinted."""
+    keyed = running_totals(rows, PRODUCT_MONTH, ["product_row"], {"month_row": row_position()})
+    described = describe_rows(keyed, products.select(*_PRODUCT, "next_stop"), tables, _RULES)
+    report = present_history(described, _RULES, numbers=["month_row"])
+    return report.withColumn(_FINGERPRINT, row_hash(report.columns))

@@ -1,4 +1,4 @@
-"""Trailing market medians, kept current without reading old observations again."""
+"""Trailing market medians, kept current without counting old observations again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from pricepanel.functions.months import year_and_month
 from pricepanel.operators.frequencies import FREQUENCY, value_frequencies
 from pricepanel.operators.lookups import all_present, join_lookup, only_keys_of
-from pricepanel.operators.panel import distinct_months, in_months, spread_to_later_months
+from pricepanel.operators.panel import distinct_months, spread_to_later_months
 from pricepanel.operators.quantiles import trailing_quantiles
-from pricepanel.plans.reports.market_median import LOOKBACK_MONTHS
-from pricepanel.plans.shared.observations import PRODUCT_MONTH, with_period
-from pricepanel.plans.shared.outlets import market_outlets
+from pricepanel.plans.reports.market_median import LOOKBACK_MONTHS, market_counts
+from pricepanel.plans.shared.observations import PRODUCT_MONTH
+from pricepanel.sources.blocks import Blocks
 from pricepanel.sources.inputs import Source, scan_table
-from pricepanel.sources.loads import arrived, yearly_marks
+from pricepanel.sources.loads import cut_into_loads, unseen_rows, yearly_cuts
 from pricepanel.sources.staging import output_folder, stage_result, temporary_staging
 from pricepanel.sources.tables import KeyedTable, StoredTable
 
@@ -21,24 +21,48 @@ _LONGEST_WINDOW = 11
 
 
 class IncrementalMedians:
-    """Two stored tables: price counts per load, and the medians computed from them.
+    """Three stored tables: the loads taken in, their price counts, and the medians.
 
-    Medians cannot be updated from medians, so the counts are kept, in monthly folders. A null
-    amount among them only records that the product was seen in that month.
+    Loads are numbered, and each table records the last one that it holds. Medians cannot be updated
+    from medians, so the counts are kept, by month and product. The loaded rows themselves are read
+    again only to tell which rows of a source are new.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.counts = StoredTable(spark, f"{output}/market_price_counts", ["period"])
+        by_product = Blocks(["product_id"], monthly=True)
+        self.loaded = StoredTable(spark, f"{output}/loaded_observations", ["arrival_year"])
+        self.counts = StoredTable(spark, f"{output}/market_price_counts", blocks=by_product)
         self.medians = KeyedTable(spark, f"{output}/trailing_medians", PRODUCT_MONTH)
 
-    def apply_load(self, observations: DataFrame, outlets: DataFrame, mark: int) -> None:
-        """Take in the observations received up to ``mark`` that have not been taken in before."""
-        if not self.counts.reached(mark):
-            load = observations.where(arrived("received_at", self.counts.mark, mark))
-            self.counts.append(_count_prices(load, outlets), mark)
-        if not self.medians.reached(mark):
-            with temporary_staging(observations.sparkSession):
-                self.medians.upsert(self._compute(self._due()), self.counts.mark)
+    def unseen(self, observations: DataFrame) -> DataFrame:
+        """The observations that no load has brought yet."""
+        if not self.loaded.exists:
+            return observations
+        years = observations.select(F.year("received_at")).distinct().collect()
+        loaded = self.loaded.read().where(F.col("arrival_year").isin([year for (year,) in years]))
+        return unseen_rows(observations, loaded, "received_at")
+
+    def apply_load(self, unseen: DataFrame, outlets: DataFrame) -> None:
+        """Take in new observations as the next load."""
+        self.finish_load(outlets)
+        dated = unseen.withColumn("arrival_year", F.year("received_at"))
+        self.loaded.append(dated, (self.loaded.mark or 0) + 1, gather=False)
+        self.finish_load(outlets)
+
+    def start(self, observations: DataFrame, outlets: DataFrame) -> None:
+        """Create the tables, empty, if no load has done so."""
+        if not self.loaded.exists:
+            self.apply_load(observations.limit(0), outlets)
+
+    def finish_load(self, outlets: DataFrame) -> None:
+        """Bring counts and medians up to the latest recorded load, if they are behind it."""
+        load = self.loaded.mark
+        if load is None or self.medians.reached(load):
+            return
+        last_received = F.max("received_at").alias("last_received_at")
+        self.counts.append(market_counts(self.loaded.last_written(), outlets, last_received), load)
+        with temporary_staging(outlets.sparkSession):
+            self.medians.upsert(self._compute(self._due()), load)
 
     def months(self) -> list[int | None]:
         """The months of all observations taken in so far."""
@@ -46,16 +70,15 @@ class IncrementalMedians:
 
     def _due(self) -> DataFrame:
         """The product-months that are seen for the first time, or whose window has grown."""
-        is_new = arrived("last_received_at", self.medians.mark, self.counts.mark)
-        counts = self.counts.read().where(all_present(*PRODUCT_MONTH))
-        new = counts.where(is_new)
-        later = _shifted(distinct_months(new), range(_LONGEST_WINDOW + 1))
-
-        seen = (
-            counts.where(in_months(later))
-            .groupBy(PRODUCT_MONTH)
-            .agg(F.bool_and(is_new).alias("first_seen"))
-        )
+        new = self.counts.last_written().where(all_present(*PRODUCT_MONTH))
+        stored = self.counts.read(near=_shifted(new, 0, _LONGEST_WINDOW))
+        # The stored counts include the new ones, so these cancel where there were none before.
+        signed = [
+            rows.select(*PRODUCT_MONTH, F.lit(sign).alias("sign"))
+            for rows, sign in ((stored, 1), (new, -1))
+        ]
+        first_seen = (F.sum("sign") == 0).alias("first_seen")
+        seen = signed[0].union(signed[1]).groupBy(PRODUCT_MONTH).agg(first_seen)
         new_prices = new.where(F.col(FREQUENCY) > 0).select(PRODUCT_MONTH).distinct()
         grown = spread_to_later_months(new_prices, LOOKBACK_MONTHS, year_to_date=True)
         grown = grown.distinct().withColumn("grown", F.lit(True))
@@ -63,11 +86,9 @@ class IncrementalMedians:
         return stage_result(due.select(PRODUCT_MONTH), "due_medians")
 
     def _compute(self, due: DataFrame) -> DataFrame:
-        """The medians of these product-months, from only the folders that their windows cover."""
-        months = distinct_months(due)
-        earlier = _shifted(months, range(-_LONGEST_WINDOW, 0))
-        prices = self.counts.read().where(in_months(earlier) & (F.col(FREQUENCY) > 0))
-        prices = prices.transform(only_keys_of(due, ["product_id"]))
+        """The medians of these product-months, from only the blocks that their windows cover."""
+        earlier = self.counts.read(near=_shifted(due, -_LONGEST_WINDOW, -1))
+        prices = earlier.where(F.col(FREQUENCY) > 0).transform(only_keys_of(due, ["product_id"]))
         last_received = [F.max("last_received_at").alias("last_received_at")]
         medians = trailing_quantiles(
             value_frequencies(prices, PRODUCT_MONTH, "amount", FREQUENCY, last_received),
@@ -78,7 +99,7 @@ class IncrementalMedians:
             year_to_date=True,
             size="price_count",
             also=last_received,
-            only=months,
+            only=distinct_months(due),
         )
         return medians.join(due, PRODUCT_MONTH, "left_semi")
 
@@ -88,15 +109,19 @@ def trailing_median_incremental_refresh(
 ) -> DataFrame:
     """Keep the table of trailing market medians current, one load per year of arrival.
 
-    Each load rewrites only the medians that it affects, late observations included. Loads that
-    the tables in ``output`` already hold are skipped, so later runs need only be given the new
-    observations.
+    Each load rewrites only the medians that it affects, late observations included. Rows that
+    the tables in ``output`` already hold are skipped and all others are taken in, so later runs may
+    be given the whole history or only its new part. An outlet counts by its segment at that time.
     """
     observations = scan_table(spark, source, "price_obs")
     outlets = scan_table(spark, source, "outlets")
     state = IncrementalMedians(spark, output_folder(spark, output))
-    for mark in yearly_marks(observations, "received_at"):
-        state.apply_load(observations, outlets, mark)
+    state.finish_load(outlets)
+    with temporary_staging(spark):
+        unseen = state.unseen(observations)
+        for load in cut_into_loads(unseen, "received_at", yearly_cuts(unseen, "received_at")):
+            state.apply_load(load, outlets)
+    state.start(observations, outlets)
     return state.medians.read().select(
         "product_id",
         *year_and_month(),
@@ -106,13 +131,7 @@ def trailing_median_incremental_refresh(
     )
 
 
-def _count_prices(load: DataFrame, outlets: DataFrame) -> DataFrame:
-    market = market_outlets(outlets).withColumn("in_market", F.lit(True))
-    rows = join_lookup(with_period(load), market, ["outlet_id"])
-    rows = rows.withColumn("amount", F.when(F.col("in_market"), F.col("amount")))
-    last_received = F.max("received_at").alias("last_received_at")
-    return value_frequencies(rows, PRODUCT_MONTH, "amount", also=[last_received])
-
-
-def _shifted(months: list[int], steps: range) -> list[int]:
-    return sorted({month + step for month in months for step in steps})
+def _shifted(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """Each product in the months from ``first`` to ``last`` after one of its rows."""
+    months = F.sequence(F.col("period") + first, F.col("period") + last)
+    return rows.select(PRODUCT_MONTH).distinct().withColumn("period", F.explode(months))

@@ -28,25 +28,32 @@ class RevisedPriceList:
     def __init__(self, spark: SparkSession, output: str):
         self.table = KeyedTable(spark, f"{output}/revised_list_prices", LIST_KEY)
 
-    def start_from(self, list_prices: DataFrame) -> None:
-        """Store the published list, unless the table has been started before."""
-        if self.table.exists:
-            return
+    def take_in(self, list_prices: DataFrame) -> None:
+        """Store the published entries that are new or changed, unless a revision overrides them."""
         entries = highest_prices(list_prices.where(all_present(*LIST_KEY)), LIST_KEY)
+        if self.table.exists:
+            prices = F.struct(*PACK_PRICES)
+            held = self.table.read().select(*LIST_KEY, "revision_id", prices.alias("held"))
+            differs = F.col("revision_id").isNull() & ~prices.eqNullSafe(F.col("held"))
+            entries = entries.join(held, LIST_KEY, "left").where(differs).select(entries.columns)
         unrevised = {
             "revision_id": F.lit(None).cast("long"),
             "issued_at": F.lit(None).cast(TIME),
             "withdrawn": F.lit(False),
         }
-        self.table.create(entries.withColumns(unrevised))
+        self.table.upsert(entries.withColumns(unrevised))
 
-    def merge(self, revisions: DataFrame, mark: int | None = None) -> None:
-        """Write those revisions that are newer than what their entries hold."""
+    def overriding(self, revisions: DataFrame) -> DataFrame:
+        """Per entry, the latest of the revisions, if it is newer than what the entry holds."""
         stored = self.table.read().where(all_present("revision_id"))
         held = stored.select(*LIST_KEY, revision_order().alias("held"))
         compared = winning_revisions(revisions).join(held, LIST_KEY, "left")
         newer = F.col("held").isNull() | (revision_order() > F.col("held"))
-        self.table.upsert(compared.where(newer).drop("held"), mark)
+        return compared.where(newer).drop("held")
+
+    def merge(self, revisions: DataFrame) -> None:
+        """Write those revisions that are newer than what their entries hold."""
+        self.table.upsert(self.overriding(revisions))
 
     def entries(self) -> DataFrame:
         """The entries that are not withdrawn."""
@@ -57,12 +64,13 @@ class RevisedPriceList:
 def list_price_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge corrections into the stored price list: update, insert and delete by code and month.
 
-    The result does not depend on the order or the batches in which the corrections come.
+    The result does not depend on the order or the batches in which the corrections come. Later runs
+    also take in newly published entries; a stored entry goes only when it is withdrawn.
     """
     list_prices = scan_table(spark, source, "list_prices")
     revisions = scan_table(spark, source, "list_price_revisions")
     price_list = RevisedPriceList(spark, output_folder(spark, output))
-    price_list.start_from(list_prices)
+    price_list.take_in(list_prices)
     price_list.merge(revisions)
     return price_list.entries()
 

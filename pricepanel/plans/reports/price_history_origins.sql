@@ -39,12 +39,15 @@ WITH months AS (
     SELECT id, row_number() OVER so_far AS product_row, product_id, list_code, year, month,
            last_value(priced_under IGNORE NULLS) OVER so_far AS priced_under,
            max(list_month) OVER so_far AS list_month, max(median_month) OVER so_far AS median_month,
-           last_value(taxable IGNORE NULLS) OVER so_far AS taxable
+           last_value(taxable IGNORE NULLS) OVER so_far AS taxable,
+           max(if(numbered.taxable IS NULL, NULL, make_date(year, month, 1))) OVER so_far
+               AS flag_month
     FROM numbered
     WINDOW so_far AS (PARTITION BY product_id ORDER BY id)
 )
-SELECT r.* EXCLUDE (product_row, taxable), s.taxable,
-       s.taxable IS NOT NULL AND s.product_id <> r.product_id AS flag_borrowed
+SELECT r.* EXCLUDE (product_row, taxable, flag_month), s.taxable,
+       s.taxable IS NOT NULL AND s.product_id <> r.product_id AS flag_borrowed,
+       if(s.taxable IS NULL, NULL, s.product_id) AS flag_product, s.flag_month
 FROM carried r
 ASOF LEFT JOIN (SELECT * FROM carried WHERE taxable IS NOT NULL OR product_row = 13) s
     ON r.id <= s.id

@@ -60,7 +60,8 @@ def price_history_unfilled(spark: SparkSession, source: Source) -> DataFrame:
 def price_history_origins(spark: SparkSession, source: Source) -> DataFrame:
     """Tell, for each ``id`` of the price history, where its prices and its tax flag came from.
 
-    ``flag_borrowed`` marks the rows that were netted by another product's flag.
+    The flag is the one filed for ``flag_product`` in ``flag_month``, which lies after the row's own
+    month where it was filled backwards. ``flag_borrowed`` marks another product's flag.
     """
     tables, rules = scan_tables(spark, source, *history.HISTORY_INPUTS), history.HistoryRules()
     return history.history_panel(tables, *history.summarise_market(tables, rules), rules).select(
@@ -73,6 +74,8 @@ def price_history_origins(spark: SparkSession, source: Source) -> DataFrame:
         first_day_of(F.col("median_period")).alias("median_month"),
         "taxable",
         "flag_borrowed",
+        "flag_product",
+        first_day_of(F.col("flag_period")).alias("flag_month"),
     )
 
 

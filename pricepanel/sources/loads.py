@@ -1,46 +1,63 @@
-"""Cutting a stored history into the loads in which it arrived.
+"""Telling which rows of a source are new, and cutting them into the loads in which they arrived.
 
-A load is named by its mark: the arrival time, in microseconds, of its last row. It holds the rows
-that arrived after the previous mark, so a job that remembers one number knows where to go on.
+Arrival times only decide how new rows are grouped. Whether a row is new is settled by comparing it
+with what has been loaded, so a row counts however old its time stamp is when it turns up.
 """
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.dates import wall_clock_micros
+from pricepanel.functions.repeatable import checksum, row_hash
+from pricepanel.operators.lookups import join_lookup
+from pricepanel.sources.staging import stage_result
 
 DEFAULT_LOADS = 3
 
 _EPOCH = datetime(1970, 1, 1)
 
-# The mark of a load without rows: earlier than any real arrival.
-EMPTY_LOAD = (datetime.min - _EPOCH) // timedelta(microseconds=1)
 
+def unseen_rows(rows: DataFrame, loaded: DataFrame, arrival: str) -> DataFrame:
+    """The rows that ``loaded`` lacks, staged; of equal rows, as many as it has fewer.
 
-def yearly_marks(rows: DataFrame, arrival: str) -> list[int]:
-    """One mark per calendar year of arrival, oldest first."""
+    Days of arrival are first compared by count and checksum. Only the rows of days that differ are
+    shuffled, so a source may hold the whole history, or just its latest part.
+    """
+    columns, day = rows.columns, F.col(arrival).cast("date")
+    figures = F.count("*"), checksum(row_hash(columns))
+    given, known = (side.select(*columns, day.alias("_day")) for side in (rows, loaded))
+    totals = [side.groupBy("_day").agg(*figures) for side in (given, known)]
+    days = stage_result(totals[0].subtract(totals[1]).select("_day"), "changed_days")
+    given, known = (join_lookup(side, days, ["_day"], "left_semi") for side in (given, known))
+    return stage_result(given.exceptAll(known).drop("_day"), "unseen")
+
+
+def yearly_cuts(rows: DataFrame, arrival: str) -> list[int]:
+    """The last arrival of each calendar year, in microseconds, oldest first."""
     ends = rows.groupBy(F.year(arrival)).agg(F.max(arrival).alias("end"))
-    marks = sorted(mark for (mark,) in ends.select(wall_clock_micros("end")).collect())
-    return marks or [EMPTY_LOAD]
+    return sorted(cut for (cut,) in ends.select(wall_clock_micros("end")).collect())
 
 
-def even_marks(rows: DataFrame, arrival: str, loads: int) -> list[int]:
-    """Marks that cut the span of arrival times into ``loads`` equal parts."""
+def even_cuts(rows: DataFrame, arrival: str, loads: int) -> list[int]:
+    """The ends of ``loads`` equal parts of the span of arrival times; none if there are no rows."""
     span = rows.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
     first, last = span.select(wall_clock_micros("first"), wall_clock_micros("last")).first()
     if first is None:
-        return [EMPTY_LOAD]
+        return []
     return sorted({first + (last - first) * step // loads for step in range(1, loads + 1)})
 
 
-def arrived(arrival: str, after: int | None, through: int) -> Column:
-    """Whether a row belongs to the loads that follow mark ``after``, up to mark ``through``."""
-    in_time = F.col(arrival) <= time_of_mark(through)
-    return in_time if after is None else in_time & (F.col(arrival) > time_of_mark(after))
+def cut_into_loads(rows: DataFrame, arrival: str, cuts: list[int]) -> Iterator[DataFrame]:
+    """For each cut, the rows that arrived up to it and after the cut before."""
+    for cut in cuts:
+        yield rows.where(F.col(arrival) <= time_of_cut(cut))
+        rows = rows.where(F.col(arrival) > time_of_cut(cut))
 
 
-def time_of_mark(mark: int) -> Column:
-    """A mark as a timestamp literal."""
-    return F.lit((_EPOCH + timedelta(microseconds=mark)).isoformat()).cast("timestamp_ntz")
+def time_of_cut(cut: int | None) -> Column:
+    """A cut as a timestamp literal."""
+    text = None if cut is None else (_EPOCH + timedelta(microseconds=cut)).isoformat()
+    return F.lit(text).cast("timestamp_ntz")

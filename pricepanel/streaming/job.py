@@ -2,13 +2,14 @@
 
 import uuid
 from abc import ABC, abstractmethod
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pricepanel.sources.folders import Folder
-from pricepanel.sources.inputs import Source, scan_tables
-from pricepanel.sources.loads import arrived, even_marks
+from pricepanel.sources.inputs import Source, scan_table, scan_tables
+from pricepanel.sources.loads import cut_into_loads, even_cuts, unseen_rows
 from pricepanel.sources.schemas import schema_ddl
 from pricepanel.sources.staging import output_folder, temporary_staging
 
@@ -71,24 +72,39 @@ class StreamingJob(ABC):
     ) -> DataFrame:
         """Feed stored history through the job in ``loads`` batches, in the order it arrived.
 
-        Called again with the same ``output``, it goes on after the last delivered row.
+        Called again with the same ``output``, it feeds the rows that have not been delivered yet,
+        whenever they claim to have arrived.
         """
         job = cls(spark, source, f"{output_folder(spark, output)}/{name}")
-        history = scan_tables(spark, source, *cls.streams)
         landing = f"{job.output}/landing"
-        marks = {table: even_marks(history[table], at, loads) for table, at in cls.streams.items()}
-        for load in range(max(map(len, marks.values()))):
-            for table, arrival in cls.streams.items():
-                mark = marks[table][min(load, len(marks[table]) - 1)]
-                _deliver(history[table], arrival, mark, Folder(spark, f"{landing}/{table}"))
+        with temporary_staging(spark):
+            pending = [
+                _pending_loads(scan_table(spark, source, table), at, f"{landing}/{table}", loads)
+                for table, at in cls.streams.items()
+            ]
+            for batch in zip_longest(*pending):
+                for table, load in zip(cls.streams, batch):
+                    if load is not None:
+                        _deliver(load, Folder(spark, f"{landing}/{table}"))
+                job.start(landing).awaitTermination()
+        if not any(pending):
             job.start(landing).awaitTermination()
         return job.result()
 
 
-def _deliver(history: DataFrame, arrival: str, mark: int, landing: Folder) -> None:
-    """Copy the rows up to ``mark`` that are not yet there into a subfolder named after it."""
-    delivered = max(map(int, landing.names()), default=None)
-    if delivered is None or delivered < mark:
-        draft = f"_draft-{uuid.uuid4().hex}"
-        history.where(arrived(arrival, delivered, mark)).write.parquet(f"{landing.path}/{draft}")
-        landing.publish(draft, str(mark))
+def _pending_loads(history: DataFrame, arrival: str, landing: str, loads: int) -> list[DataFrame]:
+    """The rows that the landing folder lacks; a first delivery is made even if it is empty."""
+    spark = history.sparkSession
+    started = bool(Folder(spark, landing).names())
+    if started:
+        delivered = spark.read.schema(history.schema).parquet(landing, recursiveFileLookup=True)
+        history = unseen_rows(history, delivered, arrival)
+    parts = list(cut_into_loads(history, arrival, even_cuts(history, arrival, loads)))
+    return parts if parts or started else [history]
+
+
+def _deliver(load: DataFrame, landing: Folder) -> None:
+    """Add a numbered subfolder, which the stream sees complete or not at all."""
+    draft = f"_draft-{uuid.uuid4().hex}"
+    load.write.parquet(f"{landing.path}/{draft}")
+    landing.publish(draft, f"load-{len(landing.names()) + 1:09d}")

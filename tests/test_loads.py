@@ -49,6 +49,15 @@ def test_a_file_is_loaded_once(spark, inputs, output):
     assert tuples(stored.quarantine()) == [(2, "a.txt", "bad_amount", "1|007|free|")]
 
 
+def test_a_new_line_of_a_known_file_is_loaded(spark, inputs, output):
+    first = [(1, "a.txt", "1|007|1|"), (5, "a.txt", "1|007|5|")]
+    price_feed_load(spark, inputs(price_feed=first), output)
+    price_feed_load(spark, inputs(), output)
+    later = inputs(price_feed=[first[1], (3, "a.txt", "1|007|5|"), (9, "a.txt", "?")])
+    lines = tuples(price_feed_load(spark, later, output), "line_id", "status")
+    assert lines == [(1, "ok"), (3, "ok"), (5, "ok"), (9, "bad_fields")]
+
+
 def test_clean_and_quarantined_rows_make_up_the_input(spark, messy, inputs, output):
     observation_quarantine(spark, inputs(price_obs=[("gone", "by the rerun")]), output)
     observation_quarantine(spark, messy, output)
@@ -80,6 +89,24 @@ def test_revisions_may_come_in_any_order_and_again(spark, messy, output):
     assert RevisedPriceList(spark, output).table.last_written().isEmpty()
 
 
+def test_newly_published_prices_reach_the_stored_list(spark, inputs, output):
+    revisions = [
+        (1, "R", 2020, 1, 11, None, False, "2020-02-01"),
+        (2, "W", 2020, 1, None, None, True, "2020-02-01"),
+    ]
+    first = [(code, 2020, 1, 10) for code in "KLRW"]
+    list_price_upsert(spark, inputs(list_prices=first, list_price_revisions=revisions), output)
+    later = [*[(code, 2020, 1, 12) for code in "LRW"], ("L", 2020, 2, 13), ("N", 2020, 2)]
+    merged = list_price_upsert(spark, inputs(list_prices=later), output)
+    assert tuples(merged, "list_code", "month", "factory_price") == [
+        ("K", 1, 10),
+        ("L", 1, 12),
+        ("L", 2, 13),
+        ("N", 2, None),
+        ("R", 1, 11),
+    ]
+
+
 def test_a_second_repair_changes_nothing(spark, messy, output):
     first = list_price_update_from(spark, messy, output).toArrow()
     assert any(first["updated"].to_pylist())
@@ -103,6 +130,19 @@ def test_a_late_observation_rewrites_only_the_medians_it_affects(spark, inputs,
     assert tuples(rewritten, "product_id", "period") == [("A", 2020 * 12 + 9), ("B", 2020 * 12 + 2)]
 
 
+def test_rows_stamped_at_or_before_the_last_load_still_count(spark, inputs, output):
+    def refresh(rows):
+        folder = inputs(price_obs=rows, outlets=[("o1", "cadena")])
+        medians = trailing_median_incremental_refresh(spark, folder, output)
+        return tuples(medians, "month", "price_count", "median_amount")
+
+    hour = "2020-02-15 10:00"
+    first = [("A", "o1", 10, "2020-01-15", hour), ("A", "o1", 1, "2020-02-15", hour)]
+    assert refresh(first) == [(2, 1, 10)]
+    assert refresh([*first, first[0], ("A", "o1", 30, "2020-01-20", hour)]) == [(2, 3, 10)]
+    assert refresh([("A", "o1", 50, "2019-12-20", "2019-12-21")]) == [(1, 1, 50), (2, 4, 20)]
+
+
 def _rebuilt_history(folder):
     revised = run_sql(folder, equivalent_sql(list_price_upsert))
     return run_sql(folder, equivalent_sql(price_history), list_prices=revised)
@@ -138,3 +178,54 @@ def test_the_change_feed_holds_only_what_a_load_changed(spark, inputs, output):
         ("C", 1, "delete", None),
         ("C", 2, "delete", None),
     ]
+
+
+class TestLaterHistoryLoads:
+    """A, C and E have tax flags; B and D have none, and borrow those of C and E."""
+
+    @pytest.fixture
+    def tables(self):
+        return {
+            "price_obs": [(p, "o1", 10, f"2020-0{m}-15") for p in "AC" for m in (1, 2)],
+            "outlets": [("o1", "cadena")],
+            "products": [(p,) for p in "ABCDE"],
+            "crosswalk": [(p, f"L{p}") for p in "ABCDE"],
+            "list_prices": [(f"L{p}", 2020, 1, 100) for p in "ABCDE"],
+            "list_price_revisions": [(1, "LE", 2020, 1, 90, None, False, "2020-03-15 10:30")],
+            "tax_flags": [(p, 2020, 2, 1) for p in "ACE"],
+        }
+
+    @pytest.fixture
+    def refresh(self, spark, inputs, output, tables):
+        """Refresh, compare with a rebuild, and return how many rows were recomputed per product."""
+
+        def run():
+            folder = inputs(**tables)
+            history = price_history_incremental_refresh(spark, folder, output)
+            assert_same_rows(history.drop("change", "changed_at"), _rebuilt_history(folder))
+            return dict(tuples(IncrementalHistory(spark, output).recomputed()))
+
+        assert run() == dict.fromkeys("ABCDE", 2)
+        return run
+
+    def test_only_a_changed_product_and_its_borrowers_are_recomputed(self, tables, refresh):
+        tables["list_price_revisions"].append((2, "LC", 2020, 1, 110, None, False, "2020-01-20"))
+        assert refresh() == {"B": 2, "C": 2}
+        tables["price_obs"].append(("A", "o1", 30, "2020-01-15"))
+        assert refresh() == {"A": 2}
+        tables["tax_flags"].append(("E", 2020, 1, 0))
+        assert refresh() == {"D": 2, "E": 2}
+
+    def test_a_month_received_before_the_newest_correction_is_added(self, tables, refresh):
+        tables["price_obs"].append(("A", "o1", 10, "2020-03-15", "2020-03-15 10:00"))
+        tables["list_prices"].append(("LC", 2020, 3, 120))
+        tables["tax_flags"] += [("D", 2020, 3, 0), ("E", 2020, 3, 0)]
+        assert refresh() == {"A": 1, "B": 3, "C": 1, "D": 3, "E": 1}
+        assert refresh() == {}
+
+    def test_a_change_that_is_undone_after_a_stop(self, tables, refresh):
+        tables["tax_flags"].append(("E", 2020, 1, 0))
+        with stop_before_commit("price_history_products"), pytest.raises(Stopped):
+            refresh()
+        tables["tax_flags"].pop()
+        refresh()

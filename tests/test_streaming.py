@@ -1,10 +1,16 @@
 """Streaming jobs give the same result however their input is cut, and wherever they are stopped."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricepanel.jobs import JOBS, equivalent_sql
 from pricepanel.sources.inputs import scan_table
+from pricepanel.sources.tables import StoredTable
+from pricepanel.streaming.aggregates import FrequencyPick
+from pricepanel.streaming.current_prices import CheapestOutlets, PriceJumpAlerts
+from pricepanel.streaming.deduplication import DeduplicatedLoad
+from pricepanel.streaming.revision_response import RevisionResponse
 from pricepanel.streaming.sessions import ReportingSessions
 from tests.support import assert_same_rows, run_sql, stop_before_commit, tuples
 
@@ -28,6 +34,61 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, messy,
     assert_same_rows(job(spark, messy, output, loads=2), run_sql(messy, equivalent_sql(job)))
 
 
+@pytest.mark.parametrize("name", LAST_TABLES)
+def test_the_rest_of_a_partly_delivered_hour_is_not_lost(spark, inputs, output, name):
+    hour = "2020-01-03 10:00"
+    tables = {
+        "price_obs": [("A", "o1", 10, "2020-01-01", hour)],
+        "products": [("A",), ("B",)],
+        "outlet_groups": [("o1", "Cadena", "Inka", "Lima")],
+        "crosswalk": [("A", "L")],
+        "list_price_revisions": [(2, "L", 2020, 1, 100, None, False, "2019-12-31")],
+    }
+    job = JOBS[name]
+    first = job(spark, inputs(**tables), output).toArrow()
+    tables["price_obs"] *= 2
+    tables["price_obs"] += [("A", "o1", 20, "2020-01-02", hour), ("B", "o1", 5, "2020-01-01")]
+    tables["list_price_revisions"].append((1, "L", 2020, 1, 90, None, False, "2019-12-30"))
+    later = inputs(**tables)
+    resumed = job(spark, later, output, loads=1).toArrow()
+    assert_same_rows(resumed, run_sql(later, equivalent_sql(job)))
+    assert tuples(resumed) != tuples(first)
+
+
+@pytest.mark.parametrize(
+    ("kind", "tables"),
+    [
+        (DeduplicatedLoad, ["reports"]),
+        (FrequencyPick, ["price_counts"]),
+        (CheapestOutlets, ["current_prices"]),
+        (PriceJumpAlerts, ["last_accepted"]),
+        (RevisionResponse, ["prices", "watches"]),
+    ],
+)
+def test_a_batch_of_one_key_opens_few_state_files(spark, inputs, tmp_path, kind, tables):
+    months = range(1, 13)
+    source = {
+        "price_obs": [(f"P{m}", "o1", 10, f"2020-{m:02d}-15") for m in months],
+        "products": [(f"P{m}",) for m in months],
+        "outlet_groups": [("o1", "Cadena", "Inka", "Lima")],
+        "crosswalk": [(f"P{m}", f"L{m}") for m in months],
+        "list_price_revisions": [
+            (m, f"L{m}", 2020, m, 100, None, False, f"2020-{m:02d}-14") for m in months
+        ],
+    }
+    kind.replay(spark, inputs(**source), str(tmp_path), "job", loads=1)
+
+    # Every state file without the product is made unreadable, so opening one would fail the batch.
+    files = [file for name in tables for file in (tmp_path / "job" / name).rglob("*.parquet")]
+    others = [file for file in files if ("P6",) not in tuples(pq.read_table(file), "product_id")]
+    for file in others:
+        file.write_bytes(b"spoiled for the test")
+    source["price_obs"].append(("P6", "o1", 20, "2020-06-16", "2021-03-01"))
+    kind.replay(spark, inputs(**source), str(tmp_path), "job", loads=1)
+    assert len(others) >= 0.8 * len(files)
+    assert StoredTable(spark, f"{tmp_path}/job/{tables[0]}").mark == 1
+
+
 def test_a_finished_batch_that_spark_repeats_counts_once(spark, messy, tmp_path):
     job = JOBS["stream_daily_price_summary"]
     first = job(spark, messy, str(tmp_path), loads=2).toArrow()
