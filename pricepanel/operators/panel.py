@@ -5,7 +5,7 @@ so it travels inside the plan and each task expands its own rows without a join
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +22,9 @@ def distinct_months(rows: DataFrame, period: Column | str = "period") -> list[in
     return sorted(found, key=lambda month: (month is not None, month))
 
 
-def observed_months(rows: DataFrame, time: str, undated: bool = False) -> list[int | None]:
-    """The months in which any row falls; with ``undated``, rows without a time add None."""
-    return [
-        month for month in distinct_months(rows, period_of(time)) if undated or month is not None
-    ]
+def observed_months(rows: DataFrame, time: str) -> list[int]:
+    """The months in which any row falls."""
+    return [month for month in distinct_months(rows, period_of(time)) if month is not None]
 
 
 def continuous_months(rows: DataFrame, time: str) -> range:
@@ -40,13 +38,6 @@ def active_months(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return rows.select(*keys, period_of(time).alias("period")).dropna().distinct()
 
 
-def in_months(months: Iterable[int | None]) -> Column:
-    """Whether ``period`` is on the axis; on a table partitioned by it, this skips folders."""
-    months = list(months)
-    dated = F.col("period").isin([month for month in months if month is not None])
-    return dated | F.col("period").isNull() if None in months else dated
-
-
 def axis_array(months: Axis) -> Column:
     """The axis as a constant array."""
     return F.from_json(F.lit(json.dumps(list(months))), "array<bigint>")
