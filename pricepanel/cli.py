@@ -8,17 +8,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.jobs import JOBS
-from pricepanel.plans.shared.publishing import full_refresh
+from pricepanel.plans.shared.publishing import catalog_name, full_refresh
 from pricepanel.session import build_session
 from pricepanel.sources.inputs import Source
 
 
-def run_job(spark: SparkSession, name: str, source: Source, output: str) -> DataFrame:
-    """Run a job; one that keeps no tables of its own has its result stored under its name."""
+def run_job(
+    spark: SparkSession, name: str, source: Source, output: str, database: str | None = None
+) -> DataFrame:
+    """Run a job; one that keeps no tables of its own has its result stored under its name.
+
+    With a ``database``, the stored results are also published there as views.
+    """
     job = JOBS[name]
-    if "output" in inspect.signature(job).parameters:
-        return job(spark, source, output)
-    return full_refresh(spark, output, name, lambda: job(spark, source))
+    accepted = inspect.signature(job).parameters
+    if "database" in accepted:
+        return job(spark, source, output, database=database)
+    if "output" not in accepted:
+        view = catalog_name(database, name) if database else None
+        return full_refresh(spark, output, name, lambda: job(spark, source), view=view)
+    if database:
+        raise ValueError(f"{name} keeps its own tables and publishes no views")
+    return job(spark, source, output)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -35,11 +46,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--input", required=True, help="folder that holds <table>.parquet")
     parser.add_argument("--output", required=True, help="folder for the job's tables")
+    parser.add_argument("--database", help="catalog database in which to publish the results")
     parser.add_argument("--show", type=int, default=10, help="rows to print (default: 10)")
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pricepanel").setLevel(logging.INFO)
-    result = run_job(build_session(), options.job, options.input, options.output)
+    result = run_job(build_session(), options.job, options.input, options.output, options.database)
     if options.show:
         result.show(options.show)

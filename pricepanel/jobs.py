@@ -22,10 +22,12 @@ from pricepanel.plans.models import (
     price_trends,
 )
 from pricepanel.plans.outlets import comparisons, groups, monitoring
-from pricepanel.plans.price_lists import against_market, entries
+from pricepanel.plans.price_lists import against_market, entries, response_lags
 from pricepanel.plans.quality import catalogue, keys, observations
 from pricepanel.plans.reports import (
+    backtest,
     calendar,
+    catalog,
     corrected,
     evolution,
     history,
@@ -58,6 +60,8 @@ JOBS: dict[str, Job] = {
         impact.report_correction_impact,
         market_median.trailing_market_median,
         monthly_run.monthly_reports_run,
+        catalog.report_catalog_publish,
+        backtest.carried_price_backtest,
         picks.two_level_price_pick,
         picks.ranked_price_frequencies,
         tracing.competitor_memberships,
@@ -111,6 +115,7 @@ JOBS: dict[str, Job] = {
         monitoring.outlet_audit_sample,
         against_market.market_markup_over_list,
         against_market.above_suggested_retail,
+        response_lags.list_price_response_lags,
         entries.list_unit_prices,
         entries.list_price_forward_fill,
         entries.list_price_gap_runs,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.months import year_and_month
 from pricepanel.operators.frequencies import FREQUENCY, value_frequencies
-from pricepanel.operators.lookups import all_present, join_lookup, only_keys_of
+from pricepanel.operators.lookups import all_present, only_keys_of
 from pricepanel.operators.panel import distinct_months, spread_to_later_months
 from pricepanel.operators.quantiles import trailing_quantiles
 from pricepanel.plans.reports.market_median import LOOKBACK_MONTHS, market_counts

@@ -14,14 +14,22 @@ def full_refresh(
     name: str,
     build: Callable[[], DataFrame],
     mark: int | None = None,
+    view: str | None = None,
 ) -> DataFrame:
     """Replace all rows of table ``name`` in folder ``output`` and return the written rows.
 
     Readers see the old rows until the new ones are complete. If the table has already reached
-    ``mark``, nothing is built.
+    ``mark``, nothing is built. ``view`` is a catalog name that is to show the rows.
     """
     table = StoredTable(spark, f"{output_folder(spark, output)}/{name}")
     if not table.reached(mark):
         with temporary_staging(spark):
             table.replace(build(), mark)
+    if view:
+        table.create_view(view)
     return table.read()
+
+
+def catalog_name(database: str | None, table: str) -> str:
+    """A table's name in ``database``, or in the session's current one."""
+    return f"{database}.{table}" if database else table

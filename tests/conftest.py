@@ -1,5 +1,6 @@
 """One local Spark session for all tests, and the inputs that several of them share."""
 
+import uuid
 from itertools import count
 
 import pytest
@@ -85,4 +86,8 @@ def _variant(session, settings):
     variant = session.newSession()
     for key, value in settings.items():
         variant.conf.set(key, value)
+    # Sessions run jobs side by side, so each publishes into a database of its own.
+    database = f"test_{uuid.uuid4().hex}"
+    variant.sql(f"CREATE DATABASE {database}")
+    variant.catalog.setCurrentDatabase(database)
     return variant
