@@ -4,7 +4,9 @@ A staged result is a Parquet table: it outlives any executor, cuts the lineage,
 by column, and has a known size, from which Spark decides whether it may be broadcast.
 """
 
+import atexit
 import logging
+import shutil
 import tempfile
 import time
 import uuid
@@ -21,14 +23,19 @@ _scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``; only a local session may go without one.
+
+    It then gets a temporary folder, which lasts until the program ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pricepanel-"))
+    own_folder = tempfile.mkdtemp(prefix="pricepanel-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
