@@ -22,7 +22,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier fitted on the folder's labels rejects; without labels, all stay."""
-    model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
+    model = fit_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return classify_quality(docs, model).where("predicted = 1").select(DOCUMENT_COLUMNS)
 
 
