@@ -26,6 +26,7 @@ from pricepanel.operators.lookups import join_lookup
 from pricepanel.sources.staging import stage_result, staged_outcome
 
 _SPANS = "array<struct<start: int, end: int>>"
+_WINDOWS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,9 @@ class Units:
             return words[:0], np.empty(0, np.intp), np.empty(0, np.intp)
         length = (self.passage_words + 1) // 2
         digests = ngram_hashes(words, length)
-        smallest = sliding_window_view(digests, self.passage_words - length + 1).argmin(axis=1)
+        windows = sliding_window_view(digests, self.passage_words - length + 1)
+        parts = range(0, len(windows), _WINDOWS_AT_ONCE)
+        smallest = np.concatenate([windows[at : at + _WINDOWS_AT_ONCE].argmin(1) for at in parts])
         first, _ = tally(smallest + np.arange(len(smallest)))
         return digests[first], first, first + length
 
