@@ -50,11 +50,18 @@ class Lattice:
     word_ends: np.ndarray
     n_nodes: int
 
+    @cached_property
+    def target_bounds(self) -> np.ndarray:
+        """Where each target's edges start, and last where all edges end."""
+        return np.flatnonzero(np.diff(self.target, prepend=-1, append=-1))
+
     def layers(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Per depth: its edges, where in them each target's edges start, and how many they are."""
-        for start, stop in pairwise(self.depth_bounds):
-            firsts = np.flatnonzero(np.diff(self.target[start:stop], prepend=-1))
-            yield slice(start, stop), firsts, np.diff(firsts, append=stop - start)
+        """Per depth: its edges, where among them each target's edges start, and those targets."""
+        starts = self.target_bounds
+        targets = self.target[starts[:-1]]
+        for first, stop in pairwise(np.searchsorted(starts, self.depth_bounds).tolist()):
+            edges = slice(starts.item(first), starts.item(stop))
+            yield edges, starts[first:stop] - edges.start, targets[first:stop]
 
 
 class PieceMatcher:

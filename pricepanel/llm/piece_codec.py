@@ -76,23 +76,19 @@ def _filter_forward(lattice: Lattice, log_weights: np.ndarray) -> tuple[np.ndarr
     Limits are whole numbers, so a word's limits don't depend on which others are in its chunk.
     """
     log_total = np.zeros(lattice.n_nodes)
+    through = log_weights[lattice.piece]
+    for edges, firsts, nodes in lattice.layers():
+        through[edges] += log_total[lattice.source[edges]]
+        log_total[nodes] = np.logaddexp.reduceat(through[edges], firsts)
+
+    through -= log_total[lattice.target]
+    limits = (np.exp(through, out=through) * 2**_DRAW_BITS).astype(np.int64).cumsum()
+    starts, stops = lattice.target_bounds[:-1], lattice.target_bounds[1:]
+    limits -= np.repeat(np.where(starts > 0, limits[starts - 1], 0), stops - starts)
+    limits[stops - 1] = 2**_DRAW_BITS
     first_edge = np.full(lattice.n_nodes, _NO_PIECE, np.int32)
-    limits = np.empty(len(lattice.piece), np.int32)
-    for edges, firsts, counts in lattice.layers():
-        through = log_total[lattice.source[edges]] + log_weights[lattice.piece[edges]]
-        largest = np.maximum.reduceat(through, firsts)
-        weight = np.exp(through - np.repeat(largest, counts))
-        total = np.add.reduceat(weight, firsts)
-        nodes = lattice.target[edges][firsts]
-        log_total[nodes] = largest + np.log(total)
-        first_edge[nodes] = edges.start + firsts
-
-        share = (weight * np.repeat(2.0**_DRAW_BITS / total, counts)).astype(np.int64)
-        running = np.cumsum(share)
-        running -= np.repeat(running[firsts] - share[firsts], counts)
-        running[firsts + counts - 1] = 2**_DRAW_BITS
-        limits[edges] = running
-    return first_edge, limits
+    first_edge[lattice.target[starts]] = starts
+    return first_edge, limits.astype(np.int32)
 
 
 def _sample_backward(

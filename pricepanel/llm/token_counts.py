@@ -51,13 +51,12 @@ def _count_by_word(matcher: PieceMatcher, texts: list[str]) -> np.ndarray:
     ids_written = _ids_per_edge(lattice, matcher.vocabulary)
     best = np.zeros(lattice.n_nodes, np.float32)
     count = np.zeros(lattice.n_nodes, np.int32)
-    for edges, firsts, sizes in lattice.layers():
-        through = best[lattice.source[edges]] + matcher.vocabulary.scores[lattice.piece[edges]]
-        top = np.maximum.reduceat(through, firsts)
-        tied = np.flatnonzero(through == np.repeat(top, sizes))
-        winners = edges.start + tied[np.searchsorted(tied, firsts)]
-        nodes = lattice.target[winners]
-        best[nodes] = top
+    scores = matcher.vocabulary.scores[lattice.piece]
+    for edges, firsts, nodes in lattice.layers():
+        through = best[lattice.source[edges]] + scores[edges]
+        best[nodes] = np.maximum.reduceat(through, firsts)
+        (tied,) = (through == best[lattice.target[edges]]).nonzero()
+        winners = edges.start + tied[tied.searchsorted(firsts)]
         count[nodes] = count[lattice.source[winners]] + ids_written[winners]
     running = np.concatenate([[0], np.cumsum(count[lattice.word_ends][words.kind])])
     return np.diff(running[words.first_word])
