@@ -66,21 +66,23 @@ def test_the_rest_of_a_partly_delivered_hour_is_not_lost(spark, inputs, output,
     ],
 )
 def test_a_batch_of_one_key_opens_few_state_files(spark, inputs, tmp_path, kind, tables):
-    months = range(1, 13)
+    months = {n: (n - 1) % 12 + 1 for n in range(1, 121)}
     source = {
-        "price_obs": [(f"P{m}", "o1", 10, f"2020-{m:02d}-15") for m in months],
-        "products": [(f"P{m}",) for m in months],
+        "price_obs": [(f"P{n}", "o1", 10, f"2020-{m:02d}-15") for n, m in months.items()],
+        "products": [(f"P{n}",) for n in months],
         "outlet_groups": [("o1", "Cadena", "Inka", "Lima")],
-        "crosswalk": [(f"P{m}", f"L{m}") for m in months],
+        "crosswalk": [(f"P{n}", f"L{n}") for n in months],
         "list_price_revisions": [
-            (m, f"L{m}", 2020, m, 100, None, False, f"2020-{m:02d}-14") for m in months
+            (n, f"L{n}", 2020, m, 100, None, False, f"2020-{m:02d}-14") for n, m in months.items()
         ],
     }
     kind.replay(spark, inputs(**source), str(tmp_path), "job", loads=1)
 
-    # Every state file without the product is made unreadable, so opening one would fail the batch.
+    # Files are made unreadable, but for the folders of the product and of the month before it.
     files = [file for name in tables for file in (tmp_path / "job" / name).rglob("*.parquet")]
-    others = [file for file in files if ("P6",) not in tuples(pq.read_table(file), "product_id")]
+    near = {("P5",), ("P6",)}
+    needed = {file.parent for file in files if near & {*tuples(pq.read_table(file), "product_id")}}
+    others = [file for file in files if file.parent not in needed]
     for file in others:
         file.write_bytes(b"spoiled for the test")
     source["price_obs"].append(("P6", "o1", 20, "2020-06-16", "2021-03-01"))
