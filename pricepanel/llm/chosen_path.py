@@ -106,7 +106,9 @@ def candidate_links(sets: DataFrame, search: Search) -> DataFrame:
     compared = buckets.select("sets").mapInArrow(
         lambda batches: _brute_force(batches, needed), "id long, other long"
     )
-    return compared.union(frontier.select("id", F.explode("leaders")))
+    # Which forest a task returns depends on the order of its rows. Staged, the parts of two
+    # attempts can never be mixed by a later shuffle after an executor is lost.
+    return stage_result(compared, "forests").union(frontier.select("id", F.explode("leaders")))
 
 
 def spanning_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
