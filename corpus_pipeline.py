@@ -6,6 +6,8 @@ executor never costs more than part of one stage. All stages but the last return
 ``documents`` and drop any others; an empty input gives an empty output.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from pricepanel.llm.mixing import mix_sources, source_rates
 from pricepanel.llm.quality import classify_quality, fit_quality
 from pricepanel.llm.repeated_passages import remove_repeats
 from pricepanel.llm.vocabulary import Vocabulary
+from pricepanel.session import build_session
 from pricepanel.sources.staging import stage_result, staged_outcome
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -73,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return last_stage(spark, docs, sf_dir)
 
     return staged_outcome(spark, "training_mix", through_all_stages)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder with the documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the training mix")
+    options = parser.parse_args()
+    run(build_session(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
