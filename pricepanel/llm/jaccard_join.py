@@ -1,29 +1,26 @@
 """Near duplicates: a self-join of documents on the Jaccard similarity of their word n-grams.
 
 Documents with the same n-grams are first reduced to one set. The chosen-path search then gathers
-the sets into groups of candidates, and each group is checked exactly, in tiles of bounded size.
-A tile returns counts and a spanning forest, so no step ever lists the pairs of a group.
+the sets into groups of candidates, and each group is checked exactly. Both steps return counts and
+spanning forests, so the pairs of a group are never listed.
 """
 
+from functools import partial
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from pricepanel.llm.batches import per_text
-from pricepanel.llm.chosen_path import Search, candidate_links, sample_tokens, spanning_roots
+from pricepanel.llm.chosen_path import Search, candidate_links, sample_tokens
 from pricepanel.llm.columns import look_up
+from pricepanel.llm.exact_links import BLOCK_SETS, count_links
 from pricepanel.llm.text import ngram_hashes, tally, word_hashes
 from pricepanel.operators.components import connected_components
 from pricepanel.operators.lookups import join_lookup
 from pricepanel.sources.staging import stage_result, staged_outcome
 
-# A group is cut into blocks of about this many sets or n-grams; a tile compares two blocks.
-BLOCK_SETS = 1024
-_BLOCK_NGRAMS = 1_000_000
-_COLUMNS_AT_ONCE = 4096
-
 
 def jaccard_join(
     docs: DataFrame,
@@ -47,15 +44,13 @@ def jaccard_join(
         raise ValueError("ngram must be at least 1")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     texts = texts.where(F.col("id").isNotNull())
+    grams_of = partial(ngram_set, ngram=ngram)
 
     def classes() -> DataFrame:
         documents, sets = _distinct_sets(texts, ngram)
         groups = connected_components(candidate_links(sets, search), "id", "other")
-        tiles = _tiles(texts, sets, groups, block_sets).groupBy("group", "low", "high")
-        checked = tiles.applyInArrow(
-            lambda tile: _check_tile(tile, ngram, search.threshold),
-            "id long, root long, links long",
-        )
+        members = _members(texts, sets, groups)
+        checked = count_links(members, grams_of, search.threshold, block_sets)
         return _per_document(documents, sets, stage_result(checked, "checked"))
 
     return staged_outcome(docs.sparkSession, "classes", classes).toDF(id_col, "class_id", "n_links")
@@ -93,66 +88,11 @@ def _distinct_sets(texts: DataFrame, ngram: int) -> tuple[DataFrame, DataFrame]:
     return documents, stage_result(sets, "sets")
 
 
-def _tiles(texts: DataFrame, sets: DataFrame, groups: DataFrame, block_sets: int) -> DataFrame:
-    """Each candidate's text, once for every block of its group that its own block must meet."""
-    members = groups.select(F.explode(F.array("node", "root")), "root").toDF("id", "group")
-    members = stage_result(members.distinct().join(sets.drop("sketch"), "id"), "candidates")
-    wanted = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / _BLOCK_NGRAMS))
-    sizes = members.groupBy("group").agg(F.least(wanted, F.count("*")).alias("blocks"))
-    placed = join_lookup(members, sizes, ["group"], "inner").withColumn(
-        "block", F.pmod(F.xxhash64("id"), "blocks")
-    )
-    met = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (
-        join_lookup(texts, placed, ["id"], "inner")
-        .distinct()
-        .withColumn("met", met)
-        .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
-        .drop("size", "blocks", "met")
-    )
-
-
-def _check_tile(tile: pa.Table, ngram: int, threshold: float) -> pa.Table:
-    """Per set of a tile: the smallest id that links connect it to there, and its linked copies.
-
-    Pairs within a block are left to the tile in which that block meets itself.
-    """
-    rows = sorted(tile.to_pylist(), key=lambda row: row["id"])
-    for row in rows:
-        row["grams"] = ngram_set(row.pop("text") or "", ngram)
-    rows = [row for row in rows if xxh3_128_digest(row["grams"]) == row["digest"]]
-    ids, copies, block = np.array([(row["id"], row["copies"], row["block"]) for row in rows]).T
-    sizes = np.array([len(row["grams"]) for row in rows])
-    left, right = np.flatnonzero(block == rows[0]["low"]), np.flatnonzero(block == rows[0]["high"])
-
-    shared = _intersections([row["grams"] for row in rows], left, right)
-    a, b = np.nonzero(shared / (sizes[left, None] + sizes[right] - shared) >= threshold)
-    a, b = left[a], right[b]
-    once = (block[a] != block[b]) | (a < b)
-    a, b = a[once], b[once]
-    links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-    roots = ids[spanning_roots(len(ids), a, b)]
-    return pa.table({"id": ids, "root": roots, "links": links.astype(np.int64)})
-
-
-def _intersections(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Shared n-grams of each left with each right set, as a product of incidence matrices."""
-    grams = np.concatenate(sets)
-    order = np.argsort(grams)
-    owner = np.repeat(np.arange(len(sets)), [len(one) for one in sets])[order]
-    _, holders = tally(grams)
-    owner = owner[np.repeat(holders > 1, holders)]
-    holders = holders[holders > 1]
-
-    shared = np.zeros((len(left), len(right)))
-    for at in range(0, len(holders), _COLUMNS_AT_ONCE):
-        counts = holders[at : at + _COLUMNS_AT_ONCE]
-        columns = np.repeat(np.arange(len(counts)), counts)
-        incidence = np.zeros((len(sets), len(counts)), np.float32)
-        incidence[owner[: len(columns)], columns] = 1
-        shared += incidence[left] @ incidence[right].T
-        owner = owner[len(columns) :]
-    return shared
+def _members(texts: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets that are in a group of candidates, each with its ``group`` and its text."""
+    listed = groups.select(F.explode(F.array("node", "root")), "root").toDF("id", "group")
+    members = stage_result(listed.distinct().join(sets.drop("sketch"), "id"), "candidates")
+    return stage_result(join_lookup(texts.dropna(), members, ["id"], "inner").distinct(), "texts")
 
 
 def _per_document(documents: DataFrame, sets: DataFrame, checked: DataFrame) -> DataFrame:

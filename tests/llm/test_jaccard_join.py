@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from pricepanel.llm import exact_links
 from pricepanel.llm.chosen_path import Search
 from pricepanel.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words
@@ -43,6 +44,14 @@ def test_classes_and_link_counts_are_exact(spark):
     assert sorted(found.collect()) == every_pair(texts)
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    draw = random.Random(1)
+    texts = [edited(words(150, seed=1), 1, draw) for _ in range(600)] * 2
+    monkeypatch.setattr(exact_links, "_intersections", None)
+    found = jaccard_join(documents(spark, texts)).collect()
+    assert sorted(found) == [(doc_id, 0, 1199) for doc_id in range(1200)]
+
+
 @pytest.mark.parametrize("recall", [0.6, 0.99])
 def test_pairs_right_at_the_threshold_are_found_at_the_target_recall(spark, recall):
     texts = [prose(count, seed) for seed in range(500) for count in (54, 44)]
