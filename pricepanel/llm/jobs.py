@@ -12,7 +12,7 @@ from pricepanel.llm.jaccard_join import jaccard_join
 from pricepanel.llm.language import fit_languages, identify_languages
 from pricepanel.llm.mixing import mix_sources, source_rates
 from pricepanel.llm.neighbours import build_index, nearest_neighbours
-from pricepanel.llm.piece_codec import decoded_text, sampled_pieces
+from pricepanel.llm.piece_codec import verified_pieces
 from pricepanel.llm.quality import classify_quality, fit_quality
 from pricepanel.llm.repeated_passages import remove_repeats
 from pricepanel.llm.token_counts import token_count
@@ -56,15 +56,10 @@ def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null text has null ids and 0 pieces. Other columns are ignored.
     """
-    ids = sampled_pieces(F.col("text"), F.col("doc_id"), vocabulary)
-    # As a generator's output the ids are computed once, and not again for the decoder.
-    encoded = docs.select("doc_id", "text", F.explode(F.array(ids)).alias("piece_ids"))
-    return encoded.select(
-        "doc_id",
-        "piece_ids",
-        F.coalesce(F.array_size("piece_ids"), F.lit(0)).alias("n_pieces"),
-        decoded_text(F.col("piece_ids"), vocabulary).eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    result = verified_pieces(F.col("text"), F.col("doc_id"), vocabulary).alias("result")
+    n_pieces = F.coalesce(F.array_size("result.piece_ids"), F.lit(0)).alias("n_pieces")
+    encoded = docs.select("doc_id", result)
+    return encoded.select("doc_id", "result.piece_ids", n_pieces, "result.lossless")
 
 
 def token_counts(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:

@@ -6,6 +6,9 @@ pass sums the paths that reach each node of the lattice; a backward pass then dr
 another from the end.
 """
 
+import operator
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,6 +34,37 @@ def sampled_pieces(
     null ones too, get equal ids. ``alpha`` 0 makes all segmentations equally likely, and a large
     one picks a best one. Texts are not normalised. Null gives null, and an empty text no ids.
     """
+    return per_chunk(_encoder(vocabulary, alpha), "array<int>", text, F.xxhash64(F.lit(seed), key))
+
+
+def decoded_text(piece_ids: Column, vocabulary: Vocabulary) -> Column:
+    """The text that piece ids spell: exactly the encoded one, whichever segmentation was drawn.
+
+    Null gives null. Control ids, null ids and ids outside the vocabulary spell nothing, and bytes
+    that form no character become U+FFFD.
+    """
+    return per_chunk(_decoder(vocabulary), "string", piece_ids.cast("array<int>"))
+
+
+def verified_pieces(
+    text: Column, key: Column, vocabulary: Vocabulary, alpha: float = 0.5, seed: int = 0
+) -> Column:
+    """The ``piece_ids`` of ``sampled_pieces``, and whether decoding them was ``lossless``.
+
+    Both steps share one Python worker, which halves the memory that a task needs for them.
+    """
+    encode, decode = _encoder(vocabulary, alpha), _decoder(vocabulary)
+
+    def round_trip(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        ids = encode(texts, keys)
+        same = pa.array(map(operator.eq, decode(ids), texts.tolist()), pa.bool_())
+        return pa.StructArray.from_arrays([ids, same], ["piece_ids", "lossless"])
+
+    returns = "struct<piece_ids: array<int>, lossless: boolean>"
+    return per_chunk(round_trip, returns, text, F.xxhash64(F.lit(seed), key))
+
+
+def _encoder(vocabulary: Vocabulary, alpha: float) -> Callable[[pa.Array, pa.Array], pa.Array]:
     if alpha < 0:
         raise ValueError("alpha must not be negative")
     matcher = PieceMatcher(vocabulary)
@@ -45,17 +79,12 @@ def sampled_pieces(
         offsets = np.searchsorted(filled, words.bounds[words.first_word]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, slots[filled], mask=texts.is_null())
 
-    return per_chunk(encode, "array<int>", text, F.xxhash64(F.lit(seed), key))
+    return encode
 
 
-def decoded_text(piece_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text that piece ids spell: exactly the encoded one, whichever segmentation was drawn.
-
-    Null gives null. Control ids, null ids and ids outside the vocabulary spell nothing, and bytes
-    that form no character become U+FFFD.
-    """
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], list[str | None]]:
     spellings = pa.array([*vocabulary.spellings(), b""], pa.binary())
-    nothing = len(spellings) - 1
+    nothing, prefix = len(spellings) - 1, vocabulary.prefix
 
     def decode(lists: pa.Array) -> list[str | None]:
         ids = lists.flatten().fill_null(nothing).to_numpy()
@@ -63,11 +92,11 @@ def decoded_text(piece_ids: Column, vocabulary: Vocabulary) -> Column:
         offsets = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).tolist()], dtype=np.int32)
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
         return [
-            None if data is None else data.decode(errors="replace").removeprefix(vocabulary.prefix)
+            None if data is None else data.decode(errors="replace").removeprefix(prefix)
             for data in joined.tolist()
         ]
 
-    return per_chunk(decode, "string", piece_ids.cast("array<int>"))
+    return decode
 
 
 def _filter_forward(lattice: Lattice, log_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -48,6 +48,6 @@ def test_held_out_languages_are_recognised(standard_spark, folder):
 
 def test_every_document_is_encoded_once_and_decodes_to_itself(standard_spark, folder):
     encoded = jobs.sampled_encodings(standard_spark, folder)
-    assert plan_of(encoded).count("ArrowEvalPython") == 2 and "Exchange" not in plan_of(encoded)
+    assert plan_of(encoded).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(encoded)
     lossless = {row.doc_id for row in encoded.collect() if row.lossless}
     assert lossless == column(folder, "documents", "text").keys()
