@@ -16,6 +16,7 @@ from pricepanel.llm.batches import per_text
 from pricepanel.llm.chosen_path import Search, candidate_links, sample_tokens
 from pricepanel.llm.columns import look_up
 from pricepanel.llm.exact_links import BLOCK_SETS, count_links
+from pricepanel.llm.sieve import possibly_in
 from pricepanel.llm.text import ngram_hashes, tally, word_hashes
 from pricepanel.operators.components import connected_components
 from pricepanel.operators.lookups import join_lookup
@@ -92,7 +93,8 @@ def _members(texts: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """The sets that are in a group of candidates, each with its ``group`` and its text."""
     listed = groups.select(F.explode(F.array("node", "root")), "root").toDF("id", "group")
     members = stage_result(listed.distinct().join(sets.drop("sketch"), "id"), "candidates")
-    return stage_result(join_lookup(texts.dropna(), members, ["id"], "inner").distinct(), "texts")
+    wanted = texts.dropna().where(possibly_in(members, "id"))
+    return stage_result(join_lookup(wanted, members, ["id"], "inner").distinct(), "texts")
 
 
 def _per_document(documents: DataFrame, sets: DataFrame, checked: DataFrame) -> DataFrame:

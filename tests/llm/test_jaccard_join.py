@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pricepanel.llm import exact_links
 from pricepanel.llm.chosen_path import Search
 from pricepanel.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from pricepanel.llm.sieve import MAX_BITS, possibly_in
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words
 
 
@@ -83,5 +84,12 @@ def test_odd_and_repeated_rows_and_clashing_columns(spark):
     assert {row.doc_id for row in docs.exceptAll(kept).collect()} == {20, 23}
 
 
+@pytest.mark.parametrize("max_bits, most_passed", [(MAX_BITS, 1400), (64, 10_000)])
+def test_the_sieve_passes_every_listed_key_even_when_it_is_full(spark, max_bits, most_passed):
+    listed = spark.range(0, 10_000, 10)
+    passed = spark.range(10_000).where(possibly_in(listed, "id", max_bits)).collect()
+    assert set(listed.collect()) <= set(passed) and len(passed) <= most_passed
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
