@@ -10,7 +10,9 @@ import numpy as np
 
 NO_NODE = -1
 
+# Nodes that a walk expands in one step; it keeps no more than these in the upper layers.
 _EXPANDED_AT_ONCE = 4
+_OFFERS_AT_ONCE = 4
 _WALKS_AT_ONCE = 256
 
 
@@ -130,13 +132,12 @@ class Graph:
         """Offer each target the new nodes that chose it; a full row selects again."""
         order = np.argsort(targets, kind="stable")[np.count_nonzero(targets == NO_NODE) :]
         new, targets = new[order], targets[order]
-        turn, slot = np.divmod(
-            np.arange(len(targets)) - np.searchsorted(targets, targets), _EXPANDED_AT_ONCE
-        )
+        place_in_line = np.arange(len(targets)) - np.searchsorted(targets, targets)
+        turn, slot = np.divmod(place_in_line, _OFFERS_AT_ONCE)
         for current in range(turn.max() + 1):
             now = turn == current
             owners, row = np.unique(targets[now], return_inverse=True)
-            offered = np.full((len(owners), _EXPANDED_AT_ONCE), NO_NODE)
+            offered = np.full((len(owners), _OFFERS_AT_ONCE), NO_NODE)
             offered[row, slot[now]] = new[now]
             merged = -np.sort(-np.hstack([layer[owners], offered]), axis=1)
             full = merged[:, layer.shape[1]] != NO_NODE

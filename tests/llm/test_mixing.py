@@ -63,6 +63,17 @@ def test_the_order_is_global_and_depends_only_on_the_seed(skewed):
     assert "Python" not in plan_of(mixed)
 
 
+def test_losing_all_shuffle_files_midway_changes_nothing(spark, skewed):
+    mixed = mix_sources(skewed.repartition(3), source_rates(skewed))
+    expected, environment = mixed.collect(), spark._jvm.org.apache.spark.SparkEnv.get()
+    rows = []
+    for row in mixed.toLocalIterator():
+        if len(rows) % 1000 == 0:
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        rows.append(row)
+    assert rows == expected
+
+
 def test_odd_rows_empty_tables_and_clashing_columns(spark):
     rows = [(1, "x" * 100_000, "a"), (2, None, "a"), (None, "", "a"), (3, "", "blank")]
     extra = dict.fromkeys(["rate", "copies", "copy", "n_chars", "listed_value"], F.lit("mine"))
