@@ -68,8 +68,10 @@ class IncrementalHistory:
         self.feed = StoredTable(spark, f"{output}/price_history_changes", ["load"])
         self.memory = KeyedTable(spark, f"{output}/price_history_products", _PRODUCT)
 
-    def take_in(self, tables: Mapping[str, DataFrame]) -> None:
-        """Apply all that is new in ``tables``, in one load per year of arrival."""
+    def take_in(self, tables: Mapping[str, DataFrame], most_loads: int) -> None:
+        """Apply all that is new: one load per latest year of arrival, the first with all before."""
+        if most_loads < 1:
+            raise ValueError("at least one load is needed")
         self.market.finish_load(tables["outlets"])
         self.price_list.take_in(tables["list_prices"])
         revisions = tables["list_price_revisions"]
@@ -77,6 +79,7 @@ class IncrementalHistory:
             unseen = self.market.unseen(tables["price_obs"])
             issued = self.price_list.overriding(revisions).select("issued_at")
             cuts = yearly_cuts(unseen.select("received_at").union(issued), "received_at")
+            cuts = cuts[-most_loads:]
             for cut, observations in zip(cuts, cut_into_loads(unseen, "received_at", cuts)):
                 self.market.apply_load(observations, tables["outlets"])
                 self.price_list.merge(revisions.where(F.col("issued_at") <= time_of_cut(cut)))
@@ -189,15 +192,17 @@ class IncrementalHistory:
 
 
 def price_history_incremental_refresh(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, most_loads: int = 2
 ) -> DataFrame:
     """Keep the stored price history current from new observations and list price corrections.
 
     Whatever the tables in ``output`` lack is taken in, however old its time stamp, and so are newly
-    published list prices and changed lookups. Each load writes only the report rows that differ,
-    and adds them to the feed ``price_history_changes``. The result is the price history over the
-    corrected list, plus each row's last ``change`` and ``changed_at``, the latest arrival of that
-    load; it is null for a load that brought no observation or correction.
+    published list prices and changed lookups. Loads follow the years of arrival; where these are
+    more than ``most_loads``, the oldest go together. Each load writes only the report rows that
+    differ, and adds them to the feed ``price_history_changes``.
+
+    The result is the price history over the corrected list, plus each row's last ``change`` and
+    ``changed_at``, the latest arrival of that load, or null if it brought only changed lookups.
     """
     history = IncrementalHistory(spark, output_folder(spark, output))
     history.take_in(scan_tables(spark, source, *HISTORY_INPUTS, "list_price_revisions"))

@@ -150,8 +150,8 @@ def _rebuilt_history(folder):
 
 def test_incremental_history_equals_a_rebuild(spark, messy, output):
     with stop_before_commit("price_history_rows"), pytest.raises(Stopped):
-        price_history_incremental_refresh(spark, messy, output)
-    history = price_history_incremental_refresh(spark, messy, output)
+        price_history_incremental_refresh(spark, messy, output, most_loads=9)
+    history = price_history_incremental_refresh(spark, messy, output, most_loads=9)
     assert_same_rows(history.drop("change", "changed_at"), _rebuilt_history(messy))
 
 
