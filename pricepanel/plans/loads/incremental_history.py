@@ -205,7 +205,7 @@ def price_history_incremental_refresh(
     ``changed_at``, the latest arrival of that load, or null if it brought only changed lookups.
     """
     history = IncrementalHistory(spark, output_folder(spark, output))
-    history.take_in(scan_tables(spark, source, *HISTORY_INPUTS, "list_price_revisions"))
+    history.take_in(scan_tables(spark, source, *HISTORY_INPUTS, "list_price_revisions"), most_loads)
     return history.report()
 
 
