@@ -14,9 +14,8 @@ from xxhash import xxh3_128_digest
 
 from pricepanel.llm.batches import per_text
 from pricepanel.llm.chosen_path import Search, candidate_links, sample_tokens
-from pricepanel.llm.columns import look_up
 from pricepanel.llm.exact_links import BLOCK_SETS, count_links
-from pricepanel.llm.sieve import possibly_in
+from pricepanel.llm.sieve import look_up_few, possibly_in
 from pricepanel.llm.text import ngram_hashes, tally, word_hashes
 from pricepanel.operators.components import connected_components
 from pricepanel.operators.lookups import join_lookup
@@ -63,7 +62,7 @@ def drop_near_duplicates(docs: DataFrame, classes: DataFrame, id_col: str = "doc
     Rows without an id stay, and so do all rows of a kept id.
     """
     surplus = classes.where(F.col(id_col) != F.col("class_id")).select(id_col, F.lit(True))
-    marked, is_surplus = look_up(docs, F.col(id_col), surplus)
+    marked, is_surplus = look_up_few(docs, F.col(id_col).cast("long"), surplus)
     return marked.where(F.col(is_surplus).isNull()).drop(is_surplus)
 
 
@@ -93,7 +92,7 @@ def _members(texts: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """The sets that are in a group of candidates, each with its ``group`` and its text."""
     listed = groups.select(F.explode(F.array("node", "root")), "root").toDF("id", "group")
     members = stage_result(listed.distinct().join(sets.drop("sketch"), "id"), "candidates")
-    wanted = texts.dropna().where(possibly_in(members, "id"))
+    wanted = texts.dropna().where(possibly_in(members.select("id"), "id"))
     return stage_result(join_lookup(wanted, members, ["id"], "inner").distinct(), "texts")
 
 

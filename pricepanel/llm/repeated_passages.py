@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from pricepanel.llm.batches import per_chunk, per_text
-from pricepanel.llm.columns import look_up
+from pricepanel.llm.sieve import look_up_few
 from pricepanel.llm.text import code_points, ngram_hashes, tally, word_bounds, word_hashes
 from pricepanel.operators.lookups import join_lookup
 from pricepanel.sources.staging import stage_result, staged_outcome
@@ -97,7 +97,7 @@ def remove_repeats(
     texts = docs.select(owner.alias("owner"), F.col(text_col).alias("text"))
     spans = staged_outcome(docs.sparkSession, "repeats", lambda: _repeated_spans(texts, units))
 
-    marked, found = look_up(docs, owner, spans)
+    marked, found = look_up_few(docs, owner, spans)
     affected = F.when(F.col(found).isNotNull(), F.col(text_col))
     shortened = per_chunk(_cut_out, "string", affected, F.col(found))
     return marked.withColumns(

@@ -5,20 +5,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.llm.columns import look_up
+
 _BITS_PER_KEY = 32
 MAX_BITS = 1 << 27
 
 
-def possibly_in(listed: DataFrame, key: str, max_bits: int = MAX_BITS) -> Column:
-    """True for every row whose ``key`` occurs in ``listed``, and for about 3% of the others.
+def look_up_few(rows: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame, str]:
+    """As ``look_up``, for a table that lists few of the rows: most others are not shuffled."""
+    maybe = possibly_in(table, key)
+    joined, value = look_up(rows.where(maybe), key, table)
+    return joined.union(rows.where(~maybe).withColumn(value, F.lit(None))), value
+
+
+def possibly_in(listed: DataFrame, key: Column | str, max_bits: int = MAX_BITS) -> Column:
+    """True wherever ``key`` is in the first column of ``listed``, and for about 3% of other keys.
 
     The keys are hashed into a bitmap of at most ``max_bits``, 16 MB by default. Beyond some four
-    million keys it lets more and more rows through; the join that follows stays exact.
+    million keys it lets more and more rows through; what follows it must still be exact.
     """
     n_words = max(1, min(max_bits, _BITS_PER_KEY * listed.count()) // 64)
-    place = F.pmod(F.xxhash64(key), 64 * n_words)
+    place, listed_place = (F.pmod(F.xxhash64(one), 64 * n_words) for one in (key, listed[0]))
     filled = (
-        listed.select(place.alias("place"))
+        listed.select(listed_place.alias("place"))
         .groupBy(F.shiftright("place", 6))
         .agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))"))
         .toArrow()
