@@ -2,8 +2,8 @@
 
 Texts are cut into units, which are normalised and hashed. The digests are grouped over the whole
 corpus; the earliest occurrence of each stays, and all others are cut out of their texts. Only
-digests and offsets are grouped, and they are reduced before the shuffle, so a line that half the
-corpus shares costs no more than any other.
+digests and offsets are grouped, in two steps, so that a line that half the corpus shares is still
+spread over all tasks.
 
 A passage that was pasted into the middle of a line, or wrapped anew, repeats no whole line. So
 runs of words are units too. They start at places that the words themselves select, by winnowing
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from pricepanel.llm.batches import per_chunk, per_text
-from pricepanel.llm.sieve import look_up_few
+from pricepanel.llm.sieve import look_up_few, possibly_in
+from pricepanel.llm.slices import shuffle_partitions
 from pricepanel.llm.text import code_points, ngram_hashes, tally, word_bounds, word_hashes
-from pricepanel.operators.lookups import join_lookup
 from pricepanel.sources.staging import stage_result, staged_outcome
 
 _SPANS = "array<struct<start: int, end: int>>"
@@ -115,15 +115,23 @@ def _repeated_spans(texts: DataFrame, units: Units) -> DataFrame:
     rows = F.inline(F.arrays_zip("units.digest", "units.start", "units.end"))
     occurrences = stage_result(hashed.select("owner", rows), "units")
 
-    # Nearly all digests are unique. Plain counts set those aside before anything wider is moved.
-    repeated = occurrences.groupBy("digest").count().where("count > 1").select("digest")
-    shared = join_lookup(occurrences, stage_result(repeated, "digests"), ["digest"], "left_semi")
-    shared = stage_result(shared, "shared_units").withColumn("place", F.struct("owner", "start"))
-    earliest = shared.groupBy("digest").agg(F.min("place").alias("earliest"))
-    later = join_lookup(shared, earliest, ["digest"], "inner").where("place > earliest")
+    # Nearly all digests are unique. Plain counts set most aside before anything wider is moved.
+    repeated = stage_result(occurrences.groupBy("digest").count().where("count > 1"), "digests")
+    shared = occurrences.where(possibly_in(repeated, "digest"))
+
+    # A digest's occurrences are ranked in parts, one per task at most; then the parts' winners.
+    salted = shared.withColumn("part", F.pmod(F.hash("owner"), shuffle_partitions(texts)))
+    heats = stage_result(_mark_later(salted, "digest", "part"), "ranked_units")
+    finals = _mark_later(heats.where("NOT is_later").distinct(), "digest")
+    later = heats.union(finals).where("is_later")
     return _merge_overlaps(later.select("owner", "start", "end").distinct())
 
 
+def _mark_later(occurrences: DataFrame, *group: str) -> DataFrame:
+    rank = F.rank().over(Window.partitionBy(*group).orderBy("owner", "start"))
+    return occurrences.withColumn("is_later", rank > 1)
+
+
 def _merge_overlaps(spans: DataFrame) -> DataFrame:
     """One list of disjoint spans per owner; a text's length bounds its group."""
     in_text = Window.partitionBy("owner").orderBy("start", "end")
