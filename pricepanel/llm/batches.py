@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 
 
 def per_chunk(compute: Callable[..., object], returns: str, *columns: Column) -> Column:
@@ -26,6 +26,8 @@ def per_chunk(compute: Callable[..., object], returns: str, *columns: Column) ->
         for batch in batches:
             for start, stop in _chunk_bounds(batch.field(0)):
                 yield pa.array(compute(*batch[start:stop].flatten()), arrow_type)
+            # Workers are reused, and would otherwise hold on to their largest batch for good.
+            pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*[column.alias(f"_{at}") for at, column in enumerate(columns)])
     return F.arrow_udf(in_chunks, spark_type)(arguments)
