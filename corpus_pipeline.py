@@ -42,7 +42,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cleaned = remove_repeats(docs.select(DOCUMENT_COLUMNS))
     was_cut = F.size("removed") > 0
     n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
-    kept = cleaned.where(~was_cut | F.col("text").rlike(r"(?U)\S"))
+    # A plain filter would be pushed below the cutting, which would then run twice.
+    remaining = F.filter(F.array("text"), lambda text: ~was_cut | text.rlike(r"(?U)\S"))
+    kept = cleaned.withColumn("text", F.explode(remaining))
     return kept.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
