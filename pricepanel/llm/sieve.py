@@ -34,9 +34,6 @@ def possibly_in(listed: DataFrame, key: Column | str, max_bits: int = MAX_BITS)
     )
     words = np.zeros(n_words, np.int64)
     words[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
-
-    def is_set(places: pa.Array) -> pa.Array:
-        word, bit = np.divmod(places.to_numpy(), 64)
-        return pa.array((words[word] >> bit & 1).astype(bool))
-
-    return F.arrow_udf(is_set, "boolean")(place)
+    bitmap = listed.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
+    word = F.get(bitmap, F.shiftright(place, 6).cast("int"))
+    return F.getbit(word, (place % 64).cast("int")) == 1
