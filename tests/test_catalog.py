@@ -29,8 +29,8 @@ def test_uploads_reach_the_published_names_once_however_often_the_job_runs(spark
             (2, "price_history", 2020, 1, 1, 1, 2, 0, None),
             (2, "price_history", 2020, 2, 1, 1, 3, 1, 10),
         ]
-    names = {table.tableType: table.name for table in spark.catalog.listTables("uploads")}
-    assert spark.table(f"uploads.{names['MANAGED']}").count() == 3
+    (set_aside,) = spark.sql("SHOW TABLES IN uploads LIKE 'price_history_superseded_*'").collect()
+    assert spark.table(f"uploads.{set_aside.tableName}").count() == 3
 
 
 def test_another_session_reads_each_monthly_run_by_sql(spark, inputs, output):
