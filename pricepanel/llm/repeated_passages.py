@@ -13,13 +13,13 @@ runs of words are units too. They start at places that the words themselves sele
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from pricepanel.llm.batches import per_chunk, per_text
+from pricepanel.llm.batches import per_text
+from pricepanel.llm.columns import let
 from pricepanel.llm.sieve import look_up_few, possibly_in
 from pricepanel.llm.slices import shuffle_partitions
 from pricepanel.llm.text import code_points, ngram_hashes, tally, word_bounds, word_hashes
@@ -27,6 +27,7 @@ from pricepanel.sources.staging import stage_result, staged_outcome
 
 _SPANS = "array<struct<start: int, end: int>>"
 _WINDOWS_AT_ONCE = 1 << 16
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -98,8 +99,7 @@ def remove_repeats(
     spans = staged_outcome(docs.sparkSession, "repeats", lambda: _repeated_spans(texts, units))
 
     marked, found = look_up_few(docs, owner, spans)
-    affected = F.when(F.col(found).isNotNull(), F.col(text_col))
-    shortened = per_chunk(_cut_out, "string", affected, F.col(found))
+    shortened = F.when(F.col(found).isNotNull(), _cut_out(F.col(text_col), F.col(found)))
     return marked.withColumns(
         {
             text_col: F.coalesce(shortened, F.col(text_col)),
@@ -144,11 +144,20 @@ def _merge_overlaps(spans: DataFrame) -> DataFrame:
     )
 
 
-def _cut_out(texts: pa.Array, cuts: pa.Array) -> list[str | None]:
-    def remainder(text: str, spans: list[dict]) -> str:
-        starts = [0, *(span["end"] for span in spans)]
-        stops = [*(span["start"] for span in spans), len(text)]
-        return "".join(text[start:stop] for start, stop in zip(starts, stops))
+def _cut_out(text: Column, spans: Column) -> Column:
+    """The text without the sorted, disjoint ``spans``.
 
-    pairs = zip(texts.tolist(), cuts.tolist())
-    return [None if text is None else remainder(text, spans) for text, spans in pairs]
+    It is sliced as UTF-32, where an offset is found without walking the text from its start.
+    """
+    starts = F.array_prepend(spans["end"], 0)
+    stops = F.array_append(spans["start"], F.length(text))
+
+    def remainder(encoded: Column) -> Column:
+        def between(start: Column, stop: Column) -> Column:
+            part = F.substring(encoded, 4 * start + 1, 4 * (stop - start))
+            # The decoder swallows a leading mark, which must not be one of the text's own.
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
+
+        return F.array_join(F.zip_with(starts, stops, between), "")
+
+    return let(F.encode(text, "UTF-32"), remainder)

@@ -79,3 +79,9 @@ def test_odd_and_repeated_rows_and_clashing_columns(spark):
     expected += [(21, "\nown")] * 2
     assert sorted((row[:2] for row in result.collect()), key=str) == sorted(expected, key=str)
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_cuts_leave_wide_characters_and_byte_order_marks_intact(spark):
+    line, before, after = prose(30, seed=1), "\ufeff\U0001f600 é", "\ufeff終 \U0001d11e"
+    docs = documents(spark, [line, f"{before}\n{line}\n{after}\n{line}", line])
+    assert by_id(remove_repeats(docs), "text") == {0: line, 1: f"{before}\n\n{after}\n", 2: ""}
