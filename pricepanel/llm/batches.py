@@ -13,7 +13,9 @@ from pyspark.sql.types import DataType
 _CHUNK_BYTES = 2 << 20
 
 
-def per_chunk(compute: Callable[..., object], returns: str, *columns: Column) -> Column:
+def per_chunk(
+    compute: Callable[..., object], returns: str, *columns: Column, chunk_bytes: int = _CHUNK_BYTES
+) -> Column:
     """Apply ``compute`` to Arrow arrays of ``columns``; it returns one value per row.
 
     Spark sizes its batches mainly by rows. They are cut again by the bytes of the first column, a
@@ -24,7 +26,7 @@ def per_chunk(compute: Callable[..., object], returns: str, *columns: Column) ->
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start, stop in _chunk_bounds(batch.field(0)):
+            for start, stop in _chunk_bounds(batch.field(0), chunk_bytes):
                 yield pa.array(compute(*batch[start:stop].flatten()), arrow_type)
             # Workers are reused, and would otherwise hold on to their largest batch for good.
             pa.default_memory_pool().release_unused()
@@ -38,11 +40,11 @@ def per_text(compute: Callable[[str], object], returns: str, text: Column) -> Co
     return per_chunk(lambda texts: [compute(one or "") for one in texts.to_pylist()], returns, text)
 
 
-def _chunk_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
+def _chunk_bounds(values: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int]]:
     if pa.types.is_list(values.type):
         sizes = pc.multiply(pc.list_value_length(values), values.type.value_type.byte_width)
     else:
         sizes = pc.binary_length(values)
-    chunk = np.cumsum(sizes.fill_null(0).to_numpy()) // _CHUNK_BYTES
+    chunk = np.cumsum(sizes.fill_null(0).to_numpy()) // chunk_bytes
     starts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
     return zip(starts, [*starts[1:], len(values)])

@@ -22,6 +22,8 @@ from pricepanel.llm.vocabulary import Vocabulary
 
 _DRAW_BITS = 30
 _NO_PIECE = -1
+# Sampling takes some sixty times a chunk's size in working memory.
+_CHUNK_BYTES = 1 << 20
 
 
 def sampled_pieces(
@@ -34,7 +36,8 @@ def sampled_pieces(
     null ones too, get equal ids. ``alpha`` 0 makes all segmentations equally likely, and a large
     one picks a best one. Texts are not normalised. Null gives null, and an empty text no ids.
     """
-    return per_chunk(_encoder(vocabulary, alpha), "array<int>", text, F.xxhash64(F.lit(seed), key))
+    encode, stream = _encoder(vocabulary, alpha), F.xxhash64(F.lit(seed), key)
+    return per_chunk(encode, "array<int>", text, stream, chunk_bytes=_CHUNK_BYTES)
 
 
 def decoded_text(piece_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -61,7 +64,8 @@ def verified_pieces(
         return pa.StructArray.from_arrays([ids, same], ["piece_ids", "lossless"])
 
     returns = "struct<piece_ids: array<int>, lossless: boolean>"
-    return per_chunk(round_trip, returns, text, F.xxhash64(F.lit(seed), key))
+    stream = F.xxhash64(F.lit(seed), key)
+    return per_chunk(round_trip, returns, text, stream, chunk_bytes=_CHUNK_BYTES)
 
 
 def _encoder(vocabulary: Vocabulary, alpha: float) -> Callable[[pa.Array, pa.Array], pa.Array]:
