@@ -6,8 +6,11 @@ digests and offsets are grouped, in two steps, so that a line that half the corp
 spread over all tasks.
 
 A passage that was pasted into the middle of a line, or wrapped anew, repeats no whole line. So
-runs of words are units too. They start at places that the words themselves select, by winnowing
-(Schleimer et al., 2003), which are therefore the same in every copy of a passage.
+every window of a passage's length is cut too if it occurred before. To spare a row per word, a
+window's seed is the run of words in it with the smallest hash (winnowing; Schleimer et al., 2003),
+and neighbouring windows with the same seed form one unit, a stretch. Later copies of a stretch are
+cut whole. Only where different stretches share a seed, as at the ends of a pasted passage, does a
+second pass compare their windows one by one. The result is that of comparing all windows.
 """
 
 from dataclasses import dataclass
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from pricepanel.llm.batches import per_text
+from pricepanel.llm.batches import per_chunk, per_text
 from pricepanel.llm.columns import let
 from pricepanel.llm.sieve import look_up_few, possibly_in
 from pricepanel.llm.slices import shuffle_partitions
@@ -26,6 +29,8 @@ from pricepanel.llm.text import code_points, ngram_hashes, tally, word_bounds, w
 from pricepanel.sources.staging import stage_result, staged_outcome
 
 _SPANS = "array<struct<start: int, end: int>>"
+_WINDOW_FIELDS = "digest: array<long>, start: array<int>, end: array<int>"
+_UNIT_FIELDS = f"seed: array<long>, {_WINDOW_FIELDS}"
 _WINDOWS_AT_ONCE = 1 << 16
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
@@ -36,8 +41,8 @@ class Units:
 
     Units are lines or, with ``paragraphs``, the blocks between blank lines. One of fewer than
     ``min_words`` words is never removed, since short lines repeat by chance; 1 removes them all.
-    Of every repeated passage of ``passage_words`` words, wherever it lies, a run of at least half
-    as many is a unit too. With None, only whole lines or paragraphs are compared.
+    A repeated passage of ``passage_words`` words or more is removed from its first word to its
+    last, wherever it lies. With None, only whole lines or paragraphs are compared.
     """
 
     paragraphs: bool = False
@@ -48,33 +53,49 @@ class Units:
         if self.min_words < 1 or (self.passage_words is not None and self.passage_words < 2):
             raise ValueError("min_words must be at least 1, and passage_words at least 2")
 
-    def of(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The 64-bit digests of a text's units, and their starts and ends in code points."""
+    def of(self, text: str) -> tuple[np.ndarray, ...]:
+        """The 64-bit seeds and digests of a text's units, and their bounds in code points."""
         codes, words = code_points(text), word_hashes(text)
         starts, ends = word_bounds(codes)
         line = np.searchsorted(np.flatnonzero(codes == ord("\n")), starts)
-        both_kinds = zip(self._blocks(words, line), self._runs(words))
-        digests, first, stop = map(np.concatenate, both_kinds)
-        return digests.view(np.int64), starts[first], ends[stop - 1]
+        both_kinds = zip(self._blocks(words, line), self._stretches(words))
+        seeds, digests, first, stop = map(np.concatenate, both_kinds)
+        return seeds.view(np.int64), digests.view(np.int64), starts[first], ends[stop - 1]
+
+    def windows(self, text: str, spans: list[dict]) -> tuple[np.ndarray, ...]:
+        """The digests and bounds of all windows that lie in one of the sorted, disjoint spans."""
+        starts, ends = word_bounds(code_points(text))
+        digests = ngram_hashes(word_hashes(text), self.passage_words).view(np.int64)
+        starts, ends = starts[: len(digests)], ends[self.passage_words - 1 :]
+        opened = np.searchsorted([span["start"] for span in spans], starts, side="right")
+        inside = ends <= np.array([0, *(span["end"] for span in spans)])[opened]
+        return digests[inside], starts[inside], ends[inside]
 
     def _blocks(self, words: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, ...]:
         breaks = np.flatnonzero(line[1:] - line[:-1] > self.paragraphs) + 1
         bounds = np.concatenate([[0], breaks, [len(words)]])
         long_enough = np.flatnonzero(bounds[1:] - bounds[:-1] >= self.min_words)
         first, stop = bounds[long_enough], bounds[long_enough + 1]
-        digests = [xxh3_64_intdigest(words[a:b]) for a, b in zip(first.tolist(), stop.tolist())]
-        return np.array(digests, np.uint64), first, stop
+        digests = _digests(words, first, stop)
+        return digests, digests, first, stop
 
-    def _runs(self, words: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _stretches(self, words: np.ndarray) -> tuple[np.ndarray, ...]:
         if self.passage_words is None or len(words) < self.passage_words:
-            return words[:0], np.empty(0, np.intp), np.empty(0, np.intp)
+            return words[:0], words[:0], np.empty(0, np.intp), np.empty(0, np.intp)
         length = (self.passage_words + 1) // 2
-        digests = ngram_hashes(words, length)
-        windows = sliding_window_view(digests, self.passage_words - length + 1)
+        runs = ngram_hashes(words, length)
+        windows = sliding_window_view(runs, self.passage_words - length + 1)
         parts = range(0, len(windows), _WINDOWS_AT_ONCE)
         smallest = np.concatenate([windows[at : at + _WINDOWS_AT_ONCE].argmin(1) for at in parts])
-        first, _ = tally(smallest + np.arange(len(smallest)))
-        return digests[first], first, first + length
+        chosen, n_windows = tally(smallest + np.arange(len(smallest)))
+        first = np.cumsum(n_windows) - n_windows
+        stop = first + n_windows + self.passage_words - 1
+        return runs[chosen], _digests(words, first, stop), first, stop
+
+
+def _digests(words: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    digests = [xxh3_64_intdigest(words[a:b]) for a, b in zip(first.tolist(), stop.tolist())]
+    return np.array(digests, np.uint64)
 
 
 def remove_repeats(
@@ -109,22 +130,58 @@ def remove_repeats(
 
 
 def _repeated_spans(texts: DataFrame, units: Units) -> DataFrame:
-    """For each ``owner`` that has any, the sorted spans of the units that occurred before."""
-    returns = "struct<digest: array<long>, start: array<int>, end: array<int>>"
-    hashed = texts.select("owner", per_text(units.of, returns, F.col("text")).alias("units"))
-    rows = F.inline(F.arrays_zip("units.digest", "units.start", "units.end"))
-    occurrences = stage_result(hashed.select("owner", rows), "units")
+    """For each ``owner`` that has any, the sorted spans of what occurred before."""
+    hashed = per_text(units.of, f"struct<{_UNIT_FIELDS}>", F.col("text"))
+    occurrences = stage_result(_occurrences(texts, hashed), "units")
+
+    # Nearly all seeds are unique. Plain counts set most aside before anything wider is moved.
+    shared = occurrences.where(possibly_in(_shared_seeds(occurrences), "seed"))
+    ranked = _rank(shared)
+    later = ranked.where("is_later").select("owner", "start", "end")
+    if units.passage_words is not None:
+        windows = _rank(_open_windows(texts, ranked.where("NOT is_later"), units))
+        later = later.union(windows.where("is_later").select(later.columns))
+    return _merge_overlaps(later)
+
+
+def _occurrences(texts: DataFrame, hashed: Column) -> DataFrame:
+    """A row for each entry of a text's ``hashed`` arrays."""
+    arrays = texts.select("owner", hashed.alias("hashed")).select("owner", "hashed.*")
+    return arrays.select("owner", F.inline(F.arrays_zip(*arrays.columns[1:])))
+
+
+def _shared_seeds(occurrences: DataFrame) -> DataFrame:
+    return stage_result(occurrences.groupBy("seed").count().where("count > 1"), "seeds")
+
 
-    # Nearly all digests are unique. Plain counts set most aside before anything wider is moved.
-    repeated = stage_result(occurrences.groupBy("digest").count().where("count > 1"), "digests")
-    shared = occurrences.where(possibly_in(repeated, "digest"))
+def _open_windows(texts: DataFrame, earliest: DataFrame, units: Units) -> DataFrame:
+    """The windows of the stretches that share their seed with a different stretch.
 
+    Equal windows have equal seeds, and a window first occurs in the earliest copy of a stretch,
+    so no other copy needs to be read again.
+    """
+    forks = earliest.join(_shared_seeds(earliest), "seed", "left_semi")
+    spans = stage_result(_merge_overlaps(forks.select("owner", "start", "end")), "forks")
+
+    def hash_windows(some_texts, their_spans) -> list[tuple]:
+        return list(map(units.windows, some_texts.to_pylist(), their_spans.to_pylist()))
+
+    hashed = per_chunk(hash_windows, f"struct<{_WINDOW_FIELDS}>", F.col("text"), F.col("spans"))
+    listed = texts.where(possibly_in(spans, "owner") & F.col("text").isNotNull())
+    return _occurrences(listed.join(spans, "owner"), hashed)
+
+
+def _rank(occurrences: DataFrame) -> DataFrame:
+    """Each distinct occurrence, and whether it ``is_later`` than another of its digest."""
     # A digest's occurrences are ranked in parts, one per task at most; then the parts' winners.
-    salted = shared.withColumn("part", F.pmod(F.hash("owner"), shuffle_partitions(texts)))
-    heats = stage_result(_mark_later(salted, "digest", "part"), "ranked_units")
-    finals = _mark_later(heats.where("NOT is_later").distinct(), "digest")
-    later = heats.union(finals).where("is_later")
-    return _merge_overlaps(later.select("owner", "start", "end").distinct())
+    part = F.pmod(F.hash("owner"), shuffle_partitions(occurrences))
+    salted = occurrences.withColumn("part", part)
+
+    def in_two_steps() -> DataFrame:
+        heats = stage_result(_mark_later(salted, "digest", "part").distinct(), "heats")
+        return heats.where("is_later").union(_mark_later(heats.where("NOT is_later"), "digest"))
+
+    return staged_outcome(occurrences.sparkSession, "ranked", in_two_steps)
 
 
 def _mark_later(occurrences: DataFrame, *group: str) -> DataFrame:

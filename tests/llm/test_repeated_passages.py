@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -25,6 +26,22 @@ def plain_line_spans(texts: list[str]) -> list[list[tuple]]:
     return spans
 
 
+def plain_passage_spans(texts: list[str], length: int) -> list[list[tuple]]:
+    seen, spans = set(), []
+    for text in texts:
+        found, cuts = list(re.finditer(r"\S+", text)), []
+        for at in range(len(found) - length + 1):
+            window = tuple(word[0].lower() for word in found[at : at + length])
+            if window in seen:
+                start = found[at].start()
+                if cuts and start < cuts[-1][1]:
+                    start, _ = cuts.pop()
+                cuts.append((start, found[at + length - 1].end()))
+            seen.add(window)
+        spans.append(cuts)
+    return spans
+
+
 def test_lines_are_cut_as_in_a_plain_pass(spark):
     draw = random.Random(1)
     parts = ["a", "B", "b", "É", "\N{GRINNING FACE}", " ", " ", "\t", "\n", "\r\n"]
@@ -53,6 +70,29 @@ def test_a_passage_is_caught_wherever_it_is_pasted_and_clean_texts_stay(spark):
     assert len(found[3].split()) < 53 + 30 and len(found[4].split()) < 10 + 30
 
 
+def test_no_word_of_a_pasted_passage_stays(spark):
+    source = words(300, seed=0)
+    texts, expected = [" ".join(source)], [" ".join(source)]
+    for seed, length in enumerate([49, 50, 51, 75, 76, 130, 280], start=1):
+        before, after = prose(7 * seed, 100 + seed), prose(30, 200 + seed)
+        pasted = (" " if seed % 2 else "\n").join(source[seed : seed + length])
+        texts.append(f"{before} {pasted} {after}")
+        expected.append(f"{before}  {after}" if length >= 50 else texts[-1])
+    assert by_id(remove_repeats(documents(spark, texts)), "text") == dict(enumerate(expected))
+
+
+@pytest.mark.parametrize("length", [2, 9, 50])
+def test_passages_are_cut_as_in_a_plain_pass_over_all_windows(spark, length):
+    draw = random.Random(length)
+    sources = [words(200, seed=1), draw.choices("aAbé", k=200), words(3, seed=2) * 70, ["x"] * 200]
+    texts = []
+    for number in range(60):
+        parts = [draw.choice(sources)[draw.randrange(150) :][: draw.randrange(120)] for _ in "abc"]
+        texts.append(" ".join([*parts[0], str(number), *parts[1], *parts[2]]))
+    rows = sorted(remove_repeats(documents(spark, texts), Units(passage_words=length)).collect())
+    assert [row.removed for row in rows] == plain_passage_spans(texts, length)
+
+
 @given(st.integers(0, 10**6), st.integers(0, 40), st.integers(0, 40))
 def test_any_two_copies_of_fifty_words_share_a_unit(seed, before, after):
     passage = words(50, seed)
