@@ -35,7 +35,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long lines and passages that occurred before, and drop documents left with nothing.
+    """Cut lines and passages that occurred before, and drop documents left with nothing.
 
     ``n_chars`` is counted anew where a text was cut. Texts that were null or blank before stay.
     """

@@ -103,7 +103,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every document its text without the long lines and passages that occurred before."""
+    """Give every document its text without the lines and passages that occurred before."""
     cleaned = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     lost = F.aggregate("removed", F.lit(0), lambda total, cut: total + cut["end"] - cut["start"])
     return cleaned.withColumn("removed_chars", lost)

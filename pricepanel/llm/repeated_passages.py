@@ -30,7 +30,7 @@ from pricepanel.sources.staging import stage_result, staged_outcome
 
 _SPANS = "array<struct<start: int, end: int>>"
 _WINDOW_FIELDS = "digest: array<long>, start: array<int>, end: array<int>"
-_UNIT_FIELDS = f"seed: array<long>, {_WINDOW_FIELDS}"
+_UNIT_FIELDS = f"seed: array<long>, {_WINDOW_FIELDS}, is_short: array<boolean>"
 _WINDOWS_AT_ONCE = 1 << 16
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
@@ -39,28 +39,32 @@ _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 class Units:
     """How texts are cut into the units that are compared, ignoring case and spacing.
 
-    Units are lines or, with ``paragraphs``, the blocks between blank lines. One of fewer than
-    ``min_words`` words is never removed, since short lines repeat by chance; 1 removes them all.
+    Units are lines or, with ``paragraphs``, the blocks between blank lines; all are counted. One
+    of fewer than ``min_words`` words may repeat by chance, so its later copies are removed only if
+    the corpus holds it ``min_copies`` times or more. With either at 1, all later copies go.
     A repeated passage of ``passage_words`` words or more is removed from its first word to its
     last, wherever it lies. With None, only whole lines or paragraphs are compared.
     """
 
     paragraphs: bool = False
-    min_words: int = 25
+    min_words: int = 4
     passage_words: int | None = 50
+    min_copies: int = 10
 
     def __post_init__(self):
         if self.min_words < 1 or (self.passage_words is not None and self.passage_words < 2):
             raise ValueError("min_words must be at least 1, and passage_words at least 2")
+        if self.min_copies < 1:
+            raise ValueError("min_copies must be at least 1")
 
     def of(self, text: str) -> tuple[np.ndarray, ...]:
-        """The 64-bit seeds and digests of a text's units, and their bounds in code points."""
+        """Per unit: 64-bit seed and digest, bounds in code points, and whether it is short."""
         codes, words = code_points(text), word_hashes(text)
         starts, ends = word_bounds(codes)
         line = np.searchsorted(np.flatnonzero(codes == ord("\n")), starts)
         both_kinds = zip(self._blocks(words, line), self._stretches(words))
-        seeds, digests, first, stop = map(np.concatenate, both_kinds)
-        return seeds.view(np.int64), digests.view(np.int64), starts[first], ends[stop - 1]
+        seeds, digests, first, stop, short = map(np.concatenate, both_kinds)
+        return seeds.view(np.int64), digests.view(np.int64), starts[first], ends[stop - 1], short
 
     def windows(self, text: str, spans: list[dict]) -> tuple[np.ndarray, ...]:
         """The digests and bounds of all windows that lie in one of the sorted, disjoint spans."""
@@ -74,14 +78,15 @@ class Units:
     def _blocks(self, words: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, ...]:
         breaks = np.flatnonzero(line[1:] - line[:-1] > self.paragraphs) + 1
         bounds = np.concatenate([[0], breaks, [len(words)]])
-        long_enough = np.flatnonzero(bounds[1:] - bounds[:-1] >= self.min_words)
-        first, stop = bounds[long_enough], bounds[long_enough + 1]
+        filled = np.flatnonzero(bounds[1:] > bounds[:-1])
+        first, stop = bounds[filled], bounds[filled + 1]
         digests = _digests(words, first, stop)
-        return digests, digests, first, stop
+        return digests, digests, first, stop, stop - first < self.min_words
 
     def _stretches(self, words: np.ndarray) -> tuple[np.ndarray, ...]:
         if self.passage_words is None or len(words) < self.passage_words:
-            return words[:0], words[:0], np.empty(0, np.intp), np.empty(0, np.intp)
+            nowhere = np.empty(0, np.intp)
+            return words[:0], words[:0], nowhere, nowhere, np.empty(0, bool)
         length = (self.passage_words + 1) // 2
         runs = ngram_hashes(words, length)
         windows = sliding_window_view(runs, self.passage_words - length + 1)
@@ -90,7 +95,7 @@ class Units:
         chosen, n_windows = tally(smallest + np.arange(len(smallest)))
         first = np.cumsum(n_windows) - n_windows
         stop = first + n_windows + self.passage_words - 1
-        return runs[chosen], _digests(words, first, stop), first, stop
+        return runs[chosen], _digests(words, first, stop), first, stop, np.zeros(len(first), bool)
 
 
 def _digests(words: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -137,7 +142,7 @@ def _repeated_spans(texts: DataFrame, units: Units) -> DataFrame:
     # Nearly all seeds are unique. Plain counts set most aside before anything wider is moved.
     shared = occurrences.where(possibly_in(_shared_seeds(occurrences), "seed"))
     ranked = _rank(shared)
-    later = ranked.where("is_later").select("owner", "start", "end")
+    later = _beyond_chance(ranked, units.min_copies).select("owner", "start", "end")
     if units.passage_words is not None:
         windows = _rank(_open_windows(texts, ranked.where("NOT is_later"), units))
         later = later.union(windows.where("is_later").select(later.columns))
@@ -154,6 +159,14 @@ def _shared_seeds(occurrences: DataFrame) -> DataFrame:
     return stage_result(occurrences.groupBy("seed").count().where("count > 1"), "seeds")
 
 
+def _beyond_chance(ranked: DataFrame, min_copies: int) -> DataFrame:
+    """The later occurrences, but for those of short units that are rare in the corpus."""
+    copies = ranked.where("is_short").groupBy("digest").count()
+    common = stage_result(copies.where(F.col("count") >= min_copies), "boilerplate")
+    boilerplate = ranked.where("is_later AND is_short").join(common, "digest", "left_semi")
+    return ranked.where("is_later AND NOT is_short").unionByName(boilerplate)
+
+
 def _open_windows(texts: DataFrame, earliest: DataFrame, units: Units) -> DataFrame:
     """The windows of the stretches that share their seed with a different stretch.
 

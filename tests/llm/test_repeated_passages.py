@@ -53,6 +53,24 @@ def test_lines_are_cut_as_in_a_plain_pass(spark):
         assert row.text == "".join(char for at, char in enumerate(text) if at not in cut)
 
 
+def test_a_line_of_a_few_words_is_cut_from_its_second_copy_on(spark):
+    lines = [prose(count, seed=count) for count in (4, 5, 9, 24)]
+    texts = [f"{prose(30, 100 + at)}\n{line}" for at, line in enumerate(lines * 2)]
+    expected = texts[:4] + [f"{prose(30, 100 + at)}\n" for at in range(4, 8)]
+    assert by_id(remove_repeats(documents(spark, texts)), "text") == dict(enumerate(expected))
+
+
+def test_short_boilerplate_is_cut_and_chance_repeats_stay(spark):
+    # The footers are made up for the test.
+    footers = ["All rights reserved."] * 10 + ["Advertisement"] * 12 + ["See you soon"] * 9
+    texts = [f"{prose(30, at)}\n{footer}" for at, footer in enumerate(footers)]
+    expected = dict(enumerate(texts))
+    expected |= {at: f"{prose(30, at)}\n" for at in [*range(1, 10), *range(11, 22)]}
+    docs = documents(spark, texts)
+    # A row that is delivered twice is still one copy.
+    assert by_id(remove_repeats(docs.union(docs)), "text") == expected
+
+
 def test_a_passage_is_caught_wherever_it_is_pasted_and_clean_texts_stay(spark):
     passage = words(70, seed=0)
     whole = " ".join(passage)
