@@ -24,15 +24,12 @@ def per_chunk(
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
-    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for start, stop in _chunk_bounds(batch.field(0), chunk_bytes):
-                yield pa.array(compute(*batch[start:stop].flatten()), arrow_type)
-            # Workers are reused, and would otherwise hold on to their largest batch for good.
-            pa.default_memory_pool().release_unused()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in in_chunks(map(pa.RecordBatch.from_struct_array, batches), "_0", chunk_bytes):
+            yield pa.array(compute(*chunk.columns), arrow_type)
 
     arguments = F.struct(*[column.alias(f"_{at}") for at, column in enumerate(columns)])
-    return F.arrow_udf(in_chunks, spark_type)(arguments)
+    return F.arrow_udf(apply, spark_type)(arguments)
 
 
 def per_text(compute: Callable[[str], object], returns: str, text: Column) -> Column:
@@ -40,6 +37,17 @@ def per_text(compute: Callable[[str], object], returns: str, text: Column) -> Co
     return per_chunk(lambda texts: [compute(one or "") for one in texts.to_pylist()], returns, text)
 
 
+def in_chunks(
+    batches: Iterator[pa.RecordBatch], column: str, chunk_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``chunk_bytes`` of one column, or a single row."""
+    for batch in batches:
+        for start, stop in _chunk_bounds(batch[column], chunk_bytes):
+            yield batch[start:stop]
+        # Workers are reused, and would otherwise hold on to their largest batch for good.
+        pa.default_memory_pool().release_unused()
+
+
 def _chunk_bounds(values: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int]]:
     if pa.types.is_list(values.type):
         sizes = pc.multiply(pc.list_value_length(values), values.type.value_type.byte_width)

@@ -7,7 +7,9 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricepanel.llm.collocations import mine_collocations
 from pricepanel.llm.columns import literal_table
+from pricepanel.llm.exact_dedup import exact_duplicates
 from pricepanel.llm.jaccard_join import jaccard_join
 from pricepanel.llm.language import fit_languages, identify_languages
 from pricepanel.llm.mixing import mix_sources, source_rates
@@ -15,6 +17,12 @@ from pricepanel.llm.neighbours import build_index, nearest_neighbours
 from pricepanel.llm.piece_codec import verified_pieces
 from pricepanel.llm.quality import classify_quality, fit_quality
 from pricepanel.llm.repeated_passages import remove_repeats
+from pricepanel.llm.spelling_variants import (
+    ascii_lower,
+    letter_runs,
+    spelling_variants,
+    word_counts,
+)
 from pricepanel.llm.token_counts import token_count
 from pricepanel.llm.url_filter import ALLOW, BLOCK, judge_urls
 from pricepanel.llm.vocabulary import Vocabulary
@@ -109,6 +117,27 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.withColumn("removed_chars", lost)
 
 
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document the first one that has the same text, apart from its white space."""
+    return exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Lead each word of seven letters or more that occurs twice to its far commoner spelling."""
+    return spelling_variants(word_counts(long_words(read_table(spark, folder, "documents"))))
+
+
+def long_words(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and lower-cased ``word`` of every run of seven or more Latin letters."""
+    runs = docs.select("doc_id", F.explode(letter_runs(F.col("text"), min_length=7)).alias("word"))
+    return runs.withColumn("word", ascii_lower(F.col("word")))
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """List each language's 2,000 most cohesive phrases among those that occur 100 times."""
+    return mine_collocations(read_table(spark, folder, "documents"))
+
+
 def _fold(folds: int) -> Column:
     """A split of the documents that any tool can reproduce from their ids."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

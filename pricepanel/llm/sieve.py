@@ -26,14 +26,20 @@ def possibly_in(listed: DataFrame, key: Column | str, max_bits: int = MAX_BITS)
     """
     n_words = max(1, min(max_bits, _BITS_PER_KEY * listed.count()) // 64)
     place, listed_place = (F.pmod(F.xxhash64(one), 64 * n_words) for one in (key, listed[0]))
+    words = bitmap_of(listed, listed_place, n_words)
+    bitmap = listed.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
+    word = F.get(bitmap, F.shiftright(place, 6).cast("int"))
+    return F.getbit(word, (place % 64).cast("int")) == 1
+
+
+def bitmap_of(rows: DataFrame, place: Column, n_words: int) -> np.ndarray:
+    """``n_words`` words of 64 bits, in which each row has set the bit at its ``place``."""
     filled = (
-        listed.select(listed_place.alias("place"))
+        rows.select(place.alias("place"))
         .groupBy(F.shiftright("place", 6))
         .agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))"))
         .toArrow()
     )
     words = np.zeros(n_words, np.int64)
     words[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
-    bitmap = listed.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
-    word = F.get(bitmap, F.shiftright(place, 6).cast("int"))
-    return F.getbit(word, (place % 64).cast("int")) == 1
+    return words
