@@ -25,7 +25,15 @@ from pricepanel.llm.batches import per_chunk, per_text
 from pricepanel.llm.columns import let
 from pricepanel.llm.sieve import look_up_few, possibly_in
 from pricepanel.llm.slices import shuffle_partitions
-from pricepanel.llm.text import code_points, ngram_hashes, tally, word_bounds, word_hashes
+from pricepanel.llm.text import (
+    LETTER,
+    code_points,
+    kinds_of,
+    ngram_hashes,
+    tally,
+    word_bounds,
+    word_hashes,
+)
 from pricepanel.sources.staging import stage_result, staged_outcome
 
 _SPANS = "array<struct<start: int, end: int>>"
@@ -39,9 +47,12 @@ _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 class Units:
     """How texts are cut into the units that are compared, ignoring case and spacing.
 
-    Units are lines or, with ``paragraphs``, the blocks between blank lines; all are counted. One
-    of fewer than ``min_words`` words may repeat by chance, so its later copies are removed only if
-    the corpus holds it ``min_copies`` times or more. With either at 1, all later copies go.
+    Units are lines or, with ``paragraphs``, the blocks between blank lines. In a script without
+    spaces, each character is a word. A unit of fewer than ``min_words`` words and ``min_chars``
+    characters is short, and may repeat by chance. Its later copies go only if it is boilerplate: it
+    has a letter, unlike a brace or a rule, and occurs both ``min_copies`` times and ``min_share``
+    times per document of the corpus. With ``min_words`` at 1, all later copies go.
+
     A repeated passage of ``passage_words`` words or more is removed from its first word to its
     last, wherever it lies. With None, only whole lines or paragraphs are compared.
     """
@@ -50,12 +61,14 @@ class Units:
     min_words: int = 4
     passage_words: int | None = 50
     min_copies: int = 10
+    min_share: float = 0.002
+    min_chars: int = 100
 
     def __post_init__(self):
         if self.min_words < 1 or (self.passage_words is not None and self.passage_words < 2):
             raise ValueError("min_words must be at least 1, and passage_words at least 2")
-        if self.min_copies < 1:
-            raise ValueError("min_copies must be at least 1")
+        if self.min_copies < 1 or self.min_share < 0:
+            raise ValueError("min_copies must be at least 1, and min_share not negative")
 
     def of(self, text: str) -> tuple[np.ndarray, ...]:
         """Per unit: 64-bit seed and digest, bounds in code points, and whether it is short."""
@@ -63,8 +76,15 @@ class Units:
         starts, ends = word_bounds(codes)
         line = np.searchsorted(np.flatnonzero(codes == ord("\n")), starts)
         both_kinds = zip(self._blocks(words, line), self._stretches(words))
-        seeds, digests, first, stop, short = map(np.concatenate, both_kinds)
-        return seeds.view(np.int64), digests.view(np.int64), starts[first], ends[stop - 1], short
+        seeds, digests, first, stop, few_words = map(np.concatenate, both_kinds)
+        starts, ends = starts[first], ends[stop - 1]
+        short = few_words & (ends - starts < self.min_chars)
+        found = seeds.view(np.int64), digests.view(np.int64), starts, ends, short
+        if not short.any():
+            return found
+        letters = np.flatnonzero(kinds_of(codes) >= LETTER)
+        may_go = ~short | (letters.searchsorted(starts) < letters.searchsorted(ends))
+        return tuple(column[may_go] for column in found)
 
     def windows(self, text: str, spans: list[dict]) -> tuple[np.ndarray, ...]:
         """The digests and bounds of all windows that lie in one of the sorted, disjoint spans."""
@@ -116,7 +136,8 @@ def remove_repeats(
     Every row is kept. ``removed``, which replaces a column of that name, lists the ``start`` and
     ``end`` (exclusive) of each cut in code points of the original text. The white space around a
     cut stays, so the rest of the text is untouched. Null and blank texts stay as they are. Rows
-    that agree in id, rank and text are one occurrence, and are all cut alike.
+    that agree in id, rank and text are one occurrence, and are all cut alike. An empty table gives
+    no rows.
     """
     rank = [F.col(rank_col).alias("rank")] if rank_col else []
     # The text's hash tells apart different texts that have the same id, or none.
@@ -142,7 +163,9 @@ def _repeated_spans(texts: DataFrame, units: Units) -> DataFrame:
     # Nearly all seeds are unique. Plain counts set most aside before anything wider is moved.
     shared = occurrences.where(possibly_in(_shared_seeds(occurrences), "seed"))
     ranked = _rank(shared)
-    later = _beyond_chance(ranked, units.min_copies).select("owner", "start", "end")
+    n_documents = occurrences.select("owner").distinct().count()
+    min_copies = max(units.min_copies, units.min_share * n_documents)
+    later = _beyond_chance(ranked, min_copies).select("owner", "start", "end")
     if units.passage_words is not None:
         windows = _rank(_open_windows(texts, ranked.where("NOT is_later"), units))
         later = later.union(windows.where("is_later").select(later.columns))
@@ -159,7 +182,7 @@ def _shared_seeds(occurrences: DataFrame) -> DataFrame:
     return stage_result(occurrences.groupBy("seed").count().where("count > 1"), "seeds")
 
 
-def _beyond_chance(ranked: DataFrame, min_copies: int) -> DataFrame:
+def _beyond_chance(ranked: DataFrame, min_copies: float) -> DataFrame:
     """The later occurrences, but for those of short units that are rare in the corpus."""
     copies = ranked.where("is_short").groupBy("digest").count()
     common = stage_result(copies.where(F.col("count") >= min_copies), "boilerplate")

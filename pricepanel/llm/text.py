@@ -1,5 +1,6 @@
 """Characters, words and n-grams of one text as NumPy arrays, for use inside tasks."""
 
+import re
 import unicodedata
 
 import numpy as np
@@ -11,6 +12,18 @@ OTHER, SPACE, DIGIT, MARK, LETTER, CAPITAL = range(6)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # The two multipliers of the SplitMix64 finaliser.
 _SPLITMIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# Code points of the scripts that are written without spaces: Thai to Myanmar, Khmer, and the blocks
+# of Chinese and Japanese with their punctuation. Each of these characters is a word of its own.
+_UNSPACED = [
+    range(0x0E00, 0x10A0),
+    range(0x1780, 0x1800),
+    range(0x2E80, 0xA4D0),
+    range(0xF900, 0xFB00),
+    range(0xFF00, 0xFFF0),
+    range(0x20000, 0x40000),
+]
+_UNSPACED_BOUNDS = np.array([(block.start, block.stop) for block in _UNSPACED]).ravel()
+_UNSPACED_RUN = re.compile(f"[{''.join(f'{chr(b[0])}-{chr(b[-1])}' for b in _UNSPACED)}]+")
 
 
 def _kind(character: str) -> int:
@@ -37,15 +50,21 @@ def kinds_of(codes: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each lower-cased word; words are what white space separates."""
+    """A 64-bit hash of each lower-cased word: what white space parts, or an unspaced character."""
+    if not text.isascii() and code_points(text).max() >= _UNSPACED_BOUNDS[0]:
+        text = _UNSPACED_RUN.sub(lambda run: f" {' '.join(run[0])} ", text)
     words = text.lower().split()
     return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
 
 
 def word_bounds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts, and where it ends (exclusive), in code points."""
-    changes = np.flatnonzero(np.diff(kinds_of(codes) != SPACE, prepend=False, append=False))
-    return changes[::2], changes[1::2]
+    in_word = joins = kinds_of(codes) != SPACE
+    if codes.max(initial=0) >= _UNSPACED_BOUNDS[0]:
+        joins = in_word & (_UNSPACED_BOUNDS.searchsorted(codes, "right") % 2 == 0)
+    parted = np.ones(len(codes) + 1, bool)
+    parted[1:-1] = ~(joins[:-1] & joins[1:])
+    return np.flatnonzero(in_word & parted[:-1]), np.flatnonzero(in_word & parted[1:]) + 1
 
 
 def ngram_hashes(items: np.ndarray, length: int) -> np.ndarray:
@@ -72,3 +91,9 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     borders[1:-1] = ordered[1:] != ordered[:-1]
     starts = np.flatnonzero(borders)
     return ordered[starts[:-1]], starts[1:] - starts[:-1]
+
+
+def ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its stop, one range after another."""
+    sizes = stops - starts
+    return np.repeat(stops - np.cumsum(sizes), sizes) + np.arange(sizes.sum())

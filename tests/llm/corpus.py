@@ -33,6 +33,11 @@ def prose(count: int, seed: int) -> str:
     return " ".join(words(count, seed))
 
 
+def unspaced(count: int, seed: int) -> str:
+    """Random Chinese characters without a space."""
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5E00), k=count)))
+
+
 def documents(spark: SparkSession, texts) -> DataFrame:
     """The texts as rows of ``doc_id``, counted from 0, and ``text``."""
     return table(spark, list(enumerate(texts)), "doc_id bigint, text string")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricepanel.llm.repeated_passages import Units, remove_repeats
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, words
+from pricepanel.llm.text import code_points, word_bounds, word_hashes
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, unspaced, words
 
 EVERY_LINE = Units(min_words=1, passage_words=None)
 
@@ -71,6 +73,52 @@ def test_short_boilerplate_is_cut_and_chance_repeats_stay(spark):
     assert by_id(remove_repeats(docs.union(docs)), "text") == expected
 
 
+def test_what_counts_as_boilerplate_grows_with_the_corpus(spark):
+    line = F.when(F.col("id") < 15, "And.").when(F.col("id") < 40, "Advertisement").otherwise("")
+    text = F.format_string("page %d\n%s", "id", line).alias("text")
+    cleaned = remove_repeats(spark.range(10_000).select(F.col("id").alias("doc_id"), text))
+    assert by_id(cleaned.where("size(removed) > 0"), "text").keys() == set(range(16, 40))
+
+
+def test_braces_stay_and_long_lines_without_spaces_go(spark):
+    functions = [f"int f{n}(void)\n{{\n    return {n};\n}}" for n in range(30)]
+    line, passage, address = unspaced(2000, seed=1), unspaced(60, seed=2), "/path" * 30
+    pasted = f"{unspaced(9, seed=3)}{passage}end"
+    texts = [*functions, line, address, passage, line, address, pasted]
+    expected = [*texts[:-3], "", "", f"{unspaced(9, seed=3)}end"]
+    assert by_id(remove_repeats(documents(spark, texts)), "text") == dict(enumerate(expected))
+
+
+@given(st.text(st.sampled_from("aİ \n\u3000。字Ａก\U00020000\u212a") | st.characters(codec="utf-8")))
+def test_words_are_hashed_and_located_alike(text):
+    spelled = [text[start:end] for start, end in zip(*word_bounds(code_points(text)))]
+    assert "".join(spelled) == "".join(text.split())
+    assert len(word_hashes(text)) == len(spelled)
+
+
+def test_the_default_rules_together_equal_a_plain_pass(spark):
+    draw, source = random.Random(1), words(400, seed=1)
+    lines = ["}", "* * *", "Menu", "rare one", *(prose(count, seed=count) for count in (3, 4, 12))]
+
+    def line() -> str:
+        if draw.random() < 0.6:
+            return draw.choices(lines, weights=[9, 9, 9, 1, 1, 1, 1])[0]
+        return " ".join([prose(3, draw.random()), *source[draw.randrange(350) :][:70]])
+
+    texts = ["\n".join(line() for _ in range(5)) for _ in range(40)]
+    copies = Counter(one for text in texts for one in text.split("\n"))
+
+    def may_go(unit: str) -> bool:
+        return len(unit.split()) >= 4 or copies[unit] >= 10 and any(map(str.isalpha, unit))
+
+    rows = sorted(remove_repeats(documents(spark, texts)).collect())
+    plain = zip(rows, texts, plain_line_spans(texts), plain_passage_spans(texts, 50))
+    for row, text, repeated_lines, passages in plain:
+        spans = [(start, end) for start, end in repeated_lines if may_go(text[start:end])]
+        cut = {at for start, end in spans + passages for at in range(start, end)}
+        assert row.text == "".join(char for at, char in enumerate(text) if at not in cut)
+
+
 def test_a_passage_is_caught_wherever_it_is_pasted_and_clean_texts_stay(spark):
     passage = words(70, seed=0)
     whole = " ".join(passage)
