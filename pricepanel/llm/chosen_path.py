@@ -4,7 +4,8 @@ The method is that of Christiani, Pagh and Sivertsen, "Scalable and Robust Set S
 (2018). Each set is reduced to a fixed number of sampled tokens. A bucket picks one or more sample
 places at random and splits by the token that its sets have there. Similar sets tend to stay
 together, others part at once. Small buckets are compared by brute force, large ones split again,
-and the whole is repeated in independent runs.
+and the whole is repeated in independent runs. A large bucket of sets that are nearly all alike
+would never come apart, so it is not split but taken as one group of candidates.
 
 What a bucket picks is a hash of its path, so a set finds its next buckets on its own, and all runs
 go through the same shuffles.
@@ -21,9 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.llm.batches import per_chunk
 from pricepanel.llm.columns import uniform_hash
 from pricepanel.llm.text import scramble
 from pricepanel.operators.lookups import join_lookup
+from pricepanel.operators.skew import split_by_keys
 from pricepanel.sources.staging import stage_result
 
 SAMPLES = 128
@@ -34,6 +37,8 @@ _TOKENS_AT_ONCE = 2048
 # Splits made before each count of the buckets; the first two give a bucket a 32-bit name.
 _STRIDES = (2, 2, 4)
 _MAX_RUNS = 200
+# A large bucket is dense if this share of its sets are candidates for a link with its leader.
+_DENSE_SHARE = 0.75
 
 
 @dataclass(frozen=True)
@@ -89,29 +94,36 @@ def sample_tokens(tokens: np.ndarray) -> bytes:
 def candidate_links(sets: DataFrame, search: Search) -> DataFrame:
     """Edges ``id``, ``other`` that connect every candidate pair, given ``id`` and ``sketch``.
 
-    A bucket yields fewer edges than it has sets, never its pairs. A bucket that is still large
-    after the last split holds sets that agree on all their samples so far; they are all connected.
+    A bucket yields fewer edges than it has sets, never its pairs. The sets of a dense bucket are
+    all connected to its leader, and so are those of one that is still large after the last split.
     """
-    frontier = sets.select("id", "sketch", F.lit(list(range(search.runs))).alias("large"))
-    levels = []
+    sketches = sets.select("id", "sketch")
+    frontier = sketches.withColumn("path", F.explode(F.lit(list(range(search.runs)))))
+    small, whole = [], []
     for stride in _STRIDES:
-        levels.append(stage_result(_split(frontier, stride, search), "buckets"))
-        frontier = levels[-1].where(F.size("large") > 0)
+        shared = stage_result(_split(frontier, stride, search).join(sketches, "id"), "buckets")
+        small.append(shared.where("leader IS NULL"))
+        frontier = shared.where("leader IS NOT NULL")
         if frontier.isEmpty():
             break
+        dense = stage_result(_dense_buckets(frontier, search), "dense_buckets")
+        frontier, alike = split_by_keys(frontier, dense)
+        whole.append(alike)
+        sketches = frontier.select("id", "sketch").distinct()
 
-    members = reduce(DataFrame.union, levels).select(F.explode("small"), "id", "sketch")
-    buckets = members.groupBy("col").agg(F.collect_list(F.struct("id", "sketch")).alias("sets"))
+    members = reduce(DataFrame.union, small)
+    buckets = members.groupBy("path").agg(F.collect_list(F.struct("id", "sketch")).alias("sets"))
     needed = search.min_agreement
     compared = buckets.select("sets").mapInArrow(
         lambda batches: _brute_force(batches, needed), "id long, other long"
     )
+    to_leaders = reduce(DataFrame.union, whole, frontier).select("id", "leader")
     # Which forest a task returns depends on the order of its rows. Staged, the parts of two
     # attempts can never be mixed by a later shuffle after an executor is lost.
-    return stage_result(compared, "forests").union(frontier.select("id", F.explode("leaders")))
+    return stage_result(compared, "forests").union(to_leaders)
 
 
-def spanning_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _spanning_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes, the smallest node that the given edges connect it to."""
     roots = np.arange(count)
     while len(left):
@@ -124,15 +136,16 @@ def spanning_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 
 def _split(frontier: DataFrame, stride: int, search: Search) -> DataFrame:
-    """Split the large buckets ``stride`` times, and list the shared buckets of each set.
+    """Split the buckets ``stride`` times: ``id`` and ``path`` of each set in a shared bucket.
 
-    A small bucket is named by its members, so one that several runs find is compared once.
+    Only a large bucket has a ``leader``. A small one is named by its members instead of its path,
+    so one that several runs find is compared once.
     """
     extra, children = math.modf(1 / search.threshold)
     picks = F.sequence(F.lit(1), int(children) + (uniform_hash("path") < extra).cast("int"))
     place = F.pmod(F.hash("path", "pick"), SAMPLES) * _SAMPLE_TYPE.itemsize
     token = F.substring("sketch", place + 1, F.lit(_SAMPLE_TYPE.itemsize))
-    visits = frontier.select("id", "sketch", F.explode("large").alias("path"))
+    visits = frontier.select("id", "sketch", "path")
     for _ in range(stride):
         picked = visits.withColumn("pick", F.explode(picks))
         visits = picked.select("id", "sketch", F.xxhash64("path", "pick", token).alias("path"))
@@ -144,20 +157,33 @@ def _split(frontier: DataFrame, stride: int, search: Search) -> DataFrame:
         F.bit_xor(F.xxhash64("id")).alias("members"),
     )
     is_large = F.col("size") > search.bucket_limit
-    shared = join_lookup(visits, buckets.where("size > 1"), ["path"], "inner").groupBy("id")
-    return shared.agg(
-        F.collect_set(F.when(~is_large, F.col("members"))).alias("small"),
-        F.collect_set(F.when(is_large, F.col("path"))).alias("large"),
-        F.collect_set(F.when(is_large, F.col("leader"))).alias("leaders"),
-    ).join(frontier.select("id", "sketch"), "id")
+    name = F.when(is_large, F.col("path")).otherwise(F.col("members")).alias("path")
+    shared = join_lookup(visits, buckets.where("size > 1"), ["path"], "inner")
+    return shared.select("id", name, F.when(is_large, F.col("leader")).alias("leader")).distinct()
+
+
+def _dense_buckets(large: DataFrame, search: Search) -> DataFrame:
+    """The ``path`` of each large bucket in which nearly all sets resemble the leader."""
+
+    def equal_samples(own: pa.Array, leaders: pa.Array) -> np.ndarray:
+        return np.count_nonzero(_samples(own) == _samples(leaders), axis=1)
+
+    leaders = large.where("id = leader").select("path", F.col("sketch").alias("of_leader"))
+    agreement = per_chunk(equal_samples, "long", F.col("sketch"), F.col("of_leader"))
+    compared = join_lookup(large, leaders, ["path"], "inner").withColumn("agreement", agreement)
+    share = F.avg((F.col("agreement") >= search.min_agreement).cast("int")).alias("share")
+    return compared.groupBy("path").agg(share).where(F.col("share") >= _DENSE_SHARE).select("path")
+
+
+def _samples(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.tolist()), _SAMPLE_TYPE).reshape(-1, SAMPLES)
 
 
 def _brute_force(batches: Iterator[pa.RecordBatch], needed: int) -> Iterator[pa.RecordBatch]:
     """Compare the sketches within each small bucket, and connect those that agree enough."""
     for batch in batches:
         ids, sketches = batch["sets"].flatten().flatten()
-        ids = ids.to_numpy()
-        samples = np.frombuffer(b"".join(sketches.tolist()), _SAMPLE_TYPE).reshape(-1, SAMPLES)
+        ids, samples = ids.to_numpy(), _samples(sketches)
         bucket = np.append(pc.list_parent_indices(batch["sets"]).to_numpy(), -1)
         rows, pairs = np.arange(len(ids)), [np.empty((2, 0), np.intp)]
         while len(rows := rows[bucket[rows] == bucket[rows + len(pairs)]]):
@@ -165,6 +191,6 @@ def _brute_force(batches: Iterator[pa.RecordBatch], needed: int) -> Iterator[pa.
             alike = rows[np.count_nonzero(samples[rows] == samples[rows + gap], axis=1) >= needed]
             pairs.append(np.stack([alike, alike + gap]))
         distinct, node = np.unique(ids, return_inverse=True)
-        roots = distinct[spanning_roots(len(distinct), *node[np.concatenate(pairs, axis=1)])]
+        roots = distinct[_spanning_roots(len(distinct), *node[np.concatenate(pairs, axis=1)])]
         linked = roots != distinct
         yield pa.record_batch({"id": distinct[linked], "other": roots[linked]})

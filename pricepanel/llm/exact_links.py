@@ -1,72 +1,77 @@
 """Exact links within groups of candidates, without listing a group's pairs.
 
-A group is cut into blocks, and a task compares two of them. It returns each set's number of links
-and a spanning forest. In a large group, the sets that lie close to its consensus are provably all
-linked to each other, so that core is only counted, however large it is.
+A set is described by its *deviation*: the tokens in which it differs from its group's consensus.
+At a threshold of ``p / q``, a set that lacks ``m`` of the consensus's ``c`` tokens and adds ``e``
+has the *excess* ``2 (q m + p e) - (q - p) c``. Two sets are linked exactly if their excesses add up
+to no more than ``2 (p + q)`` times the tokens that their deviations share.
+
+So in a large group, the pairs whose excesses add up to zero or less are linked whatever they share,
+and a running sum counts them. A set is compared with others only if enough of its deviation recurs
+in them to make up its excess, and it then brings along just those tokens. This holds for any
+consensus, so a few voters settle it, and that of a small group is empty.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from pricepanel.llm.batches import per_chunk
-from pricepanel.llm.chosen_path import spanning_roots
-from pricepanel.llm.text import tally
+from pricepanel.llm.text import ranges, tally
 from pricepanel.operators.lookups import join_lookup
 from pricepanel.operators.numbering import top_per_group
 from pricepanel.sources.staging import stage_result
 
-# A block has about this many sets, or fewer if they hold more than this many tokens.
-BLOCK_SETS = 512
 _BLOCK_TOKENS = 1_000_000
 _CONSENSUS_VOTERS = 15
-_COLUMNS_AT_ONCE = 4096
+_COMPARED = ["id", "group", "copies", "excess", "deviation", "settled"]
 
 # Turns a text into its sorted, distinct 64-bit tokens.
 Tokeniser = Callable[[str], np.ndarray]
 
 
-def count_links(
-    members: DataFrame, tokens_of: Tokeniser, threshold: float, block_sets: int
-) -> DataFrame:
-    """Rows of ``id``, a ``root`` that links connect it to, and part of its ``links``.
+@dataclass(frozen=True)
+class Checking:
+    """Groups of more than ``small_group`` sets get a consensus; neither size changes a result.
 
-    ``members`` holds each set's ``id``, ``group``, ``text``, ``size``, ``digest`` and ``copies``; a
-    link to it counts that many times. A text that does not have its row's digest is ignored.
+    One task compares two blocks of about ``block_sets`` sets, or fewer if those are long.
     """
-    members = _mark_cores(members, tokens_of, threshold, block_sets)
-    core = members.where("in_core").select("id", "group", "copies")
-    cliques = core.groupBy("group").agg(F.min("id").alias("root"), F.sum("copies").alias("total"))
-    counted = join_lookup(core, cliques, ["group"], "inner")
-    compared = _tiles(members, block_sets).groupBy("group", "low", "high")
-    return compared.applyInArrow(
-        lambda tile: _compare(tile, tokens_of, threshold), "id long, root long, links long"
-    ).union(counted.select("id", "root", F.col("total") - F.col("copies")))
 
+    small_group: int = 64
+    block_sets: int = 8192
 
-def _blocks_for(chosen: Column, block_sets: int) -> Column:
-    """Aggregate: the blocks that a group's chosen members need."""
-    sets, tokens = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
-    return F.least(F.ceil(F.greatest(sets / block_sets, tokens / _BLOCK_TOKENS)), sets)
 
-
-def _mark_cores(
-    members: DataFrame, tokens_of: Tokeniser, threshold: float, block_sets: int
+def verify_links(
+    members: DataFrame, tokens_of: Tokeniser, threshold: float, checking: Checking, counted: bool
 ) -> DataFrame:
-    """Add ``in_core``, for the groups of more than one block.
+    """Rows of ``id``, a ``root`` that links connect it to, and part of its ``links``.
 
-    Two sets that together lack ``m`` of a consensus's ``c`` tokens and add ``e`` others have a
-    similarity of at least ``(c - m) / (c + e)``. A set is in the core if it uses less than half of
-    the room that this leaves. The bound holds for any consensus, so a few voters are enough.
+    ``members`` holds each set's ``id``, ``group``, ``text``, ``digest`` and ``copies``; a link to
+    it counts that many times. A text that does not have its row's digest is ignored. Unless links
+    are to be ``counted``, sets that are already known to be connected are not compared.
     """
-    blocks = members.groupBy("group").agg(_blocks_for(F.lit(True), block_sets).alias("blocks"))
-    large = blocks.where("blocks > 1").select("group")
-    if large.isEmpty():
-        return members.withColumn("in_core", F.lit(False))
+    ratio = Fraction(threshold).limit_denominator()
+    gain = 2 * (ratio.numerator + ratio.denominator)
+    consensus = stage_result(_consensus(members, tokens_of, checking.small_group), "consensus")
+    sets = stage_result(_deviations(members, consensus, tokens_of, ratio), "deviations")
+    small = sets.where("NOT is_large").withColumn("settled", F.lit(False)).select(_COMPARED)
+    if consensus.isEmpty():
+        return _compared_links(small, gain, checking.block_sets)
+
+    large = _with_centres(sets.where("is_large"), counted)
+    undecided = stage_result(_undecided(large, gain).select(_COMPARED), "undecided")
+    compared = _compared_links(small.union(undecided), gain, checking.block_sets)
+    return compared.union(_sure_links(large))
+
+
+def _consensus(members: DataFrame, tokens_of: Tokeniser, small_group: int) -> DataFrame:
+    """Per large ``group``, the tokens that most of its voters have."""
 
     def vote(voters: pa.Table) -> pa.Table:
         sets = [tokens_of(text) for text in voters["text"].to_pylist()]
@@ -74,76 +79,120 @@ def _mark_cores(
         agreed = tokens[2 * votes > len(sets)].tobytes()
         return pa.table({"group": voters["group"][:1], "consensus": [agreed]})
 
-    def is_close(text: str, digest: bytes, consensus: bytes | None) -> bool:
-        if not consensus or xxh3_128_digest(tokens := tokens_of(text)) != digest:
-            return False
-        agreed = np.frombuffer(consensus, np.uint64)
-        shared = len(np.intersect1d(tokens, agreed, assume_unique=True))
-        used = len(agreed) - shared + threshold * (len(tokens) - shared)
-        return 2 * used < (1 - threshold) * len(agreed)
-
+    large = members.groupBy("group").count().where(F.col("count") > small_group)
     drawn = join_lookup(members, stage_result(large, "large_groups"), ["group"], "left_semi")
     voters = top_per_group(drawn, ["group"], [F.xxhash64("id")], _CONSENSUS_VOTERS, "turn")
-    consensus = voters.groupBy("group").applyInArrow(vote, "group long, consensus binary")
-    in_core = per_chunk(
-        lambda *columns: list(map(is_close, *(column.tolist() for column in columns))),
-        "boolean",
+    return voters.groupBy("group").applyInArrow(vote, "group long, consensus binary")
+
+
+def _deviations(
+    members: DataFrame, consensus: DataFrame, tokens_of: Tokeniser, ratio: Fraction
+) -> DataFrame:
+    """Each member's ``excess`` and ``deviation``; no later step needs its text."""
+    p, q = ratio.as_integer_ratio()
+
+    def describe(text: str, digest: bytes, voted: bytes | None) -> tuple[int, np.ndarray] | None:
+        tokens, agreed = tokens_of(text), np.frombuffer(voted or b"", np.uint64)
+        if xxh3_128_digest(tokens) != digest:
+            return None
+        deviation = np.setxor1d(tokens, agreed, assume_unique=True)
+        added = (len(deviation) + len(tokens) - len(agreed)) // 2
+        excess = 2 * (q * (len(deviation) - added) + p * added) - (q - p) * len(agreed)
+        return excess, deviation.view(np.int64)
+
+    described = per_chunk(
+        lambda *columns: list(map(describe, *(column.tolist() for column in columns))),
+        "struct<excess: long, deviation: array<long>>",
         *map(F.col, ("text", "digest", "consensus")),
     )
-    placed = join_lookup(members, stage_result(consensus, "consensus"), ["group"])
-    return stage_result(placed.withColumn("in_core", in_core).drop("consensus"), "cores")
+    is_large = F.col("consensus").isNotNull().alias("is_large")
+    placed = join_lookup(members, consensus, ["group"]).withColumn("described", described)
+    found = F.inline(F.array_compact(F.array("described")))
+    return placed.select("id", "group", "copies", is_large, found)
+
 
+def _with_centres(sets: DataFrame, counted: bool) -> DataFrame:
+    """Add the group's ``centre``, which has its ``least`` excess, and whether a set is ``settled``.
 
-def _tiles(members: DataFrame, block_sets: int) -> DataFrame:
-    """Each member once for every block that its own must meet; core blocks meet only the rim's."""
-    in_core = F.col("in_core")
-    sizes = members.groupBy("group").agg(
-        _blocks_for(~in_core, block_sets).alias("rim"),
-        _blocks_for(in_core, block_sets).alias("core"),
+    Settled sets need not be compared with each other.
+    """
+    best = F.min(F.struct("excess", "id"))
+    centres = sets.groupBy("group").agg(best["id"].alias("centre"), best["excess"].alias("least"))
+    partner = F.col("excess" if counted else "least")
+    placed = join_lookup(sets, stage_result(centres, "centres"), ["group"], "inner")
+    return placed.withColumn("settled", F.col("excess") + partner <= 0)
+
+
+def _sure_links(sets: DataFrame) -> DataFrame:
+    """The links that need no shared deviation; a text's length bounds the distinct excesses."""
+    excess, copies = F.col("excess"), F.col("copies")
+    linked = sets.where(excess + F.col("least") <= 0)
+    levels = linked.groupBy("group", "excess").agg(F.sum(copies).alias("copies"))
+    offers = levels.withColumn("at", excess)
+    questions = levels.withColumns({"copies": F.lit(0), "at": -excess})
+    up_to = F.sum(copies).over(Window.partitionBy("group").orderBy("at"))
+    answers = offers.union(questions).withColumn("partners", up_to).where(copies == 0)
+    itself = F.when(excess <= 0, copies).otherwise(0)
+    answered = join_lookup(linked, answers.drop("copies"), ["group", "excess"], "inner")
+    return answered.select("id", "centre", F.col("partners") - itself)
+
+
+def _undecided(sets: DataFrame, gain: int) -> DataFrame:
+    """The sets that shared deviations could link, each with only the tokens that another has."""
+    unsettled = sets.where("NOT settled").select("group").distinct()
+    open_sets = join_lookup(sets, unsettled, ["group"], "left_semi")
+    tokens = open_sets.select("group", "id", F.explode("deviation").alias("token"))
+    recurring = tokens.groupBy("group", "token").count().where("count > 1")
+    shared = join_lookup(tokens, recurring, ["group", "token"], "left_semi").groupBy("id")
+    pruned = sets.drop("deviation").join(shared.agg(F.array_agg("token").alias("deviation")), "id")
+    return pruned.where(gain * F.size("deviation").cast("long") >= F.col("excess") + F.col("least"))
+
+
+def _compared_links(sets: DataFrame, gain: int, block_sets: int) -> DataFrame:
+    tiles = _tiles(sets, block_sets).groupBy("group", "low", "high")
+    return tiles.applyInArrow(lambda tile: _compare(tile, gain), "id long, root long, links long")
+
+
+def _tiles(sets: DataFrame, block_sets: int) -> DataFrame:
+    """Each set once for every block that its own must meet; settled ones meet only the others."""
+
+    def blocks_for(chosen: Column) -> Column:
+        count, tokens = F.count_if(chosen), F.sum(F.when(chosen, F.size("deviation")))
+        return F.least(F.ceil(F.greatest(count / block_sets, tokens / _BLOCK_TOKENS)), count)
+
+    settled, rim, core, draw = F.col("settled"), F.col("rim"), F.col("core"), F.xxhash64("id")
+    sizes = sets.groupBy("group").agg(
+        blocks_for(~settled).alias("rim"), blocks_for(settled).alias("core")
     )
-    rim, core, draw = F.col("rim"), F.col("core"), F.xxhash64("id")
-    block = F.when(in_core, rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim))
-    to_meet = F.sequence(F.lit(0), F.when(in_core, rim).otherwise(rim + core) - 1)
+    block = F.when(settled, rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim))
+    to_meet = F.sequence(F.lit(0), F.when(settled, rim).otherwise(rim + core) - 1)
     return (
-        join_lookup(members, sizes.where(rim > 0), ["group"], "inner")
-        .select(*members.columns, block.alias("block"), F.explode(to_meet).alias("met"))
+        join_lookup(sets, sizes.where(rim > 0), ["group"], "inner")
+        .select(*sets.columns, block.alias("block"), F.explode(to_meet).alias("met"))
         .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
     )
 
 
-def _compare(tile: pa.Table, tokens_of: Tokeniser, threshold: float) -> pa.Table:
-    """Count one tile's links. Pairs within a block belong to the tile in which it meets itself."""
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    sets = [tokens_of(text.as_py()) for text in tile["text"]]
-    valid = [xxh3_128_digest(one) == digest.as_py() for one, digest in zip(sets, tile["digest"])]
-    order = np.flatnonzero(valid)[np.argsort(tile["id"].to_numpy()[valid])]
-    ids, copies, block = (tile[name].to_numpy()[order] for name in ("id", "copies", "block"))
-    sets, sizes = [sets[at] for at in order], tile["size"].to_numpy()[order]
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-
-    shared = _intersections(sets, left, right)
-    a, b = np.nonzero(shared / (sizes[left, None] + sizes[right] - shared) >= threshold)
-    once = (low != high) | (a < b)
-    a, b = left[a[once]], right[b[once]]
-    links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-    roots = ids[spanning_roots(len(ids), a, b)]
-    return pa.table({"id": ids, "root": roots, "links": links.astype(np.int64)})
-
-
-def _intersections(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Shared tokens of each left with each right set, as a product of incidence matrices."""
-    shared = np.zeros((len(left), len(right)))
-    if not shared.size:
-        return shared
-    tokens = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), [len(one) for one in sets])[np.argsort(tokens)]
-    _, holders = tally(tokens)
-    owner, holders = owner[np.repeat(holders > 1, holders)], holders[holders > 1]
-    for at in range(0, len(holders), _COLUMNS_AT_ONCE):
-        counts = holders[at : at + _COLUMNS_AT_ONCE]
-        columns = np.repeat(np.arange(len(counts)), counts)
-        incidence = np.zeros((len(sets), len(counts)), np.float32)
-        incidence[owner[: len(columns)], columns] = 1
-        shared += incidence[left] @ incidence[right].T
-        owner = owner[len(columns) :]
-    return shared
+def _compare(tile: pa.Table, gain: int) -> pa.Table:
+    """Count one tile's links but the sure ones, through an index from tokens to their holders."""
+    low, high, tile = tile["low"][0].as_py(), tile["high"][0].as_py(), tile.sort_by("id")
+    ids, copies, excess, block = (tile[n].to_numpy() for n in ("id", "copies", "excess", "block"))
+    deviations = tile["deviation"].combine_chunks()
+    tokens, owners = deviations.flatten().to_numpy(), pc.list_parent_indices(deviations).to_numpy()
+    indexed = np.flatnonzero(block[owners] == high)
+    indexed = indexed[np.argsort(tokens[indexed])]
+    index, holders = tokens[indexed], owners[indexed]
+
+    roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+    for one in np.flatnonzero(block == low):
+        own = deviations[one].values.to_numpy()
+        met = holders[ranges(index.searchsorted(own), index.searchsorted(own, "right"))]
+        needed = excess + excess[one]
+        linked = np.flatnonzero((needed > 0) & (gain * np.bincount(met, None, len(ids)) >= needed))
+        linked = linked[linked > one] if low == high else linked
+        links[one] += copies[linked].sum()
+        links[linked] += copies[one]
+        joined = np.zeros(len(ids), bool)
+        joined[roots[linked]] = joined[roots[one]] = True
+        roots[joined[roots]] = joined.argmax()
+    return pa.table({"id": ids, "root": ids[roots], "links": links})

@@ -14,7 +14,7 @@ from xxhash import xxh3_128_digest
 
 from pricepanel.llm.batches import per_text
 from pricepanel.llm.chosen_path import Search, candidate_links, sample_tokens
-from pricepanel.llm.exact_links import BLOCK_SETS, count_links
+from pricepanel.llm.exact_links import Checking, verify_links
 from pricepanel.llm.sieve import look_up_few, possibly_in
 from pricepanel.llm.text import ngram_hashes, tally, word_hashes
 from pricepanel.operators.components import connected_components
@@ -28,17 +28,20 @@ def jaccard_join(
     ngram: int = 5,
     id_col: str = "doc_id",
     text_col: str = "text",
-    block_sets: int = BLOCK_SETS,
+    checking: Checking = Checking(),
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per integer id: its ``class_id`` and its number of links, ``n_links``.
 
     Two documents are linked if their sets of lower-cased word n-grams have a similarity of at
     least the threshold. Every counted link is exact; ``search`` says how surely one is found. A
-    class is all that links connect, and is named by its smallest id.
+    class is all that links connect, and is named by its smallest id. Without ``count_links`` there
+    is no ``n_links``; the classes are the same, and large ones take far fewer comparisons.
 
-    A text of fewer than ``ngram`` words is one n-gram. Null and blank texts link to nothing. Rows
-    without an id are left out. Rows with the same id are one document; should their texts differ,
-    it has the one whose n-grams have the smallest digest. Other columns are ignored.
+    In a script without spaces, each character is a word. A text of fewer than ``ngram`` words is
+    one n-gram. Null and blank texts link to nothing. Rows without an id are left out. Rows with the
+    same id are one document; should their texts differ, it has the one whose n-grams have the
+    smallest digest. Other columns are ignored, and an empty table gives no rows.
     """
     if ngram < 1:
         raise ValueError("ngram must be at least 1")
@@ -50,10 +53,12 @@ def jaccard_join(
         documents, sets = _distinct_sets(texts, ngram)
         groups = connected_components(candidate_links(sets, search), "id", "other")
         members = _members(texts, sets, groups)
-        checked = count_links(members, grams_of, search.threshold, block_sets)
+        checked = verify_links(members, grams_of, search.threshold, checking, count_links)
         return _per_document(documents, sets, stage_result(checked, "checked"))
 
-    return staged_outcome(docs.sparkSession, "classes", classes).toDF(id_col, "class_id", "n_links")
+    found = staged_outcome(docs.sparkSession, "classes", classes)
+    named = found.toDF(id_col, "class_id", "n_links")
+    return named if count_links else named.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -6,11 +6,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from pricepanel.llm import exact_links
+from pricepanel.llm import chosen_path, exact_links
 from pricepanel.llm.chosen_path import Search
+from pricepanel.llm.exact_links import Checking
 from pricepanel.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from pricepanel.llm.sieve import MAX_BITS, possibly_in
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table, unspaced, words
 
 
 def every_pair(texts: list[str]) -> list[tuple]:
@@ -32,7 +33,25 @@ def edited(original: list[str], edits: int, draw: random.Random) -> str:
     return " ".join(changed)
 
 
-def test_classes_and_link_counts_are_exact(spark):
+@pytest.fixture
+def rows_through(monkeypatch):
+    """Record how many rows each call of a module's function returns."""
+
+    def watch(module, name: str) -> list[int]:
+        original, counts = getattr(module, name), []
+
+        def counted(*arguments):
+            counts.append((rows := original(*arguments)).count())
+            return rows
+
+        monkeypatch.setattr(module, name, counted)
+        return counts
+
+    return watch
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_classes_and_link_counts_are_exact(spark, count_links):
     draw, long_text = random.Random(1), words(400, seed=2)
     crowd = [edited(words(150, seed=1), draw.randint(0, 4), draw) for _ in range(160)]
     chain = [" ".join(long_text[at : at + 200]) for at in range(0, 200, 15)]
@@ -41,16 +60,37 @@ def test_classes_and_link_counts_are_exact(spark):
     at_and_below = [prose(54, seed=4), prose(44, seed=4), prose(54, seed=5), prose(43, seed=5)]
     texts = crowd + chain + templated + pairs + at_and_below
     draw.shuffle(texts)
-    found = jaccard_join(documents(spark, texts), Search(bucket_limit=8), block_sets=40)
-    assert sorted(found.collect()) == every_pair(texts)
+    options = {"checking": Checking(small_group=10, block_sets=40), "count_links": count_links}
+    found = jaccard_join(documents(spark, texts), Search(bucket_limit=8), **options)
+    assert sorted(found.collect()) == [row[: 2 + count_links] for row in every_pair(texts)]
 
 
-def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+def test_close_copies_and_pages_of_one_template_are_never_compared(spark, rows_through):
     draw = random.Random(1)
-    texts = [edited(words(150, seed=1), 1, draw) for _ in range(600)] * 2
-    monkeypatch.setattr(exact_links, "_intersections", None)
-    found = jaccard_join(documents(spark, texts)).collect()
-    assert sorted(found) == [(doc_id, 0, 1199) for doc_id in range(1200)]
+    copies = [edited(words(150, seed=1), 1, draw) for _ in range(600)] * 2
+    pages = [f"{prose(200, seed=2)} {prose(32, seed=100 + n)}" for n in range(600)]
+    compared, split = rows_through(exact_links, "_tiles"), rows_through(chosen_path, "_split")
+    found = sorted(jaccard_join(documents(spark, copies + pages)).collect())
+    assert found == [(n, 0, 1199) if n < 1200 else (n, n, 0) for n in range(1800)]
+    assert compared == [0] and split[1:] == [0]
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_four_times_the_loose_copies_take_about_four_times_the_rows(
+    standard_spark, rows_through, count_links
+):
+    draw, original = random.Random(1), words(300, seed=1)
+    texts = [edited(original, 4, draw) for _ in range(4000)]
+    compared = rows_through(exact_links, "_tiles")
+    for size in (1000, 4000):
+        jaccard_join(documents(standard_spark, texts[:size]), count_links=count_links)
+    assert compared[1] <= 4.2 * compared[0] <= 4.2 * 2000 * count_links
+
+
+def test_near_copies_without_spaces_are_linked(spark):
+    text = unspaced(500, seed=1)
+    docs = documents(spark, [text, f"{text[:250]}改{text[251:]}", unspaced(500, seed=2)])
+    assert sorted(jaccard_join(docs).collect()) == [(0, 0, 1), (1, 0, 1), (2, 2, 0)]
 
 
 @pytest.mark.parametrize("recall", [0.6, 0.99])
