@@ -5,8 +5,10 @@ centroids, found by spherical k-means, so that it may come in several scripts or
 that lies much farther from its nearest centroid than that language's texts usually do is rejected.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,11 @@ from pyspark.sql import functions as F
 from pricepanel.functions.repeatable import repeatable_sum
 from pricepanel.llm.batches import per_text
 from pricepanel.llm.columns import uniform_hash
-from pricepanel.llm.text import LETTER, MARK, code_points, kinds_of, tally
+from pricepanel.llm.text import LETTER, MARK, code_points, kinds_of, ranges, tally
+from pricepanel.operators.lookups import join_lookup
+from pricepanel.sources.staging import stage_result, temporary_staging
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _BUCKETS = 1 << 16
 _LONGEST_GRAM = 3
@@ -32,16 +35,43 @@ _COINCIDING = 0.95
 Vector = tuple[np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True, eq=False)
+class Centroids:
+    """Sparse unit vectors by bucket; bucket ``b`` has the entries ``starts[b] : starts[b + 1]``."""
+
+    starts: np.ndarray
+    centroid: np.ndarray
+    weight: np.ndarray
+    count: int
+
+    @classmethod
+    def of(cls, vectors: list[Vector]) -> "Centroids":
+        """Sort the vectors' entries by bucket."""
+        nothing = np.empty(0, np.uint32), np.empty(0, np.float32)
+        index, weight = map(np.concatenate, zip(nothing, *vectors))
+        sizes, order = [len(one) for one, _ in vectors], np.argsort(index, kind="stable")
+        centroid = np.repeat(np.arange(len(vectors), dtype=np.int32), sizes)
+        starts = np.searchsorted(index[order], np.arange(_BUCKETS + 1))
+        return cls(starts, centroid[order], weight[order], len(vectors))
+
+    def cosines(self, index: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """The cosine of a unit vector with every centroid."""
+        starts, stops = self.starts.take(index), self.starts[1:].take(index)
+        entries = ranges(starts, stops)
+        products = self.weight.take(entries) * np.repeat(value, stops - starts)
+        return np.bincount(self.centroid.take(entries), products, self.count)
+
+
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """Unit ``centroids`` as columns, each with its entry in ``languages``.
+    """The ``centroids``, each with its entry in ``languages``.
 
     ``usual[centroid, band]`` is the mean cosine of the language's texts of that length; short
-    texts are far from every centroid. The model takes 256 KB per centroid, whatever the corpus.
+    texts are far from every centroid.
     """
 
     idf: np.ndarray
-    centroids: np.ndarray
+    centroids: Centroids
     languages: list[str]
     usual: np.ndarray
 
@@ -50,7 +80,7 @@ class LanguageModel:
         index, value = _tf_idf(text, self.idf)
         if not len(index) or not self.languages:
             return None
-        cosines = value @ self.centroids.take(index, axis=0)
+        cosines = self.centroids.cosines(index, value)
         centroid = int(cosines.argmax())
         return centroid, min(float(cosines[centroid]), 1.0), len(index).bit_length()
 
@@ -64,7 +94,7 @@ def identify_languages(
     is rejected if it scores under ``min_fit`` times what is usual for that language and length.
     ``lang_pred`` is then ``und``, and otherwise the nearest language. A text that is null or has
     no letter is rejected with score 0 and nearest language ``und``, as are all if the model knows
-    no language. Every row is kept.
+    no language. Every row is kept, repeated ones too, and an empty table stays empty.
     """
 
     def judge(text: str) -> tuple[str, float, bool]:
@@ -93,35 +123,38 @@ def fit_languages(
     texts_per_language: int = 1000,
     text_col: str = "text",
     lang_col: str = "lang",
+    max_weights: int = 1 << 23,
 ) -> LanguageModel:
     """Learn from the rows that have a language and a text with a letter.
 
     Document frequencies and the usual distances are counted over all of them. Only the clustering
     uses a sample: at most ``texts_per_language`` distinct texts per language, chosen by hash.
-    More than ``MAX_LANGUAGES`` languages are an error.
+    There may be any number of languages. The centroids share ``max_weights`` entries of 8 bytes,
+    which bounds what is sent to the tasks; where that is tight, each keeps its strongest n-grams.
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull())
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values")
-
+    most_centroids = centroids_per_language * max(labelled.select("lang").distinct().count(), 1)
+    entries_each = max(max_weights // most_centroids, 1)
     idf = _inverse_frequencies(labelled)
 
     def cluster(texts: pa.Table) -> pa.Table:
         vectors = [_tf_idf(text, idf) for text in texts.sort_by("draw")["text"].to_pylist()]
         found = _spherical_k_means([one for one in vectors if len(one[0])], centroids_per_language)
-        flat = pa.array([found.ravel()], pa.list_(pa.float32()))
-        return pa.table({"lang": texts["lang"][:1], "centroids": flat})
+        sparse = [_strongest(centroid, entries_each) for centroid in found]
+        columns = {
+            "lang": pa.repeat(texts["lang"][0], len(sparse)),
+            "index": pa.array([index for index, _ in sparse], pa.list_(pa.int32())),
+            "value": pa.array([value for _, value in sparse], pa.list_(pa.float32())),
+        }
+        return pa.table(columns)
 
-    sample = _sample_texts(labelled, texts_per_language)
-    clustered = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroids array<float>")
-    languages, centroids = [], [np.empty((0, _BUCKETS), np.float32)]
-    for lang, flat in zip(*clustered.toArrow().sort_by("lang").columns):
-        centroids.append(flat.values.to_numpy().reshape(-1, _BUCKETS))
-        languages += [lang.as_py()] * len(centroids[-1])
-    columns = np.concatenate(centroids).T.copy()
-    unchecked = LanguageModel(idf, columns, languages, np.zeros((len(languages), _BANDS)))
-    return _calibrate(unchecked, labelled) if languages else unchecked
+    with temporary_staging(docs.sparkSession):
+        sample = _sample_texts(labelled, texts_per_language).groupBy("lang")
+        schema = "lang string, index array<int>, value array<float>"
+        languages, *entries = sample.applyInArrow(cluster, schema).toArrow().sort_by("lang").columns
+    vectors = [(index.values.to_numpy(), value.values.to_numpy()) for index, value in zip(*entries)]
+    return _calibrated(idf, vectors, languages.to_pylist(), labelled)
 
 
 def _gram_counts(text: str) -> Vector:
@@ -169,7 +202,8 @@ def _sample_texts(labelled: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` distinct texts per language, thinned by hash before they are shuffled."""
     drawn = labelled.dropna().withColumn("draw", uniform_hash("text"))
     shares = drawn.groupBy("lang").agg((limit / F.approx_count_distinct("draw")).alias("share"))
-    thinned = drawn.join(F.broadcast(shares), "lang").where("draw < share").drop("share").distinct()
+    rated = join_lookup(drawn, stage_result(shares, "shares"), ["lang"], "inner")
+    thinned = rated.where("draw < share").drop("share").distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return thinned.withColumn("place", place).where(F.col("place") <= limit)
 
@@ -191,34 +225,48 @@ def _spherical_k_means(vectors: list[Vector], clusters: int, passes: int = 10) -
     return centroids
 
 
-def _calibrate(model: LanguageModel, labelled: DataFrame) -> LanguageModel:
+def _strongest(centroid: np.ndarray, limit: int) -> Vector:
+    """A dense centroid's largest entries as a sparse unit vector."""
+    index = np.argsort(-centroid, kind="stable")[: min(limit, np.count_nonzero(centroid))]
+    return index.astype(np.int32), centroid[index] / np.linalg.norm(centroid[index])
+
+
+def _calibrated(
+    idf: np.ndarray, vectors: list[Vector], languages: list[str], labelled: DataFrame
+) -> LanguageModel:
     """Measure the usual cosines on all labelled texts, and drop the centroids that mislead.
 
     A centroid that grew from wrongly labelled texts attracts mostly texts of other languages, or
     all but coincides with a better supported centroid of one. Each language keeps at least its
     centroid with the most right texts.
     """
+    model = LanguageModel(idf, Centroids.of(vectors), languages, np.zeros((len(languages), _BANDS)))
+    if not languages:
+        return model
     returns = "struct<centroid: int, cosine: double, band: int>"
     found = labelled.select("lang", per_text(model.nearest, returns, F.col("text")).alias("found"))
-    is_right = F.col("lang") == F.get(F.lit(model.languages), F.col("found.centroid"))
+    listed = F.from_json(F.lit(json.dumps(languages)), "array<string>")
+    is_right = F.col("lang") == F.get(listed, F.col("found.centroid"))
     right_cosine = F.when(is_right, F.col("found.cosine")).otherwise(0.0)
     cells = found.groupBy("found.centroid", "found.band").agg(
         F.count("*"), F.count_if(is_right), repeatable_sum(right_cosine)
     )
-    drawn, right, cosines = counts = np.zeros((3, len(model.languages), _BANDS))
+    drawn, right, cosines = counts = np.zeros((3, len(languages), _BANDS))
     for centroid, band, *figures in cells.collect():
         if centroid is not None:
             counts[:, centroid, band] = figures
 
-    names, support = np.array(model.languages), right.sum(axis=1)
-    rivals = (model.centroids.T @ model.centroids > _COINCIDING) & (names != names[:, None])
-    kept = (2 * support > drawn.sum(axis=1)) & ~(rivals & (support > support[:, None])).any(axis=1)
+    names, support = np.array(languages, object), right.sum(axis=1)
+    kept = 2 * support > drawn.sum(axis=1)
+    for centroid, vector in enumerate(vectors):
+        rivals = (model.centroids.cosines(*vector) > _COINCIDING) & (names != names[centroid])
+        kept[centroid] &= not np.any(support[rivals] > support[centroid])
     usual = np.zeros_like(right)
-    for language in set(model.languages):
+    for language in set(languages):
         own = np.flatnonzero(names == language)
         kept[own[support[own].argmax()]] = True
         texts, total = right[own].sum(axis=0), cosines[own].sum(axis=0)
         if len(seen := np.flatnonzero(texts)):
             usual[own] = np.interp(range(_BANDS), [0, *seen], [0, *total[seen] / texts[seen]])
-    centroids = np.ascontiguousarray(model.centroids[:, kept])
-    return replace(model, centroids=centroids, languages=names[kept].tolist(), usual=usual[kept])
+    centroids = Centroids.of(list(compress(vectors, kept)))
+    return LanguageModel(idf, centroids, names[kept].tolist(), usual[kept])

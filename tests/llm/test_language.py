@@ -1,12 +1,14 @@
 """Language identification on held-out texts of made-up languages."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricepanel.llm.language import MAX_LANGUAGES, fit_languages, identify_languages
+from pricepanel.llm.language import fit_languages, identify_languages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, table
 
 SYLLABLES = {
@@ -52,7 +54,7 @@ def test_an_unknown_language_is_rejected_by_its_distance(spark, model):
 
 def test_the_model_does_not_depend_on_the_partitioning(training, model):
     again = fit_languages(training.repartition(3), texts_per_language=100)
-    assert np.array_equal(again.centroids, model.centroids)
+    assert np.array_equal(again.centroids.weight, model.centroids.weight)
     assert np.array_equal(again.usual, model.usual)
 
 
@@ -63,9 +65,43 @@ def test_odd_and_repeated_rows_and_clashing_columns(spark, model):
     assert {row.doc_id for row in rows if row.nearest_lang == "und"} == {0, 1, 2, 5}
 
 
-def test_no_languages_and_too_many(spark):
+def test_scores_equal_plain_cosines_and_ties_go_to_the_first_name(spark):
+    samples = {"b": "la mama", "c": "ach ter ster", "a": "la mama"}
+
+    def grams(text: str) -> Counter:
+        spaced = f" {text} "
+        return Counter(spaced[at : at + n] for n in (1, 2, 3) for at in range(len(spaced) - n + 1))
+
+    def vector(text: str) -> dict[str, float]:
+        held = {gram: sum(gram in grams(one) for one in samples.values()) for gram in grams(text)}
+        idf = {gram: 1 + math.log(4 / (1 + texts)) for gram, texts in held.items()}
+        weights = {gram: (1 + math.log(n)) * idf[gram] for gram, n in grams(text).items()}
+        return {gram: weight / math.hypot(*weights.values()) for gram, weight in weights.items()}
+
+    def cosine(one: str, other: str) -> float:
+        return sum(weight * vector(other).get(gram, 0) for gram, weight in vector(one).items())
+
+    texts = ["mala", "stach", "la ter ma"]
+    model = fit_languages(table(spark, [(text, lang) for lang, text in samples.items()], TRAINING))
+    for row in identify_languages(documents(spark, texts), model).collect():
+        nearest = max(sorted(samples), key=lambda lang: cosine(row.text, samples[lang]))
+        assert row.nearest_lang == nearest
+        assert row.score == pytest.approx(cosine(row.text, samples[nearest]), rel=1e-5)
+
+
+def test_three_hundred_languages_fit_a_bounded_model(spark):
+    def text(language: int, seed: int) -> str:
+        letters = [chr(0x4E00 + 3 * language + offset) for offset in range(6)]
+        return "".join(random.Random(seed).choices([*letters, " "], k=200))
+
+    rows = [(text(language, seed), str(language)) for language in range(300) for seed in (1, 2)]
+    model = fit_languages(table(spark, rows, TRAINING), max_weights=60_000)
+    docs = documents(spark, [text(language, seed=3) for language in range(300)])
+    assert by_id(identify_languages(docs, model), "nearest_lang") == {n: str(n) for n in range(300)}
+    assert len(model.centroids.weight) <= 60_000
+
+
+def test_no_languages(spark):
     blank = fit_languages(table(spark, [], TRAINING))
     assert by_id(identify_languages(documents(spark, ["text"]), blank), "lang_pred") == {0: "und"}
     assert identify_languages(documents(spark, []), blank).collect() == []
-    with pytest.raises(ValueError):
-        fit_languages(table(spark, [("a", str(n)) for n in range(MAX_LANGUAGES + 1)], TRAINING))
