@@ -18,6 +18,9 @@ from pricepanel.llm.vocabulary import Vocabulary
 # SentencePiece allows this character in no piece, so no match runs from one word into the next.
 _SEPARATOR = "\0"
 
+# Source, target, score and the number of ids that are written for it.
+Edge = tuple[int, int, float, int]
+
 
 @dataclass(frozen=True)
 class Words:
@@ -110,6 +113,20 @@ class PieceMatcher:
         source = target - n_chars[piece]
         return Lattice(source, target, piece, size, depth_bounds, word_ends, len(depth))
 
+    def edges(self, word: str) -> list[Edge]:
+        """The lattice of a single word as a plain list, sorted by source and then by target."""
+        n_chars, scores = self._as_lists
+        found = [
+            (end + 1 - n_chars[piece], end + 1, scores[piece], 1)
+            for end, piece in self._automaton.iter(word)
+        ]
+        unspelled = [(at, one) for at, one in enumerate(word) if one not in self.vocabulary.pieces]
+        return sorted(found + [(at, at + 1, scores[-1], len(one.encode())) for at, one in unspelled])
+
+    @cached_property
+    def _as_lists(self) -> tuple[list[int], list[float]]:
+        return self._piece_sizes[0].tolist(), self.vocabulary.scores.tolist()
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()

@@ -35,6 +35,7 @@ def sampled_pieces(
     partitioning gives the same ids; vary the seed by epoch. Rows with equal texts and equal keys,
     null ones too, get equal ids. ``alpha`` 0 makes all segmentations equally likely, and a large
     one picks a best one. Texts are not normalised. Null gives null, and an empty text no ids.
+    Being a column, it leaves other columns and empty tables as they are.
     """
     encode, stream = _encoder(vocabulary, alpha), F.xxhash64(F.lit(seed), key)
     return per_chunk(encode, "array<int>", text, stream, chunk_bytes=_CHUNK_BYTES)

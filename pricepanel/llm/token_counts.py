@@ -3,9 +3,15 @@
 Viterbi's algorithm carries only the best score and its number of pieces from node to node. Ties go
 as in SentencePiece: a path replaces an earlier one only if it is strictly better, so of equally
 good last pieces the longest wins.
+
+Each distinct word is solved once, all of them in step. But SentencePiece adds in single precision,
+so where a word's best paths all but tie, the winner depends on the score of the text before it.
+Only those words are walked again, edge by edge, from that very score.
 """
 
 from array import array
+from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,72 +19,124 @@ from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
 
 from pricepanel.llm.batches import per_chunk
-from pricepanel.llm.lattice import Lattice, PieceMatcher
+from pricepanel.llm.lattice import Edge, Lattice, PieceMatcher, Words
+from pricepanel.llm.text import ranges
 from pricepanel.llm.vocabulary import SPACE_MARKER, Vocabulary
 
 # SentencePiece keeps path scores in single precision and shifts them back to zero at this size.
 _RECENTRE_AT = 100_000
+# Per character, each of two rival paths may be rounded twice: by an addition and by a shift.
+_DRIFT = 4 * 2.0**-24
+_WORDS_AT_ONCE = 1024
+_NO_EDGE = -1
+
+
+@dataclass(frozen=True)
+class _Solved:
+    """Per distinct word: the ``count`` of its best path, and how surely that path is the best.
+
+    No score within the word is further than ``reach`` from the one before the word. Rounding
+    cannot change the path as long as no score exceeds ``safe_below`` in size. The path's pieces
+    score ``steps[bounds[word] : bounds[word + 1]]``.
+    """
+
+    count: np.ndarray
+    reach: np.ndarray
+    safe_below: np.ndarray
+    steps: np.ndarray
+    bounds: np.ndarray
 
 
 def token_count(text: Column, vocabulary: Vocabulary) -> Column:
     """The number of ids that SentencePiece's unigram encoder gives each whole text.
 
     The model's normalisation applies, and a character without a piece counts once per UTF-8 byte.
-    Null and empty texts count 0. No start or end token is counted.
+    Null and empty texts count 0. No start or end token is counted. Being a column, it leaves
+    repeated rows, other columns and empty tables as they are.
     """
     matcher = PieceMatcher(vocabulary)
     normaliser = SentencePieceProcessor(model_proto=vocabulary.model)
-    solve = _count_by_word if _sums_are_exact(vocabulary) else _count_with_rounding
 
     def count(texts: pa.Array) -> np.ndarray:
         normalised = (normaliser.normalize(one or "") for one in texts.tolist())
-        return solve(matcher, [one.replace(SPACE_MARKER, " ") for one in normalised])
+        words = matcher.split([one.replace(SPACE_MARKER, " ") for one in normalised])
+        solved = _solve(matcher.lattice(words.distinct), vocabulary)
+        running = np.concatenate([[0], np.cumsum(_counts_in_context(words, solved, matcher))])
+        return np.diff(running[words.first_word])
 
     return per_chunk(count, "bigint", text)
 
 
-def _sums_are_exact(vocabulary: Vocabulary) -> bool:
-    """Whether the encoder never rounds, so that a word's best path is the same in any text."""
-    steps = vocabulary.scores.astype(np.float64) * 64
-    reach = 64 * _RECENTRE_AT + np.abs(steps).max() * max(map(len, vocabulary.pieces))
-    return bool(reach < 2**24 and np.all(steps == np.round(steps)))
-
-
-def _count_by_word(matcher: PieceMatcher, texts: list[str]) -> np.ndarray:
-    """Solve each distinct word once, all of them in step, and add up each text's words."""
-    words = matcher.split(texts)
-    lattice = matcher.lattice(words.distinct)
-    ids_written = _ids_per_edge(lattice, matcher.vocabulary)
-    best = np.zeros(lattice.n_nodes, np.float32)
-    count = np.zeros(lattice.n_nodes, np.int32)
-    scores = matcher.vocabulary.scores[lattice.piece]
+def _solve(lattice: Lattice, vocabulary: Vocabulary) -> _Solved:
+    """Find all words' best paths in double precision, with each one's lead over its rivals."""
+    ids_written = np.where(lattice.piece == vocabulary.unknown, lattice.n_bytes, 1)
+    scores = vocabulary.scores[lattice.piece]
+    best, lead = np.zeros(lattice.n_nodes), np.full(lattice.n_nodes, np.inf)
+    count, n_steps = np.zeros((2, lattice.n_nodes), np.int32)
+    last_edge = np.full(lattice.n_nodes, _NO_EDGE)
     for edges, firsts, nodes in lattice.layers():
         through = best[lattice.source[edges]] + scores[edges]
-        best[nodes] = np.maximum.reduceat(through, firsts)
+        best[nodes] = highest = np.maximum.reduceat(through, firsts)
         (tied,) = (through == best[lattice.target[edges]]).nonzero()
-        winners = edges.start + tied[tied.searchsorted(firsts)]
-        count[nodes] = count[lattice.source[winners]] + ids_written[winners]
-    running = np.concatenate([[0], np.cumsum(count[lattice.word_ends][words.kind])])
-    return np.diff(running[words.first_word])
-
-
-def _count_with_rounding(matcher: PieceMatcher, texts: list[str]) -> np.ndarray:
-    """Walk each text edge by edge, since a near tie then depends on the score before it."""
-    counts = (_walk(matcher.lattice([text]), matcher.vocabulary) for text in texts)
-    return np.fromiter(counts, np.int64, len(texts))
-
-
-def _walk(lattice: Lattice, vocabulary: Vocabulary) -> int:
-    order = np.lexsort((lattice.target, lattice.source))
-    columns = (
-        lattice.source,
-        lattice.target,
-        vocabulary.scores[lattice.piece],
-        _ids_per_edge(lattice, vocabulary),
-    )
-    best, count = array("f", bytes(4 * lattice.n_nodes)), array("q", bytes(8 * lattice.n_nodes))
+        winners = tied[tied.searchsorted(firsts)]
+        through[winners] = -np.inf
+        last_edge[nodes] = winners = edges.start + winners
+        before = lattice.source[winners]
+        lead[nodes] = np.minimum(lead[before], highest - np.maximum.reduceat(through, firsts))
+        count[nodes], n_steps[nodes] = count[before] + ids_written[winners], n_steps[before] + 1
+
+    ends = lattice.word_ends
+    bounds = np.concatenate([[0], np.cumsum(n_steps[ends])])
+    steps, places, edge = np.empty(bounds[-1], np.float32), bounds[1:] - 1, last_edge[ends]
+    while len(edge):
+        steps[places], edge = scores[edge], last_edge[lattice.source[edge]]
+        places, edge = places[edge != _NO_EDGE] - 1, edge[edge != _NO_EDGE]
+    n_nodes = np.diff(ends, prepend=-1)
+    reach = np.maximum.reduceat(np.abs(best), ends - n_nodes + 1)
+    return _Solved(count[ends], reach, lead[ends] / (n_nodes * _DRIFT), steps, bounds)
+
+
+def _counts_in_context(words: Words, solved: _Solved, matcher: PieceMatcher) -> np.ndarray:
+    """The count of every word in its text; a text is followed up to its last doubtful word."""
+    counts, reach = solved.count[words.kind], solved.reach[words.kind]
+    used = np.concatenate([[0], np.cumsum(reach)])
+    before = used[:-1] - np.repeat(used[words.first_word[:-1]], np.diff(words.first_word))
+    largest = np.minimum(before, _RECENTRE_AT + reach.max(initial=0)) + reach
+    doubtful = np.flatnonzero(largest >= solved.safe_below[words.kind])
+    text_starts = words.first_word[np.searchsorted(words.first_word, doubtful, "right") - 1]
+
+    firsts, stops = solved.bounds[words.kind], solved.bounds[1:][words.kind]
+    steps = np.append(np.float32(0), solved.steps[ranges(firsts, stops)])
+    bounds = np.concatenate([[0], np.cumsum(stops - firsts)])
+    far_from_shift = _RECENTRE_AT - 2 * reach.max(initial=0)
+
+    def pass_over(score: float, at: int, stop: int) -> tuple[float, int]:
+        """Add up clear words in single precision, but stop at one that may shift the scores."""
+        first = bounds.item(at)
+        steps[first] = score
+        running = np.add.accumulate(steps[first : bounds.item(stop) + 1])
+        if abs(score) + 2 * (used.item(stop) - used.item(at)) > far_from_shift:
+            risky = np.abs(running[bounds[at:stop] - first]) + 2 * reach[at:stop] > _RECENTRE_AT
+            stop = at + int(risky.argmax()) if risky.any() else stop
+        return running.item(bounds.item(stop) - first), stop
+
+    edges_of, score, at = cache(matcher.edges), 0.0, 0
+    for word, text_start in zip(doubtful.tolist(), text_starts.tolist()):
+        if at <= text_start:
+            score, at = 0.0, text_start
+        while at <= word:
+            score, at = pass_over(score, at, min(word, at + _WORDS_AT_ONCE))
+            score, counts[at] = _walk(edges_of(words.distinct[words.kind.item(at)]), score)
+            at += 1
+    return counts
+
+
+def _walk(edges: list[Edge], score_before: float) -> tuple[float, int]:
+    """The score after one word and the word's count, rounded at every step as the encoder does."""
+    n_nodes = edges[-1][1] + 1
+    best, count = array("f", [score_before]) * n_nodes, [0] * n_nodes
     rounded, frontier = array("f", [0]), 0
-    for source, target, score, written in zip(*[column[order].data for column in columns]):
+    for source, target, score, written in edges:
         if abs(offset := best[source]) > _RECENTRE_AT:
             for node in range(source, frontier + 1):
                 best[node] -= offset
@@ -86,8 +144,4 @@ def _walk(lattice: Lattice, vocabulary: Vocabulary) -> int:
         if not count[target] or rounded[0] > best[target]:
             best[target], count[target] = rounded[0], count[source] + written
             frontier = max(frontier, target)
-    return count[-1]
-
-
-def _ids_per_edge(lattice: Lattice, vocabulary: Vocabulary) -> np.ndarray:
-    return np.where(lattice.piece == vocabulary.unknown, lattice.n_bytes, 1)
+    return best[-1], count[-1]

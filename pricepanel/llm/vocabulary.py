@@ -84,9 +84,9 @@ class Vocabulary:
 
 
 def _zipf_scores(count: int) -> np.ndarray:
-    """Log probabilities in inverse proportion to rank, in quarters so that sums are exact."""
+    """Log probabilities in inverse proportion to rank."""
     ranks = np.arange(1, count + 1)
-    return np.round(-4 * (np.log(ranks) + math.log((1 / ranks).sum()))) / 4
+    return -np.log(ranks) - math.log((1 / ranks).sum())
 
 
 def _piece(message: bytes) -> tuple[str, float, int]:

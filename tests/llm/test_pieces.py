@@ -122,6 +122,14 @@ def test_empty_tables_repeated_rows_and_unsuitable_models(spark, vocabulary, loa
         load(unigram_model({"a": -1.0}, byte_fallback=False))
 
 
+def test_columns_with_clashing_names_pass_through(spark, vocabulary):
+    extra = dict.fromkeys(["_0", "_1", "result", "piece_ids"], F.lit("mine"))
+    docs, text = documents(spark, ["the"]).withColumns(extra), F.col("text")
+    ids = sampled_pieces(text, F.col("doc_id"), vocabulary, alpha=50)
+    (row,) = docs.select("*", ids, token_count(text, vocabulary)).collect()
+    assert row == (0, "the", *["mine"] * 4, [vocabulary.pieces[" the"]], 1)
+
+
 def test_texts_beyond_one_chunk_keep_their_rows(spark, vocabulary):
     repeats = F.lit([700_000, 1, 0, 1_200_000, 2])[F.col("id").cast("int")]
     docs = spark.range(5, numPartitions=1).select(F.repeat(F.lit(" the"), repeats).alias("text"))
