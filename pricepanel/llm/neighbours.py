@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, from one small-world graph per shard.
 
-Vectors are dealt to shards by the hash of their id, so shards stay even however many copies of one
-vector there are. The index is an ordinary table. Every block of queries visits every shard, and
-the shards' best candidates are merged per query.
+Vectors fall into cells around centroids. A cell that is too large for one shard is split by the
+hash of the ids, so shards stay bounded however many copies of one vector there are. The index is an
+ordinary table. A query visits the shards of its best cells, and their candidates are merged.
 """
 
 import math
@@ -10,12 +10,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.llm.hnsw import NO_NODE, Graph
+from pricepanel.llm.routing import Router, matrix_of, sample_by_id
+from pricepanel.llm.slices import shuffle_partitions
 from pricepanel.llm.text import scramble
-from pricepanel.sources.staging import stage_result
+from pricepanel.operators.lookups import join_lookup
+from pricepanel.operators.numbering import top_per_group
+from pricepanel.sources.staging import stage_result, staged_outcome
+
+_SHARD = ["cell", "part", "dims"]
+_CELL_FILL = 0.85
+_SAMPLE_PER_CELL = 256
+_TASKS_PER_PARTITION = 2
 
 
 @dataclass(frozen=True)
@@ -24,6 +33,10 @@ class Layout:
 
     A node has ``degree`` links per layer, and twice as many at the bottom. The widths are the
     numbers of candidates that a walk keeps; wider walks find more and take longer.
+
+    At most ``max_cells`` centroids are fitted, on at most ``sample_rows`` vectors. Queries visit as
+    many cells as hold the share ``routing_recall`` of the true neighbours of ``trial_queries`` of
+    them; at 1, every query visits every shard.
     """
 
     shard_rows: int = 16_384
@@ -31,6 +44,10 @@ class Layout:
     degree: int = 16
     build_width: int = 80
     search_width: int = 256
+    max_cells: int = 2048
+    sample_rows: int = 65_536
+    trial_queries: int = 256
+    routing_recall: float = 0.98
 
     def __post_init__(self):
         if not 2 <= self.degree <= self.build_width or min(self.shard_rows, self.block_rows) < 1:
@@ -45,21 +62,30 @@ def build_index(
 ) -> DataFrame:
     """Index every usable vector; the result can be written to Parquet and searched again later.
 
-    One row per node: ``shard``, ``dims``, ``node``, its ``vector``, the ascending ``ids`` of the
-    shard that have this vector, and its ``neighbours`` in all layers as one flat array.
+    One row per node: its shard (``cell``, ``part`` and ``dims``), ``node``, its ``vector``, the
+    ascending ``ids`` of the shard that have this vector, and its ``neighbours`` in all layers as
+    one flat array. One node of each cell also has the cell's ``centroid``.
 
     Rows without an id take no part, nor do vectors that are null, empty, zero or hold a null or
-    non-finite component. An id that is repeated keeps its smallest vector of each length.
+    non-finite component. An id that is repeated keeps its smallest vector of each length. Other
+    columns are ignored, and an empty table gives an empty index.
     """
-    rows = _usable(vectors, id_col, vector_col)
-    shards = _parts(vectors, layout.shard_rows)
-    dealt = rows.withColumn("shard", _part_of("id", shards)).repartitionById(shards, "shard")
-    schema = (
-        f"shard int, dims int, vector {rows.schema['vector'].dataType.simpleString()}, "
-        "node long, degree long, ids array<long>, neighbours array<int>"
-    )
-    built = dealt.groupBy("shard", "dims").applyInArrow(lambda rows: _link(rows, layout), schema)
-    return stage_result(built, "graphs")
+
+    def graphs() -> DataFrame:
+        rows = _usable(vectors, id_col, vector_col)
+        # Cells come out uneven, so they aim at less than a full shard.
+        cells = min(math.ceil(rows.count() / (_CELL_FILL * layout.shard_rows)), layout.max_cells)
+        sample = sample_by_id(rows, min(layout.sample_rows, _SAMPLE_PER_CELL * cells))
+        router = Router.fit(sample, cells)
+        placed = stage_result(rows.withColumn("cell", router.route(F.col("vector"), 1)[0]), "cells")
+        schema = (
+            f"cell int, part int, dims int, vector {rows.schema['vector'].dataType.simpleString()}, "
+            "node long, degree long, ids array<long>, neighbours array<int>, centroid array<double>"
+        )
+        shards = _spread(_split_cells(placed, "part", layout.shard_rows), _SHARD)
+        return shards.groupBy(_SHARD).applyInArrow(lambda rows: _link(rows, layout, router), schema)
+
+    return staged_outcome(vectors.sparkSession, "graphs", graphs)
 
 
 def nearest_neighbours(
@@ -79,53 +105,68 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    blocks = _parts(queries, layout.block_rows)
-    asked = _usable(queries, id_col, vector_col).withColumn("block", _part_of("id", blocks))
-    tile = "shard", "block", "dims"
-    found = (
-        _copy_to_all(index, "block", blocks)
-        .groupBy(*tile)
-        .cogroup(_copy_to_all(asked, "shard", shards).groupBy(*tile))
-        .applyInArrow(
-            lambda nodes, block: _search(nodes, block, k, layout.search_width, skip_own_id),
+    router = _router_of(index)
+
+    def best() -> DataFrame:
+        asked = _usable(queries, id_col, vector_col)
+        trial = sample_by_id(asked, layout.trial_queries)
+        visits = router.cells_needed(index, trial, k + 1, layout.routing_recall)
+        routed = asked.withColumn("cell", F.explode(router.route(F.col("vector"), visits)))
+        blocks = _split_cells(stage_result(routed, "visits"), "block", layout.block_rows)
+        visited = blocks.select("cell", "block").distinct()
+        tiles = stage_result(index.select(_SHARD).distinct().join(visited, "cell"), "tiles")
+        tile = [*_SHARD, "block"]
+        nodes = _spread(join_lookup(index, tiles, _SHARD, "inner"), tile)
+        sent = _spread(join_lookup(blocks, tiles, ["cell", "dims", "block"], "inner"), tile)
+        met = nodes.groupBy(tile).cogroup(sent.groupBy(tile))
+        found = met.applyInArrow(
+            lambda shard, block: _search(shard, block, k, layout.search_width, skip_own_id),
             "query_id long, vec_id long, score double",
         )
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        return ranked.select("query_id", "rank", "vec_id", "score")
+
+    return staged_outcome(index.sparkSession, "neighbours", best)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """``id``, ``dims`` and ``vector``, once per id and length; staged."""
     named = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     non_zero = F.exists("vector", lambda value: value != 0)
     usable = named.where(F.col("id").isNotNull() & finite & non_zero)
-    return usable.withColumn("dims", F.size("vector"))
+    by_id = usable.groupBy("id", F.size("vector").alias("dims"))
+    return stage_result(by_id.agg(F.min("vector").alias("vector")), "vectors")
 
 
-def _parts(rows: DataFrame, rows_per_part: int) -> int:
-    return max(1, math.ceil(rows.count() / rows_per_part))
+def _router_of(index: DataFrame) -> Router:
+    cells = index.select("cell", "centroid").dropna().distinct().toArrow().sort_by("cell")
+    return Router(matrix_of(cells["centroid"]), cells["cell"].to_numpy())
 
 
-def _part_of(key: str, parts: int) -> Column:
-    return F.pmod(F.xxhash64(key), parts).cast("int")
+def _split_cells(rows: DataFrame, name: str, rows_each: int) -> DataFrame:
+    """Deal each cell's rows, by the hash of their id, to numbered parts of about ``rows_each``."""
+    needed = rows.groupBy("cell").agg(F.ceil(F.count("*") / rows_each).alias(name))
+    part = F.pmod(F.xxhash64("id"), name).cast("int")
+    return join_lookup(rows, stage_result(needed, "parts"), ["cell"], "inner").withColumn(name, part)
 
 
-def _copy_to_all(rows: DataFrame, name: str, parts: int) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+def _spread(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """A graph takes far more time than its bytes suggest, so its tasks must not be merged."""
+    return rows.repartition(_TASKS_PER_PARTITION * shuffle_partitions(rows), *keys)
 
 
-def _link(rows: pa.Table, layout: Layout) -> pa.Table:
+def _link(rows: pa.Table, layout: Layout, router: Router) -> pa.Table:
     """Build one shard's graph. Equal vectors share a node, so copies cannot crowd out links."""
-    places, ids, vectors = _one_per_id(rows)
+    rows = rows.sort_by("id")
+    ids, vectors = rows["id"].to_numpy(), matrix_of(rows["vector"])
     _, first, kind = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
     shuffled = np.argsort(scramble(ids[first].view(np.uint64)))
     node_of = np.argsort(shuffled)[kind.ravel()]
     members = ids[np.argsort(node_of, kind="stable")]
     graph = Graph.build(vectors[first[shuffled]], layout.degree, layout.build_width)
 
-    nodes = np.arange(len(first))
+    nodes, centroid = np.arange(len(first)), router.centroid_of(rows["cell"][0].as_py())
     neighbours = [
         np.concatenate([layer[node] for layer in graph.layers if node < len(layer)], dtype=np.int32)
         for node in nodes
@@ -135,8 +176,9 @@ def _link(rows: pa.Table, layout: Layout) -> pa.Table:
         "degree": pa.array(np.full(len(nodes), layout.degree)),
         "ids": pa.ListArray.from_arrays(np.cumsum([0, *np.bincount(node_of)]), members),
         "neighbours": pa.array(neighbours, pa.list_(pa.int32())),
+        "centroid": pa.array([centroid, *[None] * (len(nodes) - 1)], pa.list_(pa.float64())),
     }
-    kept = rows.select(["shard", "dims", "vector"]).take(places[first[shuffled]])
+    kept = rows.select([*_SHARD, "vector"]).take(first[shuffled])
     return pa.table({**dict(zip(kept.column_names, kept.columns)), **columns})
 
 
@@ -145,11 +187,11 @@ def _search(nodes: pa.Table, block: pa.Table, k: int, width: int, skip_own_id: b
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if nodes.num_rows and block.num_rows:
         nodes = nodes.sort_by("node")
-        vectors = _matrix(nodes)
+        vectors = matrix_of(nodes["vector"])
         # One more than k is kept throughout, as one of them may be the query itself.
         members = [ids.values.to_numpy()[: k + 1] for ids in nodes["ids"]]
         smallest = np.array([ids[0] for ids in members])
-        _, query_ids, queries = _one_per_id(block)
+        query_ids, queries = block["id"].to_numpy(), matrix_of(block["vector"])
         visited = Graph.over(vectors, _layers(nodes)).search(queries, max(width, k + 1))
         for query_id, query, near in zip(query_ids, queries, visited):
             near = near[near != NO_NODE]
@@ -173,16 +215,3 @@ def _layers(nodes: pa.Table) -> list[np.ndarray]:
         layers.append(flat[firsts[:, None] + np.arange(start, stop)])
         start, stop = stop, stop + degree
     return layers
-
-
-def _one_per_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers, ids and vectors by ascending id, each id with its smallest vector."""
-    ids, vectors = rows["id"].to_numpy(), _matrix(rows)
-    order = np.lexsort((*vectors.T[::-1], ids))
-    places = order[np.unique(ids[order], return_index=True)[1]]
-    return places, ids[places], vectors[places]
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    flat = rows["vector"].combine_chunks().flatten().to_numpy()
-    return flat.astype(np.float64).reshape(rows.num_rows, -1)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricepanel.llm.neighbours import Layout, build_index, nearest_neighbours
+from pricepanel.llm.routing import Router
 from tests.llm.corpus import table
 
 SCHEMA = "vec_id bigint, embedding array<float>"
@@ -45,6 +46,26 @@ def test_recall_and_exact_scores_over_shards_and_blocks(spark, shape):
     assert hits >= 0.95 * len(found)
 
 
+def test_among_clusters_a_query_visits_few_of_many_shards(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    points = draw.normal(size=(60, 32))[draw.integers(60, size=6000)]
+    points = (points + 0.4 * draw.normal(size=points.shape)).astype(np.float32)
+    vectors, layout = table(spark, list(enumerate(points.tolist())), SCHEMA), Layout(shard_rows=150)
+    index, route, visits = build_index(vectors, layout), Router.route, []
+
+    def watched(router, vector, count):
+        visits.append(count)
+        return route(router, vector, count)
+
+    monkeypatch.setattr(Router, "route", watched)
+    found = nearest_neighbours(index, vectors.where("vec_id % 20 = 0"), 20, layout).collect()
+    assert visits[0] <= 4 and index.select("cell").distinct().count() >= 40
+    scores = points[::20] @ points.T
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    best = np.argsort(-scores)[:, :20]
+    assert sum(row.vec_id in best[row.query_id // 20] for row in found) >= 0.95 * best.size
+
+
 def test_odd_and_repeated_rows_ties_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [
