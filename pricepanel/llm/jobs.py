@@ -4,6 +4,8 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding), each as ``<table>.parquet``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,15 +61,17 @@ def sampled_encodings(spark: SparkSession, folder: str, model: str | None = None
     return encode_and_verify(read_table(spark, folder, "documents"), Vocabulary.load(model))
 
 
-def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per row: ``doc_id``, ``piece_ids``, ``n_pieces`` and whether decoding was ``lossless``.
+def encode_and_verify(
+    docs: DataFrame, vocabulary: Vocabulary, row_key: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Per row: its key, ``piece_ids``, ``n_pieces`` and whether decoding was ``lossless``.
 
-    A null text has null ids and 0 pieces. Other columns are ignored.
+    The key seeds the draw. A null text has null ids and 0 pieces. Other columns are ignored.
     """
-    result = verified_pieces(F.col("text"), F.col("doc_id"), vocabulary).alias("result")
+    result = verified_pieces(F.col("text"), F.struct(*row_key), vocabulary).alias("result")
     n_pieces = F.coalesce(F.array_size("result.piece_ids"), F.lit(0)).alias("n_pieces")
-    encoded = docs.select("doc_id", result)
-    return encoded.select("doc_id", "result.piece_ids", n_pieces, "result.lossless")
+    encoded = docs.select(*row_key, result)
+    return encoded.select(*row_key, "result.piece_ids", n_pieces, "result.lossless")
 
 
 def token_counts(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:

@@ -68,22 +68,37 @@ def mix_sources(
     Adds ``copy``, counted from 0, and ``shuffle_key``, by which the result is sorted across its
     partitions; columns of those names are replaced. Counts and order depend only on the seed, the
     id and the rate. Rows with the same id, or with none, share one draw and are each repeated.
-    Sources that ``rates`` lacks are left out. Texts pass through as they are, null or not.
+    Sources that ``rates`` lacks are left out. Texts pass through as they are, null or not, and an
+    empty table gives no rows.
     """
     rated, rate = look_up(docs, F.col(source_col), rates.select("source", "rate"))
     count = unused_name(rated, "copies")
     draw = uniform_hash(F.lit("copies"), F.lit(seed), id_col)
     counted = rated.withColumn(count, poisson_quantile(draw, F.col(rate)))
-    numbers = F.when(F.col(count) > 0, F.sequence(F.lit(0), F.col(count) - 1))
-    copies = counted.withColumn("copy", F.explode(numbers)).drop(rate, count)
+    keyed = _replicate(counted.drop(rate), count, seed, id_col)
 
     # The keys are uniform, so equal ranges balance the tasks without a sampling pass.
-    keyed = copies.withColumn("shuffle_key", uniform_hash(F.lit(seed), id_col, "copy"))
     partitions = shuffle_partitions(docs)
     ranged = keyed.repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))
     return ranged.sortWithinPartitions("shuffle_key")
 
 
+def restore_copies(mixed: DataFrame, seed: int = 0, id_col: str = "doc_id") -> DataFrame:
+    """Give a mix that was stored as plain documents its ``copy`` and ``shuffle_key`` again.
+
+    Equal rows are combined before the shuffle, so a text is moved once however often it was drawn.
+    """
+    count = unused_name(mixed, "copies")
+    counted = mixed.groupBy(*mixed.columns).agg(F.count("*").cast("int").alias(count))
+    return _replicate(counted, count, seed, id_col)
+
+
+def _replicate(docs: DataFrame, count: str, seed: int, id_col: str) -> DataFrame:
+    numbers = F.when(F.col(count) > 0, F.sequence(F.lit(0), F.col(count) - 1))
+    copies = docs.withColumn("copy", F.explode(numbers)).drop(count)
+    return copies.withColumn("shuffle_key", uniform_hash(F.lit(seed), id_col, "copy"))
+
+
 def poisson_quantile(probability: Column, mean: Column) -> Column:
     """The smallest count whose cumulative Poisson probability exceeds ``probability``.
 

@@ -3,13 +3,15 @@
 import zlib
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from pricepanel.jobs import equivalent_sql
 from pricepanel.llm import jobs
-from tests.llm.corpus import plan_of
-from tests.support import sample_tables
+from tests.llm.corpus import by_id, plan_of
+from tests.support import assert_same_rows, sample_tables
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +32,63 @@ def test_url_verdicts_equal_their_sql(standard_spark, folder):
     assert len({rule for *_, rule, _ in expected}) == 5
 
 
+@pytest.mark.parametrize(
+    ("job", "scale"), [(jobs.exact_duplicate_groups, "sf0.01"), (jobs.top_collocations, "sf0.1")]
+)
+def test_document_jobs_equal_their_sql(standard_spark, job, scale):
+    database = duckdb.connect()
+    database.register("documents", pq.read_table(f"{sample_tables(scale)}/documents.parquet"))
+    expected = pa.table(database.sql(equivalent_sql(job)))
+    assert_same_rows(job(standard_spark, sample_tables(scale)), expected)
+    assert expected.num_rows >= 1000
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "label", "folds", "remainder"),
+    [
+        (jobs.quality_scores, "labels", "quality", 3, 1),
+        (jobs.language_predictions, "documents", "lang", 5, 0),
+    ],
+)
+def test_held_out_labels_change_no_score(spark, tmp_path, job, table, label, folds, remainder):
+    small = sample_tables("sf0.001")
+    for name in ("documents", "labels"):
+        stored = pq.read_table(f"{small}/{name}.parquet")
+        rows = stored.to_pylist()
+        for row in rows:
+            if name == table and zlib.crc32(b"%d" % row["doc_id"]) % folds == remainder:
+                row[label] = "xx" if label == "lang" else 1 - row[label]
+        pq.write_table(pa.Table.from_pylist(rows, stored.schema), tmp_path / f"{name}.parquet")
+    assert_same_rows(job(spark, str(tmp_path)), job(spark, small))
+
+
+def test_neighbours_have_the_recall_of_brute_force(standard_spark, folder):
+    stored = pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id")
+    ids, points = stored["vec_id"].to_numpy(), np.stack(stored["embedding"].to_numpy())
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    best = dict(zip(ids, ids[np.argsort(-scores)[:, :20]]))
+    found = jobs.embedding_neighbours(standard_spark, folder).collect()
+    assert len(found) == 20 * np.count_nonzero(ids % 20 == 0)
+    assert sum(row.vec_id in best[row.query_id] for row in found) >= 0.95 * len(found)
+
+
+def test_the_other_jobs_answer_for_every_document(standard_spark, folder):
+    texts = column(folder, "documents", "text")
+    first = {text: doc_id for doc_id, text in sorted(texts.items(), reverse=True)}
+    copies = {n: first[text] for n, text in texts.items() if first[text] < n and len(text) > 400}
+    classes = by_id(jobs.near_duplicate_classes(standard_spark, folder), "class_id")
+    cut = by_id(jobs.texts_without_repeats(standard_spark, folder), "removed_chars")
+    counts = by_id(jobs.token_counts(standard_spark, folder), "n_tokens")
+    assert classes.keys() == cut.keys() == counts.keys() == texts.keys()
+    assert copies and all(classes[n] == classes[original] for n, original in copies.items())
+    assert all(cut[n] > 0.9 * len(texts[n]) for n in copies)
+    assert all(counts[n] >= len(text.split()) for n, text in texts.items())
+    assert by_id(jobs.source_mix(standard_spark, folder), "text").items() < texts.items()
+    variants = jobs.word_variants(standard_spark, folder).collect()
+    assert {row.root for row in variants} <= {row.word for row in variants} != set()
+
+
 def test_quality_is_learned_without_the_held_out_labels(standard_spark, folder):
     labels = column(folder, "labels", "quality")
     rows = jobs.quality_scores(standard_spark, folder).collect()

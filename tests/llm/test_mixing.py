@@ -1,11 +1,13 @@
 """Poisson replication: the inversion, the shares that it reaches, and its order."""
 
 import math
+import struct
 from collections import Counter
 from itertools import accumulate, count
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from pricepanel.llm.mixing import mix_sources, poisson_quantile, source_rates
 from tests.llm.corpus import by_id, plan_of, table
@@ -52,6 +54,17 @@ def test_the_mix_reaches_its_weights_with_poisson_counts(skewed):
     assert len({(row.doc_id, row["copy"]) for row in mixed}) == len(mixed)
 
 
+def test_every_document_has_the_copies_that_its_own_draw_gives(skewed):
+    rates = source_rates(skewed)
+    rate_of = by_id(rates, "rate", "source")
+    stream = xxh64_intdigest(struct.pack("<i", 7), xxh64_intdigest(b"copies", 42))
+    expected = []
+    for doc_id, source in sorted(by_id(skewed, "source").items()):
+        draw = (xxh64_intdigest(struct.pack("<q", doc_id), stream) >> 11) / 2**53
+        expected += [(doc_id, copy) for copy in range(plain_quantile(draw, rate_of[source]))]
+    assert sorted(mix_sources(skewed, rates, seed=7).select("doc_id", "copy").collect()) == expected
+
+
 def test_the_order_is_global_and_depends_only_on_the_seed(skewed):
     rates = source_rates(skewed)
     mixed = mix_sources(skewed, rates)

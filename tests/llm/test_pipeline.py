@@ -1,9 +1,12 @@
 """The corpus pipeline, stage by stage, on documents with one planted fault each."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from pricepanel.llm.jobs import read_table
 from pricepanel.llm.piece_codec import decoded_text
 from pricepanel.sources.staging import stage_result
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table
@@ -41,6 +44,36 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, vocabulary
     assert by_id(decoded, "text") == drawn
 
 
+def test_copies_are_segmented_anew_and_the_order_of_the_mix_can_be_restored(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, [prose(80, seed) for seed in range(60)], [])
+    mix = corpus_pipeline.mix_to_weights(spark, read_table(spark, folder, "documents"), folder)
+    corpus_pipeline.encode_pieces(spark, stage_result(mix, "mix"), folder).write.parquet(
+        f"{folder}/encoded.parquet"
+    )
+    written = read_table(spark, folder, "encoded").orderBy("shuffle_key").collect()
+    assert [row.doc_id for row in written] == [row.doc_id for row in mix.collect()]
+    assert len({tuple(row.piece_ids) for row in written}) == len(written) > len(by_id(mix, "text"))
+    again = corpus_pipeline.encode_pieces(spark, mix.repartition(3), folder)
+    assert again.orderBy("shuffle_key").collect() == written
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_copes_with_long_texts_repeated_ids_and_clashing_columns(
+    spark, tmp_path, name, stage
+):
+    texts = [*(prose(20_000, seed) for seed in range(4)), *ODD_TEXTS]
+    folder = write_corpus(spark, tmp_path, texts, [])
+    clashing = ["predicted", "class_id", "removed", "copy", "copies", "shuffle_key", "piece_ids"]
+    docs = read_table(spark, folder, "documents").withColumns(dict.fromkeys(clashing, F.lit("x")))
+    rows = stage(spark, docs.union(docs), folder).collect()
+    copies = Counter(row.doc_id for row in rows)
+    if name == "source_mixing":
+        assert copies and all(count % 2 == 0 for count in copies.values())
+    else:
+        assert copies == dict.fromkeys(range(len(texts)), 2)
+    assert all(r.lossless if name == "sentencepiece" else r.text == texts[r.doc_id] for r in rows)
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS * 3], ids=["empty", "odd"])
 def test_empty_and_odd_corpora_run_through(spark, tmp_path, texts):
     rows = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, [])).collect()
