@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from pricepanel.llm.jobs import encode_and_verify, read_table
-from pricepanel.llm.mixing import mix_sources, source_rates
+from pricepanel.llm.mixing import mix_sources, restore_copies, source_rates
 from pricepanel.llm.quality import classify_quality, fit_quality
 from pricepanel.llm.repeated_passages import remove_repeats
 from pricepanel.llm.vocabulary import Vocabulary
@@ -24,14 +24,21 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted on the folder's labels rejects; without labels, all stay."""
+    """Drop what a classifier fitted on the folder's labels rejects; without labels, all stay.
+
+    A null text is scored as an empty one. Repeated rows get one score, and stay or go together.
+    """
     model = fit_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return classify_quality(docs, model).where("predicted = 1").select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies keep the smallest id; blank texts are no copies."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), jaccard_join(docs))
+    """Of each group of exact and near copies keep the smallest id, with all its rows.
+
+    Null and blank texts are no copies of each other.
+    """
+    classes = jaccard_join(docs, count_links=False)
+    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), classes)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,13 +56,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch, weighing sources by the root of their size; copies keep their id."""
+    """Draw one shuffled epoch, weighing sources by the root of their size; copies keep their id.
+
+    A null text adds nothing to its source's size but is drawn like any other. Rows with the same
+    id share one draw, and each is repeated that often.
+    """
     return mix_sources(docs.select(DOCUMENT_COLUMNS), source_rates(docs)).select(DOCUMENT_COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row sampled piece ids, seeded by its ``doc_id``; a null text gets null."""
-    return encode_and_verify(docs, Vocabulary.load())
+    """Give each row sampled piece ids, drawn anew for each ``copy``; a null text gets null.
+
+    Sorting the result by ``shuffle_key`` gives the order of the mix.
+    """
+    copies = restore_copies(docs.select("doc_id", "text"))
+    return encode_and_verify(copies, Vocabulary.load(), ["doc_id", "copy", "shuffle_key"])
 
 
 STAGES = [
@@ -86,7 +101,7 @@ def main() -> None:
     parser.add_argument("--input", required=True, help="folder with the documents and labels")
     parser.add_argument("--output", required=True, help="new folder for the training mix")
     options = parser.parse_args()
-    run(build_session(), options.input).write.parquet(options.output)
+    run(build_session(), options.input).orderBy("shuffle_key").write.parquet(options.output)
 
 
 if __name__ == "__main__":
