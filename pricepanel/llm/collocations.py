@@ -2,7 +2,7 @@
 
 The candidates go into a double-array trie, which is broadcast. Each task starts a walk at every
 position of its texts, moves all of them on one word at a time, and counts the states that they
-reach. Only those counts are shuffled, one per task and state, so a hot phrase or language weighs
+reach. Only the tasks' vectors of counts are shuffled and summed, so a hot phrase or language weighs
 no more than any other.
 """
 
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.llm.count_vectors import PARTS, CountVector
 from pricepanel.llm.double_array import ROOT, DoubleArray
 from pricepanel.llm.phrase_candidates import candidate_phrases, hashed_texts
 from pricepanel.llm.phrase_words import PhraseWords, read_words
@@ -142,9 +143,9 @@ def _visits(texts: DataFrame, tries: DataFrame, shard: int) -> DataFrame:
     """Broadcast one trie, and stage how often each ``state`` is reached at the end of a word."""
     stored = tries.where((F.col("shard") == shard) & F.col("trie").isNotNull()).select("trie.*")
     names, *arrays = (column[0] for column in stored.toArrow().columns)
-    shipped = texts.sparkSession.sparkContext.broadcast(
-        (names.values, *(np.frombuffer(one.as_py(), np.int32) for one in arrays))
-    )
+    cells = [np.frombuffer(one.as_py(), np.int32) for one in arrays]
+    shipped = texts.sparkSession.sparkContext.broadcast((names.values, *cells))
+    vector = CountVector.of_length(len(cells[0]), np.int64, texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbols, base, check = shipped.value
@@ -152,12 +153,11 @@ def _visits(texts: DataFrame, tries: DataFrame, shard: int) -> DataFrame:
         for words in read_words(batches):
             totals += np.bincount(_walk(trie, symbols, words), minlength=len(totals))
         reached = np.flatnonzero(totals)
-        yield pa.record_batch({"state": reached, "a": totals[reached]})
+        yield vector.parts(reached, totals[reached])
 
-    summed = texts.mapInArrow(count, "state long, a long").groupBy("state").agg(F.sum("a"))
-    visits = stage_result(summed.toDF("state", "a"), "visits")
+    visits = stage_result(vector.summed(texts.mapInArrow(count, PARTS)), "visits")
     shipped.destroy()
-    return visits.select(F.lit(shard).cast("long"), "state", "a")
+    return visits.select(F.lit(shard).cast("long"), "place", "total")
 
 
 def _walk(trie: DoubleArray, symbols: pa.Array, words: PhraseWords) -> np.ndarray:

@@ -18,17 +18,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from pricepanel.llm.batches import in_chunks
+from pricepanel.llm.count_vectors import PARTS, CountVector, pack, unpack
 from pricepanel.llm.phrase_words import PhraseWords, read_words
 from pricepanel.llm.sieve import MAX_BITS, bitmap_of
-from pricepanel.llm.slices import shuffle_partitions
 from pricepanel.llm.text import GOLDEN, tally
 from pricepanel.sources.staging import stage_result
 
-_TOKEN = np.dtype(np.uint32)
 _CHUNK_BYTES = 4 << 20
-# One task adds up a page of at most this many bits' worth of buckets.
-_PAGE_BITS = 20
-_PAGES_PER_PARTITION = 4
 _SIEVE_BITS_PER_BUCKET = 32
 
 
@@ -67,7 +63,7 @@ def hashed_texts(texts: DataFrame) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in read_words(batches):
-            columns = [words.languages, np.diff(words.first), _pack(_tokens(words), words.first)]
+            columns = [words.languages, np.diff(words.first), pack(_tokens(words), words.first)]
             yield pa.record_batch(columns, ["lang", "n_words", "tokens"])
 
     hashed = texts.mapInArrow(encode, "lang string, n_words long, tokens binary")
@@ -98,48 +94,26 @@ def _tokens(words: PhraseWords) -> np.ndarray:
 
     def hashes(values: pa.Array) -> np.ndarray:
         encoded = values.cast(pa.binary()).tolist()
-        return np.fromiter(map(xxh32_intdigest, encoded), _TOKEN, len(values))
+        return np.fromiter(map(xxh32_intdigest, encoded), np.uint32, len(values))
 
     mixed = hashes(words.distinct)[words.word] + 3 * words.per_position(hashes(words.languages))
     return mixed << 1 | words.runs_on
 
 
-def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = pa.py_buffer((bounds * _TOKEN.itemsize).astype(np.int32))
-    data = pa.py_buffer(values.astype(_TOKEN))
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
-
-
-def _unpack(packed: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_pylist()), _TOKEN)
-
-
 def _frequent_buckets(hashed: DataFrame, sieves: _Sieves, min_count: int) -> DataFrame:
     """Each ``bucket`` that the next length's phrases fill to ``min_count``.
 
     A chunk of texts sends one count per bucket, so a hot phrase weighs no more than any other.
     """
-    spread = (_PAGES_PER_PARTITION * shuffle_partitions(hashed)).bit_length()
-    page_bits = min(max(sieves.bits - spread, 0), _PAGE_BITS)
+    vector = CountVector.of_length(1 << sieves.bits, np.uint32, hashed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "tokens", _CHUNK_BYTES):
-            *_, (_, reached) = sieves.passing(_unpack(chunk["tokens"]))
-            buckets, counts = tally(reached)
-            pages, sizes = tally(buckets >> page_bits)
-            bounds = np.concatenate([[0], np.cumsum(sizes)])
-            places = _pack(buckets & (1 << page_bits) - 1, bounds)
-            yield pa.record_batch({"page": pages, "places": places, "counts": _pack(counts, bounds)})
-
-    def add_up(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(1 << page_bits, np.int64)
-        for part in parts:
-            np.add.at(totals, _unpack(part["places"]), _unpack(part["counts"]).astype(np.int64))
-        buckets = (key[0].as_py() << page_bits) + np.flatnonzero(totals >= min_count)
-        yield pa.record_batch({"bucket": buckets})
-
-    parts = hashed.select("tokens").mapInArrow(count, "page long, places binary, counts binary")
-    return parts.groupBy("page").applyInArrow(add_up, "bucket long")
+            *_, (_, buckets) = sieves.passing(unpack(chunk["tokens"], np.uint32))
+            yield vector.parts(*tally(buckets))
+
+    frequent = vector.summed(hashed.select("tokens").mapInArrow(count, PARTS), min_count)
+    return frequent.select(F.col("place").alias("bucket"))
 
 
 def _spelled(texts: DataFrame, sieves: _Sieves) -> DataFrame:
