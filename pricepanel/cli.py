@@ -4,32 +4,39 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.jobs import JOBS
-from pricepanel.plans.shared.publishing import catalog_name, full_refresh
+from pricepanel.plans.shared.publishing import full_refresh
 from pricepanel.session import build_session
 from pricepanel.sources.inputs import Source
+from pricepanel.sources.loads import Delivery
 
 
 def run_job(
-    spark: SparkSession, name: str, source: Source, output: str, database: str | None = None
+    spark: SparkSession,
+    name: str,
+    source: Source,
+    output: str,
+    database: str | None = None,
+    delivery: Delivery = Delivery(),
 ) -> DataFrame:
     """Run a job; one that keeps no tables of its own has its result stored under its name.
 
-    With a ``database``, the stored results are also published there as views.
+    With a ``database``, the results are catalog tables there.
     """
     job = JOBS[name]
     accepted = inspect.signature(job).parameters
-    if "database" in accepted:
-        return job(spark, source, output, database=database)
-    if "output" not in accepted:
-        view = catalog_name(database, name) if database else None
-        return full_refresh(spark, output, name, lambda: job(spark, source), view=view)
-    if database:
-        raise ValueError(f"{name} keeps its own tables and publishes no views")
-    return job(spark, source, output)
+    options = {"delivery": delivery} if delivery != Delivery() else {}
+    if database and "output" in accepted:
+        options["database"] = database
+    if refused := sorted(options.keys() - accepted.keys()):
+        raise ValueError(f"{name} takes no {' and no '.join(refused)}")
+    if "output" in accepted:
+        return job(spark, source, output, **options)
+    return full_refresh(spark, output, name, lambda: job(spark, source), database)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -47,11 +54,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="folder that holds <table>.parquet")
     parser.add_argument("--output", required=True, help="folder for the job's tables")
     parser.add_argument("--database", help="catalog database in which to publish the results")
+    parser.add_argument("--delivery", type=int, help="number of the one load that the input holds")
+    parser.add_argument("--since", type=date.fromisoformat, help="first day of arrival to read")
     parser.add_argument("--show", type=int, default=10, help="rows to print (default: 10)")
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pricepanel").setLevel(logging.INFO)
-    result = run_job(build_session(), options.job, options.input, options.output, options.database)
+    delivery = Delivery(options.delivery, options.since)
+    result = run_job(
+        build_session(), options.job, options.input, options.output, options.database, delivery
+    )
     if options.show:
         result.show(options.show)

@@ -13,7 +13,15 @@ from pricepanel.plans.loads import (
     incremental_medians,
     revisions,
 )
-from pricepanel.plans.market import classes, panels, partner_items, series, sketches, summaries
+from pricepanel.plans.market import (
+    classes,
+    panels,
+    partner_items,
+    series,
+    sketches,
+    summaries,
+    survival,
+)
 from pricepanel.plans.models import (
     catalogue_models,
     item_matching,
@@ -33,8 +41,10 @@ from pricepanel.plans.reports import (
     history,
     impact,
     market_median,
+    mart,
     monthly_run,
     picks,
+    reconciliation,
     tracing,
 )
 from pricepanel.plans.tax import flags, prices
@@ -61,6 +71,8 @@ JOBS: dict[str, Job] = {
         market_median.trailing_market_median,
         monthly_run.monthly_reports_run,
         catalog.report_catalog_publish,
+        reconciliation.evolution_stage_reconciliation,
+        mart.price_mart_build,
         backtest.carried_price_backtest,
         picks.two_level_price_pick,
         picks.ranked_price_frequencies,
@@ -95,6 +107,7 @@ JOBS: dict[str, Job] = {
         series.running_price_extremes,
         series.latest_price_per_outlet,
         series.outlet_price_spells,
+        survival.price_survival_curves,
         sketches.approx_trailing_median,
         sketches.approx_outlet_reach,
         sketches.approx_dominant_prices,

@@ -3,7 +3,8 @@
 None of them forces a broadcast: lookups grow with the data, so Spark decides from their size.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,14 @@ def all_present(*columns: str) -> Column:
     return reduce(lambda left, right: left & right, (F.col(name).isNotNull() for name in columns))
 
 
+def one_of(column: str, values: Collection[int | date | None]) -> Column:
+    """Whether the column has one of the values, null included, as a filter that prunes folders."""
+    listed = sorted(value for value in values if value is not None)
+    spelled = ", ".join(f"DATE '{one}'" if isinstance(one, date) else str(one) for one in listed)
+    is_listed = F.expr(f"{column} IN ({spelled})") if listed else F.lit(False)
+    return is_listed | F.col(column).isNull() if None in values else is_listed
+
+
 def update_from(rows: DataFrame, patch: DataFrame, keys: Sequence[str], where: Column) -> DataFrame:
     """Overwrite rows that meet ``where`` and have a patch with all of the patch's other columns.
 

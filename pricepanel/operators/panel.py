@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.months import month_of, period_of
 from pricepanel.operators.lookups import join_lookup
+from pricepanel.sources.staging import stage_with_values
 
 Axis = Sequence[int | None]
 
 
+def stage_with_months(rows: DataFrame, name: str) -> tuple[DataFrame, Axis]:
+    """Stage ``rows``, and learn from that same write which ``period`` values they have."""
+    return stage_with_values(rows, name, F.col("period"))
+
+
 def distinct_months(rows: DataFrame, period: Column | str = "period") -> list[int | None]:
     """The month indexes found in a table, in order, with None first if any is null."""
     found = [month for (month,) in rows.select(period).distinct().collect()]

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricepanel.operators.ordering import sort_rows
 from pricepanel.sources.inputs import Source, scan_table
 from pricepanel.sources.staging import output_folder
-from pricepanel.sources.tables import StoredTable
+from pricepanel.sources.tables import SnapshotTable
 
 FOLDERS = ["year", "month"]
 FILE_ORDER = ["product_id", "observed_at", "outlet_id"]
@@ -16,13 +17,14 @@ def observation_archive_refresh(
 ) -> DataFrame:
     """Replace the archive with a sorted copy in monthly folders, and return its control totals.
 
-    Undated rows get a folder of their own. A large month is split over as many files as it needs.
+    Undated rows get a folder of their own. The files of a large month hold successive ranges of
+    products, so a search for one product opens few of them.
     """
     rows = scan_table(spark, source, "price_obs").withColumns(
         {"year": F.year("observed_at"), "month": F.month("observed_at")}
     )
-    archive = StoredTable(spark, f"{output_folder(spark, output)}/observation_archive", FOLDERS)
-    archive.replace(rows.hint("rebalance", *FOLDERS).sortWithinPartitions(*FOLDERS, *FILE_ORDER))
+    archive = SnapshotTable(spark, f"{output_folder(spark, output)}/observation_archive", FOLDERS)
+    archive.replace(sort_rows(rows, [*FOLDERS, *FILE_ORDER]))
     totals = [
         F.count("*").alias("row_count"),
         F.count_distinct("product_id").alias("product_count"),

@@ -20,19 +20,23 @@ from pricepanel.operators.running import Reach, Running, in_slices, row_position
 from pricepanel.plans.loads.incremental_medians import IncrementalMedians
 from pricepanel.plans.loads.revisions import RevisedPriceList
 from pricepanel.plans.reports.history import (
+    CATALOGUE_COLUMNS,
     HISTORY_INPUTS,
+    PRICE_COLUMNS,
     HistoryRules,
     describe_rows,
     filled_history,
     present_history,
+    unfilled_history,
 )
 from pricepanel.plans.shared.observations import PRODUCT_MONTH
 from pricepanel.plans.shared.tax import dated_flags, tax_keys
-from pricepanel.sources.blocks import Blocks
-from pricepanel.sources.inputs import Source, scan_tables
-from pricepanel.sources.loads import cut_into_loads, time_of_cut, yearly_cuts
+from pricepanel.sources.inputs import Source, scan_arrivals, scan_tables
+from pricepanel.sources.loads import Delivery, cut_into_loads, time_of_cut, yearly_cuts
+from pricepanel.sources.partitions import PartitionedTable
+from pricepanel.sources.schemas import SCHEMAS, TIME, ddl_of
 from pricepanel.sources.staging import output_folder, stage_result, temporary_staging
-from pricepanel.sources.tables import DELETED, KeyedTable, StoredTable
+from pricepanel.sources.tables import LoadLog
 
 # A new month shifts the report's running numbers in every row, so they are not stored. A row is
 # known by its product, its month and its position within that month.
@@ -53,39 +57,53 @@ _MEMORY = {
     "last": "struct<factory_price: double, retail_price: double, median_amount: double, "
     "taxable: int>",
 }
+_STORED_ROW = {
+    "month_row": "bigint",
+    **dict.fromkeys(["gtin", "product_id", "list_code"], "string"),
+    **{name: SCHEMAS["products"][name] for name in CATALOGUE_COLUMNS},
+    **dict.fromkeys(PRICE_COLUMNS, "double"),
+    **dict.fromkeys(["taxable", "year", "month"], "int"),
+    "condition_desc": "string",
+    _FINGERPRINT: "bigint",
+    "change": "string",
+    "changed_at": TIME,
+}
 
 
 class IncrementalHistory:
-    """The stored price history, its change feed, and the medians and price list behind them."""
+    """The stored price history, its change feed, and the medians and price list behind them.
+
+    A load publishes its changes, rewrites the months that they fall in, and last notes what is to
+    be remembered of each product. Changes without that note are those of a stopped load.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.market = IncrementalMedians(spark, output)
         self.price_list = RevisedPriceList(spark, output)
-        self.rows = KeyedTable(
-            spark, f"{output}/price_history_rows", ROW_KEY, blocks=Blocks(_PRODUCT)
-        )
-        self.feed = StoredTable(spark, f"{output}/price_history_changes", ["load"])
-        self.memory = KeyedTable(spark, f"{output}/price_history_products", _PRODUCT)
+        row, month = ddl_of(_STORED_ROW), period_from()
+        self.rows = PartitionedTable(spark, f"{output}/price_history_rows", row, derived=month)
+        self.feed = LoadLog(spark, f"{output}/price_history_changes", row)
+        remembered = f"product_id string, {ddl_of(_MEMORY)}, recomputed_rows bigint"
+        self.memory = LoadLog(spark, f"{output}/price_history_products", remembered)
 
-    def take_in(self, tables: Mapping[str, DataFrame], most_loads: int) -> None:
+    def take_in(self, tables: Mapping[str, DataFrame], most_loads: int, delivery: Delivery) -> None:
         """Apply all that is new: one load per latest year of arrival, the first with all before."""
         if most_loads < 1:
             raise ValueError("at least one load is needed")
-        self.market.finish_load(tables["outlets"])
-        self.price_list.take_in(tables["list_prices"])
+        self.market.catch_up(tables["outlets"])
         revisions = tables["list_price_revisions"]
         with temporary_staging(self.spark):
-            unseen = self.market.unseen(tables["price_obs"])
+            self.price_list.take_in(tables["list_prices"])
+            unseen = self.market.loaded.unseen(tables["price_obs"], delivery)
             issued = self.price_list.overriding(revisions).select("issued_at")
             cuts = yearly_cuts(unseen.select("received_at").union(issued), "received_at")
-            cuts = cuts[-most_loads:]
+            cuts = delivery.allowed(cuts[-most_loads:])
             for cut, observations in zip(cuts, cut_into_loads(unseen, "received_at", cuts)):
-                self.market.apply_load(observations, tables["outlets"])
+                self.market.apply_load(observations, tables["outlets"], delivery)
                 self.price_list.merge(revisions.where(F.col("issued_at") <= time_of_cut(cut)))
                 self._refresh(tables, cut)
             if not cuts:
-                self.market.start(unseen, tables["outlets"])
                 self._refresh(tables, None)
 
     def report(self) -> DataFrame:
@@ -101,42 +119,44 @@ class IncrementalHistory:
 
     def recomputed(self) -> DataFrame:
         """The products that the latest load worked on, each with its ``recomputed_rows``."""
-        return self.memory.last_written().select("product_id", "recomputed_rows")
+        latest = self.memory.read_load(self.memory.last)
+        return latest.select("product_id", "recomputed_rows").dropna()
 
     def _refresh(self, tables: Mapping[str, DataFrame], cut: int | None) -> None:
         """Bring the rows in line with the stored medians and price list and the given lookups."""
-        self._catch_up_with_feed()
-        load = (self.feed.mark or 0) + 1
+        if self.memory.last < self.feed.last:
+            self._apply(self.feed.last)
         tables = {**tables, "list_prices": self.price_list.entries()}
         medians, months = self.market.medians.read(), self.market.months()
         with temporary_staging(self.spark):
-            plan = self._plan(_input_hashes(tables, medians), tables["products"], months)
+            plan = self._plan(_input_hashes(tables, medians), months)
             due = plan.where("is_due").select("product_id", "after")
-            rows = filled_history(tables, medians, months, _RULES, only=due)
+            rows = filled_history(unfilled_history(tables, medians, months, _RULES, due), _RULES)
             rows = _carry_on(rows, plan.where("is_due AND after IS NOT NULL"))
-            products = stage_result(_remember(rows, plan).where("is_due"), "due_products")
+            products = stage_result(_remember(rows, plan), "products")
+
+            changes = self._changes(_report_rows(rows, products.where("is_due"), tables), due)
+            load = self.feed.add(changes.withColumn("changed_at", time_of_cut(cut)))
+            self._apply(load)
+            self.memory.add(products.where("inputs IS NOT NULL"), load)
 
-            stamp = {"changed_at": time_of_cut(cut), "load": F.lit(load).cast("long")}
-            changes = self._changes(_report_rows(rows, products, tables), due)
-            self.feed.append(changes.withColumns(stamp), load, gather=False)
-            self._catch_up_with_feed()
-            gone = F.col("inputs").isNull().alias(DELETED)
-            self.memory.upsert(products.select(*_PRODUCT, *_MEMORY, "recomputed_rows", gone), load)
+    def _apply(self, load: int) -> None:
+        """Merge one load's changes into the stored rows; doing so again changes nothing."""
+        changes = self.feed.read_load(load)
+        months = self.rows.partitions_of(changes)
+        self.rows.merge(changes.where("change != 'delete'"), changes.select(ROW_KEY), months)
 
-    def _plan(self, hashes: DataFrame, products: DataFrame, months: Axis) -> DataFrame:
+    def _plan(self, hashes: DataFrame, months: Axis) -> DataFrame:
         """Every product with its memory, whether it ``is_due``, and ``after`` which month.
 
         A product without a flag so far takes one from later rows or products. It is recomputed
         whole when it gets a new month, or when the search for that flag meets a changed product.
         """
-        if self.memory.reached(self.feed.mark):
-            memory = self.memory.read().select(*_PRODUCT, *_MEMORY)
+        if self.memory.last == self.feed.last:
+            memory = self.memory.read_load(self.memory.last).select(*_PRODUCT, *_MEMORY)
         else:
             blank = {name: F.lit(None).cast(kind) for name, kind in _MEMORY.items()}
-            memory = products.select(_PRODUCT).withColumns(blank)
-            if self.rows.exists:
-                stored = self.rows.read().select(_PRODUCT).withColumns(blank)
-                memory = memory.union(stored).distinct()
+            memory = self.rows.read().select(_PRODUCT).distinct().withColumns(blank)
 
         def up_to(month: Column) -> Column:
             axis = F.filter(axis_array(months), lambda one: F.coalesce(one <= month, F.lit(True)))
@@ -172,7 +192,7 @@ class IncrementalHistory:
         if not self.rows.exists:
             return wanted.withColumn("change", F.lit("insert"))
         key = F.struct(*ROW_KEY).alias("key")
-        old = self.rows.read(due, only_keys_of(due.where("after IS NULL"), _PRODUCT))
+        old = self.rows.read().transform(only_keys_of(due.where("after IS NULL"), _PRODUCT))
         old = old.select(key, F.col(_FINGERPRINT).alias("stored"))
         pairs = wanted.select("*", key).join(old, "key", "full")
         change = (
@@ -184,28 +204,29 @@ class IncrementalHistory:
         keys = {name: F.col("key")[name] for name in ROW_KEY}
         return differing.withColumns({**keys, "change": change}).drop("key", "stored")
 
-    def _catch_up_with_feed(self) -> None:
-        if self.feed.exists and not self.rows.reached(self.feed.mark):
-            latest = self.feed.last_written().drop("load")
-            changes = latest.withColumn(DELETED, F.col("change") == "delete")
-            self.rows.upsert(changes, self.feed.mark)
-
 
 def price_history_incremental_refresh(
-    spark: SparkSession, source: Source, output: str | None = None, most_loads: int = 2
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    most_loads: int = 2,
+    delivery: Delivery = Delivery(),
 ) -> DataFrame:
     """Keep the stored price history current from new observations and list price corrections.
 
-    Whatever the tables in ``output`` lack is taken in, however old its time stamp, and so are newly
-    published list prices and changed lookups. Loads follow the years of arrival; where these are
-    more than ``most_loads``, the oldest go together. Each load writes only the report rows that
-    differ, and adds them to the feed ``price_history_changes``.
+    ``delivery`` tells which observations are new to the tables in ``output``. They are taken in
+    however old their time stamps, and so are newly published list prices, changed lookups and
+    outlets that changed their segment. Loads follow the years of arrival; where these are more
+    than ``most_loads``, the oldest go together. Each load adds the report rows that differ to the
+    feed ``price_history_changes``, and rewrites only their months.
 
     The result is the price history over the corrected list, plus each row's last ``change`` and
     ``changed_at``, the latest arrival of that load, or null if it brought only changed lookups.
     """
+    tables = scan_tables(spark, source, *HISTORY_INPUTS, "list_price_revisions")
+    tables["price_obs"] = scan_arrivals(spark, source, "price_obs", delivery.since)
     history = IncrementalHistory(spark, output_folder(spark, output))
-    history.take_in(scan_tables(spark, source, *HISTORY_INPUTS, "list_price_revisions"), most_loads)
+    history.take_in(tables, most_loads, delivery)
     return history.report()
 
 
@@ -248,8 +269,9 @@ def _remember(rows: DataFrame, plan: DataFrame) -> DataFrame:
         F.max_by(F.struct(*_CARRIED), "product_row").alias("new_last"),
     )
     first_stop = F.when(F.col("after").isNull(), F.col("new_stop")).otherwise(F.col("first_stop"))
-    products = plan.join(fresh, _PRODUCT, "left").fillna(0, ["recomputed_rows"])
-    products = products.withColumns({"first_stop": first_stop, "last": F.col("new_last")})
+    last = F.when(F.col("is_due"), F.col("new_last")).otherwise(F.col("last"))
+    products = plan.join(fresh, _PRODUCT, "left")
+    products = products.withColumns({"first_stop": first_stop, "last": last})
     next_stop = Running("nearest", F.col("first_stop"), Reach.AFTER)
     return in_slices(products, [], _PRODUCT, {"next_stop": next_stop})
 

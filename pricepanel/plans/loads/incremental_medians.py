@@ -6,88 +6,101 @@ from pyspark.sql import functions as F
 from pricepanel.functions.months import year_and_month
 from pricepanel.operators.frequencies import FREQUENCY, value_frequencies
 from pricepanel.operators.lookups import all_present, only_keys_of
-from pricepanel.operators.panel import distinct_months, spread_to_later_months
+from pricepanel.operators.panel import Axis, spread_to_later_months
 from pricepanel.operators.quantiles import trailing_quantiles
-from pricepanel.plans.reports.market_median import LOOKBACK_MONTHS, market_counts
+from pricepanel.plans.reports.market_median import LOOKBACK_MONTHS, market_amounts
 from pricepanel.plans.shared.observations import PRODUCT_MONTH
-from pricepanel.sources.blocks import Blocks
-from pricepanel.sources.inputs import Source, scan_table
-from pricepanel.sources.loads import cut_into_loads, unseen_rows, yearly_cuts
+from pricepanel.plans.shared.outlets import market_outlets
+from pricepanel.sources.inputs import Source, scan_arrivals, scan_table
+from pricepanel.sources.loads import ArrivalLog, Delivery, cut_into_loads, yearly_cuts
+from pricepanel.sources.partitions import PartitionedTable
+from pricepanel.sources.schemas import MONEY, TIME
 from pricepanel.sources.staging import output_folder, stage_result, temporary_staging
-from pricepanel.sources.tables import KeyedTable, StoredTable
+from pricepanel.sources.tables import SnapshotTable
 
 # December looks back to January; no window is longer.
 _LONGEST_WINDOW = 11
+_CELL = f"product_id string, period bigint, last_received_at {TIME}"
+_COUNTS = f"{_CELL}, amount {MONEY}, {FREQUENCY} bigint, load bigint"
+_MEDIANS = f"{_CELL}, price_count bigint, median_amount double"
 
 
 class IncrementalMedians:
-    """Three stored tables: the loads taken in, their price counts, and the medians.
+    """The stored medians, and the loads, price counts and market outlets behind them.
 
-    Loads are numbered, and each table records the last one that it holds. Medians cannot be updated
-    from medians, so the counts are kept, by month and product. The loaded rows themselves are read
-    again only to tell which rows of a source are new.
+    Medians cannot be updated from medians, so each load adds its counts, by month. It then rewrites
+    only the months of the medians that it affects. The loaded rows themselves are counted again
+    only for the products of an outlet that has joined or left the market.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        by_product = Blocks(["product_id"], monthly=True)
-        self.loaded = StoredTable(spark, f"{output}/loaded_observations", ["arrival_year"])
-        self.counts = StoredTable(spark, f"{output}/market_price_counts", blocks=by_product)
-        self.medians = KeyedTable(spark, f"{output}/trailing_medians", PRODUCT_MONTH)
-
-    def unseen(self, observations: DataFrame) -> DataFrame:
-        """The observations that no load has brought yet."""
-        if not self.loaded.exists:
-            return observations
-        years = observations.select(F.year("received_at")).distinct().collect()
-        loaded = self.loaded.read().where(F.col("arrival_year").isin([year for (year,) in years]))
-        return unseen_rows(observations, loaded, "received_at")
-
-    def apply_load(self, unseen: DataFrame, outlets: DataFrame) -> None:
-        """Take in new observations as the next load."""
-        self.finish_load(outlets)
-        dated = unseen.withColumn("arrival_year", F.year("received_at"))
-        self.loaded.append(dated, (self.loaded.mark or 0) + 1, gather=False)
-        self.finish_load(outlets)
-
-    def start(self, observations: DataFrame, outlets: DataFrame) -> None:
-        """Create the tables, empty, if no load has done so."""
-        if not self.loaded.exists:
-            self.apply_load(observations.limit(0), outlets)
-
-    def finish_load(self, outlets: DataFrame) -> None:
-        """Bring counts and medians up to the latest recorded load, if they are behind it."""
-        load = self.loaded.mark
-        if load is None or self.medians.reached(load):
-            return
-        last_received = F.max("received_at").alias("last_received_at")
-        self.counts.append(market_counts(self.loaded.last_written(), outlets, last_received), load)
-        with temporary_staging(outlets.sparkSession):
-            self.medians.upsert(self._compute(self._due()), load)
-
-    def months(self) -> list[int | None]:
+        self.spark = spark
+        self.loaded = ArrivalLog(spark, f"{output}/loaded_observations", "price_obs")
+        self.counts = PartitionedTable(spark, f"{output}/market_price_counts", _COUNTS)
+        self.medians = PartitionedTable(spark, f"{output}/trailing_medians", _MEDIANS)
+        members = "outlet_id string, in_market boolean, to_recount boolean"
+        self.market = SnapshotTable(spark, f"{output}/market_outlets", schema=members)
+
+    def catch_up(self, outlets: DataFrame) -> None:
+        """Follow changes of the outlets' segments, and finish a load that was stopped."""
+        self._follow_outlets(outlets)
+        for load in self.loaded.open_loads():
+            self._finish(load, outlets)
+
+    def apply_load(self, unseen: DataFrame, outlets: DataFrame, delivery: Delivery) -> None:
+        """Take in new observations as the next load, after ``catch_up`` with the same outlets."""
+        self._finish(self.loaded.add(unseen, delivery), outlets)
+
+    def months(self) -> Axis:
         """The months of all observations taken in so far."""
-        return distinct_months(self.counts.read())
-
-    def _due(self) -> DataFrame:
-        """The product-months that are seen for the first time, or whose window has grown."""
-        new = self.counts.last_written().where(all_present(*PRODUCT_MONTH))
-        stored = self.counts.read(near=_shifted(new, 0, _LONGEST_WINDOW))
-        # The stored counts include the new ones, so these cancel where there were none before.
-        signed = [
-            rows.select(*PRODUCT_MONTH, F.lit(sign).alias("sign"))
-            for rows, sign in ((stored, 1), (new, -1))
-        ]
-        first_seen = (F.sum("sign") == 0).alias("first_seen")
-        seen = signed[0].union(signed[1]).groupBy(PRODUCT_MONTH).agg(first_seen)
+        return self.counts.partitions()
+
+    def _finish(self, load: int, outlets: DataFrame) -> None:
+        """Every step may be repeated; closing the load records that all of them are done."""
+        rows = self.loaded.rows.read_load(load).withColumn("load", F.lit(load))
+        with temporary_staging(self.spark):
+            new, months = self.counts.append_missing(_count(rows, outlets), F.col("load") == load)
+            self._revise(self._due(new.where(all_present(*PRODUCT_MONTH)), months, load))
+        self.loaded.close(load)
+
+    def _follow_outlets(self, outlets: DataFrame) -> None:
+        """The outlets that changed sides stay marked until their products are counted again."""
+        members = market_outlets(outlets).select("outlet_id", F.lit(True).alias("in_market"))
+        settled = members.withColumn("to_recount", F.lit(False))
+        if not self.loaded.rows.last:
+            self.market.replace(settled)
+            return
+        before = self.market.read().toDF("outlet_id", "was_in_market", "was_marked")
+        both = members.join(before, "outlet_id", "full").fillna(False)
+        changed = F.col("was_marked") | (F.col("in_market") != F.col("was_in_market"))
+        marked = both.select("outlet_id", "in_market", changed.alias("to_recount"))
+        if marked.where("to_recount").isEmpty():
+            return
+        self.market.replace(marked)
+        with temporary_staging(self.spark):
+            rows, movers = self.loaded.rows.read(), self.market.read().where("to_recount")
+            theirs = rows.transform(only_keys_of(movers, ["outlet_id"]))
+            products = stage_result(theirs.select("product_id").distinct(), "recounted")
+            recount = _count(rows.transform(only_keys_of(products, ["product_id"])), outlets)
+            counts, _ = self.counts.upsert(recount, PRODUCT_MONTH)
+            self._revise(counts.select(PRODUCT_MONTH).dropna().distinct())
+        self.market.replace(settled)
+
+    def _due(self, new: DataFrame, months: Axis, load: int) -> DataFrame:
+        """The product-months that a load is the first to see, or whose window it adds to."""
+        stored = self.counts.current(_shifted(months, 0, _LONGEST_WINDOW))
+        of_products = stored.transform(only_keys_of(new, ["product_id"]))
+        seen = of_products.groupBy(PRODUCT_MONTH).agg((F.min("load") == load).alias("first_seen"))
         new_prices = new.where(F.col(FREQUENCY) > 0).select(PRODUCT_MONTH).distinct()
         grown = spread_to_later_months(new_prices, LOOKBACK_MONTHS, year_to_date=True)
         grown = grown.distinct().withColumn("grown", F.lit(True))
         due = seen.join(grown, PRODUCT_MONTH, "left").where("first_seen OR grown")
-        return stage_result(due.select(PRODUCT_MONTH), "due_medians")
+        return due.select(PRODUCT_MONTH)
 
-    def _compute(self, due: DataFrame) -> DataFrame:
-        """The medians of these product-months, from only the blocks that their windows cover."""
-        earlier = self.counts.read(near=_shifted(due, -_LONGEST_WINDOW, -1))
+    def _revise(self, due: DataFrame) -> None:
+        """Replace the medians of these product-months, from only the months in their windows."""
+        due, months = self.medians.locate(due)
+        earlier = self.counts.current(_shifted(months, -_LONGEST_WINDOW, -1))
         prices = earlier.where(F.col(FREQUENCY) > 0).transform(only_keys_of(due, ["product_id"]))
         last_received = [F.max("last_received_at").alias("last_received_at")]
         medians = trailing_quantiles(
@@ -99,39 +112,38 @@ class IncrementalMedians:
             year_to_date=True,
             size="price_count",
             also=last_received,
-            only=distinct_months(due),
+            only=months,
         )
-        return medians.join(due, PRODUCT_MONTH, "left_semi")
+        self.medians.merge(medians.join(due, PRODUCT_MONTH, "left_semi"), due, months)
 
 
 def trailing_median_incremental_refresh(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, delivery: Delivery = Delivery()
 ) -> DataFrame:
     """Keep the table of trailing market medians current, one load per year of arrival.
 
-    Each load rewrites only the medians that it affects, late observations included. Rows that
-    the tables in ``output`` already hold are skipped and all others are taken in, so later runs may
-    be given the whole history or only its new part. An outlet counts by its segment at that time.
+    Each load revises only the medians that it affects, late observations included, and the result
+    equals a rebuild with today's outlets. ``delivery`` tells which rows of the source are new to
+    the tables in ``output``; a numbered one is a single load.
     """
-    observations = scan_table(spark, source, "price_obs")
+    observations = scan_arrivals(spark, source, "price_obs", delivery.since)
     outlets = scan_table(spark, source, "outlets")
     state = IncrementalMedians(spark, output_folder(spark, output))
-    state.finish_load(outlets)
+    state.catch_up(outlets)
     with temporary_staging(spark):
-        unseen = state.unseen(observations)
-        for load in cut_into_loads(unseen, "received_at", yearly_cuts(unseen, "received_at")):
-            state.apply_load(load, outlets)
-    state.start(observations, outlets)
-    return state.medians.read().select(
-        "product_id",
-        *year_and_month(),
-        "price_count",
-        F.col("median_amount").cast("double"),
-        "last_received_at",
-    )
-
-
-def _shifted(rows: DataFrame, first: int, last: int) -> DataFrame:
-    """Each product in the months from ``first`` to ``last`` after one of its rows."""
-    months = F.sequence(F.col("period") + first, F.col("period") + last)
-    return rows.select(PRODUCT_MONTH).distinct().withColumn("period", F.explode(months))
+        unseen = state.loaded.unseen(observations, delivery)
+        cuts = delivery.allowed(yearly_cuts(unseen, "received_at"))
+        for load in cut_into_loads(unseen, "received_at", cuts):
+            state.apply_load(load, outlets, delivery)
+    figures = ["price_count", "median_amount", "last_received_at"]
+    return state.medians.read().select("product_id", *year_and_month(), *figures)
+
+
+def _count(rows: DataFrame, outlets: DataFrame) -> DataFrame:
+    cell, last_received = [*PRODUCT_MONTH, "load"], F.max("received_at").alias("last_received_at")
+    return value_frequencies(market_amounts(rows, outlets), cell, "amount", also=[last_received])
+
+
+def _shifted(months: Axis, first: int, last: int) -> set[int]:
+    """The months from ``first`` to ``last`` after one of the given ones."""
+    return {month + by for month in months if month is not None for by in range(first, last + 1)}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricepanel.functions.months import period_from
 from pricepanel.functions.pricing import is_blank
 from pricepanel.operators.lookups import all_present, update_from
 from pricepanel.plans.shared.price_list import (
@@ -13,9 +14,12 @@ from pricepanel.plans.shared.price_list import (
     winning_revisions,
 )
 from pricepanel.sources.inputs import Source, scan_table
-from pricepanel.sources.schemas import TIME
-from pricepanel.sources.staging import output_folder
-from pricepanel.sources.tables import KeyedTable, StoredTable
+from pricepanel.sources.partitions import PartitionedTable
+from pricepanel.sources.schemas import MONEY, schema_ddl
+from pricepanel.sources.staging import output_folder, temporary_staging
+
+# The repaired list keeps each price as it was published too, under these names.
+_AS_PUBLISHED = {name: f"published_{name}" for name in PACK_PRICES}
 
 
 class RevisedPriceList:
@@ -26,26 +30,24 @@ class RevisedPriceList:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = KeyedTable(spark, f"{output}/revised_list_prices", LIST_KEY)
+        path, schema = f"{output}/revised_list_prices", schema_ddl("list_price_revisions")
+        self.table = PartitionedTable(spark, path, schema, "year")
 
     def take_in(self, list_prices: DataFrame) -> None:
         """Store the published entries that are new or changed, unless a revision overrides them."""
         entries = highest_prices(list_prices.where(all_present(*LIST_KEY)), LIST_KEY)
-        if self.table.exists:
-            prices = F.struct(*PACK_PRICES)
-            held = self.table.read().select(*LIST_KEY, "revision_id", prices.alias("held"))
-            differs = F.col("revision_id").isNull() & ~prices.eqNullSafe(F.col("held"))
-            entries = entries.join(held, LIST_KEY, "left").where(differs).select(entries.columns)
-        unrevised = {
-            "revision_id": F.lit(None).cast("long"),
-            "issued_at": F.lit(None).cast(TIME),
-            "withdrawn": F.lit(False),
-        }
-        self.table.upsert(entries.withColumns(unrevised))
+        entries = entries.withColumn("withdrawn", F.lit(False))
+        if not self.table.exists:
+            self.table.create(entries)
+            return
+        prices = F.struct(*PACK_PRICES)
+        held = self.table.current().select(*LIST_KEY, "revision_id", prices.alias("held"))
+        differs = F.col("revision_id").isNull() & ~prices.eqNullSafe(F.col("held"))
+        self.table.upsert(entries.join(held, LIST_KEY, "left").where(differs), LIST_KEY)
 
     def overriding(self, revisions: DataFrame) -> DataFrame:
         """Per entry, the latest of the revisions, if it is newer than what the entry holds."""
-        stored = self.table.read().where(all_present("revision_id"))
+        stored = self.table.current().where(all_present("revision_id"))
         held = stored.select(*LIST_KEY, revision_order().alias("held"))
         compared = winning_revisions(revisions).join(held, LIST_KEY, "left")
         newer = F.col("held").isNull() | (revision_order() > F.col("held"))
@@ -53,7 +55,7 @@ class RevisedPriceList:
 
     def merge(self, revisions: DataFrame) -> None:
         """Write those revisions that are newer than what their entries hold."""
-        self.table.upsert(self.overriding(revisions))
+        self.table.upsert(self.overriding(revisions), LIST_KEY)
 
     def entries(self) -> DataFrame:
         """The entries that are not withdrawn."""
@@ -70,8 +72,9 @@ def list_price_upsert(spark: SparkSession, source: Source, output: str | None =
     list_prices = scan_table(spark, source, "list_prices")
     revisions = scan_table(spark, source, "list_price_revisions")
     price_list = RevisedPriceList(spark, output_folder(spark, output))
-    price_list.take_in(list_prices)
-    price_list.merge(revisions)
+    with temporary_staging(spark):
+        price_list.take_in(list_prices)
+        price_list.merge(revisions)
     return price_list.entries()
 
 
@@ -81,15 +84,30 @@ def list_price_update_from(
     """Repair blank prices in the stored list from the latest correction; leave all other rows.
 
     A correction helps only if it is not withdrawn and has a positive factory price. Repaired rows
-    are marked ``updated``, and are no longer blank when the job runs again.
+    are marked ``updated``. The table has a folder per month. A run first takes in the months whose
+    published rows have changed, then rewrites those in which a repair alters a row; the files of
+    all other months stay as they are.
     """
     list_prices = scan_table(spark, source, "list_prices")
     latest = winning_revisions(scan_table(spark, source, "list_price_revisions"))
     patch = latest.where("NOT withdrawn AND factory_price > 0").select(
         *LIST_KEY, *PACK_PRICES, F.lit(True).alias("updated")
     )
-    table = StoredTable(spark, f"{output_folder(spark, output)}/repaired_list_prices")
-    if not table.exists:
-        table.create(list_prices.withColumn("updated", F.lit(False)))
-    table.replace(update_from(table.read(), patch, LIST_KEY, where=is_blank("factory_price")))
-    return table.read()
+    copies = {kept: F.col(name) for name, kept in _AS_PUBLISHED.items()}
+    restored = {name: F.col(kept) for name, kept in _AS_PUBLISHED.items()}
+
+    def repair(rows: DataFrame) -> DataFrame:
+        published = rows.withColumns({**restored, "updated": F.lit(False)})
+        return update_from(published, patch, LIST_KEY, where=is_blank("factory_price"))
+
+    table = repaired_price_list(spark, output_folder(spark, output))
+    table.mirror(list_prices.withColumns({**copies, "updated": F.lit(False)}), [*LIST_KEY, *copies])
+    table.update(repair)
+    return table.read().drop(*copies)
+
+
+def repaired_price_list(spark: SparkSession, output: str) -> PartitionedTable:
+    """The table of ``list_price_update_from``; rows without a real month share one folder."""
+    published = ", ".join(f"{name} {MONEY}" for name in _AS_PUBLISHED.values())
+    schema = f"{schema_ddl('list_prices')}, updated boolean, {published}"
+    return PartitionedTable(spark, f"{output}/repaired_list_prices", schema, derived=period_from())

@@ -23,7 +23,7 @@ from pricepanel.plans.shared.observations import (
     priced_at_outlets,
 )
 from pricepanel.sources.inputs import Source, scan_table
-from pricepanel.sources.staging import stage_result
+from pricepanel.sources.staging import stage_result, staged_outcome
 
 
 def observation_numbering(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,9 +38,7 @@ def observation_numbering(spark: SparkSession, source: Source) -> DataFrame:
     rows = scan_table(spark, source, "price_obs").withColumns(
         {code: F.coalesce(F.concat(F.lit("="), code), F.lit("")) for code in ITEM}
     )
-    series = series_offsets(rows.groupBy(ITEM).count(), ITEM)
-    products = series.groupBy("product_id").agg(F.min("rows_before").alias("before_product"))
-    offsets = stage_result(join_lookup(series, products, ["product_id"]), "series_offsets")
+    offsets = staged_outcome(spark, "series_offsets", lambda: _offsets(rows))
 
     def number(part: DataFrame, scan: Scan) -> DataFrame:
         return scan(part, ITEM, order, {"series_row": row_position()}, Ties.MANY)
@@ -57,6 +55,13 @@ def observation_numbering(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _offsets(rows: DataFrame) -> DataFrame:
+    """Per product and outlet, the rows before it and the rows before its product."""
+    series = series_offsets(rows.groupBy(ITEM).count(), ITEM)
+    products = series.groupBy("product_id").agg(F.min("rows_before").alias("before_product"))
+    return join_lookup(series, products, ["product_id"])
+
+
 def running_price_extremes(spark: SparkSession, source: Source) -> DataFrame:
     """Track an outlet's highest price so far and lowest still to come, and mark new highs.
 

@@ -14,8 +14,9 @@ from pricepanel.plans.shared.observations import (
     priced,
 )
 from pricepanel.sources.inputs import Source, scan_table, scan_tables
+from pricepanel.sources.schemas import schema_ddl
 from pricepanel.sources.staging import output_folder, stage_result
-from pricepanel.sources.tables import StoredTable
+from pricepanel.sources.tables import SnapshotTable
 
 MIN_GROUP_ROWS = 5
 MIN_PACK_UNITS = 5
@@ -24,10 +25,11 @@ OUTLIER_FACTOR = 3
 
 
 class ScreenedObservations:
-    """The clean table and the quarantine: two folders written in one pass and one commit."""
+    """The clean table and the quarantine: two folders written in one pass, and published as one."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self._table = StoredTable(spark, f"{output}/screened_observations", ["verdict"])
+        schema = f"{schema_ddl('price_obs')}, reason string, verdict string"
+        self._table = SnapshotTable(spark, f"{output}/screened_observations", ["verdict"], schema)
 
     def replace(self, judged: DataFrame, expected_rows: int) -> None:
         """Replace both tables, unless their rows fail to add up to ``expected_rows``."""

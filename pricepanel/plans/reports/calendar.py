@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions import dates
+from pricepanel.operators.ordering import sort_rows
 from pricepanel.operators.spines import date_spine
+from pricepanel.sources.catalog import CatalogTable
 from pricepanel.sources.inputs import Source, scan_table
 from pricepanel.sources.staging import stage_result
 
@@ -60,6 +62,13 @@ def calendar_dimension(
     return days.withColumns(attributes).select(CALENDAR_COLUMNS)
 
 
+def calendar_table(spark: SparkSession, folder: str, database: str | None) -> CatalogTable:
+    """The catalog table ``calendar_dimension``; it is made, in date order, only if missing."""
+    table = CatalogTable(spark, "calendar_dimension", folder, database)
+    table.create_if_missing(sort_rows(calendar_dimension(spark), ["date"]))
+    return table
+
+
 def calendar_for_observed_years(spark: SparkSession, source: Source) -> DataFrame:
     """A Spanish date dimension over the observed years, whose daily counts show outages."""
     dated = scan_table(spark, source, "price_obs").where(F.col("observed_at").isNotNull())

@@ -18,7 +18,7 @@ from pricepanel.plans.shared.outlets import (
     at_market_outlets,
     competitor_groups,
 )
-from pricepanel.plans.shared.tax import dated_flags, tax_keys, with_filed_flags
+from pricepanel.plans.shared.tax import FiledFlags, dated_flags, tax_keys
 from pricepanel.sources.inputs import Source, scan_table, scan_tables
 
 
@@ -46,7 +46,8 @@ def reported_tax_flags(spark: SparkSession, source: Source) -> DataFrame:
     keys, flags = tax_keys(tables["products"]), dated_flags(tables["tax_flags"])
     filed = flags.select("tax_key", "period").distinct()
     flagged = join_lookup(keys, filed, ["tax_key"], "inner").select(PRODUCT_MONTH).distinct()
-    return with_filed_flags(flagged, **tables).select("product_id", *year_and_month(), "taxable")
+    looked_up = FiledFlags.of(**tables).attach(flagged)
+    return looked_up.select("product_id", *year_and_month(), "taxable")
 
 
 def price_history_unfilled(spark: SparkSession, source: Source) -> DataFrame:
@@ -85,9 +86,8 @@ def price_evolution_staleness(spark: SparkSession, source: Source) -> DataFrame:
     The report carries a price forward without limit; ``oldest_months`` is the age of the oldest.
     Borrowed rows got their price from the rows of another family with the same subfamily label.
     """
-    tables = scan_tables(spark, source, *evolution.EVOLUTION_INPUTS)
-    rules = evolution.EvolutionRules()
-    rows = evolution.fill_evolution(evolution.unfilled_evolution(tables, rules), rules)
+    steps = evolution.Evolution(scan_tables(spark, source, *evolution.EVOLUTION_INPUTS))
+    rows = steps.filled(steps.unfilled())
     own = F.col("pick_family").eqNullSafe(F.col("family"))
     priced = F.col("amount").isNotNull()
     age = F.when(priced & own, F.col("period") - F.col("pick_period"))

@@ -4,8 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricepanel.sources.catalog import CatalogTable, catalog_folder
 from pricepanel.sources.staging import output_folder, temporary_staging
-from pricepanel.sources.tables import StoredTable
+from pricepanel.sources.tables import SnapshotTable
 
 
 def full_refresh(
@@ -13,23 +14,18 @@ def full_refresh(
     output: str | None,
     name: str,
     build: Callable[[], DataFrame],
-    mark: int | None = None,
-    view: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Replace all rows of table ``name`` in folder ``output`` and return the written rows.
 
-    Readers see the old rows until the new ones are complete. If the table has already reached
-    ``mark``, nothing is built. ``view`` is a catalog name that is to show the rows.
+    Readers see the old rows until the new ones are complete. With a ``database``, it is a catalog
+    table there.
     """
-    table = StoredTable(spark, f"{output_folder(spark, output)}/{name}")
-    if not table.reached(mark):
-        with temporary_staging(spark):
-            table.replace(build(), mark)
-    if view:
-        table.create_view(view)
+    with temporary_staging(spark):
+        if database:
+            table = CatalogTable(spark, name, catalog_folder(spark, output, database), database)
+            table.refresh(build())
+        else:
+            table = SnapshotTable(spark, f"{output_folder(spark, output)}/{name}")
+            table.replace(build())
     return table.read()
-
-
-def catalog_name(database: str | None, table: str) -> str:
-    """A table's name in ``database``, or in the session's current one."""
-    return f"{database}.{table}" if database else table

@@ -1,11 +1,15 @@
 """Sales tax flags, which are filed by month under a product's barcode or under its code."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.months import period_from
+from pricepanel.operators.buckets import Bucketed
 from pricepanel.operators.lookups import all_present, join_lookup
-from pricepanel.operators.measures import lookup_fallback
+from pricepanel.operators.measures import Measures, lookup_fallback
+from pricepanel.plans.shared.observations import PRODUCT_MONTH
 
 
 def tax_keys(products: DataFrame) -> DataFrame:
@@ -14,13 +18,26 @@ def tax_keys(products: DataFrame) -> DataFrame:
     return products.select("product_id", keys.alias("tax_key", "by_barcode"))
 
 
-def with_filed_flags(panel: DataFrame, tax_flags: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``taxable`` as filed for each row's product and ``period``; repeated flags multiply rows.
+@dataclass(frozen=True)
+class FiledFlags:
+    """The flags by product and ``period``, as filed under barcodes and under product codes."""
 
-    The flag under the barcode wins unless it is null.
-    """
-    by_barcode, by_code = _by_product(dated_flags(tax_flags), products)
-    return lookup_fallback(panel, by_barcode, by_code, ["product_id", "period"], "taxable")
+    by_barcode: Measures
+    by_code: Measures
+
+    @classmethod
+    def of(cls, tax_flags: DataFrame, products: DataFrame) -> "FiledFlags":
+        """Read each flag's key in both ways."""
+        return cls(*_by_product(dated_flags(tax_flags), products))
+
+    def bucketed(self) -> "FiledFlags":
+        """The same flags, shuffled once for all the reports of a run."""
+        tables = self.by_barcode, self.by_code
+        return FiledFlags(*(Bucketed.of(flags, PRODUCT_MONTH, "filed_flags") for flags in tables))
+
+    def attach(self, panel: DataFrame) -> DataFrame:
+        """Add ``taxable``, under the barcode unless that is null; repeated flags multiply rows."""
+        return lookup_fallback(panel, self.by_barcode, self.by_code, PRODUCT_MONTH, "taxable")
 
 
 def resolved_flags(

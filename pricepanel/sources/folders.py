@@ -14,47 +14,55 @@ class Folder:
         self._root = self._as_hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._root).toString()
+
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._root)
+
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of this name, hidden or not."""
+        return self._files.exists(self._child(name))
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._files.mkdirs(self._root)
 
+    def touch(self, name: str) -> None:
+        """Add an empty file, unless there is one of this name."""
+        self._files.createNewFile(self._child(name))
+
     def names(self) -> list[str]:
         """Sorted names of the entries, without hidden ones."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def read_text(self, name: str) -> str:
-        """Content of a small text file."""
-        stream = self._files.open(self._child(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish_text(self, name: str, text: str) -> None:
-        """Add a small text file that appears complete or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._child(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.publish(draft, name)
-
-    def publish(self, draft: str, name: str) -> None:
-        """Give a finished entry its final name, which must still be free."""
-        target = self._child(name)
-        if self._files.exists(target) or not self._files.rename(self._child(draft), target):
-            raise FileExistsError(f"cannot publish {self.path}/{name}: is another writer active?")
+    def numbers(self, column: str) -> list[int]:
+        """The ascending numbers of the entries that are named ``column=number``."""
+        parts = (name.partition("=") for name in self.names())
+        return sorted(int(number) for name, _, number in parts if name == column)
+
+    def move_to(self, path: str) -> None:
+        """Rename the folder in one step; the new path must still be free."""
+        target = self._as_hadoop_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._root, target):
+            raise FileExistsError(f"cannot publish {path}: is another writer active?")
 
     def _child(self, name: str):
         return self._as_hadoop_path(f"{self.path}/{name}")
 
 
 class ScratchFolder(Folder):
-    """A folder with a fresh random name; the only kind that this package ever removes."""
+    """A folder with a fresh random name; the only kind that this package ever removes.
+
+    As a context manager, it is removed on leaving the block.
+    """
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
@@ -62,3 +70,9 @@ class ScratchFolder(Folder):
     def discard(self) -> None:
         """Remove the folder with all that was written into it."""
         self._files.delete(self._root, True)
+
+    def __enter__(self) -> "ScratchFolder":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()

@@ -2,8 +2,10 @@
 
 import os
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricepanel.sources.schemas import conform
 
@@ -11,15 +13,44 @@ from pricepanel.sources.schemas import conform
 # to the name of a catalog table.
 Source = str | os.PathLike | Mapping[str, DataFrame | str]
 
+# The inputs that grow load by load, each with the column that tells when a row arrived.
+ARRIVAL_TIMES = {"price_obs": "received_at", "list_price_revisions": "issued_at"}
+ARRIVAL_DATE = "arrival_date"
+
 
 def scan_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """Read one input table and check it against its declared schema."""
-    if isinstance(source, Mapping):
-        given = source[table]
-        return conform(spark.table(given) if isinstance(given, str) else given, table)
-    return conform(spark.read.parquet(f"{os.fspath(source)}/{table}.parquet"), table)
+    return conform(_open(spark, source, table), table)
 
 
 def scan_tables(spark: SparkSession, source: Source, *tables: str) -> dict[str, DataFrame]:
     """Read and check several tables, so that a bad input stops a job before it writes."""
     return {table: scan_table(spark, source, table) for table in tables}
+
+
+def scan_arrivals(
+    spark: SparkSession, source: Source, table: str, since: date | None = None
+) -> DataFrame:
+    """A growing input with each row's ``arrival_date``, from the day ``since`` on.
+
+    If the input is partitioned by a column of that name, as ``append_by_arrival`` writes it, every
+    filter on the day leaves the other days' files unopened.
+    """
+    stored = _open(spark, source, table)
+    day = ARRIVAL_DATE if ARRIVAL_DATE in stored.columns else ARRIVAL_TIMES[table]
+    rows = conform(stored, table, f"CAST({day} AS date) AS {ARRIVAL_DATE}")
+    return rows.where(F.col(ARRIVAL_DATE) >= since.isoformat()) if since else rows
+
+
+def append_by_arrival(rows: DataFrame, folder: str, table: str) -> None:
+    """Add rows to a growing input in ``folder``, with one subfolder per day of arrival."""
+    dated = conform(rows, table, f"CAST({ARRIVAL_TIMES[table]} AS date) AS {ARRIVAL_DATE}")
+    by_day = dated.hint("rebalance", ARRIVAL_DATE)
+    by_day.write.parquet(f"{folder}/{table}.parquet", "append", ARRIVAL_DATE)
+
+
+def _open(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    if isinstance(source, Mapping):
+        given = source[table]
+        return spark.table(given) if isinstance(given, str) else given
+    return spark.read.parquet(f"{os.fspath(source)}/{table}.parquet")

@@ -1,38 +1,98 @@
 """Telling which rows of a source are new, and cutting them into the loads in which they arrived.
 
-Arrival times only decide how new rows are grouped. Whether a row is new is settled by comparing it
-with what has been loaded, so a row counts however old its time stamp is when it turns up.
+Arrival times only decide how new rows are grouped. A row counts however old its time stamp is when
+it turns up.
 """
 
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.dates import wall_clock_micros
 from pricepanel.functions.repeatable import checksum, row_hash
-from pricepanel.operators.lookups import join_lookup
+from pricepanel.operators.lookups import one_of
+from pricepanel.sources.inputs import ARRIVAL_DATE
+from pricepanel.sources.schemas import SCHEMAS, schema_ddl
 from pricepanel.sources.staging import stage_result
+from pricepanel.sources.tables import LoadLog
 
 DEFAULT_LOADS = 3
 
 _EPOCH = datetime(1970, 1, 1)
+_ORIGIN = f"{ARRIVAL_DATE} date, delivery bigint"
 
 
-def unseen_rows(rows: DataFrame, loaded: DataFrame, arrival: str) -> DataFrame:
-    """The rows that ``loaded`` lacks, staged; of equal rows, as many as it has fewer.
+@dataclass(frozen=True)
+class Delivery:
+    """What a source holds, from the point of view of a job that has run before.
 
-    Days of arrival are first compared by count and checksum. Only the rows of days that differ are
-    shuffled, so a source may hold the whole history, or just its latest part.
+    By default it is the history: all rows so far of each day of arrival that it has. Only the rows
+    beyond those already taken in are then new. With a ``number`` it is one load. All its rows are
+    new, even exact copies of earlier ones, unless that number has been taken in.
+
+    With ``since``, arrivals before that day are left unread.
+    """
+
+    number: int | None = None
+    since: date | None = None
+
+    def allowed(self, cuts: list[int]) -> list[int]:
+        """Of the wanted cuts, those that may be made: a numbered load is taken in whole."""
+        return cuts if self.number is None else cuts[-1:]
+
+
+class ArrivalLog:
+    """The rows of one input table that a job has taken in, as one folder per load.
+
+    A load is *closed* by recording its count and checksum per day of arrival. A source is compared
+    with those, so loaded rows are read again only for the days that have changed.
     """
-    columns, day = rows.columns, F.col(arrival).cast("date")
-    figures = F.count("*"), checksum(row_hash(columns))
-    given, known = (side.select(*columns, day.alias("_day")) for side in (rows, loaded))
-    totals = [side.groupBy("_day").agg(*figures) for side in (given, known)]
-    days = stage_result(totals[0].subtract(totals[1]).select("_day"), "changed_days")
-    given, known = (join_lookup(side, days, ["_day"], "left_semi") for side in (given, known))
-    return stage_result(given.exceptAll(known).drop("_day"), "unseen")
+
+    def __init__(self, spark: SparkSession, path: str, table: str):
+        self.columns = list(SCHEMAS[table])
+        self.rows = LoadLog(spark, path, f"{schema_ddl(table)}, {_ORIGIN}")
+        totals = f"{_ORIGIN}, row_count bigint, checksum decimal(38,0)"
+        self.days = LoadLog(spark, f"{path}_days", totals)
+
+    def add(self, rows: DataFrame, delivery: Delivery) -> int:
+        """Take in new rows as the next load, and return its number."""
+        return self.rows.add(rows.withColumn("delivery", F.lit(delivery.number)))
+
+    def open_loads(self) -> list[int]:
+        """The loads that have not been closed, oldest first."""
+        return sorted({*self.rows.loads()} - {*self.days.loads()})
+
+    def close(self, load: int) -> None:
+        """Record a load's daily totals."""
+        self.days.add(self._totals(self.rows.read_load(load), "delivery"), load)
+
+    def unseen(self, rows: DataFrame, delivery: Delivery) -> DataFrame:
+        """The rows that no load has brought; of equal rows, as many as the loads have fewer."""
+        if not self.rows.last:
+            return rows
+        for load in self.open_loads():
+            self.close(load)
+        closed = self.days.read()
+        if delivery.number is not None:
+            return rows.where(F.lit(closed.where(F.col("delivery") == delivery.number).isEmpty()))
+
+        known = closed.groupBy(ARRIVAL_DATE).agg(F.sum("row_count"), F.sum("checksum"))
+        changed = self._totals(rows).subtract(known).join(closed, ARRIVAL_DATE, "left")
+        held_by = dict(changed.groupBy(ARRIVAL_DATE).agg(F.collect_set("load")).collect())
+        on_those_days = one_of(ARRIVAL_DATE, held_by)
+        given, loads = rows.where(on_those_days), set().union(*held_by.values())
+        if not loads:
+            return given
+        loaded = self.rows.read().where(one_of("load", loads) & on_those_days)
+        return stage_result(given.exceptAll(loaded.select(rows.columns)), "unseen")
+
+    def _totals(self, rows: DataFrame, *also: str) -> DataFrame:
+        return rows.groupBy(ARRIVAL_DATE, *also).agg(
+            F.count("*").alias("row_count"), checksum(row_hash(self.columns)).alias("checksum")
+        )
 
 
 def yearly_cuts(rows: DataFrame, arrival: str) -> list[int]:
@@ -51,10 +111,14 @@ def even_cuts(rows: DataFrame, arrival: str, loads: int) -> list[int]:
 
 
 def cut_into_loads(rows: DataFrame, arrival: str, cuts: list[int]) -> Iterator[DataFrame]:
-    """For each cut, the rows that arrived up to it and after the cut before."""
-    for cut in cuts:
-        yield rows.where(F.col(arrival) <= time_of_cut(cut))
-        rows = rows.where(F.col(arrival) > time_of_cut(cut))
+    """For each cut, the rows that arrived up to it and after the cut before.
+
+    The bounds are also put on the day of arrival, so that a load skips the folders of other days.
+    """
+    time, day = F.col(arrival), F.col(ARRIVAL_DATE)
+    for end in map(time_of_cut, cuts):
+        yield rows.where((time <= end) & (day <= end.cast("date")))
+        rows = rows.where((time > end) & (day >= end.cast("date")))
 
 
 def time_of_cut(cut: int | None) -> Column:

@@ -73,13 +73,19 @@ class SchemaError(ValueError):
 
 def schema_ddl(table: str) -> str:
     """The declared schema of a table as a DDL string."""
-    return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[table].items())
+    return ddl_of(SCHEMAS[table])
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def ddl_of(columns: dict[str, str]) -> str:
+    """Column names with their types as a DDL string."""
+    return ", ".join(f"{column} {kind}" for column, kind in columns.items())
+
+
+def conform(rows: DataFrame, table: str, *also: str) -> DataFrame:
     """Return exactly the declared columns of ``table``, widening narrower types.
 
-    A timestamp with a time zone becomes the local time of the session.
+    A timestamp with a time zone becomes the local time of the session. ``also`` holds SQL
+    expressions for further columns.
     """
     found = {field.name.lower(): field.dataType for field in rows.schema}
     for column, declared in SCHEMAS[table].items():
@@ -88,9 +94,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
         if not _fits(found[column], declared):
             actual = found[column].simpleString()
             raise SchemaError(f"{table}.{column} is {actual}, expected {declared}")
-    return rows.selectExpr(
-        *[f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[table].items()]
-    )
+    casts = [f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[table].items()]
+    return rows.selectExpr(*casts, *also)
 
 
 def _fits(actual: DataType, declared: str) -> bool:

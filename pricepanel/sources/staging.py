@@ -10,13 +10,17 @@ import shutil
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from pricepanel.sources.folders import ScratchFolder
+from pricepanel.session import shuffle_partitions
+from pricepanel.sources.folders import Folder, ScratchFolder
+
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 _log = logging.getLogger(__name__)
 _scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
@@ -51,6 +55,32 @@ def stage_result(rows: DataFrame, name: str) -> DataFrame:
     return _write(rows, _staging_path(rows.sparkSession, name))
 
 
+def stage_with_values(
+    rows: DataFrame, name: str, value: Column, reader: SparkSession | None = None
+) -> tuple[DataFrame, list]:
+    """Stage ``rows``, and learn the ``DistinctValues`` of ``value`` from that same write.
+
+    The staged rows belong to the session ``reader``, by default their own.
+    """
+    seen = DistinctValues(rows, value)
+    return _write(seen.rows, _staging_path(rows.sparkSession, name), reader), seen.found()
+
+
+def stage_bucketed(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """Stage ``rows`` in one file per shuffle partition, by the hash of ``keys``.
+
+    Spark knows of buckets only through the catalog, so the table has a name there until it is read.
+    """
+    spark, table = rows.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    buckets = shuffle_partitions(rows)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(table, "parquet", path=Folder(spark, _staging_path(spark, name)).uri)
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def staged_outcome(spark: SparkSession, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``compute`` returns, and discard whatever it staged on the way."""
     path = _staging_path(spark, name)
@@ -58,6 +88,56 @@ def staged_outcome(spark: SparkSession, name: str, compute: Callable[[], DataFra
         return _write(compute(), path)
 
 
+class DistinctValues:
+    """Notes the values of a column while ``rows`` are written, which spares a job of its own.
+
+    The values must be few whatever the size of the data, as months are. A task that is run twice
+    adds nothing to them.
+    """
+
+    def __init__(self, rows: DataFrame, value: Column):
+        self._observation = Observation()
+        figures = F.collect_set(value).alias("values"), F.bool_or(value.isNull()).alias("any_null")
+        self.rows = rows.observe(self._observation, *figures)
+
+    def found(self) -> list:
+        """The values in ascending order, null first; waits for the write."""
+        seen = self._observation.get
+        return [None] * bool(seen["any_null"]) + sorted(seen["values"])
+
+
+class Stages:
+    """Staged results that SQL reads by name in this session, until they are released.
+
+    As a context manager, it releases all of them on leaving the block.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folders: dict[str, ScratchFolder] = {}
+
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Stage ``rows`` as the temporary view ``name``, and return them."""
+        if name in self._folders:
+            raise ValueError(f"stage {name} has not been released")
+        self._folders[name] = ScratchFolder(self.spark, shared_folder(self.spark))
+        staged = _write(rows, f"{self._folders[name].path}/{name}")
+        staged.createOrReplaceTempView(name)
+        return staged
+
+    def release(self, name: str) -> None:
+        """Free a stage's name and its files."""
+        self._folders.pop(name).discard()
+        self.spark.catalog.dropTempView(name)
+
+    def __enter__(self) -> "Stages":
+        return self
+
+    def __exit__(self, *_) -> None:
+        for name in list(self._folders):
+            self.release(name)
+
+
 class IterationState:
     """Stages the successive states of an iteration, and keeps only the latest."""
 
@@ -96,8 +176,8 @@ def _staging_path(spark: SparkSession, name: str) -> str:
     return f"{_staging_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
+def _write(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     started = time.monotonic()
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path)
     _log.info("staged %s in %.1f s", path, time.monotonic() - started)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

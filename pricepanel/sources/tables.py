@@ -1,49 +1,52 @@
-"""Output tables that survive a job being stopped at any moment.
+"""Plain Parquet folders that readers see complete or not at all.
 
-Overwriting a Parquet folder deletes the old rows before the new ones are safe. Here each write
-goes to a new folder, and a small commit record, written last, lists the folders that make up the
-table. Nothing is ever deleted; ``superseded_folders`` tells a retention job what may go.
-
-A write may carry a ``mark``, a rising number such as a batch id. It is recorded in the same commit
-as the rows, and a write whose mark has been reached is skipped, which makes retries harmless.
-A table has one writer at a time.
+Overwriting a folder deletes the old rows before the new ones are safe. These tables only ever gain
+folders, so a job may be stopped at any moment. A table has one writer at a time.
 """
 
-import json
 import logging
-import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pricepanel.sources.blocks import BLOCK, BLOCK_RANGE, Blocks
-from pricepanel.sources.folders import Folder
-
-DELETED = "_deleted"
-COMPACT_AFTER = 32
+from pricepanel.sources.folders import Folder, ScratchFolder
+from pricepanel.sources.staging import NO_SUCCESS_FILE
 
-_VERSION = "table_version"
+_COMPLETE = "_SUCCESS"
 
 _log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    mark: int | None = None
-    folders: list[str] = field(default_factory=list)
-    schema: dict | None = None
+def publish_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a hidden draft beside ``path``, then rename it; fails if ``path`` exists."""
+    parent, _, name = path.rpartition("/")
+    with ScratchFolder(rows.sparkSession, f"{parent}/_drafts") as scratch:
+        draft = Folder(rows.sparkSession, f"{scratch.path}/{name}")
+        rows.write.partitionBy(*partition_by).parquet(draft.path)
+        draft.move_to(path)
+    _log.info("published %s", path)
+
+
+def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A folder's rows with the declared columns in order; none if it does not exist yet."""
+    if not Folder(spark, path).exists():
+        return with_schema(spark.range(0).select(), schema)
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
-class StoredTable:
-    """A Parquet table that is replaced or appended to in all-or-nothing steps.
+def with_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns, taken by name and cast; one that ``rows`` lacks is null."""
+    values = {name: f"`{name}`" for name in rows.columns}
+    casts = (f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()})" for f in schema)
+    return rows.selectExpr(*casts).toDF(*schema.names)
 
-    An instance shows the table as it was when opened, plus the instance's own writes. Files are
-    laid out by the columns in ``partition_by``, or by ``blocks`` for reading a few keys at a time.
-    The table never consists of more than ``compact_after`` written folders.
+
+class SnapshotTable:
+    """A table whose rows are all replaced at once, each time in a new folder ``version=N``.
+
+    The table is the highest version that has a ``_SUCCESS`` file. Without a ``schema``, that of
+    the files is used.
     """
 
     def __init__(
@@ -51,204 +54,88 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         partition_by: Sequence[str] = (),
-        blocks: Blocks | None = None,
-        compact_after: int = COMPACT_AFTER,
+        schema: str | None = None,
     ):
         self.spark = spark
-        self.path = str(path).rstrip("/")
-        self.partition_by = list(partition_by)
-        self.blocks = blocks
-        self.compact_after = compact_after
-        self._data = f"{self.path}/_data"
-        self._commits = Folder(spark, f"{self.path}/_commits")
-        self._commit = _Commit()
-        if records := self._commits.names():
-            self._commit = _Commit(**json.loads(self._commits.read_text(records[-1])))
-
-    @property
-    def exists(self) -> bool:
-        """Whether any write has been completed."""
-        return self._commit.version > 0
+        self.folder = Folder(spark, path)
+        self.partition_by = partition_by
+        self._schema = StructType.fromDDL(schema) if schema else None
 
     @property
-    def mark(self) -> int | None:
-        """The highest mark committed so far."""
-        return self._commit.mark
-
-    def reached(self, mark: int | None) -> bool:
-        """Whether a write with this mark, or a later one, is already in the table."""
-        return mark is not None and self.mark is not None and self.mark >= mark
-
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The committed rows; with ``near``, only the blocks in which those rows would lie."""
-        return self._scan(self._commit.folders, near=near).drop(_VERSION)
-
-    def last_written(self) -> DataFrame:
-        """The rows of the latest write alone."""
-        return self._scan(self._commit.folders[-1:]).drop(_VERSION)
-
-    def create(self, rows: DataFrame) -> None:
-        """Make the table from ``rows``; fails if it exists."""
-        if self.exists:
-            raise FileExistsError(f"table {self.path} already exists")
-        self.replace(rows)
-
-    def replace(
-        self,
-        rows: DataFrame,
-        mark: int | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Replace all rows, keeping the file layout of ``rows``.
+    def location(self) -> str | None:
+        """The folder of the current rows, or None if no write has been completed."""
+        complete = (one for one in self._versions() if Folder(self.spark, one).holds(_COMPLETE))
+        return next(complete, None)
+
+    def next_location(self) -> str:
+        """The folder for the next write."""
+        return f"{self.folder.path}/version={max(self.folder.numbers('version'), default=0) + 1}"
+
+    def read(self) -> DataFrame:
+        """The current rows, which stay readable when the table is replaced."""
+        if not (location := self.location):
+            raise FileNotFoundError(f"table {self.folder.path} has no completed write")
+        if self._schema:
+            return read_folder(self.spark, location, self._schema)
+        return self.spark.read.parquet(location)
+
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Replace all rows, keeping the order and the file layout of ``rows``.
 
         ``check`` receives the written rows before they become visible, and may raise.
         """
-        if not self.reached(mark):
-            self._write(rows, [], mark, check)
-
-    def append(self, rows: DataFrame, mark: int | None = None, gather: bool = True) -> None:
-        """Add rows; ``gather`` shuffles them first, so that each partition gets few files."""
-        if self.reached(mark):
-            return
-        if self.exists:
-            rows = rows.select(StructType.fromJson(self._commit.schema).names)
-        if len(self._commit.folders) >= self.compact_after:
-            self.compact(self._settled_folders())
-        if gather and self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        self._write(rows, self._commit.folders, mark)
-
-    def compact(self, leave: int = 0) -> None:
-        """Rewrite all but the first ``leave`` folders as one, so that readers list fewer."""
-        folders = self._commit.folders
-        merged = self._standing(folders[leave:], whole=not leave)
-        gathered = merged if self.blocks else merged.hint("rebalance", *self.partition_by)
-        self._write(gathered, folders[:leave], None)
-
-    def folders(self) -> list[str]:
-        """The plain Parquet folders that hold the committed rows."""
-        return [f"{self._data}/{name}" for name in self._commit.folders]
-
-    def create_view(self, name: str) -> None:
-        """Point a catalog view at the rows of a replaced table, for those who query it in SQL.
-
-        Whatever else bears the name makes way. A catalog table is renamed, and keeps its rows.
-        """
-        if len(self._commit.folders) != 1:
-            raise ValueError(f"{self.path} is not a single folder; compact it first")
-        catalog = self.spark.catalog
-        catalog.dropTempView(name)
-        if catalog.tableExists(name) and catalog.getTable(name).tableType != "VIEW":
-            aside = f"{name}_superseded_{uuid.uuid4().hex[:8]}"
-            self.spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
-            _log.warning("renamed table %s to %s", name, aside)
-        columns = ", ".join(f"`{column}`" for column in self.read().columns)
-        select = f"SELECT {columns} FROM parquet.`{self.folders()[0]}`"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select}")
+        location = self.next_location()
+        rows.write.options(**NO_SUCCESS_FILE).partitionBy(*self.partition_by).parquet(location)
+        if check:
+            check(read_folder(self.spark, location, rows.schema))
+        Folder(self.spark, location).touch(_COMPLETE)
+        self._schema = rows.schema
+        _log.info("published %s", location)
 
     def superseded_folders(self) -> list[str]:
-        """Folders of replaced or abandoned writes, which no new reader will open."""
-        written = [
-            f"{version}/{attempt}"
-            for version in Folder(self.spark, self._data).names()
-            if _version_of(version) <= self._commit.version
-            for attempt in Folder(self.spark, f"{self._data}/{version}").names()
-        ]
-        return [f"{self._data}/{name}" for name in written if name not in self._commit.folders]
-
-    def _write(self, rows: DataFrame, kept: list[str], mark: int | None, check=None) -> None:
-        version = self._commit.version + 1
-        folder = f"{_VERSION}={version}/attempt=t{uuid.uuid4().hex}"
-        schema = rows.schema.jsonValue()
-        layout = [BLOCK_RANGE] if self.blocks else self.partition_by
-        arranged = self.blocks.arrange(rows) if self.blocks else rows
-        arranged.write.partitionBy(*layout).parquet(f"{self._data}/{folder}")
-        if check:
-            check(self._scan([folder], schema).drop(_VERSION))
-        commit = _Commit(version, self.mark if mark is None else mark, [*kept, folder], schema)
-        self._commits.publish_text(f"{version:012d}.json", json.dumps(asdict(commit)))
-        self._commit = commit
-        _log.info("committed version %d of %s", version, self.path)
-
-    def _scan(
-        self, folders: list[str], schema: dict | None = None, near: DataFrame | None = None
-    ) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"table {self.path} has no completed write")
-        columns = StructType.fromJson(schema or self._commit.schema).add(_VERSION, "long")
-        shown = list(columns.names)
-        if self.blocks:
-            columns.add(BLOCK, "long").add(BLOCK_RANGE, "long")
-        reader = self.spark.read.schema(columns).option("basePath", self._data)
-        rows = reader.parquet(*[f"{self._data}/{name}" for name in folders])
-        return (rows if near is None else rows.where(self.blocks.holding(near))).select(shown)
-
-    def _standing(self, folders: list[str], whole: bool) -> DataFrame:
-        """What must be kept of some folders; ``whole`` tells that no older folder remains."""
-        return self._scan(folders).drop(_VERSION)
-
-    def _settled_folders(self) -> int:
-        """How many old folders to leave alone, as they hold far more writes than the rest."""
-        versions = [0, *(_version_of(folder) for folder in self._commit.folders)]
-        for count in range(len(versions) - 3, 0, -1):
-            if versions[count] - versions[count - 1] > 2 * (versions[-1] - versions[count]):
-                return count
-        return 0
-
-
-class KeyedTable(StoredTable):
-    """A stored table with one row per key, changed by writing only the rows that differ.
-
-    The latest write of a key wins.
-    """
+        """Folders of replaced or abandoned writes, which a retention job may remove."""
+        versions, current = self._versions(), self.location
+        return versions[versions.index(current) + 1 :] if current else []
+
+    def _versions(self) -> list[str]:
+        newest_first = reversed(self.folder.numbers("version"))
+        return [f"{self.folder.path}/version={number}" for number in newest_first]
+
+
+class LoadLog:
+    """A table that grows by one folder ``load=N`` at a time."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        partition_by: Sequence[str] = (),
-        blocks: Blocks | None = None,
-        compact_after: int = COMPACT_AFTER,
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
     ):
-        super().__init__(spark, path, partition_by, blocks, compact_after)
-        self.keys = list(keys)
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.schema = StructType.fromDDL(schema)
+        self.partition_by = partition_by
 
-    def read(
-        self,
-        near: DataFrame | None = None,
-        narrow: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> DataFrame:
-        """The current rows.
+    def loads(self) -> list[int]:
+        """The numbers of the loads, ascending."""
+        return self.folder.numbers("load")
 
-        ``narrow`` drops unwanted rows before anything is shuffled. It sees all versions of a key,
-        and must keep the newest if it keeps any.
-        """
-        rows = self._scan(self._commit.folders, near=near)
-        if narrow:
-            rows = narrow(rows)
-        if len(self._commit.folders) > 1:
-            rows = self._newest(rows)
-        return rows.where(~F.col(DELETED)).drop(_VERSION, DELETED)
-
-    def replace(self, rows: DataFrame, mark: int | None = None, check=None) -> None:
-        """Replace all rows; ``rows`` must hold each key once."""
-        super().replace(rows.withColumn(DELETED, F.lit(False)), mark, check)
-
-    def upsert(self, changes: DataFrame, mark: int | None = None) -> None:
-        """Insert or update one row per key, or remove the key where ``DELETED`` is true."""
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        self.append(changes, mark)
-
-    def _standing(self, folders: list[str], whole: bool) -> DataFrame:
-        newest = self._newest(self._scan(folders)).drop(_VERSION)
-        return newest.where(~F.col(DELETED)) if whole else newest
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = F.max(_VERSION).over(Window.partitionBy(*self.keys))
-        return rows.withColumn("_newest", newest).where(f"{_VERSION} = _newest").drop("_newest")
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.partition("/")[0].partition("=")[2])
+    @property
+    def last(self) -> int:
+        """The number of the latest load, or 0."""
+        return max(self.loads(), default=0)
+
+    def add(self, rows: DataFrame, load: int | None = None) -> int:
+        """Publish a load under a free number, by default the next, and return that number."""
+        load = self.last + 1 if load is None else load
+        publish_folder(with_schema(rows, self.schema), self._path_of(load), self.partition_by)
+        return load
+
+    def read(self) -> DataFrame:
+        """The rows of all loads, each with its ``load``."""
+        with_load = StructType(list(self.schema)).add("load", "long")
+        return read_folder(self.spark, self.folder.path, with_load)
+
+    def read_load(self, load: int) -> DataFrame:
+        """The rows of one load."""
+        return read_folder(self.spark, self._path_of(load), self.schema)
+
+    def _path_of(self, load: int) -> str:
+        return f"{self.folder.path}/load={load}"

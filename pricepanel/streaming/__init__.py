@@ -1,7 +1,6 @@
 """Continuous jobs over observations that arrive as Parquet files.
 
-A report may come months late and must still count, so no watermark could ever close a window.
-The jobs therefore keep what they remember in stored tables instead of the state store: each batch
-reads only the keys it touches, writes only the rows it changes, and is planned adaptively, which
-splits hot keys.
+A report may come months late and must still count, so there are no watermarks. Running totals live
+in Spark's state store. What a job must look up by other keys lies in plain partitioned Parquet
+tables, of which a batch reads and rewrites only the partitions that it touches.
 """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.dates import DAY_MICROS, wall_clock_micros
 from pricepanel.functions.labels import label_key
-from pricepanel.functions.months import year_and_month
+from pricepanel.functions.months import period_of, year_and_month
 from pricepanel.operators.frequencies import (
     FREQUENCY,
     least_frequent,
@@ -13,80 +13,89 @@ from pricepanel.operators.frequencies import (
     value_frequencies,
 )
 from pricepanel.operators.lookups import join_lookup, only_keys_of
-from pricepanel.plans.reports.picks import competitor_observations
-from pricepanel.sources.blocks import Blocks
+from pricepanel.plans.shared.observations import with_period
+from pricepanel.plans.shared.outlets import competitor_groups
 from pricepanel.sources.inputs import Source
-from pricepanel.sources.loads import DEFAULT_LOADS
-from pricepanel.sources.schemas import MONEY_SUM
-from pricepanel.sources.staging import stage_result
-from pricepanel.sources.tables import KeyedTable, StoredTable
-from pricepanel.streaming.job import StreamingJob
+from pricepanel.sources.loads import DEFAULT_LOADS, Delivery
+from pricepanel.sources.partitions import PartitionedTable
+from pricepanel.sources.schemas import MONEY, MONEY_SUM
+from pricepanel.streaming.job import StreamingJob, join_fixed
 
 _DAY_KEY = ["observed_date", "segment", "atc1"]
 _FAMILY_MONTH = ["product_id", "family", "period"]
+_DAYS = (
+    "observed_date date, segment string, atc1 string, report_count bigint, priced_count bigint, "
+    f"min_amount {MONEY}, max_amount {MONEY}, amount_sum {MONEY_SUM}, late_count bigint"
+)
+_CELL = "product_id string, family string, period bigint"
+_COUNTS = f"{_CELL}, amount {MONEY}, {FREQUENCY} bigint"
+_PICKS = f"{_CELL}, price_count bigint, rarest_amount {MONEY}, modal_amount {MONEY}"
 
 
 class DailyPriceSummary(StreamingJob):
-    """Adds each batch's figures to the stored ones of the days that it touches."""
+    """A streaming aggregation; the days whose figures changed replace those in the table."""
 
+    name = "daily_price_summary"
     lookups = ("outlets", "products")
 
     def __init__(self, spark: SparkSession, source: Source, output: str):
         super().__init__(spark, source, output)
-        self.days = KeyedTable(spark, f"{output}/days", _DAY_KEY)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        days = _add_up(self._figures(batch))
-        if self.days.exists:
-            days = stage_result(days, "batch_days")
-            days = _add_up(days.unionByName(self.days.read(narrow=only_keys_of(days, _DAY_KEY))))
-        self.days.upsert(days, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.days.read()
+        month = period_of("observed_date")
+        self.days = PartitionedTable(spark, f"{output}/days", _DAYS, derived=month)
 
-    def _figures(self, batch: DataFrame) -> DataFrame:
-        """Each dated report as a summary of itself."""
+    def prepare(self, stream: DataFrame) -> DataFrame:
         segments = self.fixed["outlets"].select("outlet_id", label_key("segment").alias("segment"))
         classes = self.fixed["products"].select("product_id", "atc1")
-        rows = join_lookup(batch.dropna(subset=["observed_at"]), segments, ["outlet_id"])
+        dated = stream.dropna(subset=["observed_at"])
+        rows = join_fixed(join_fixed(dated, segments, "outlet_id"), classes, "product_id")
         price = F.when(F.col("amount") > 0, F.col("amount"))
         delay = wall_clock_micros("received_at") - wall_clock_micros("observed_at")
-        return join_lookup(rows, classes, ["product_id"]).select(
-            F.col("observed_at").cast("date").alias("observed_date"),
-            "segment",
-            "atc1",
-            F.lit(1).alias("report_count"),
-            price.isNotNull().cast("long").alias("priced_count"),
-            *[price.alias(name) for name in ("min_amount", "max_amount", "amount_sum")],
-            (delay > DAY_MICROS).cast("long").alias("late_count"),
+        days = rows.withColumn("observed_date", F.col("observed_at").cast("date"))
+        return days.groupBy(_DAY_KEY).agg(
+            F.count("*").alias("report_count"),
+            F.count(price).alias("priced_count"),
+            F.min(price).alias("min_amount"),
+            F.max(price).alias("max_amount"),
+            F.sum(price).alias("amount_sum"),
+            F.count_if(delay > DAY_MICROS).alias("late_count"),
         )
 
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.days.upsert(batch, _DAY_KEY)
+
+    def result(self) -> DataFrame:
+        return self.days.read()
+
 
 class FrequencyPick(StreamingJob):
-    """Stores each batch's price counts, and picks again for the product-months among them."""
+    """Counts each price in the stream, and picks again for the months whose counts changed.
 
+    The price is part of the state's key, so a hot product is spread over all tasks.
+    """
+
+    name = "frequency_pick"
     lookups = ("products", "outlet_groups")
 
     def __init__(self, spark: SparkSession, source: Source, output: str):
         super().__init__(spark, source, output)
-        by_product = Blocks(["product_id"], monthly=True)
-        self.counts = StoredTable(spark, f"{output}/price_counts", blocks=by_product)
-        self.picks = KeyedTable(spark, f"{output}/picks", _FAMILY_MONTH)
+        self.counts = PartitionedTable(spark, f"{output}/price_counts", _COUNTS)
+        self.picks = PartitionedTable(spark, f"{output}/picks", _PICKS)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = competitor_observations(batch, **self.fixed).dropna(subset=_FAMILY_MONTH)
-        self.counts.append(value_frequencies(rows, _FAMILY_MONTH, "amount", "copies"), batch_id)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        groups = competitor_groups(self.fixed["outlet_groups"])
+        rows = join_fixed(with_period(stream), groups, "outlet_id").dropna(subset=_FAMILY_MONTH)
+        return value_frequencies(rows, _FAMILY_MONTH, "amount", "copies")
 
-        touched = self.counts.last_written()
-        counts = self.counts.read(near=touched).transform(only_keys_of(touched, _FAMILY_MONTH))
-        totals = value_frequencies(counts, _FAMILY_MONTH, "amount", FREQUENCY)
-        picks = totals.groupBy(_FAMILY_MONTH).agg(
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        changed, months = self.counts.upsert(batch, [*_FAMILY_MONTH, "amount"])
+        catalogued = join_lookup(changed, self.fixed["products"], ["product_id"], "left_semi")
+        counts = self.counts.current(months).transform(only_keys_of(catalogued, _FAMILY_MONTH))
+        picks = counts.groupBy(_FAMILY_MONTH).agg(
             F.sum(FREQUENCY).alias("price_count"),
             least_frequent("amount").alias("rarest_amount"),
             most_frequent("amount").alias("modal_amount"),
         )
-        self.picks.upsert(picks, batch_id)
+        self.picks.merge(picks, changed.select(_FAMILY_MONTH).distinct(), months)
 
     def result(self) -> DataFrame:
         figures = ["price_count", "rarest_amount", "modal_amount"]
@@ -94,28 +103,25 @@ class FrequencyPick(StreamingJob):
 
 
 def stream_daily_price_summary(
-    spark: SparkSession, source: Source, output: str | None = None, loads: int = DEFAULT_LOADS
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    loads: int = DEFAULT_LOADS,
+    delivery: Delivery = Delivery(),
 ) -> DataFrame:
     """Keep daily price figures per outlet segment and main drug class up to date.
 
     A report counts in the day it was observed, and as late if it took over 24 hours to arrive.
     """
-    return DailyPriceSummary.replay(spark, source, output, "daily_price_summary", loads)
+    return DailyPriceSummary.replay(spark, source, output, loads, delivery)
 
 
 def stream_frequency_pick(
-    spark: SparkSession, source: Source, output: str | None = None, loads: int = DEFAULT_LOADS
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    loads: int = DEFAULT_LOADS,
+    delivery: Delivery = Delivery(),
 ) -> DataFrame:
     """Keep the least and most frequent price per product, competing family and month current."""
-    return FrequencyPick.replay(spark, source, output, "frequency_pick", loads)
-
-
-def _add_up(figures: DataFrame) -> DataFrame:
-    return figures.groupBy(_DAY_KEY).agg(
-        F.sum("report_count").alias("report_count"),
-        F.sum("priced_count").alias("priced_count"),
-        F.min("min_amount").alias("min_amount"),
-        F.max("max_amount").alias("max_amount"),
-        F.sum("amount_sum").cast(MONEY_SUM).alias("amount_sum"),
-        F.sum("late_count").alias("late_count"),
-    )
+    return FrequencyPick.replay(spark, source, output, loads, delivery)

@@ -3,20 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricepanel.functions.months import period_of
 from pricepanel.operators.lookups import join_lookup, only_keys_of
 from pricepanel.operators.numbering import top_per_group
 from pricepanel.operators.running import Reach, Running, Ties, running_totals
 from pricepanel.plans.shared.observations import ITEM, latest_reports, priced_at_outlets
 from pricepanel.plans.shared.outlets import outlet_departments
-from pricepanel.sources.blocks import Blocks
 from pricepanel.sources.inputs import Source
-from pricepanel.sources.loads import DEFAULT_LOADS
-from pricepanel.sources.tables import KeyedTable, StoredTable
+from pricepanel.sources.loads import DEFAULT_LOADS, Delivery
+from pricepanel.sources.partitions import PartitionedTable, hash_bucket
+from pricepanel.sources.schemas import MONEY, TIME, schema_ddl
 from pricepanel.streaming.job import StreamingJob
 
 CHEAPEST_SHOWN = 3
 
 _MARKET = ["product_id", "department"]
+_RANKING = (
+    "product_id string, department string, price_rank int, outlet_id string, "
+    f"amount {MONEY}, observed_at {TIME}"
+)
+_ALERTS = (
+    f"product_id string, outlet_id string, observed_at {TIME}, received_at {TIME}, "
+    f"amount {MONEY}, previous_observed_at {TIME}, previous_amount {MONEY}"
+)
 
 
 class CheapestOutlets(StreamingJob):
@@ -25,30 +34,29 @@ class CheapestOutlets(StreamingJob):
     All current prices are kept, since any outlet may move up when a cheaper one raises its price.
     """
 
+    name = "cheapest_outlets"
     lookups = ("outlet_groups",)
 
     def __init__(self, spark: SparkSession, source: Source, output: str):
         super().__init__(spark, source, output)
-        by_product = Blocks(["product_id"])
-        self.prices = KeyedTable(spark, f"{output}/current_prices", ITEM, blocks=by_product)
-        self.ranking = KeyedTable(spark, f"{output}/ranking", [*_MARKET, "price_rank"])
+        by_product, report = ("bucket", hash_bucket("product_id")), schema_ddl("price_obs")
+        self.prices = PartitionedTable(spark, f"{output}/current_prices", report, *by_product)
+        self.ranking = PartitionedTable(spark, f"{output}/ranking", _RANKING, *by_product)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        reports = priced_at_outlets(batch).drop("period")
-        if self.prices.exists:
-            reports = reports.unionByName(self.prices.read(reports, only_keys_of(reports, ITEM)))
-        self.prices.upsert(latest_reports(reports, ITEM), batch_id)
+        reports, buckets = self.prices.locate(latest_reports(priced_at_outlets(batch), ITEM))
+        stored = self.prices.current(buckets).transform(only_keys_of(reports, ITEM))
+        standing = latest_reports(reports.unionByName(stored), ITEM)
+        self.prices.merge(standing, reports.select(ITEM), buckets)
 
         departments = outlet_departments(self.fixed["outlet_groups"])
-        changed = self.prices.last_written()
-        touched = join_lookup(changed, departments, ["outlet_id"], "inner")
-        prices = self.prices.read(changed, only_keys_of(changed, ["product_id"]))
+        touched = join_lookup(reports, departments, ["outlet_id"], "inner").select(_MARKET)
+        prices = self.prices.current(buckets).transform(only_keys_of(reports, ["product_id"]))
         offers = join_lookup(prices, departments, ["outlet_id"], "inner")
         offers = offers.transform(only_keys_of(touched, _MARKET))
         by_price = ["amount", "outlet_id"]
         ranked = top_per_group(offers, _MARKET, by_price, CHEAPEST_SHOWN, "price_rank")
-        columns = [*_MARKET, "price_rank", "outlet_id", "amount", "observed_at"]
-        self.ranking.upsert(ranked.select(columns), batch_id)
+        self.ranking.merge(ranked, touched.distinct(), buckets)
 
     def result(self) -> DataFrame:
         return self.ranking.read()
@@ -61,16 +69,20 @@ class PriceJumpAlerts(StreamingJob):
     so a running maximum in order of arrival finds it, and no loop over the reports is needed.
     """
 
+    name = "price_jump_alerts"
+
     def __init__(self, spark: SparkSession, source: Source, output: str):
         super().__init__(spark, source, output)
-        self.alerts = StoredTable(spark, f"{output}/alerts")
-        self.accepted = KeyedTable(spark, f"{output}/last_accepted", ITEM, blocks=Blocks(ITEM))
+        month, report = period_of("observed_at"), schema_ddl("price_obs")
+        self.alerts = PartitionedTable(spark, f"{output}/alerts", _ALERTS, derived=month)
+        by_item = "bucket", hash_bucket(*ITEM)
+        self.accepted = PartitionedTable(spark, f"{output}/last_accepted", report, *by_item)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        reports = priced_at_outlets(batch).drop("period").withColumn("is_new", F.lit(True))
-        if self.accepted.exists:
-            remembered = self.accepted.read(reports, only_keys_of(reports, ITEM))
-            reports = reports.unionByName(remembered.withColumn("is_new", F.lit(False)))
+        new, buckets = self.accepted.locate(priced_at_outlets(batch).drop("period"))
+        remembered = self.accepted.current(buckets).transform(only_keys_of(new, ITEM))
+        reports = new.withColumn("is_new", F.lit(True))
+        reports = reports.unionByName(remembered.withColumn("is_new", F.lit(False)))
         # Larger for a later observation; among equal ones, larger for the first to arrive.
         standing = F.struct(
             "observed_at",
@@ -95,29 +107,36 @@ class PriceJumpAlerts(StreamingJob):
             F.col("previous.observed_at").alias("previous_observed_at"),
             F.col("previous.amount").alias("previous_amount"),
         )
-        # Alerts go first: should the batch be repeated, it must still find the old prices.
-        self.alerts.append(alerts, batch_id)
+        # Alerts go first: until all of them are stored, a repeated batch must find the old prices.
+        self.alerts.append_missing(alerts)
         last = reports.groupBy(ITEM).agg(F.max(standing).alias("last"))
-        self.accepted.upsert(
-            last.select(*ITEM, "last.amount", "last.observed_at", "last.received_at"), batch_id
-        )
+        accepted = last.select(*ITEM, "last.amount", "last.observed_at", "last.received_at")
+        self.accepted.merge(accepted, new.select(ITEM).distinct(), buckets)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
 def stream_cheapest_outlets(
-    spark: SparkSession, source: Source, output: str | None = None, loads: int = DEFAULT_LOADS
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    loads: int = DEFAULT_LOADS,
+    delivery: Delivery = Delivery(),
 ) -> DataFrame:
     """Keep a live list of the three cheapest outlets for each product in each department."""
-    return CheapestOutlets.replay(spark, source, output, "cheapest_outlets", loads)
+    return CheapestOutlets.replay(spark, source, output, loads, delivery)
 
 
 def stream_price_jump_alerts(
-    spark: SparkSession, source: Source, output: str | None = None, loads: int = DEFAULT_LOADS
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    loads: int = DEFAULT_LOADS,
+    delivery: Delivery = Delivery(),
 ) -> DataFrame:
     """Raise an alert when an outlet's new price differs from its last by more than a quarter.
 
     Reports that are not newer than all earlier arrivals of their product and outlet are skipped.
     """
-    return PriceJumpAlerts.replay(spark, source, output, "price_jump_alerts", loads)
+    return PriceJumpAlerts.replay(spark, source, output, loads, delivery)

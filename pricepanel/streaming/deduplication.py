@@ -2,37 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepanel.operators.lookups import join_lookup, only_keys_of
-from pricepanel.plans.shared.observations import ITEM, REPORT_COLUMNS, with_period
-from pricepanel.sources.blocks import Blocks
+from pricepanel.functions.months import period_of
+from pricepanel.plans.shared.observations import REPORT_COLUMNS
 from pricepanel.sources.inputs import Source
-from pricepanel.sources.loads import DEFAULT_LOADS
-from pricepanel.sources.tables import StoredTable
+from pricepanel.sources.loads import DEFAULT_LOADS, Delivery
+from pricepanel.sources.partitions import PartitionedTable
+from pricepanel.sources.schemas import SCHEMAS, ddl_of
 from pricepanel.streaming.job import StreamingJob
 
 
 class DeduplicatedLoad(StreamingJob):
-    """Appends the reports that the table lacks, looking only in the blocks that a batch names."""
+    """Appends the reports that the table lacks, looking only in the months that a batch names."""
+
+    name = "deduplicated_load"
 
     def __init__(self, spark: SparkSession, source: Source, output: str):
         super().__init__(spark, source, output)
-        self.reports = StoredTable(spark, f"{output}/reports", blocks=Blocks(ITEM, monthly=True))
+        report = ddl_of({name: SCHEMAS["price_obs"][name] for name in REPORT_COLUMNS})
+        month = period_of("observed_at")
+        self.reports = PartitionedTable(spark, f"{output}/reports", report, derived=month)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(REPORT_COLUMNS).distinct()
-        if self.reports.exists:
-            stored = self.reports.read(near=with_period(batch))
-            # An anti join alone would shuffle those months; this way a small batch is broadcast.
-            known = stored.transform(only_keys_of(batch, REPORT_COLUMNS))
-            new = join_lookup(new, known, REPORT_COLUMNS, "left_anti", match_nulls=True)
-        self.reports.append(with_period(new), batch_id)
+        self.reports.append_missing(batch.select(REPORT_COLUMNS).distinct())
 
     def result(self) -> DataFrame:
-        return self.reports.read().select(REPORT_COLUMNS)
+        return self.reports.read()
 
 
 def stream_deduplicated_load(
-    spark: SparkSession, source: Source, output: str | None = None, loads: int = DEFAULT_LOADS
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    loads: int = DEFAULT_LOADS,
+    delivery: Delivery = Delivery(),
 ) -> DataFrame:
     """Load observations continuously, dropping reports that were sent again, however much later."""
-    return DeduplicatedLoad.replay(spark, source, output, "deduplicated_load", loads)
+    return DeduplicatedLoad.replay(spark, source, output, loads, delivery)

@@ -1,30 +1,47 @@
 """What all streaming jobs share: the landing folder, the checkpoint, and replaying history."""
 
-import uuid
 from abc import ABC, abstractmethod
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricepanel.sources.folders import Folder
-from pricepanel.sources.inputs import Source, scan_table, scan_tables
-from pricepanel.sources.loads import cut_into_loads, even_cuts, unseen_rows
+from pricepanel.sources.inputs import ARRIVAL_TIMES, Source, scan_arrivals, scan_tables
+from pricepanel.sources.loads import ArrivalLog, Delivery, cut_into_loads, even_cuts
 from pricepanel.sources.schemas import schema_ddl
 from pricepanel.sources.staging import output_folder, temporary_staging
 
+_SALTS = 32
+
+
+def join_fixed(stream: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join a fixed table to a stream that is then aggregated.
+
+    Spark does not plan such a query adaptively, and would leave a hot key to one task. So if the
+    table is too large to broadcast, the rows of every key are dealt out in several parts.
+    """
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return stream.join(lookup, key, "left")
+    salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), _SALTS))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
 
 class StreamingJob(ABC):
     """Follows landing folders and keeps tables in ``output`` up to date.
 
-    Every table write carries the batch id as its mark. A batch that Spark repeats after a stop
-    skips the writes that were committed and redoes the rest, so each row counts exactly once.
+    After a stop, Spark repeats the unfinished batch with the same rows. Every job applies a batch
+    so that doing it again, in part or in full, changes nothing; each row thus counts exactly once.
     The stream's checkpoint lies beside the tables, and only makes sense together with them.
     """
 
-    # The tables read as streams, each with the column that tells when a row arrived.
-    streams = {"price_obs": "received_at"}
-    # The tables that stay fixed while the job runs.
+    # The subfolder of a replay's output.
+    name: str
+    # The tables read as streams, and those that stay fixed while the job runs.
+    streams: tuple[str, ...] = ("price_obs",)
     lookups: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, source: Source, output: str):
@@ -32,13 +49,17 @@ class StreamingJob(ABC):
         self.output = output
         self.fixed = scan_tables(spark, source, *self.lookups)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """What the batches are made of; if this aggregates, they hold the totals that changed."""
+        return stream
+
     @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The job's result as of the last finished batch."""
+        """The job's result as of the last finished batch; read it before the next one begins."""
 
     def start(self, landing: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
         """Follow ``landing/<table>``. Without a ``trigger``, stop once all files have been read.
@@ -60,7 +81,9 @@ class StreamingJob(ABC):
                 self.apply_batch(batch, batch_id)
 
         return (
-            stream.writeStream.foreachBatch(apply)
+            self.prepare(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(apply)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .start()
@@ -68,43 +91,32 @@ class StreamingJob(ABC):
 
     @classmethod
     def replay(
-        cls, spark: SparkSession, source: Source, output: str | None, name: str, loads: int
+        cls,
+        spark: SparkSession,
+        source: Source,
+        output: str | None,
+        loads: int,
+        delivery: Delivery = Delivery(),
     ) -> DataFrame:
-        """Feed stored history through the job in ``loads`` batches, in the order it arrived.
+        """Feed stored rows through the job in up to ``loads`` batches, in the order they arrived.
 
-        Called again with the same ``output``, it feeds the rows that have not been delivered yet,
+        Called again with the same ``output``, it feeds the rows that are new by ``delivery``,
         whenever they claim to have arrived.
         """
-        job = cls(spark, source, f"{output_folder(spark, output)}/{name}")
+        job = cls(spark, source, f"{output_folder(spark, output)}/{cls.name}")
         landing = f"{job.output}/landing"
+        logs = [ArrivalLog(spark, f"{landing}/{table}", table) for table in cls.streams]
         with temporary_staging(spark):
-            pending = [
-                _pending_loads(scan_table(spark, source, table), at, f"{landing}/{table}", loads)
-                for table, at in cls.streams.items()
-            ]
+            pending = []
+            for table, log in zip(cls.streams, logs):
+                unseen = log.unseen(scan_arrivals(spark, source, table, delivery.since), delivery)
+                cuts = delivery.allowed(even_cuts(unseen, ARRIVAL_TIMES[table], loads))
+                pending.append(list(cut_into_loads(unseen, ARRIVAL_TIMES[table], cuts)))
             for batch in zip_longest(*pending):
-                for table, load in zip(cls.streams, batch):
+                for log, load in zip(logs, batch):
                     if load is not None:
-                        _deliver(load, Folder(spark, f"{landing}/{table}"))
+                        log.add(load, delivery)
                 job.start(landing).awaitTermination()
         if not any(pending):
             job.start(landing).awaitTermination()
         return job.result()
-
-
-def _pending_loads(history: DataFrame, arrival: str, landing: str, loads: int) -> list[DataFrame]:
-    """The rows that the landing folder lacks; a first delivery is made even if it is empty."""
-    spark = history.sparkSession
-    started = bool(Folder(spark, landing).names())
-    if started:
-        delivered = spark.read.schema(history.schema).parquet(landing, recursiveFileLookup=True)
-        history = unseen_rows(history, delivered, arrival)
-    parts = list(cut_into_loads(history, arrival, even_cuts(history, arrival, loads)))
-    return parts if parts or started else [history]
-
-
-def _deliver(load: DataFrame, landing: Folder) -> None:
-    """Add a numbered subfolder, which the stream sees complete or not at all."""
-    draft = f"_draft-{uuid.uuid4().hex}"
-    load.write.parquet(f"{landing.path}/{draft}")
-    landing.publish(draft, f"load-{len(landing.names()) + 1:09d}")

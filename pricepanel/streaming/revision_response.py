@@ -8,17 +8,24 @@ from pricepanel.functions.months import period_of
 from pricepanel.operators.lookups import join_lookup, only_keys_of
 from pricepanel.operators.running import Reach, Running, Ties, running_totals
 from pricepanel.plans.shared.observations import priced
-from pricepanel.sources.blocks import Blocks
 from pricepanel.sources.inputs import Source
-from pricepanel.sources.loads import DEFAULT_LOADS
-from pricepanel.sources.staging import stage_result
-from pricepanel.sources.tables import KeyedTable, StoredTable
+from pricepanel.sources.loads import DEFAULT_LOADS, Delivery
+from pricepanel.sources.partitions import PartitionedTable
+from pricepanel.sources.schemas import MONEY, TIME
+from pricepanel.sources.staging import stage_with_values
 from pricepanel.streaming.job import StreamingJob
 
 RESPONSE_DAYS = 7
 
 _WATCH = ["revision_id", "product_id", "list_code", "issued_at", "factory_price"]
 _PRODUCT_BLOCK = ["product_id", "block"]
+_WATCHES = (
+    f"revision_id bigint, product_id string, list_code string, issued_at {TIME}, "
+    f"factory_price {MONEY}"
+)
+_FIGURES = f"observation_count bigint, min_amount {MONEY}, max_amount {MONEY}"
+_PRICES = f"product_id string, at {TIME}, {_FIGURES}, batch bigint"
+_KINDS = {"sum": "observation_count", "min": "min_amount", "max": "max_amount"}
 
 
 class RevisionResponse(StreamingJob):
@@ -29,50 +36,51 @@ class RevisionResponse(StreamingJob):
     both parts, without ever pairing corrections with observations.
     """
 
-    streams = {"price_obs": "received_at", "list_price_revisions": "issued_at"}
+    name = "revision_response"
+    streams = ("price_obs", "list_price_revisions")
     lookups = ("crosswalk",)
 
     def __init__(self, spark: SparkSession, source: Source, output: str):
         super().__init__(spark, source, output)
-        by_product = Blocks(["product_id"], monthly=True)
-        self.prices = StoredTable(spark, f"{output}/prices", blocks=by_product)
-        self.watches = StoredTable(spark, f"{output}/watches", blocks=by_product)
-        self.responses = KeyedTable(spark, f"{output}/responses", _WATCH[:2])
+        issued, response = period_of("issued_at"), f"{_WATCHES}, {_FIGURES}"
+        self.prices = PartitionedTable(spark, f"{output}/prices", _PRICES, derived=period_of("at"))
+        self.watches = PartitionedTable(spark, f"{output}/watches", _WATCHES, derived=issued)
+        self.responses = PartitionedTable(spark, f"{output}/responses", response, derived=issued)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new_prices = priced(batch).select("product_id", "observed_at", "amount", "period")
-        self.prices.append(new_prices, batch_id)
+        instants = priced(batch).groupBy("product_id", F.col("observed_at").alias("at"))
+        figures = instants.agg(
+            F.count("*").alias("observation_count"),
+            F.min("amount").alias("min_amount"),
+            F.max("amount").alias("max_amount"),
+            F.lit(batch_id).alias("batch"),
+        )
+        grown, months = self.prices.append_missing(figures, F.col("batch") == batch_id)
         revisions = batch.where("NOT withdrawn AND factory_price > 0").drop("product_id")
         links = self.fixed["crosswalk"].distinct()
-        new_watches = join_lookup(revisions.distinct(), links, ["list_code"], "inner")
-        issued_in = period_of("issued_at").alias("period")
-        self.watches.append(new_watches.select(*_WATCH, issued_in), batch_id)
+        watches = join_lookup(revisions.distinct(), links, ["list_code"], "inner")
+        new_watches, _ = self.watches.append_missing(watches)
 
         # A price counts only for watches that began in its own month or in the one before.
-        grown = self.prices.last_written().withColumn("block", _block("observed_at"))
-        months = F.explode(F.array(F.col("period") - 1, "period"))
-        watching = self.watches.read(near=grown.withColumn("period", months)).select(_WATCH)
+        watching = self.watches.current({month - back for month in months for back in (0, 1)})
+        grown = grown.withColumn("block", _block("at"))
         revisited = _ends(watching).transform(only_keys_of(grown, _PRODUCT_BLOCK))
-        due = revisited.select(_WATCH).union(self.watches.last_written().select(_WATCH)).distinct()
-        self.responses.upsert(self._respond(stage_result(_ends(due), "due_watches")), batch_id)
+        due = revisited.select(_WATCH).union(new_watches).distinct()
+        self.responses.upsert(self._respond(due), _WATCH[:2])
 
     def result(self) -> DataFrame:
         return self.responses.read()
 
-    def _respond(self, ends: DataFrame) -> DataFrame:
-        prices = self.prices.read(near=ends.withColumn("period", period_of("at")))
-        prices = prices.select("product_id", F.col("observed_at").alias("at"), "amount")
-        prices = prices.withColumn("block", _block("at"))
+    def _respond(self, watches: DataFrame) -> DataFrame:
+        ends, months = stage_with_values(_ends(watches), "due_watches", period_of("at"))
+        prices = self.prices.current(months).drop("batch").withColumn("block", _block("at"))
         prices = prices.transform(only_keys_of(ends, _PRODUCT_BLOCK))
         timeline = ends.unionByName(prices, allowMissingColumns=True)
         timeline = timeline.withColumn("instant", wall_clock_micros("at"))
-
-        amount = F.col("amount")
-        figures = {"sum": amount.isNotNull().cast("long"), "min": amount, "max": amount}
         totals = {
-            f"{part}_{kind}": Running(kind, value, reach)
+            f"{part}_{kind}": Running(kind, F.col(column), reach)
             for part, reach in (("tail", Reach.FROM_HERE), ("head", Reach.BEFORE))
-            for kind, value in figures.items()
+            for kind, column in _KINDS.items()
         }
         scanned = running_totals(timeline, _PRODUCT_BLOCK, ["instant"], totals, Ties.SHARED)
 
@@ -92,13 +100,17 @@ class RevisionResponse(StreamingJob):
 
 
 def stream_revision_response(
-    spark: SparkSession, source: Source, output: str | None = None, loads: int = DEFAULT_LOADS
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    loads: int = DEFAULT_LOADS,
+    delivery: Delivery = Delivery(),
 ) -> DataFrame:
     """Match list price corrections with the prices observed in the seven days from their issue.
 
     Corrections and observations are two streams, and either may come first, however late.
     """
-    return RevisionResponse.replay(spark, source, output, "revision_response", loads)
+    return RevisionResponse.replay(spark, source, output, loads, delivery)
 
 
 def _block(time: str) -> Column:

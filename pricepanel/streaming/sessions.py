@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from pricepanel.functions.dates import MINUTE_MICROS, wall_clock_micros
 from pricepanel.functions.months import period_of
 from pricepanel.operators.lookups import join_lookup
-from pricepanel.operators.panel import observed_months
 from pricepanel.sources.inputs import Source
-from pricepanel.sources.loads import DEFAULT_LOADS
+from pricepanel.sources.loads import DEFAULT_LOADS, Delivery
+from pricepanel.sources.partitions import PartitionedTable
+from pricepanel.sources.schemas import TIME
 from pricepanel.sources.staging import stage_result
-from pricepanel.sources.tables import DELETED, KeyedTable
 from pricepanel.streaming.job import StreamingJob
 
 LONGEST_PAUSE = 30 * MINUTE_MICROS
 
-_SESSION_KEY = ["outlet_id", "session_start"]
-_COUNTS = ["report_count", "unpriced_count"]
+_SESSIONS = (
+    f"outlet_id string, session_start {TIME}, session_end {TIME}, report_count bigint, "
+    "unpriced_count bigint, batch bigint"
+)
 
 
 class ReportingSessions(StreamingJob):
@@ -26,43 +28,47 @@ class ReportingSessions(StreamingJob):
     much an outlet reports, at most 48 of its stretches a day are left to sort.
     """
 
+    name = "reporting_sessions"
+
     def __init__(self, spark: SparkSession, source: Source, output: str):
         super().__init__(spark, source, output)
-        self.sessions = KeyedTable(spark, f"{output}/sessions", _SESSION_KEY, ["period"])
+        month = period_of("session_end")
+        self.sessions = PartitionedTable(spark, f"{output}/sessions", _SESSIONS, derived=month)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        reports = batch.dropna(subset=["outlet_id", "observed_at"])
-        stretches = _half_hours(reports).withColumn("is_new", F.lit(True))
-        if self.sessions.exists:
-            stored = self.sessions.read(narrow=lambda sessions: _within_reach(sessions, reports))
-            stored = stored.drop("period").withColumn("is_new", F.lit(False))
-            stretches = stretches.unionByName(stored)
-        changes = _changed_sessions(stretches).withColumn("period", period_of("session_end"))
-        self.sessions.upsert(changes, batch_id)
+        stretches = _half_hours(batch.dropna(subset=["outlet_id", "observed_at"]))
+        new, months = self.sessions.locate(stretches.withColumn("batch", F.lit(batch_id)))
+        if not months:
+            return
+        # Sessions are stored by the month of their end, so earlier folders are not even read.
+        recent = self.sessions.current(F.col("period") >= min(months) - 1)
+        stored = stage_result(_within_reach(recent, new), "nearby_sessions")
+        # A batch's sessions are written all or none, and bear its id.
+        if stored.where(F.col("batch") == batch_id).isEmpty():
+            parts, touched = self.sessions.locate(_changed(new.unionByName(stored), batch_id))
+            absorbed = parts.where(F.col("batch") < batch_id).select("outlet_id", "session_start")
+            self.sessions.merge(_joined_up(parts), absorbed, touched)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("period")
+        return self.sessions.read().drop("batch")
 
 
 def stream_reporting_sessions(
-    spark: SparkSession, source: Source, output: str | None = None, loads: int = DEFAULT_LOADS
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    loads: int = DEFAULT_LOADS,
+    delivery: Delivery = Delivery(),
 ) -> DataFrame:
     """Group each outlet's reports into sessions, which a pause of over 30 minutes ends."""
-    return ReportingSessions.replay(spark, source, output, "reporting_sessions", loads)
-
+    return ReportingSessions.replay(spark, source, output, loads, delivery)
 
-def _within_reach(sessions: DataFrame, reports: DataFrame) -> DataFrame:
-    """Leave out the sessions that were over before their outlet's earliest new report.
 
-    They are stored by the month of their end, so most folders are not even read. An end only ever
-    moves later; this therefore cannot keep an old version of a session and drop its newest.
-    """
-    earliest = reports.groupBy("outlet_id").agg(F.min("observed_at").alias("earliest"))
-    earliest = stage_result(earliest, "earliest_reports")
-    first_month = min(observed_months(earliest, "earliest"), default=0)
-    recent = sessions.where(F.col("period") >= first_month - 1)
+def _within_reach(sessions: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Leave out the sessions that were over before their outlet's earliest new report."""
+    earliest = stretches.groupBy("outlet_id").agg(F.min("session_start").alias("earliest"))
     pause = wall_clock_micros("earliest") - wall_clock_micros("session_end")
-    joined = join_lookup(recent, earliest, ["outlet_id"], "inner")
+    joined = join_lookup(sessions, earliest, ["outlet_id"], "inner")
     return joined.where(pause <= LONGEST_PAUSE).drop("earliest")
 
 
@@ -77,23 +83,21 @@ def _half_hours(reports: DataFrame) -> DataFrame:
     return stretches.drop("slot")
 
 
-def _changed_sessions(stretches: DataFrame) -> DataFrame:
-    """The sessions that hold a new stretch, and deletions for the stored ones they absorb."""
-    timeline = Window.partitionBy("outlet_id").orderBy("session_start", "is_new")
+def _changed(stretches: DataFrame, batch_id: int) -> DataFrame:
+    """The stretches, with the number of their ``session``, of the sessions that have a new one."""
+    timeline = Window.partitionBy("outlet_id").orderBy("session_start", "batch")
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     busy_until = F.max(wall_clock_micros("session_end")).over(earlier)
     pause = wall_clock_micros("session_start") - busy_until
     marked = stretches.withColumn("opens", F.coalesce(pause > LONGEST_PAUSE, F.lit(True)))
     numbered = marked.withColumn("session", F.count_if("opens").over(timeline))
+    latest = F.max("batch").over(Window.partitionBy("outlet_id", "session"))
+    return numbered.withColumn("latest", latest).where(F.col("latest") == batch_id)
 
-    session = Window.partitionBy("outlet_id", "session")
-    merged = numbered.withColumns(
-        {
-            "session_end": F.max("session_end").over(session),
-            **{name: F.sum(name).over(session) for name in _COUNTS},
-            "changed": F.max("is_new").over(session),
-        }
-    )
-    return merged.where("changed AND (opens OR NOT is_new)").select(
-        *_SESSION_KEY, "session_end", *_COUNTS, (~F.col("opens")).alias(DELETED)
+
+def _joined_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("outlet_id", "session").agg(
+        F.min("session_start").alias("session_start"),
+        *[F.max(name).alias(name) for name in ("session_end", "batch")],
+        *[F.sum(name).alias(name) for name in ("report_count", "unpriced_count")],
     )

@@ -8,6 +8,7 @@ from decimal import Decimal
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import numpy as np
@@ -15,10 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pricepanel.sources.folders import Folder
 from pricepanel.sources.schemas import MONEY, SCHEMAS, TIME
 
 _ARROW_TYPES = {
@@ -100,19 +100,34 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_before_commit(table: str, after: int = 0) -> Iterator[None]:
-    """Let ``after`` commits to a table pass, then stop a job whose rows are already written."""
-    publish, commits = Folder.publish_text, count()
+def stop_after_write(table: str, after: int = 0) -> Iterator[None]:
+    """Let ``after`` writes for a table pass, then stop the job once the next has its files."""
+    write, writes = DataFrameWriter.parquet, count()
 
-    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-        if folder.path.endswith(f"/{table}/_commits") and next(commits) >= after:
+    def write_and_stop(writer: DataFrameWriter, path: str, *options) -> None:
+        write(writer, path, *options)
+        if f"/{table}/" in f"{path}/" and next(writes) >= after:
             raise Stopped(table)
-        publish(folder, name, text)
 
-    with patch.object(Folder, "publish_text", publish_or_stop):
+    with patch.object(DataFrameWriter, "parquet", write_and_stop):
         yield
 
 
+def files_by_folder(table: str) -> dict[str, set[str]]:
+    """The names of the data files in each partition of a table."""
+    folders = Path(table).glob("*=*")
+    return {folder.name: {file.name for file in folder.glob("*.parquet")} for folder in folders}
+
+
+def assert_stored_in_order(stored: DataFrame, *keys: str) -> list[int]:
+    """Read file by file in the order of their names, the keys ascend; returns each file's rows."""
+    paths = sorted(unquote(urlparse(file).path) for file in stored.inputFiles())
+    files = [pq.ParquetFile(path).read(keys).select(keys).to_pylist() for path in paths]
+    rows = [tuple(row.values()) for file in files for row in file]
+    assert rows == nulls_first(rows)
+    return [len(file) for file in files]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ in the tenth digit."""
     actual, expected = (_sorted(rows) for rows in (actual, expected))

@@ -1,9 +1,35 @@
-"""Reports that others read by name."""
+"""Real catalog tables, and the jobs that keep them for readers who have only SQL."""
+
+import uuid
+
+import pytest
+from pyspark.errors import AnalysisException, PySparkException
 
 from pricepanel.cli import run_job
+from pricepanel.jobs import JOBS, equivalent_sql
+from pricepanel.plans.reports.calendar import CALENDAR_COLUMNS
 from pricepanel.plans.reports.catalog import report_catalog_publish
-from tests.support import tuples
+from pricepanel.plans.reports.evolution import EVOLUTION_INPUTS
+from pricepanel.plans.reports.mart import FACT_KEY, price_mart_build
+from pricepanel.plans.reports.reconciliation import (
+    evolution_in_stages,
+    evolution_stage_reconciliation,
+)
+from pricepanel.sources import staging
+from pricepanel.sources.catalog import CatalogTable
+from pricepanel.sources.inputs import scan_tables
+from pricepanel.sources.staging import Stages
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    assert_stored_in_order,
+    frame,
+    run_sql,
+    stop_after_write,
+    tuples,
+)
 
+PAIRS = "k string, v bigint"
 SHOP = {
     "price_obs": [("A", "o1", -10, "2020-01-15")],
     "outlets": [("o1", "cadena")],
@@ -13,6 +39,60 @@ SHOP = {
 }
 
 
+@pytest.fixture
+def database(spark) -> str:
+    name = f"db_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    return name
+
+
+@pytest.fixture
+def table(spark, tmp_path, database) -> CatalogTable:
+    return CatalogTable(spark, "order", str(tmp_path / "it's 100% here"), database)
+
+
+def test_a_second_create_fails_without_harm(spark, table):
+    table.create(frame(spark, [("a", 1)], PAIRS))
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        table.create(frame(spark, [("b", 2)], PAIRS))
+    table.create_if_missing(frame(spark, [("c", 3)], PAIRS))
+    assert tuples(table.read()) == [("a", 1)] == tuples(table.files.read())
+
+
+def test_refreshes_keep_one_table_with_its_columns_in_order(spark, table):
+    table.refresh(frame(spark, [("a", 1)], PAIRS))
+    spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES ('steward' = 'pricing')")
+    table.refresh(frame(spark, [(2, "b")], "v bigint, k string"))
+    assert tuples(spark.sql(f"SELECT * FROM {table.name}")) == [("b", 2)]
+    assert tuples(spark.sql(f"SHOW TBLPROPERTIES {table.name}")) == [("steward", "pricing")]
+    assert spark.catalog.getTable(table.name).tableType == "EXTERNAL"
+
+
+def test_a_failed_refresh_leaves_the_old_rows(spark, table):
+    table.refresh(spark.range(2))
+    with pytest.raises(PySparkException):
+        table.refresh(spark.range(9).where("id < 8 OR raise_error('lost') IS NULL"))
+    table.show_latest_files()
+    assert tuples(table.read()) == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("layout", ["", "PARTITIONED BY (k)"])
+def test_a_table_that_someone_else_made_has_its_rows_replaced(spark, table, layout):
+    spark.sql(f"CREATE TABLE {table.name} USING parquet {layout} AS SELECT 1L AS v, 'a' AS k")
+    table.refresh(frame(spark, [("b", 2)], PAIRS))
+    assert tuples(table.read()) == [(2, "b")]
+    assert spark.catalog.getTable(table.name).tableType == "MANAGED"
+
+
+def test_views_make_way_for_the_table(spark, output):
+    spark.sql("CREATE VIEW shadowed AS SELECT 1 AS id")
+    spark.range(5).createTempView("shadowed")
+    table = CatalogTable(spark, "shadowed", output)
+    assert not table.exists
+    table.refresh(spark.range(2))
+    assert table.exists and tuples(spark.sql("SELECT * FROM shadowed")) == [(0,), (1,)]
+
+
 def test_uploads_reach_the_published_names_once_however_often_the_job_runs(spark, inputs, output):
     lines = ["A|o1|7|15/02/2020", "A|o1|7|15/02/2020", "A|o1|9|2020-02-16", "A|o1|5|", "A|o1|free|"]
     folder = inputs(**SHOP, price_feed=[(n, "a.txt", line) for n, line in enumerate(lines)])
@@ -33,12 +113,61 @@ def test_uploads_reach_the_published_names_once_however_often_the_job_runs(spark
     assert spark.table(f"uploads.{set_aside.tableName}").count() == 3
 
 
-def test_another_session_reads_each_monthly_run_by_sql(spark, inputs, output):
-    spark.sql("CREATE DATABASE monthly")
+def test_another_session_reads_each_monthly_run_by_sql(spark, inputs, output, database):
     reader = spark.newSession()
     for month in (1, 2):
         folder = inputs(**{**SHOP, "price_obs": [("A", "o1", 10, f"2020-0{month}-15")]})
-        run_job(spark, "monthly_reports_run", folder, output, "monthly")
-        assert tuples(reader.sql("SELECT month FROM monthly.price_history")) == [(month,)]
-    names = ["calendar_dimension", "price_history", "price_evolution"]
-    assert [len(reader.table(f"monthly.{name}").columns) for name in names] == [13, 31, 15]
+        run_job(spark, "monthly_reports_run", folder, output, database)
+        reader.sql(f"REFRESH TABLE {database}.price_history")
+        assert tuples(reader.sql(f"SELECT month FROM {database}.price_history")) == [(month,)]
+    names = [f"{database}.{n}" for n in ("calendar_dimension", "price_history", "price_evolution")]
+    assert [len(reader.table(name).columns) for name in names] == [13, 31, 15]
+    assert {reader.catalog.getTable(name).tableType for name in names} == {"EXTERNAL"}
+    assert sum(assert_stored_in_order(reader.table(names[0]), "date")) == 4018
+
+
+def test_any_result_can_be_a_catalog_table(spark, inputs, output, database):
+    run_job(spark, "barcode_validation", inputs(**SHOP), output, database)
+    assert tuples(spark.table(f"{database}.barcode_validation"), "product_id") == [("A",)]
+    with pytest.raises(ValueError, match="takes no database"):
+        run_job(spark, "list_price_upsert", inputs(), output, database)
+
+
+def test_a_rerun_of_the_mart_replaces_all_but_the_calendar(spark, messy, inputs, output, database):
+    def stored(name: str):
+        return spark.table(f"{database}.{name}")
+
+    first = price_mart_build(spark, inputs(**SHOP), output, database).toArrow()
+    calendar_files = stored("calendar_dimension").inputFiles()
+    with stop_after_write("daily_prices"), pytest.raises(Stopped):
+        price_mart_build(spark, messy, output, database)
+    assert tuples(stored("product_dimension"), "product_key", "product_id") == [(0, None), (1, "A")]
+    assert tuples(stored("daily_prices"), *FACT_KEY) == tuples(first, *FACT_KEY)
+
+    star = price_mart_build(spark, messy, output, database)
+    assert_same_rows(star, run_sql(messy, equivalent_sql(price_mart_build)))
+    assert len(assert_stored_in_order(stored("daily_prices"), *FACT_KEY)) > 1
+    assert stored("calendar_dimension").inputFiles() == calendar_files
+    assert stored("calendar_dimension").columns == CALENDAR_COLUMNS
+
+
+def test_sql_reads_the_stages_of_the_evolution_by_name(spark, messy):
+    with Stages(spark) as stages:
+        evolution_in_stages(scan_tables(spark, messy, *EVOLUTION_INPUTS), stages)
+        same_as = {"subfamily_prices": "ranked_price_frequencies", "picks": "two_level_price_pick"}
+        for stage, job in same_as.items():
+            expected = run_sql(messy, equivalent_sql(JOBS[job]))
+            assert_same_rows(spark.sql(f"SELECT * FROM {stage}"), expected)
+        assert_same_rows(spark.table("panel"), spark.sql("SELECT * FROM series, months"))
+
+
+def test_the_reconciliation_leaves_the_report_and_no_stage(
+    spark, messy, tmp_path, database, monkeypatch
+):
+    monkeypatch.setattr(staging, "shared_folder", lambda _: str(tmp_path / "shared"))
+    evolution_stage_reconciliation(spark, messy, str(tmp_path / "output"), database)
+    assert [left.name.partition("-")[0] for left in tmp_path.glob("shared/*")] == ["reconciliation"]
+    assert not spark.catalog.tableExists("picks")
+    report = spark.table(f"{database}.price_evolution")
+    assert_same_rows(report, run_sql(messy, equivalent_sql(JOBS["price_evolution"])))
+    assert_stored_in_order(report, "id")

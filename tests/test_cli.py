@@ -6,7 +6,7 @@ import pytest
 
 from pricepanel.cli import main
 from pricepanel.jobs import JOBS
-from pricepanel.sources.tables import StoredTable
+from pricepanel.sources.tables import SnapshotTable
 from tests.support import tuples
 
 
@@ -21,6 +21,6 @@ def test_help_and_readme_name_every_job(capsys):
 def test_a_result_is_stored_under_the_name_of_its_job(spark, inputs, output, capsys):
     folder = inputs(products=[("A", "4006381333931"), ("B", "4006381333932")])
     main(["barcode_validation", "--input", folder, "--output", output])
-    stored = StoredTable(spark, f"{output}/barcode_validation").read()
+    stored = SnapshotTable(spark, f"{output}/barcode_validation").read()
     assert tuples(stored, "product_id", "status") == [("A", "valid"), ("B", "bad_check")]
     assert "bad_check" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Every job against its DuckDB statement: on generated tables, on messy ones and on empty ones."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -25,7 +26,12 @@ def results(request, settings):
     """Start all selected jobs side by side; alone, each would leave most cores idle."""
 
     def run(name, tables):
-        return JOBS[name](*settings[tables]).toArrow()
+        (session, folder), options = settings[tables], {}
+        # Several jobs publish the same names, so each gets a database of its own.
+        if "database" in inspect.signature(JOBS[name]).parameters:
+            options["database"] = f"{name}_on_{tables}"
+            session.sql(f"CREATE DATABASE {options['database']}")
+        return JOBS[name](session, folder, **options).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]

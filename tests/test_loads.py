@@ -1,8 +1,8 @@
 """Jobs that keep tables: what they store, and that repeating or resuming them does no harm."""
 
+from datetime import date
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from pricepanel.jobs import equivalent_sql
@@ -12,25 +12,20 @@ from pricepanel.plans.loads.incremental_history import (
     IncrementalHistory,
     price_history_incremental_refresh,
 )
-from pricepanel.plans.loads.incremental_medians import (
-    IncrementalMedians,
-    trailing_median_incremental_refresh,
-)
-from pricepanel.plans.loads.revisions import (
-    RevisedPriceList,
-    list_price_update_from,
-    list_price_upsert,
-)
+from pricepanel.plans.loads.incremental_medians import trailing_median_incremental_refresh
+from pricepanel.plans.loads.revisions import list_price_update_from, list_price_upsert
 from pricepanel.plans.quality.observations import ScreenedObservations, observation_quarantine
 from pricepanel.plans.reports.history import price_history
-from pricepanel.sources.inputs import scan_table
-from pricepanel.sources.tables import StoredTable
+from pricepanel.sources.inputs import append_by_arrival, scan_arrivals, scan_table
+from pricepanel.sources.loads import Delivery, cut_into_loads, yearly_cuts
+from pricepanel.sources.tables import SnapshotTable
 from tests.support import (
     Stopped,
     assert_same_rows,
-    nulls_first,
+    assert_stored_in_order,
+    files_by_folder,
     run_sql,
-    stop_before_commit,
+    stop_after_write,
     tuples,
 )
 
@@ -39,7 +34,7 @@ def test_a_file_is_loaded_once(spark, inputs, output):
     first = [(1, "a.txt", "1|007|2,50|31/01/2020"), (2, "a.txt", "1|007|free|")]
     price_feed_load(spark, inputs(price_feed=first), output)
     again = inputs(price_feed=[*first, (3, "b.txt", "1|007||")])
-    with stop_before_commit("price_feed"), pytest.raises(Stopped):
+    with stop_after_write("price_feed"), pytest.raises(Stopped):
         price_feed_load(spark, again, output)
     lines = price_feed_load(spark, again, output)
 
@@ -69,14 +64,14 @@ def test_clean_and_quarantined_rows_make_up_the_input(spark, messy, inputs, outp
 def test_the_archive_is_a_sorted_copy_without_old_months(spark, messy, inputs, output):
     observation_archive_refresh(spark, inputs(price_obs=[("A", "o1", 1, "1999-01-01")]), output)
     months = observation_archive_refresh(spark, messy, output).count()
-    archive = StoredTable(spark, f"{output}/observation_archive")
+    archive = SnapshotTable(spark, f"{output}/observation_archive")
     assert_same_rows(archive.read().drop("year", "month"), scan_table(spark, messy, "price_obs"))
 
-    files = list(Path(archive.folders()[0]).glob("year=*/month=*/*.parquet"))
-    assert len({file.parent for file in files}) == months
-    for file in files:
-        rows = [tuple(row.values()) for row in pq.ParquetFile(file).read(FILE_ORDER).to_pylist()]
-        assert rows == nulls_first(rows)
+    folders = list(Path(archive.location).glob("year=*/month=*"))
+    assert len(folders) == months
+    for folder in folders:
+        month = spark.read.schema("amount decimal(18,4)").parquet(str(folder))
+        assert_stored_in_order(month, *FILE_ORDER)
 
 
 def test_revisions_may_come_in_any_order_and_again(spark, messy, output):
@@ -84,9 +79,10 @@ def test_revisions_may_come_in_any_order_and_again(spark, messy, output):
     source = {"list_prices": scan_table(spark, messy, "list_prices")}
     for delivery in ("issued_at >= '2020-09-01'", "issued_at < '2020-09-01'", "true"):
         source["list_price_revisions"] = revisions.where(delivery)
+        files = files_by_folder(f"{output}/revised_list_prices")
         merged = list_price_upsert(spark, source, output)
     assert_same_rows(merged, run_sql(messy, equivalent_sql(list_price_upsert)))
-    assert RevisedPriceList(spark, output).table.last_written().isEmpty()
+    assert files_by_folder(f"{output}/revised_list_prices") == files
 
 
 def test_newly_published_prices_reach_the_stored_list(spark, inputs, output):
@@ -108,9 +104,36 @@ def test_newly_published_prices_reach_the_stored_list(spark, inputs, output):
 
 
 def test_a_second_repair_changes_nothing(spark, messy, output):
+    with stop_after_write("repaired_list_prices", after=2), pytest.raises(Stopped):
+        list_price_update_from(spark, messy, output)
     first = list_price_update_from(spark, messy, output).toArrow()
+    assert_same_rows(first, run_sql(messy, equivalent_sql(list_price_update_from)))
+    files = files_by_folder(f"{output}/repaired_list_prices")
     assert any(first["updated"].to_pylist())
     assert_same_rows(list_price_update_from(spark, messy, output), first)
+    assert files_by_folder(f"{output}/repaired_list_prices") == files
+
+
+def test_later_repairs_equal_a_fresh_run_and_rewrite_only_their_months(spark, inputs, output):
+    listed = [("L", 2020, 1, 0), ("L", 2020, 2, None), ("L", 2020, 3, 7), ("L", 2020, 4, 7)]
+    revisions = [(month, "L", 2020, month, 9, None, False, "2020-06-01") for month in (1, 3)]
+
+    def rewritten_months() -> set[int]:
+        before = files_by_folder(f"{output}/repaired_list_prices")
+        folder = inputs(list_prices=listed, list_price_revisions=revisions)
+        repaired = list_price_update_from(spark, folder, output)
+        assert_same_rows(repaired, run_sql(folder, equivalent_sql(list_price_update_from)))
+        after = files_by_folder(f"{output}/repaired_list_prices")
+        differing = (name for name in {*before, *after} if before.get(name) != after.get(name))
+        return {int(name.removeprefix("period=")) % 12 + 1 for name in differing}
+
+    assert rewritten_months() == {1, 2, 3, 4}
+    revisions += [(month, "L", 2020, month, 9, 12, False, "2020-07-01") for month in (2, 4)]
+    assert rewritten_months() == {2}
+    listed[-1] = ("L", 2020, 5, 8)
+    assert rewritten_months() == {4, 5}
+    revisions.append((9, "L", 2020, 1, None, None, True, "2020-08-01"))
+    assert rewritten_months() == {1}
 
 
 def test_a_late_observation_rewrites_only_the_medians_it_affects(spark, inputs, output):
@@ -120,14 +143,16 @@ def test_a_late_observation_rewrites_only_the_medians_it_affects(spark, inputs,
     trailing_median_incremental_refresh(spark, inputs(price_obs=on_time, outlets=outlets), output)
 
     grown = inputs(price_obs=on_time + late, outlets=outlets)
-    with stop_before_commit("trailing_medians"), pytest.raises(Stopped):
+    before = files_by_folder(f"{output}/trailing_medians")
+    with stop_after_write("trailing_medians"), pytest.raises(Stopped):
         trailing_median_incremental_refresh(spark, grown, output)
     for _ in range(2):
         medians = trailing_median_incremental_refresh(spark, grown, output)
 
     assert_same_rows(medians, run_sql(grown, equivalent_sql(trailing_median_incremental_refresh)))
-    rewritten = IncrementalMedians(spark, output).medians.last_written()
-    assert tuples(rewritten, "product_id", "period") == [("A", 2020 * 12 + 9), ("B", 2020 * 12 + 2)]
+    after = files_by_folder(f"{output}/trailing_medians")
+    rewritten = [name for name in sorted(after) if after[name] != before.get(name)]
+    assert rewritten == [f"period={2020 * 12 + 2}", f"period={2020 * 12 + 9}"]
 
 
 def test_rows_stamped_at_or_before_the_last_load_still_count(spark, inputs, output):
@@ -143,13 +168,63 @@ def test_rows_stamped_at_or_before_the_last_load_still_count(spark, inputs, outp
     assert refresh([("A", "o1", 50, "2019-12-20", "2019-12-21")]) == [(1, 1, 50), (2, 4, 20)]
 
 
+def test_a_numbered_load_counts_once_even_if_it_copies_an_earlier_row(spark, inputs, output):
+    def refresh(rows, delivery):
+        folder = inputs(price_obs=rows, outlets=[("o1", "cadena")])
+        medians = trailing_median_incremental_refresh(spark, folder, output, delivery)
+        return tuples(medians, "price_count", "median_amount")
+
+    first = [("A", "o1", amount, f"2020-0{m}-15") for amount, m in ((10, 1), (30, 1), (1, 2))]
+    assert refresh(first, Delivery()) == [(2, 20)]
+    assert refresh(first[:1], Delivery(number=1)) == [(3, 10)] == refresh(first[:1], Delivery(1))
+    assert refresh([*first, first[0]], Delivery()) == [(3, 10)]
+
+
+def test_a_load_opens_only_the_folders_of_its_days(spark, inputs, output, tmp_path):
+    days = ["2020-11-15", "2020-12-15", "2020-12-31", "2021-01-15"]
+    folder = inputs(price_obs=[("A", "o1", 10, day) for day in days], outlets=[("o1", "cadena")])
+    observations, source = scan_table(spark, folder, "price_obs"), str(tmp_path / "by_day")
+    scan_table(spark, folder, "outlets").write.parquet(f"{source}/outlets.parquet")
+    append_by_arrival(observations.where("year(received_at) = 2020"), source, "price_obs")
+    trailing_median_incremental_refresh(spark, source, output)
+    append_by_arrival(observations.where("year(received_at) = 2021"), source, "price_obs")
+
+    arrivals = scan_arrivals(spark, source, "price_obs")
+    *_, latest = cut_into_loads(arrivals, "received_at", yearly_cuts(arrivals, "received_at"))
+    earlier = [*tmp_path.glob("by_day/*/*=2020-12-15/*.parquet")]
+    for file in [*earlier, *tmp_path.glob("output/loaded_observations/*/*.parquet")]:
+        file.write_bytes(b"spoiled for the test")
+    assert earlier and latest.count() == 1
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "arrival_date" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
+    since_new_year = Delivery(since=date(2021, 1, 1))
+    medians = trailing_median_incremental_refresh(spark, source, output, since_new_year)
+    assert tuples(medians, "month", "price_count") == [(1, 3), (12, 1)]
+
+
+def test_medians_follow_outlets_that_change_their_segment(spark, inputs, output):
+    rows = [("A", "o1", 10, "2020-01-15"), ("A", "o2", 30, "2020-01-20"), ("B", "o2", 5, None)]
+    rows += [("A", "o1", 1, "2020-02-15")]
+
+    def refresh(*chains: str) -> None:
+        folder = inputs(price_obs=rows, outlets=[(outlet, "cadena") for outlet in chains])
+        rebuilt = run_sql(folder, equivalent_sql(trailing_median_incremental_refresh))
+        assert_same_rows(trailing_median_incremental_refresh(spark, folder, output), rebuilt)
+
+    refresh("o1")
+    with stop_after_write("trailing_medians", after=1), pytest.raises(Stopped):
+        refresh("o1", "o2")
+    refresh("o1")
+    refresh()
+
+
 def _rebuilt_history(folder):
     revised = run_sql(folder, equivalent_sql(list_price_upsert))
     return run_sql(folder, equivalent_sql(price_history), list_prices=revised)
 
 
 def test_incremental_history_equals_a_rebuild(spark, messy, output):
-    with stop_before_commit("price_history_rows"), pytest.raises(Stopped):
+    with stop_after_write("price_history_rows"), pytest.raises(Stopped):
         price_history_incremental_refresh(spark, messy, output, most_loads=9)
     history = price_history_incremental_refresh(spark, messy, output, most_loads=9)
     assert_same_rows(history.drop("change", "changed_at"), _rebuilt_history(messy))
@@ -223,9 +298,17 @@ class TestLaterHistoryLoads:
         assert refresh() == {"A": 1, "B": 3, "C": 1, "D": 3, "E": 1}
         assert refresh() == {}
 
+    def test_an_outlet_that_becomes_a_chain_enters_the_medians(self, tables, refresh):
+        tables["price_obs"].append(("A", "o2", 30, "2020-01-15"))
+        assert refresh() == {}
+        tables["outlets"].append(("o2", "cadena"))
+        assert refresh() == {"A": 2}
+        tables["price_obs"].append(("A", "o1", 10, "2020-03-15"))
+        assert refresh() == {"A": 1, "B": 3, "C": 1, "D": 3, "E": 1}
+
     def test_a_change_that_is_undone_after_a_stop(self, tables, refresh):
         tables["tax_flags"].append(("E", 2020, 1, 0))
-        with stop_before_commit("price_history_products"), pytest.raises(Stopped):
+        with stop_after_write("price_history_products"), pytest.raises(Stopped):
             refresh()
         tables["tax_flags"].pop()
         refresh()

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricepanel.jobs import JOBS
+from pricepanel.operators.buckets import Bucketed
 from pricepanel.operators.lookups import join_lookup
-from tests.support import sample_tables
+from pricepanel.operators.measures import attach_measures, lookup_fallback
+from tests.support import assert_same_rows, sample_tables
 
 
 def _plan(rows) -> str:
@@ -75,3 +77,30 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(without_broadcasts)
     totals = totals.agg(F.max("top"), F.max("count"))
     totals.collect()
     assert "skew=true" in _plan(totals)
+
+
+def test_only_the_other_side_is_shuffled_to_meet_a_bucketed_table(without_broadcasts):
+    panel = without_broadcasts.range(50).selectExpr("id % 7 AS key", "id AS row")
+    values = without_broadcasts.range(20).selectExpr("id % 5 AS key", "id AS value")
+    first, second = (Bucketed.of(values, ["key"], "values") for _ in range(2))
+    for joined in (
+        attach_measures(panel, first, ["key"]),
+        lookup_fallback(panel, first, second, ["key"], "value"),
+        first.join_lookup(panel.where("row < 7")),
+    ):
+        assert _plan(joined).count("Exchange ") == 1 and "Bucketed: true" in _plan(joined)
+    assert without_broadcasts.sql("SHOW TABLES LIKE 'values_*'").isEmpty()
+
+
+def test_hot_keys_on_either_side_go_around_the_buckets(slicing_spark):
+    panel = slicing_spark.range(40).selectExpr("nullif(least(id, 20), 0) AS key", "id AS row")
+    values = slicing_spark.range(45).selectExpr(
+        "nullif(greatest(id div 2, 8), 9) AS key", "nullif(id % 4, 0) AS value"
+    )
+    bucketed, unique = Bucketed.of(values, ["key"], "values"), panel.where("row <= 20")
+    assert bucketed.oversized.select("key").distinct().collect() == [(8,)]
+    assert_same_rows(
+        lookup_fallback(panel, bucketed, bucketed, ["key"], "value"),
+        lookup_fallback(panel, values, values, ["key"], "value"),
+    )
+    assert_same_rows(bucketed.join_lookup(unique), join_lookup(values, unique, ["key"]))

@@ -8,17 +8,19 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pricepanel.operators.panel import stage_with_months
 from pricepanel.sources.inputs import scan_table
 from pricepanel.sources.schemas import SCHEMAS, SchemaError
 from pricepanel.sources.staging import (
     IterationState,
+    Stages,
     shared_folder,
     stage_result,
     staged_outcome,
     temporary_staging,
 )
-from pricepanel.sources.tables import DELETED, KeyedTable, StoredTable
-from tests.support import frame, tuples
+from pricepanel.sources.tables import LoadLog, SnapshotTable
+from tests.support import Stopped, frame, stop_after_write, tuples
 
 PAIRS = "k string, v long"
 
@@ -80,81 +82,54 @@ def test_temporary_staging_discards_only_its_own_results(spark):
     assert first_file(kept).exists()
 
 
-def test_create_refuses_an_existing_table(spark, output):
-    with pytest.raises(FileNotFoundError):
-        StoredTable(spark, output).read()
-    StoredTable(spark, output).create(spark.range(2))
-    with pytest.raises(FileExistsError):
-        StoredTable(spark, output).create(spark.range(5))
+def test_sql_reads_a_stage_by_name_until_it_is_released(spark):
+    with pytest.raises(Stopped), Stages(spark) as stages:
+        first = first_file(stages.keep("numbers", spark.range(3)))
+        second = first_file(stages.keep("total", spark.sql("SELECT sum(id) AS n FROM numbers")))
+        with pytest.raises(ValueError, match="not been released"):
+            stages.keep("total", spark.range(1))
+        stages.release("numbers")
+        assert not first.exists() and not spark.catalog.tableExists("numbers")
+        assert tuples(spark.sql("SELECT n FROM total")) == [(3,)]
+        raise Stopped
+    assert not second.exists() and not spark.catalog.tableExists("total")
+
+
+@pytest.mark.parametrize(("count", "months"), [(0, []), (90, [None, 0, 2])])
+def test_the_staging_write_tells_the_months_without_another_job(spark, count, months):
+    context, group = spark.sparkContext, f"months of {count} rows"
+    context.setJobGroup(group, group)
+    staged, seen = stage_with_months(spark.range(count).selectExpr("nullif(id % 3, 1) period"), "x")
+    context.setJobGroup("other", "other")
+    assert seen == months and staged.count() == count
+    assert len(context.statusTracker().getJobIdsForGroup(group)) == 1
 
 
 def test_a_failed_replacement_leaves_the_old_rows(spark, output):
     def reject(written):
         raise ValueError(f"{written.count()} rows are too many")
 
-    table = StoredTable(spark, output)
+    table = SnapshotTable(spark, output)
     table.replace(spark.range(2))
     with pytest.raises(PySparkException):
         table.replace(spark.range(9).where("id < 8 OR raise_error('lost') IS NULL"))
     with pytest.raises(ValueError, match="9 rows"):
         table.replace(spark.range(9), check=reject)
-    assert tuples(StoredTable(spark, output).read()) == [(0,), (1,)]
+    assert tuples(SnapshotTable(spark, output).read()) == [(0,), (1,)]
 
     table.replace(spark.range(1))
-    assert tuples(spark.read.parquet(*table.folders())) == [(0,)]
-    assert table.superseded_folders()
-    assert not set(table.superseded_folders()) & set(table.folders())
-
-
-def test_a_view_can_follow_a_replaced_table(spark, output):
-    table = StoredTable(spark, output)
-    for size in (3, 1):
-        table.replace(spark.range(size))
-        table.create_view("published_report")
-    assert tuples(spark.table("published_report")) == [(0,)]
-    table.append(spark.range(1))
-    with pytest.raises(ValueError, match="compact"):
-        table.create_view("published_report")
-
-
-def test_a_mark_is_applied_once(spark, output):
-    for mark, row in [(0, ("007", 1)), (0, ("x", 9)), (1, (None, 2)), (0, ("x", 9))]:
-        StoredTable(spark, output, ["k"]).append(frame(spark, [row], PAIRS), mark)
-    table = StoredTable(spark, output, ["k"])
-    assert tuples(table.last_written()) == [(None, 2)]
-    table.compact()
-    assert (table.mark, len(table.folders())) == (1, 1)
-    assert tuples(table.read()) == [(None, 2), ("007", 1)]
-
-
-def test_a_second_writer_is_refused(spark, output):
-    first, second = StoredTable(spark, output), StoredTable(spark, output)
-    first.append(spark.range(1))
+    assert tuples(spark.read.parquet(table.location)) == [(0,)]
+    assert len(table.superseded_folders()) == 3 and table.location not in table.superseded_folders()
+
+
+def test_a_load_appears_whole_and_once(spark, output):
+    log = LoadLog(spark, f"{output}/log", PAIRS, ["k"])
+    assert log.last == 0 and tuples(log.read()) == []
+    log.add(frame(spark, [("007", 1)], PAIRS))
+    with stop_after_write("log"), pytest.raises(Stopped):
+        log.add(frame(spark, [("x", 9)], PAIRS))
     with pytest.raises(FileExistsError):
-        second.append(spark.range(2))
-
-
-def test_upserts_survive_compaction(spark, output):
-    table = KeyedTable(spark, output, ["k"], compact_after=2)
-    table.create(frame(spark, [("a", 1), ("b", 1), (None, 1)], PAIRS))
-    table.upsert(frame(spark, [(None, 2), ("c", 2)], PAIRS))
-    table.upsert(frame(spark, [("a", None)], PAIRS).withColumn(DELETED, F.lit(True)))
-    assert tuples(table.read()) == [(None, 2), ("b", 1), ("c", 2)]
-    table.upsert(frame(spark, [("a", 3)], PAIRS))
-    assert len(table.folders()) == 2
-    assert tuples(table.read()) == [(None, 2), ("a", 3), ("b", 1), ("c", 2)]
-
-
-def test_folders_stay_few_over_many_writes_and_old_rows_are_seldom_rewritten(spark, output):
-    log = StoredTable(spark, f"{output}/log", compact_after=3)
-    keyed = KeyedTable(spark, f"{output}/keyed", ["k"], compact_after=3)
-    oldest = set()
-    for batch in range(12):
-        log.append(frame(spark, [("a", batch)], PAIRS), batch)
-        changes = [(str(batch), batch, False), (str(batch - 4), None, True)]
-        keyed.upsert(frame(spark, changes, f"{PAIRS}, {DELETED} boolean"), batch)
-        assert len(log.folders()) <= 3 and len(keyed.folders()) <= 3
-        oldest.add(log.folders()[0])
-    assert tuples(log.read(), "v") == [(batch,) for batch in range(12)]
-    assert tuples(keyed.read(), "v") == [(8,), (9,), (10,), (11,)]
-    assert len(oldest) < 8
+        log.add(frame(spark, [("x", 9)], PAIRS), load=1)
+    assert log.add(frame(spark, [], PAIRS)) == 2
+    assert tuples(log.read_load(log.add(frame(spark, [(None, 2)], PAIRS)))) == [(None, 2)]
+    assert tuples(log.read()) == [(None, 2, 3), ("007", 1, 1)]

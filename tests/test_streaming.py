@@ -6,15 +6,15 @@ from pyspark.errors import StreamingQueryException
 
 from pricepanel.jobs import JOBS, equivalent_sql
 from pricepanel.sources.inputs import scan_table
-from pricepanel.sources.tables import StoredTable
+from pricepanel.sources.loads import Delivery
 from pricepanel.streaming.aggregates import FrequencyPick
 from pricepanel.streaming.current_prices import CheapestOutlets, PriceJumpAlerts
 from pricepanel.streaming.deduplication import DeduplicatedLoad
 from pricepanel.streaming.revision_response import RevisionResponse
 from pricepanel.streaming.sessions import ReportingSessions
-from tests.support import assert_same_rows, run_sql, stop_before_commit, tuples
+from tests.support import assert_same_rows, run_sql, stop_after_write, tuples
 
-# The table that each job commits last in a batch; any others are then one batch ahead of it.
+# The table that each job writes last in a batch; any others are then one batch ahead of it.
 LAST_TABLES = {
     "stream_deduplicated_load": "reports",
     "stream_daily_price_summary": "days",
@@ -29,7 +29,7 @@ LAST_TABLES = {
 @pytest.mark.parametrize("name", LAST_TABLES)
 def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, messy, output, name):
     job = JOBS[name]
-    with stop_before_commit(LAST_TABLES[name], after=1), pytest.raises(StreamingQueryException):
+    with stop_after_write(LAST_TABLES[name], after=2), pytest.raises(StreamingQueryException):
         job(spark, messy, output, loads=4)
     assert_same_rows(job(spark, messy, output, loads=2), run_sql(messy, equivalent_sql(job)))
 
@@ -76,23 +76,37 @@ def test_a_batch_of_one_key_opens_few_state_files(spark, inputs, tmp_path, kind,
             (n, f"L{n}", 2020, m, 100, None, False, f"2020-{m:02d}-14") for n, m in months.items()
         ],
     }
-    kind.replay(spark, inputs(**source), str(tmp_path), "job", loads=1)
+    kind.replay(spark, inputs(**source), str(tmp_path), loads=1)
 
     # Files are made unreadable, but for the folders of the product and of the month before it.
-    files = [file for name in tables for file in (tmp_path / "job" / name).rglob("*.parquet")]
+    files = [file for name in tables for file in (tmp_path / kind.name / name).rglob("*.parquet")]
     near = {("P5",), ("P6",)}
     needed = {file.parent for file in files if near & {*tuples(pq.read_table(file), "product_id")}}
     others = [file for file in files if file.parent not in needed]
     for file in others:
         file.write_bytes(b"spoiled for the test")
     source["price_obs"].append(("P6", "o1", 20, "2020-06-16", "2021-03-01"))
-    kind.replay(spark, inputs(**source), str(tmp_path), "job", loads=1)
+    kind.replay(spark, inputs(**source), str(tmp_path), loads=1)
     assert len(others) >= 0.8 * len(files)
-    assert StoredTable(spark, f"{tmp_path}/job/{tables[0]}").mark == 1
+    assert (tmp_path / kind.name / "checkpoint" / "commits" / "1").exists()
 
 
-def test_a_finished_batch_that_spark_repeats_counts_once(spark, messy, tmp_path):
-    job = JOBS["stream_daily_price_summary"]
+def test_a_numbered_load_counts_once_even_if_it_copies_an_earlier_row(spark, inputs, output):
+    folder = inputs(price_obs=[("A", "o1", 10, "2020-01-01")])
+    for number in (1, 2, 1):
+        sessions = JOBS["stream_reporting_sessions"](spark, folder, output, 3, Delivery(number))
+    assert tuples(sessions, "report_count") == [(2,)]
+
+
+def test_lookups_that_are_too_large_to_broadcast_give_the_same_totals(spark, messy):
+    session, job = spark.newSession(), JOBS["stream_daily_price_summary"]
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_same_rows(job(session, messy, loads=1), run_sql(messy, equivalent_sql(job)))
+
+
+@pytest.mark.parametrize("name", ["stream_daily_price_summary", "stream_reporting_sessions"])
+def test_a_finished_batch_that_spark_repeats_counts_once(spark, messy, tmp_path, name):
+    job = JOBS[name]
     first = job(spark, messy, str(tmp_path), loads=2).toArrow()
     for record in tmp_path.glob("*/checkpoint/commits/*1*"):
         record.unlink()
@@ -122,9 +136,10 @@ def test_a_backlog_is_worked_off_file_by_file(spark, messy, output, tmp_path):
     backlog = scan_table(spark, messy, "price_obs").repartition(3)
     backlog.write.parquet(str(tmp_path / "landing" / "price_obs"))
     job = ReportingSessions(spark, {}, output)
-    job.start(str(tmp_path / "landing"), files_per_batch=1).awaitTermination()
+    stream = job.start(str(tmp_path / "landing"), files_per_batch=1)
+    stream.awaitTermination()
 
-    assert job.sessions.mark == 2
+    assert stream.lastProgress["batchId"] == 2
     sql = equivalent_sql(JOBS["stream_reporting_sessions"])
     assert_same_rows(job.result(), run_sql(messy, sql))
 

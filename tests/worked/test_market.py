@@ -175,3 +175,15 @@ def test_a_trend_needs_six_months_and_projects_past_the_whole_table(run):
     doubling = [row for month in range(1, 7) for row in sold(month, 2**month)]
     short = [row for month in range(3, 8) for row in sold(month, 1, product="B")]
     assert run("product_price_trend", price_obs=doubling + short) == [("A", 6, 4096, 256)]
+
+
+def test_a_price_whose_end_was_never_seen_is_at_risk_but_not_changed(run):
+    days = {"o1": {1: 5, 2: 6, 4: 7, 9: 7}, "o2": {1: 5, 2: 6, 4: 6}, "o3": {1: 5, 2: 6, 9: 5}}
+    rows = [("A", at, price, f"2020-01-0{d}") for at in days for d, price in days[at].items()]
+    outlets = [("o1", "Cadena "), ("o2", "cadena")]
+    assert run("price_survival_curves", price_obs=rows, outlets=outlets) == [
+        (None, 0, 2, 0, 1, 1),
+        (None, 7, 1, 1, 0, 0),
+        ("cadena", 2, 3, 1, 1, 0.666667),
+        ("cadena", 5, 1, 0, 1, 0.666667),
+    ]

@@ -168,3 +168,37 @@ def test_days_without_arrivals_are_listed_too(run):
         ("2020-02-29", 0),
         ("2020-03-01", 2),
     ]
+
+
+def test_every_observed_code_is_followed_into_the_report(run):
+    found = run(
+        "evolution_stage_reconciliation",
+        price_obs=[
+            *[("A", "o1", amount, "2020-01-15") for amount in (5, 5, 6)],
+            *[("A", "o1", None, None), ("A", "elsewhere", 5, "2020-01-15")],
+            *[(code, "o1", 5, "2020-01-15") for code in ("unknown", None)],
+        ],
+        outlet_groups=[("o1", "Cadena", "X", "Lima")],
+        products=[("A",), ("never observed",)],
+        partner_codes=[("A", "P1"), ("A", "P2")],
+    )
+    assert found == [
+        (None, 1, 1, 0, 0, 0, 0, 0, 0, 0, None, None),
+        ("A", 5, 1, 3, 3, 4, 2, 2, 4, 8, 1, 8),
+        ("unknown", 1, 1, 0, 0, 0, 0, 0, 0, 0, None, None),
+    ]
+
+
+def test_the_mart_numbers_unknown_codes_among_the_known_ones(run):
+    rows = [("873", "o1", 2, "2020-01-06"), ("873", "o1", None, "2020-01-06 23:00")]
+    found = run(
+        "price_mart_build",
+        "date product_key outlet_key week day_of_week observation_count amount_sum",
+        price_obs=[*rows, ("1003", None, -1, "2019-12-31"), (None, "o1", None, None)],
+        products=[("873",), ("5",)],
+    )
+    assert found == [
+        (None, 0, 1, None, None, 1, None),
+        ("2019-12-31", 1, 0, None, None, 1, -1),
+        ("2020-01-06", 3, 1, 2, 1, 2, 2),
+    ]
