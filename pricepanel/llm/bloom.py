@@ -23,7 +23,7 @@ _LANE_SALTS = scramble(np.arange(1, LANES + 1, dtype=np.uint64)) | np.uint64(1)
 
 @dataclass(frozen=True, eq=False)
 class LengthShards:
-    """The filter of words of length ``n`` takes the blocks ``bounds[n]`` up to ``bounds[n + 1]``."""
+    """The filter of the words of length ``n`` has the blocks ``bounds[n] : bounds[n + 1]``."""
 
     bounds: np.ndarray
 

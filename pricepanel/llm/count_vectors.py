@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pricepanel.llm.slices import shuffle_partitions
 from pricepanel.llm.text import tally
+from pricepanel.session import shuffle_partitions
 
 PARTS = "page long, places binary, counts binary"
 
@@ -57,8 +57,8 @@ class CountVector:
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The values between each bound and the next, as one binary string each."""
-    offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = map(pa.py_buffer, [(bounds * values.itemsize).astype(np.int32), values])
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])
 
 
 def unpack(packed: pa.Array, value_type: type) -> np.ndarray:

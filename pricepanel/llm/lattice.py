@@ -121,7 +121,8 @@ class PieceMatcher:
             for end, piece in self._automaton.iter(word)
         ]
         unspelled = [(at, one) for at, one in enumerate(word) if one not in self.vocabulary.pieces]
-        return sorted(found + [(at, at + 1, scores[-1], len(one.encode())) for at, one in unspelled])
+        as_bytes = [(at, at + 1, scores[-1], len(one.encode())) for at, one in unspelled]
+        return sorted(found + as_bytes)
 
     @cached_property
     def _as_lists(self) -> tuple[list[int], list[float]]:

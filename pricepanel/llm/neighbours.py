@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.hnsw import NO_NODE, Graph
 from pricepanel.llm.routing import Router, matrix_of, sample_by_id
-from pricepanel.llm.slices import shuffle_partitions
 from pricepanel.llm.text import scramble
 from pricepanel.operators.lookups import join_lookup
 from pricepanel.operators.numbering import top_per_group
+from pricepanel.session import shuffle_partitions
 from pricepanel.sources.staging import stage_result, staged_outcome
 
 _SHARD = ["cell", "part", "dims"]
@@ -79,7 +79,7 @@ def build_index(
         router = Router.fit(sample, cells)
         placed = stage_result(rows.withColumn("cell", router.route(F.col("vector"), 1)[0]), "cells")
         schema = (
-            f"cell int, part int, dims int, vector {rows.schema['vector'].dataType.simpleString()}, "
+            f"cell int, part int, dims int, vector {dict(rows.dtypes)['vector']}, "
             "node long, degree long, ids array<long>, neighbours array<int>, centroid array<double>"
         )
         shards = _spread(_split_cells(placed, "part", layout.shard_rows), _SHARD)
@@ -147,8 +147,8 @@ def _router_of(index: DataFrame) -> Router:
 def _split_cells(rows: DataFrame, name: str, rows_each: int) -> DataFrame:
     """Deal each cell's rows, by the hash of their id, to numbered parts of about ``rows_each``."""
     needed = rows.groupBy("cell").agg(F.ceil(F.count("*") / rows_each).alias(name))
-    part = F.pmod(F.xxhash64("id"), name).cast("int")
-    return join_lookup(rows, stage_result(needed, "parts"), ["cell"], "inner").withColumn(name, part)
+    sized = join_lookup(rows, stage_result(needed, "parts"), ["cell"], "inner")
+    return sized.withColumn(name, F.pmod(F.xxhash64("id"), name).cast("int"))
 
 
 def _spread(rows: DataFrame, keys: list[str]) -> DataFrame:

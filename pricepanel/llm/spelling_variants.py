@@ -123,7 +123,9 @@ def _shard(length: Column) -> Column:
     return F.least(length, F.lit(LONGEST_SHARD))
 
 
-def _probe(words: DataFrame, alphabet: list[int], shards: LengthShards, stretch: range) -> DataFrame:
+def _probe(
+    words: DataFrame, alphabet: list[int], shards: LengthShards, stretch: range
+) -> DataFrame:
     """Build one stretch of the filters, broadcast it, and stage the edits that pass it."""
     first, last = shards.shards_in(stretch)
     inside = _shard(F.length("word")).between(first, last)
@@ -133,7 +135,8 @@ def _probe(words: DataFrame, alphabet: list[int], shards: LengthShards, stretch:
     def positives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters = Filters(shards, stretch, blocks.value)
         for batch, codes in _by_length(batches):
-            for rows, edits in (_deletions(codes, filters), _replacements(codes, alphabet, filters)):
+            both_kinds = _deletions(codes, filters), _replacements(codes, alphabet, filters)
+            for rows, edits in both_kinds:
                 yield batch.take(rows).append_column("other", _spell(edits))
 
     asking = words.where(inside | one_longer).select("word", F.col("n").cast("long"))
@@ -191,7 +194,8 @@ def _deletions(codes: np.ndarray, filters: Filters) -> tuple[np.ndarray, np.ndar
     opens_run = np.ones(codes.shape, bool)
     opens_run[:, 1:] = codes[:, 1:] != codes[:, :-1]
     cells = np.flatnonzero(opens_run)
-    rows, places = np.divmod(cells[filters.positives(scramble(sums.take(cells)), length - 1)], length)
+    passed = cells[filters.positives(scramble(sums.take(cells)), length - 1)]
+    rows, places = np.divmod(passed, length)
     remaining = codes[rows][np.arange(length) != places[:, None]]
     return rows, remaining.reshape(len(rows), length - 1)
 

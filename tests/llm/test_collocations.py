@@ -63,7 +63,8 @@ def rows() -> list[tuple]:
         return "".join(draw.choice(words) + draw.choice(gaps) for _ in range(draw.randrange(80)))
 
     made = [(draw.choice(["en", "en", "fr", "", None, "und"]), text()) for _ in range(300)]
-    return [*made, *[("odd", one) for one in ODD_TEXTS * 5], ("fr", "ha " * 50_000), ("rare", "a b")]
+    odd = [("odd", one) for one in ODD_TEXTS * 5]
+    return [*made, *odd, ("fr", "ha " * 50_000), ("rare", "a b")]
 
 
 @pytest.mark.parametrize(
