@@ -12,7 +12,12 @@ MAX_BITS = 1 << 27
 
 
 def look_up_few(rows: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame, str]:
-    """As ``look_up``, for a table that lists few of the rows: most others are not shuffled."""
+    """As ``look_up``, for a table that lists few of the rows: most others are not shuffled.
+
+    That costs a second scan of the rows, so it is not done for a table that would fill the bitmap.
+    """
+    if table.count() > MAX_BITS // 2:
+        return look_up(rows, key, table)
     maybe = possibly_in(table, key)
     joined, value = look_up(rows.where(maybe), key, table)
     return joined.union(rows.where(~maybe).withColumn(value, F.lit(None))), value

@@ -6,12 +6,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from pricepanel.llm import chosen_path, exact_links
+from pricepanel.llm import chosen_path, exact_links, sieve
 from pricepanel.llm.chosen_path import Search
 from pricepanel.llm.exact_links import Checking
 from pricepanel.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from pricepanel.llm.sieve import MAX_BITS, possibly_in
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table, unspaced, words
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, table, unspaced, words
 
 
 def every_pair(texts: list[str]) -> list[tuple]:
@@ -131,5 +131,14 @@ def test_the_sieve_passes_every_listed_key_even_when_it_is_full(spark, max_bits,
     assert set(listed.collect()) <= set(passed) and len(passed) <= most_passed
 
 
+@pytest.mark.parametrize(("max_bits", "scans"), [(MAX_BITS, 2), (8, 1)])
+def test_rows_are_scanned_twice_only_while_the_sieve_can_pay(spark, monkeypatch, max_bits, scans):
+    monkeypatch.setattr(sieve, "MAX_BITS", max_bits)
+    listed = spark.range(0, 50, 10).selectExpr("id", "-id")
+    found, _ = sieve.look_up_few(spark.range(50), F.col("id"), listed)
+    assert sorted(found.collect()) == [(n, None if n % 10 else -n) for n in range(50)]
+    assert plan_of(found).count("Range (0, 50, step=1,") == scans
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
