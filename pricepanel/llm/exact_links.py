@@ -62,11 +62,11 @@ def verify_links(
     sets = stage_result(_deviations(members, consensus, tokens_of, ratio), "deviations")
     small = sets.where("NOT is_large").withColumn("settled", F.lit(False)).select(_COMPARED)
     if consensus.isEmpty():
-        return _compared_links(small, gain, checking.block_sets)
+        return _compared_links(small, gain, checking)
 
     large = _with_centres(sets.where("is_large"), counted)
     undecided = stage_result(_undecided(large, gain).select(_COMPARED), "undecided")
-    compared = _compared_links(small.union(undecided), gain, checking.block_sets)
+    compared = _compared_links(small.union(undecided), gain, checking)
     return compared.union(_sure_links(large))
 
 
@@ -148,21 +148,27 @@ def _undecided(sets: DataFrame, gain: int) -> DataFrame:
     return pruned.where(gain * F.size("deviation").cast("long") >= F.col("excess") + F.col("least"))
 
 
-def _compared_links(sets: DataFrame, gain: int, block_sets: int) -> DataFrame:
-    tiles = _tiles(sets, block_sets).groupBy("group", "low", "high")
+def _compared_links(sets: DataFrame, gain: int, checking: Checking) -> DataFrame:
+    tiles = _tiles(sets, checking).groupBy("group", "low", "high")
     return tiles.applyInArrow(lambda tile: _compare(tile, gain), "id long, root long, links long")
 
 
-def _tiles(sets: DataFrame, block_sets: int) -> DataFrame:
-    """Each set once for every block that its own must meet; settled ones meet only the others."""
+def _tiles(sets: DataFrame, checking: Checking) -> DataFrame:
+    """Each set once for every block that its own must meet.
 
-    def blocks_for(chosen: Column) -> Column:
+    Settled sets, the core, meet only the others, the rim. A small rim is cheap to send to many
+    tasks, so the core's blocks are no larger than the rim's.
+    """
+
+    def blocks_for(chosen: Column, block_sets: Column) -> Column:
         count, tokens = F.count_if(chosen), F.sum(F.when(chosen, F.size("deviation")))
         return F.least(F.ceil(F.greatest(count / block_sets, tokens / _BLOCK_TOKENS)), count)
 
     settled, rim, core, draw = F.col("settled"), F.col("rim"), F.col("core"), F.xxhash64("id")
+    full = F.lit(checking.block_sets)
+    like_rim = F.least(F.greatest(F.count_if(~settled), F.lit(checking.small_group)), full)
     sizes = sets.groupBy("group").agg(
-        blocks_for(~settled).alias("rim"), blocks_for(settled).alias("core")
+        blocks_for(~settled, full).alias("rim"), blocks_for(settled, like_rim).alias("core")
     )
     block = F.when(settled, rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim))
     to_meet = F.sequence(F.lit(0), F.when(settled, rim).otherwise(rim + core) - 1)
