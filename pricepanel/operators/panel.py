@@ -22,15 +22,10 @@ def stage_with_months(rows: DataFrame, name: str) -> tuple[DataFrame, Axis]:
     return stage_with_values(rows, name, F.col("period"))
 
 
-def distinct_months(rows: DataFrame, period: Column | str = "period") -> list[int | None]:
-    """The month indexes found in a table, in order, with None first if any is null."""
-    found = [month for (month,) in rows.select(period).distinct().collect()]
-    return sorted(found, key=lambda month: (month is not None, month))
-
-
 def observed_months(rows: DataFrame, time: str) -> list[int]:
     """The months in which any row falls."""
-    return [month for month in distinct_months(rows, period_of(time)) if month is not None]
+    months = rows.select(period_of(time).alias("period")).dropna().distinct()
+    return sorted(month for (month,) in months.collect())
 
 
 def continuous_months(rows: DataFrame, time: str) -> range:

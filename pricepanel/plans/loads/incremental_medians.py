@@ -101,7 +101,9 @@ class IncrementalMedians:
         """Replace the medians of these product-months, from only the months in their windows."""
         due, months = self.medians.locate(due)
         earlier = self.counts.current(_shifted(months, -_LONGEST_WINDOW, -1))
-        prices = earlier.where(F.col(FREQUENCY) > 0).transform(only_keys_of(due, ["product_id"]))
+        window = F.sequence(F.col("period") - _LONGEST_WINDOW, F.col("period") - 1)
+        in_windows = only_keys_of(due.withColumn("period", F.explode(window)), PRODUCT_MONTH)
+        prices = earlier.where(F.col(FREQUENCY) > 0).transform(in_windows)
         last_received = [F.max("last_received_at").alias("last_received_at")]
         medians = trailing_quantiles(
             value_frequencies(prices, PRODUCT_MONTH, "amount", FREQUENCY, last_received),

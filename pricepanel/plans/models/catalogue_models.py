@@ -7,7 +7,7 @@ from pricepanel.functions.labels import compact_key
 from pricepanel.operators.effects import predict_from_groups
 from pricepanel.operators.fill import backward_fill, forward_fill
 from pricepanel.operators.lookups import join_lookup
-from pricepanel.operators.panel import densify_panel, distinct_months
+from pricepanel.operators.panel import densify_panel, stage_with_months
 from pricepanel.operators.quantiles import group_median
 from pricepanel.plans.models.holdout import is_held_out
 from pricepanel.plans.shared.observations import PRODUCT_MONTH, priced
@@ -56,7 +56,7 @@ def market_price_imputation(spark: SparkSession, source: Source) -> DataFrame:
     tables = scan_tables(spark, source, "list_prices", "crosswalk", "products")
     rows = _by_year(priced(scan_table(spark, source, "price_obs")))
     actuals = group_median(rows, PRODUCT_MONTH, "amount", "actual_median")
-    actuals = stage_result(actuals, "yearly_medians")
+    actuals, years = stage_with_months(actuals, "yearly_medians")
 
     catalogue = tables["products"].select(
         "product_id",
@@ -64,7 +64,7 @@ def market_price_imputation(spark: SparkSession, source: Source) -> DataFrame:
         *[compact_key(name).alias(name) for name in _PRICE_ATTRIBUTES],
     )
     panel = (
-        densify_panel(catalogue, distinct_months(actuals))
+        densify_panel(catalogue, years)
         .join(actuals, PRODUCT_MONTH, "left")
         .withColumn("known", F.when(~F.col("held_out"), F.log("actual_median")))
     )

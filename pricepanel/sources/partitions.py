@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from pricepanel.functions.repeatable import checksum, row_hash
 from pricepanel.operators.lookups import join_lookup, one_of
 from pricepanel.sources.folders import Folder, ScratchFolder
-from pricepanel.sources.staging import DistinctValues, stage_with_values
+from pricepanel.sources.staging import stage_with_values, write_with_values
 from pricepanel.sources.tables import publish_folder, read_folder, with_schema
 
 HASH_BUCKETS = 16
@@ -171,9 +171,9 @@ class PartitionedTable:
             self.create(rows)
             return
         with ScratchFolder(self.spark, f"{self.folder.path}/_drafts") as draft:
-            filled = DistinctValues(self._gathered(rows), F.col(self.partition))
-            filled.rows.write.parquet(f"{draft.path}/rows")
-            for value in set(touched) - set(filled.found()):
+            gathered = self._gathered(rows)
+            _, filled = write_with_values(gathered, f"{draft.path}/rows", F.col(self.partition))
+            for value in set(touched) - set(filled):
                 name = f"{self.partition}={_NULL_PARTITION if value is None else value}"
                 draft.touch(f"emptied/{name}")
             draft.move_to(f"{self.folder.path}/{_PENDING}")

@@ -22,6 +22,8 @@ from pricepanel.sources.folders import Folder, ScratchFolder
 
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
+_OBSERVATION_WAIT_SECONDS = 10
+
 _log = logging.getLogger(__name__)
 _scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
 
@@ -58,12 +60,24 @@ def stage_result(rows: DataFrame, name: str) -> DataFrame:
 def stage_with_values(
     rows: DataFrame, name: str, value: Column, reader: SparkSession | None = None
 ) -> tuple[DataFrame, list]:
-    """Stage ``rows``, and learn the ``DistinctValues`` of ``value`` from that same write.
+    """Stage ``rows`` under ``name``, as ``write_with_values`` does."""
+    return write_with_values(rows, _staging_path(rows.sparkSession, name), value, reader)
+
+
+def write_with_values(
+    rows: DataFrame, path: str, value: Column, reader: SparkSession | None = None
+) -> tuple[DataFrame, list]:
+    """The written rows, and the distinct values of ``value`` in ascending order, null first.
 
-    The staged rows belong to the session ``reader``, by default their own.
+    They are observed during the write, which spares a job of their own. They must be few whatever
+    the size of the data, as months are; a task that is run twice adds nothing to them. The written
+    rows belong to the session ``reader``, by default their own.
     """
-    seen = DistinctValues(rows, value)
-    return _write(seen.rows, _staging_path(rows.sparkSession, name), reader), seen.found()
+    observation = Observation()
+    figures = F.collect_set(value).alias("values"), F.bool_or(value.isNull()).alias("any_null")
+    written = _write(rows.observe(observation, *figures), path, reader)
+    seen = observation.get if _arrives(observation) else written.agg(*figures).first()
+    return written, [None] * bool(seen["any_null"]) + sorted(seen["values"])
 
 
 def stage_bucketed(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
@@ -88,24 +102,6 @@ def staged_outcome(spark: SparkSession, name: str, compute: Callable[[], DataFra
         return _write(compute(), path)
 
 
-class DistinctValues:
-    """Notes the values of a column while ``rows`` are written, which spares a job of its own.
-
-    The values must be few whatever the size of the data, as months are. A task that is run twice
-    adds nothing to them.
-    """
-
-    def __init__(self, rows: DataFrame, value: Column):
-        self._observation = Observation()
-        figures = F.collect_set(value).alias("values"), F.bool_or(value.isNull()).alias("any_null")
-        self.rows = rows.observe(self._observation, *figures)
-
-    def found(self) -> list:
-        """The values in ascending order, null first; waits for the write."""
-        seen = self._observation.get
-        return [None] * bool(seen["any_null"]) + sorted(seen["values"])
-
-
 class Stages:
     """Staged results that SQL reads by name in this session, until they are released.
 
@@ -167,6 +163,14 @@ def temporary_staging(spark: SparkSession) -> Iterator[None]:
         scratch.discard()
 
 
+def _arrives(observation: Observation) -> bool:
+    """Observed figures come by Spark's event queue, which drops events when it is overloaded."""
+    figures, deadline = observation._jo.future(), time.monotonic() + _OBSERVATION_WAIT_SECONDS
+    while not figures.isCompleted() and time.monotonic() < deadline:
+        time.sleep(0.002)
+    return figures.isCompleted()
+
+
 def _staging_folder(spark: SparkSession) -> str:
     scratch = _scratch.get()
     return scratch.path if scratch else shared_folder(spark)

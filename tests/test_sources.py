@@ -105,6 +105,12 @@ def test_the_staging_write_tells_the_months_without_another_job(spark, count, mo
     assert len(context.statusTracker().getJobIdsForGroup(group)) == 1
 
 
+def test_the_months_are_counted_if_the_observed_ones_get_lost(spark, monkeypatch):
+    monkeypatch.setattr("pricepanel.sources.staging._arrives", lambda _: False)
+    rows = spark.range(90).selectExpr("nullif(id % 3, 1) AS period")
+    assert stage_with_months(rows, "x")[1] == [None, 0, 2]
+
+
 def test_a_failed_replacement_leaves_the_old_rows(spark, output):
     def reject(written):
         raise ValueError(f"{written.count()} rows are too many")
