@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.count_vectors import PARTS, CountVector
 from pricepanel.llm.double_array import ROOT, DoubleArray
-from pricepanel.llm.phrase_candidates import candidate_phrases, hashed_texts
+from pricepanel.llm.phrase_candidates import FrequentBuckets, hashed_texts
 from pricepanel.llm.phrase_words import PhraseWords, read_words
 from pricepanel.operators.lookups import join_lookup
 from pricepanel.operators.numbering import top_per_group
@@ -41,7 +41,8 @@ class Mining:
 
     A candidate is dropped if a longer one around it has ``absorbed_percent`` of its occurrences.
     No broadcast trie exceeds ``trie_bytes``, unless a single phrase does: more candidates are
-    shared out among several tries, each with its own pass over the texts.
+    shared out among several tries, each with its own pass over the texts. A candidate is learned
+    from about ``witnesses`` of its occurrences. Neither of these two figures changes a result.
     """
 
     max_words: int = 5
@@ -49,9 +50,11 @@ class Mining:
     absorbed_percent: int = 100
     per_language: int = 2000
     trie_bytes: int = 64 << 20
+    witnesses: int = 6
 
     def __post_init__(self):
-        if self.max_words < 2 or min(self.min_count, self.per_language, self.trie_bytes) < 1:
+        figures = self.min_count, self.per_language, self.trie_bytes, self.witnesses
+        if self.max_words < 2 or min(figures) < 1:
             raise ValueError("need phrases of two words or more, and positive counts and sizes")
 
 
@@ -76,9 +79,7 @@ def mine_collocations(
 
     def best() -> DataFrame:
         hashed = hashed_texts(texts)
-        candidates = candidate_phrases(texts, hashed, mining.max_words, mining.min_count)
-        counted = count_phrases(texts, candidates, mining.trie_bytes)
-        counts = stage_result(counted.where(F.col("a") >= mining.min_count), "phrase_counts")
+        counts = stage_result(_frequent_phrases(texts, hashed, mining), "phrase_counts")
         sizes = stage_result(hashed.groupBy("lang").agg(F.sum("n_words").alias("n")), "sizes")
         scored = _weakest_cuts(_unabsorbed(counts, mining.absorbed_percent), counts, sizes)
         return _ranked(scored, mining.per_language)
@@ -86,6 +87,23 @@ def mine_collocations(
     return staged_outcome(docs.sparkSession, "collocations", best)
 
 
+def _frequent_phrases(texts: DataFrame, hashed: DataFrame, mining: Mining) -> DataFrame:
+    """The exact count ``a`` of every frequent phrase, and of the words that those consist of."""
+
+    def count(phrases: DataFrame) -> DataFrame:
+        words = phrases.where("length = 2").select("lang", F.explode(F.split("phrase", " ")))
+        candidates = phrases.select(_PHRASE).union(words.distinct())
+        return count_phrases(texts, candidates, mining.trie_bytes)
+
+    buckets = FrequentBuckets.of(hashed, mining.max_words, mining.min_count)
+    likely = buckets.likely_phrases(texts, mining.witnesses)
+    counts = count(likely)
+    others = buckets.other_phrases(texts, likely.join(counts, _PHRASE))
+    if others is not None:
+        counts = counts.union(count(others)).distinct()
+    return counts.where(F.col("a") >= mining.min_count)
+
+
 def count_phrases(texts: DataFrame, phrases: DataFrame, trie_bytes: int) -> DataFrame:
     """``lang``, ``phrase`` and the exact count ``a`` of those distinct ``phrases`` that occur."""
     tries, shards = _build_tries(stage_result(phrases, "candidates"), trie_bytes)

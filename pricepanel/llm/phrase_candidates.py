@@ -4,7 +4,11 @@ By the Apriori principle, a phrase is frequent only if it still is without its f
 without its last. Joining the frequent phrases to each other would pair all that end in "the" with
 all that begin with it. So each length is instead read off the texts, at the positions where both
 shorter phrases passed, and counted in hashed buckets (Park, Chen and Yu, 1995). A bucket's count
-is an upper bound for each of its phrases, so no frequent phrase is ever left out.
+is an upper bound for each of its phrases, so every frequent phrase lies in a frequent bucket.
+
+A few of a bucket's occurrences are nearly always enough to learn its phrases. Their exact counts
+then show whether they were: a bucket that still has room for another frequent phrase is spelled
+out in full. So no frequent phrase is ever left out.
 """
 
 from collections.abc import Iterator
@@ -21,11 +25,15 @@ from pricepanel.llm.batches import in_chunks
 from pricepanel.llm.count_vectors import PARTS, CountVector, pack, unpack
 from pricepanel.llm.phrase_words import PhraseWords, read_words
 from pricepanel.llm.sieve import MAX_BITS, bitmap_of
-from pricepanel.llm.text import GOLDEN, tally
+from pricepanel.llm.text import GOLDEN, scramble, tally
 from pricepanel.sources.staging import stage_result
 
 _CHUNK_BYTES = 4 << 20
 _SIEVE_BITS_PER_BUCKET = 32
+_SLOTS_PER_BUCKET = 8
+_MAX_SLOTS = 16 << 20
+_UNWANTED = 63
+_BUCKET = ["length", "bucket"]
 
 
 @dataclass(frozen=True)
@@ -70,23 +78,39 @@ def hashed_texts(texts: DataFrame) -> DataFrame:
     return stage_result(hashed, "hashed_texts")
 
 
-def candidate_phrases(
-    texts: DataFrame, hashed: DataFrame, max_words: int, min_count: int
-) -> DataFrame:
-    """``lang`` and ``phrase`` of all phrases that may be frequent, and of their single words."""
-    n_words = hashed.agg(F.sum("n_words")).first()[0] or 0
-    # With a bucket per word of the corpus, chance adds less than one to a bucket's count.
-    sieves, frequent = _Sieves(max(n_words.bit_length(), 1)), []
-    for length in range(2, max_words + 1):
-        buckets = stage_result(_frequent_buckets(hashed, sieves, min_count), "frequent_buckets")
-        sieves = sieves.with_next_length(buckets)
-        frequent.append(buckets.withColumn("length", F.lit(length)))
-
-    listed = _spelled(texts, sieves).distinct()
-    phrases = listed.join(reduce(DataFrame.union, frequent), ["length", "bucket"], "left_semi")
-    phrases = stage_result(phrases.select("lang", "phrase", "length"), "candidate_phrases")
-    words = phrases.where("length = 2").select("lang", F.explode(F.split("phrase", " ")))
-    return phrases.drop("length").union(words.distinct())
+@dataclass(frozen=True)
+class FrequentBuckets:
+    """The ``totals`` of all frequent buckets by phrase ``length`` and ``bucket``."""
+
+    totals: DataFrame
+    min_count: int
+    sieves: _Sieves
+
+    @classmethod
+    def of(cls, hashed: DataFrame, max_words: int, min_count: int) -> "FrequentBuckets":
+        """Count the phrases of ``hashed_texts``, in one pass per length."""
+        n_words = hashed.agg(F.sum("n_words")).first()[0] or 0
+        # With a bucket per word of the corpus, chance adds less than one to a bucket's count.
+        sieves, frequent = _Sieves(max(n_words.bit_length(), 1)), []
+        for length in range(2, max_words + 1):
+            buckets = stage_result(_frequent_buckets(hashed, sieves, min_count), "buckets")
+            sieves = sieves.with_next_length(buckets)
+            frequent.append(buckets.withColumn("length", F.lit(length)))
+        return cls(reduce(DataFrame.union, frequent), min_count, sieves)
+
+    def likely_phrases(self, texts: DataFrame, witnesses: int) -> DataFrame:
+        """The phrases at ``witnesses`` or up to twice as many occurrences of each bucket."""
+        halvings = F.greatest(F.floor(F.log2(F.col("total") / witnesses)), F.lit(0))
+        return _spelled(texts, self.sieves, self.totals.withColumn("halvings", halvings))
+
+    def other_phrases(self, texts: DataFrame, counted: DataFrame) -> DataFrame | None:
+        """All phrases of the buckets that the counts ``a`` of the known ones don't account for."""
+        known = counted.groupBy(_BUCKET).agg(F.sum("a").alias("known"))
+        has_room = F.col("total") - F.zeroifnull("known") >= self.min_count
+        unsettled = stage_result(self.totals.join(known, _BUCKET, "left").where(has_room), "open")
+        if unsettled.isEmpty():
+            return None
+        return _spelled(texts, self.sieves, unsettled.withColumn("halvings", F.lit(0)))
 
 
 def _tokens(words: PhraseWords) -> np.ndarray:
@@ -101,7 +125,7 @@ def _tokens(words: PhraseWords) -> np.ndarray:
 
 
 def _frequent_buckets(hashed: DataFrame, sieves: _Sieves, min_count: int) -> DataFrame:
-    """Each ``bucket`` that the next length's phrases fill to ``min_count``.
+    """Each ``bucket`` that the next length's phrases fill to a ``total`` of ``min_count``.
 
     A chunk of texts sends one count per bucket, so a hot phrase weighs no more than any other.
     """
@@ -113,30 +137,37 @@ def _frequent_buckets(hashed: DataFrame, sieves: _Sieves, min_count: int) -> Dat
             yield vector.parts(*tally(buckets))
 
     frequent = vector.summed(hashed.select("tokens").mapInArrow(count, PARTS), min_count)
-    return frequent.select(F.col("place").alias("bucket"))
+    return frequent.withColumnRenamed("place", "bucket")
 
 
-def _spelled(texts: DataFrame, sieves: _Sieves) -> DataFrame:
-    """The phrases that pass the sieves, once per chunk of texts; their words tell them apart."""
+def _spelled(texts: DataFrame, sieves: _Sieves, wanted: DataFrame) -> DataFrame:
+    """``lang``, ``phrase``, ``length`` and ``bucket`` of the phrases in ``wanted`` buckets; staged.
+
+    Of a bucket's occurrences, one in ``2 ** halvings`` is looked at. Tasks learn that from a table
+    of bounded size, in which buckets that share a slot take the lowest figure.
+    """
+    n_slots = min(1 << (_SLOTS_PER_BUCKET * wanted.count()).bit_length(), _MAX_SLOTS)
+    slot = ((F.col("bucket") + F.col("length")) % n_slots).cast("int")
+    slots, lowest = wanted.groupBy(slot).agg(F.min("halvings").cast("byte")).toArrow().columns
+    halvings = np.full(n_slots, _UNWANTED, np.uint8)
+    halvings[slots.to_numpy()] = lowest.to_numpy()
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in read_words(batches):
-            languages, n_distinct = words.languages.dictionary_encode(), len(words.distinct)
-            language = words.per_position(languages.indices.to_numpy().astype(np.int64))
-            kind = language * n_distinct + words.word
-            lengths = range(2, len(sieves.bitmaps) + 2)
-            for length, (starts, buckets) in zip(lengths, sieves.passing(_tokens(words))):
-                extended = kind[starts] * n_distinct + words.word[starts + length - 1]
-                kinds = pa.array(extended).dictionary_encode()
-                kind[starts] = kinds.indices.to_numpy()
-                shown = np.empty(len(kinds.dictionary), np.intp)
-                shown[kind[starts]] = np.arange(len(starts))
+            tokens, lengths = _tokens(words), range(2, len(sieves.bitmaps) + 2)
+            for length, (starts, buckets) in zip(lengths, sieves.passing(tokens)):
+                draws = scramble(starts.view(np.uint64) + tokens.sum(dtype=np.uint64))
+                odds = np.uint64(1) << halvings.take(buckets + length & n_slots - 1)
+                drawn = np.flatnonzero(draws & odds - 1 == 0)
+                texts_at = words.first.searchsorted(starts[drawn], "right") - 1
                 columns = {
-                    "lang": languages.dictionary.take(language[starts[shown]]),
-                    "phrase": words.spell(starts[shown], length),
-                    "length": np.full(len(shown), length, np.int32),
-                    "bucket": buckets[shown],
+                    "lang": words.languages.take(texts_at),
+                    "phrase": words.spell(starts[drawn], length),
+                    "length": np.full(len(drawn), length, np.int32),
+                    "bucket": buckets[drawn],
                 }
-                yield pa.record_batch(columns)
+                distinct = pa.table(columns).group_by(list(columns), use_threads=False)
+                yield from distinct.aggregate([]).to_batches()
 
-    return texts.mapInArrow(spell, "lang string, phrase string, length int, bucket long")
+    listed = texts.mapInArrow(spell, "lang string, phrase string, length int, bucket long")
+    return stage_result(listed.distinct().join(wanted, _BUCKET, "left_semi"), "phrases")

@@ -11,12 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricepanel.llm import collocations
-from pricepanel.llm.collocations import Mining, mine_collocations
+from pricepanel.llm.collocations import Mining, count_phrases, mine_collocations
 from pricepanel.llm.double_array import ROOT, DoubleArray
-from pricepanel.llm.phrase_candidates import candidate_phrases, hashed_texts
+from pricepanel.llm.phrase_candidates import FrequentBuckets, hashed_texts
 from tests.llm.corpus import ODD_TEXTS, prose, table
 
 SCHEMA = "lang string, text string"
+PHRASE = ["lang", "phrase"]
 KEYS = st.lists(st.lists(st.integers(0, 300), min_size=1, max_size=3).map(tuple), min_size=1)
 
 
@@ -71,10 +72,11 @@ def rows() -> list[tuple]:
     "mining",
     [
         Mining(min_count=4),
+        Mining(min_count=4, witnesses=1),
         Mining(max_words=3, min_count=1, absorbed_percent=60, per_language=25),
         Mining(min_count=5, trie_bytes=25_000),
     ],
-    ids=["usual", "other rules", "several tries"],
+    ids=["usual", "too few witnesses", "other rules", "several tries"],
 )
 def test_collocations_equal_a_plain_count(spark, rows, mining):
     extra = dict.fromkeys(["phrase", "a", "n", "rank", "score", "tokens"], F.lit("mine"))
@@ -82,13 +84,19 @@ def test_collocations_equal_a_plain_count(spark, rows, mining):
     assert sorted(found.collect()) == plain_mining(rows, mining)
 
 
-def test_the_candidates_hold_all_frequent_phrases_and_few_others(spark):
+def test_phrases_that_the_witnesses_miss_are_found_by_what_their_buckets_have_left(spark):
     rows = [("en", f"{prose(200, seed)} {prose(6, seed % 10)}") for seed in range(10, 210)]
     texts = table(spark, rows, SCHEMA)
-    listed = [row.phrase for row in candidate_phrases(texts, hashed_texts(texts), 5, 20).collect()]
-    frequent = {" ".join(words) for words, a in every_phrase(rows, 5)["en"].items() if a >= 20}
-    assert {phrase for phrase in frequent if " " in phrase} <= set(listed)
-    assert len(listed) == len(set(listed)) < 2 * len(frequent)
+    buckets = FrequentBuckets.of(hashed_texts(texts), max_words=5, min_count=20)
+    likely = buckets.likely_phrases(texts, witnesses=1)
+    counted = likely.join(count_phrases(texts, likely.select(PHRASE), 1 << 20), PHRASE)
+    others = buckets.other_phrases(texts, counted)
+    first, second = ({row.phrase for row in found.collect()} for found in (likely, others))
+
+    counts = every_phrase(rows, 5)["en"]
+    frequent = {" ".join(words) for words, a in counts.items() if a >= 20 and len(words) > 1}
+    assert frequent - first and frequent <= first | second
+    assert len(first) + len(second) < 2 * len(frequent)
 
 
 @settings(deadline=None)
