@@ -10,8 +10,8 @@ Only those words are walked again, edge by edge, from that very score.
 """
 
 from array import array
-from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,22 +29,44 @@ _RECENTRE_AT = 100_000
 _DRIFT = 4 * 2.0**-24
 _WORDS_AT_ONCE = 1024
 _NO_EDGE = -1
+_REMEMBERED_PIECES = 1 << 21
 
 
-@dataclass(frozen=True)
-class _Solved:
-    """Per distinct word: the ``count`` of its best path, and how surely that path is the best.
+class _Solved(NamedTuple):
+    """Per distinct word: the ``n_ids`` of its best path, and how surely that path is the best.
 
     No score within the word is further than ``reach`` from the one before the word. Rounding
-    cannot change the path as long as no score exceeds ``safe_below`` in size. The path's pieces
-    score ``steps[bounds[word] : bounds[word + 1]]``.
+    cannot change the path as long as no score exceeds ``safe_below`` in size. ``steps`` lists the
+    scores of all the paths' pieces, ``n_steps`` for each word.
     """
 
-    count: np.ndarray
+    n_ids: np.ndarray
     reach: np.ndarray
     safe_below: np.ndarray
+    n_steps: np.ndarray
     steps: np.ndarray
-    bounds: np.ndarray
+
+
+class _Solver:
+    """Remembers a task's solved words from chunk to chunk, and starts afresh when they are many."""
+
+    def __init__(self, matcher: PieceMatcher):
+        self._matcher = matcher
+        self._places: dict[str, int] = {}
+        self._solved: _Solved | None = None
+
+    def solve(self, words: list[str]) -> tuple[_Solved, np.ndarray]:
+        """All remembered words, and the place of each given one among them."""
+        if self._solved and len(self._solved.steps) > _REMEMBERED_PIECES:
+            self._places, self._solved = {}, None
+        places = self._places
+        new = [word for word in words if word not in places]
+        places.update(zip(new, range(len(places), len(places) + len(new))))
+        solved = _solve(self._matcher.lattice(new), self._matcher.vocabulary)
+        if self._solved:
+            solved = _Solved(*map(np.concatenate, zip(self._solved, solved)))
+        self._solved = solved
+        return solved, np.fromiter(map(places.get, words), np.intp, len(words))
 
 
 def token_count(text: Column, vocabulary: Vocabulary) -> Column:
@@ -55,13 +77,14 @@ def token_count(text: Column, vocabulary: Vocabulary) -> Column:
     repeated rows, other columns and empty tables as they are.
     """
     matcher = PieceMatcher(vocabulary)
+    solver = _Solver(matcher)
     normaliser = SentencePieceProcessor(model_proto=vocabulary.model)
 
     def count(texts: pa.Array) -> np.ndarray:
         normalised = (normaliser.normalize(one or "") for one in texts.tolist())
         words = matcher.split([one.replace(SPACE_MARKER, " ") for one in normalised])
-        solved = _solve(matcher.lattice(words.distinct), vocabulary)
-        running = np.concatenate([[0], np.cumsum(_counts_in_context(words, solved, matcher))])
+        counts = _counts_in_context(words, *solver.solve(words.distinct), matcher)
+        running = np.concatenate([[0], np.cumsum(counts)])
         return np.diff(running[words.first_word])
 
     return per_chunk(count, "bigint", text)
@@ -93,21 +116,24 @@ def _solve(lattice: Lattice, vocabulary: Vocabulary) -> _Solved:
         places, edge = places[edge != _NO_EDGE] - 1, edge[edge != _NO_EDGE]
     n_nodes = np.diff(ends, prepend=-1)
     reach = np.maximum.reduceat(np.abs(best), ends - n_nodes + 1)
-    return _Solved(count[ends], reach, lead[ends] / (n_nodes * _DRIFT), steps, bounds)
+    return _Solved(count[ends], reach, lead[ends] / (n_nodes * _DRIFT), n_steps[ends], steps)
 
 
-def _counts_in_context(words: Words, solved: _Solved, matcher: PieceMatcher) -> np.ndarray:
+def _counts_in_context(
+    words: Words, solved: _Solved, places: np.ndarray, matcher: PieceMatcher
+) -> np.ndarray:
     """The count of every word in its text; a text is followed up to its last doubtful word."""
-    counts, reach = solved.count[words.kind], solved.reach[words.kind]
+    entry = places[words.kind]
+    counts, reach, n_steps = solved.n_ids[entry], solved.reach[entry], solved.n_steps[entry]
     used = np.concatenate([[0], np.cumsum(reach)])
     before = used[:-1] - np.repeat(used[words.first_word[:-1]], np.diff(words.first_word))
     largest = np.minimum(before, _RECENTRE_AT + reach.max(initial=0)) + reach
-    doubtful = np.flatnonzero(largest >= solved.safe_below[words.kind])
+    doubtful = np.flatnonzero(largest >= solved.safe_below[entry])
     text_starts = words.first_word[np.searchsorted(words.first_word, doubtful, "right") - 1]
 
-    firsts, stops = solved.bounds[words.kind], solved.bounds[1:][words.kind]
-    steps = np.append(np.float32(0), solved.steps[ranges(firsts, stops)])
-    bounds = np.concatenate([[0], np.cumsum(stops - firsts)])
+    stops = np.cumsum(solved.n_steps)[entry]
+    steps = np.append(np.float32(0), solved.steps[ranges(stops - n_steps, stops)])
+    bounds = np.concatenate([[0], np.cumsum(n_steps)])
     far_from_shift = _RECENTRE_AT - 2 * reach.max(initial=0)
 
     def pass_over(score: float, at: int, stop: int) -> tuple[float, int]:

@@ -130,7 +130,9 @@ def test_columns_with_clashing_names_pass_through(spark, vocabulary):
     assert row == (0, "the", *["mine"] * 4, [vocabulary.pieces[" the"]], 1)
 
 
-def test_texts_beyond_one_chunk_keep_their_rows(spark, vocabulary):
+@pytest.mark.parametrize("remembered", [0, 1000])
+def test_texts_beyond_one_chunk_keep_their_rows(spark, vocabulary, monkeypatch, remembered):
+    monkeypatch.setattr("pricepanel.llm.token_counts._REMEMBERED_PIECES", remembered)
     repeats = F.lit([700_000, 1, 0, 1_200_000, 2])[F.col("id").cast("int")]
     docs = spark.range(5, numPartitions=1).select(F.repeat(F.lit(" the"), repeats).alias("text"))
     counted = docs.select(token_count(F.ltrim("text"), vocabulary)).collect()
