@@ -33,6 +33,12 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def is_broadcastable(lookup: DataFrame) -> bool:
+    """Whether Spark, by its estimate of the table's size, will broadcast it in a join."""
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def only_keys_of(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A transformation that keeps the rows whose keys, nulls included, occur in ``wanted``."""
     distinct = wanted.select(*keys).distinct()

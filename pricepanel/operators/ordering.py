@@ -1,15 +1,10 @@
 """Total orders for writing: each file is sorted, and the files follow each other by their names."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.session import shuffle_partitions
-
-_MIN_ROWS_PER_FILE = 10_000
-
 
 def sort_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows in ascending order of ``keys``, nulls first, within and across partitions.
@@ -20,13 +15,3 @@ def sort_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     marked = rows.withColumn("_origin", F.spark_partition_id())
     return marked.repartitionByRange(*keys, "_origin").drop("_origin").sortWithinPartitions(*keys)
-
-
-def sort_numbered_rows(rows: DataFrame, number: str, count: int) -> DataFrame:
-    """As ``sort_rows``, by a column that runs from 1 to ``count``.
-
-    Even ranges are then known beforehand, which spares computing the rows once more for a sample.
-    """
-    size = max(math.ceil(count / shuffle_partitions(rows)), _MIN_ROWS_PER_FILE)
-    part = F.expr(f"int(({number} - 1) div {size})")
-    return rows.repartitionById(count // size + 1, part).sortWithinPartitions(number)

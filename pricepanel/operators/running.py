@@ -142,12 +142,14 @@ def per_series(
     counted_by: str | None = None,
     attach: DataFrame | None = None,
     fan_out: int = 1,
+    by_range: bool = False,
 ) -> DataFrame:
     """Apply ``compute`` to whole series, handing it the scan that suits their size.
 
     The scans of ordinary series share one shuffle, however many ``compute`` makes. So does the
     join to ``attach``, a table with one row per series and no null keys. ``counted_by`` and
-    ``fan_out`` are as in ``oversized_keys``.
+    ``fan_out`` are as in ``oversized_keys``. If that shuffle is ``by_range``, a later ``orderBy``
+    that begins with the keys can do without one of its own.
     """
     if not keys:
         return compute(rows, in_slices)
@@ -156,15 +158,18 @@ def per_series(
         result = compute(part, scan)
         return result if lookup is None else result.join(lookup, list(keys), "left")
 
+    def in_windows(part: DataFrame) -> DataFrame:
+        shuffle = part.repartitionByRange if by_range else part.repartition
+        return finish(shuffle(*keys), in_window, attach)
+
     hot = oversized_keys(rows, keys, counted_by, fan_out)
     if hot is None:
-        return finish(rows.repartition(*keys), in_window, attach)
+        return in_windows(rows)
 
     ordinary, oversized = split_by_keys(stage_result(rows, "counts") if counted_by else rows, hot)
     # Staged apart, the few rows for oversized series are seen to be small enough to broadcast.
     of_hot = None if attach is None else stage_result(split_by_keys(attach, hot)[1], "attached")
-    windowed = finish(ordinary.repartition(*keys), in_window, attach)
-    return windowed.unionByName(finish(oversized, in_slices, of_hot))
+    return in_windows(ordinary).unionByName(finish(oversized, in_slices, of_hot))
 
 
 def in_one_shuffle(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricepanel.operators.lookups import is_broadcastable
 from pricepanel.sources.folders import Folder
 from pricepanel.sources.inputs import ARRIVAL_TIMES, Source, scan_arrivals, scan_tables
 from pricepanel.sources.loads import ArrivalLog, Delivery, cut_into_loads, even_cuts
@@ -22,8 +23,7 @@ def join_fixed(stream: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     Spark does not plan such a query adaptively, and would leave a hot key to one task. So if the
     table is too large to broadcast, the rows of every key are dealt out in several parts.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if is_broadcastable(lookup):
         return stream.join(lookup, key, "left")
     salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), _SALTS))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))

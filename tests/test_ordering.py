@@ -3,46 +3,52 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pricepanel.operators import ordering
-from pricepanel.operators.ordering import sort_numbered_rows, sort_rows
-from pricepanel.plans.reports.evolution import price_evolution
+from pricepanel.operators.ordering import sort_rows
+from pricepanel.operators.skew import GROUP_LIMIT_SETTING
+from pricepanel.plans.reports.evolution import EVOLUTION_INPUTS, build_evolution
+from pricepanel.sources.inputs import scan_tables
 from tests.support import assert_stored_in_order
 
 
+@pytest.fixture
+def session(standard_spark):
+    """A session that gives even a few rows one file per shuffle partition."""
+    variant = standard_spark.newSession()
+    variant.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return variant
+
+
 @pytest.mark.parametrize("second_key", ["id", "0"], ids=["hot product", "identical rows"])
-def test_files_hold_successive_ranges_of_even_size(standard_spark, output, second_key):
+def test_files_hold_successive_ranges_of_even_size(session, output, second_key):
     product = F.when(F.col("id") % 3 == 0, 500).otherwise(F.nullif(F.col("id") % 1000, F.lit(1)))
-    rows = standard_spark.range(0, 60_000, 1, 12).select(
-        product.alias("product"), F.expr(second_key).alias("second")
-    )
-    session = standard_spark.conf
-    session.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        sort_rows(rows, rows.columns).write.parquet(output)
-    finally:
-        session.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    sizes = assert_stored_in_order(standard_spark.read.parquet(output), *rows.columns)
+    rows = session.range(0, 60_000, 1, 12).select(product, F.expr(second_key)).toDF("key", "second")
+    sort_rows(rows, rows.columns).write.parquet(output)
+    sizes = assert_stored_in_order(session.read.parquet(output), *rows.columns)
     assert sum(sizes) == 60_000 and len(sizes) == 8 and max(sizes) < 12_000
 
 
-@pytest.mark.parametrize("count", [0, 1, 20_000, 80_003])
-def test_numbered_rows_are_ordered_without_a_sample(standard_spark, output, count):
-    rows = standard_spark.range(1, count + 1).repartition(5)
-    sort_numbered_rows(rows, "id", count).write.parquet(output)
-    sizes = assert_stored_in_order(standard_spark.read.parquet(output), "id")
-    assert sum(sizes) == count and max(sizes) <= 10_001
-
-
-def test_the_evolution_is_stored_by_id_under_a_hot_product(slicing_spark, inputs, monkeypatch):
-    monkeypatch.setattr(ordering, "_MIN_ROWS_PER_FILE", 1)
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {GROUP_LIMIT_SETTING: "9"}, {"spark.sql.autoBroadcastJoinThreshold": "-1"}],
+    ids=["usual", "hot product", "large lookups"],
+)
+def test_the_evolution_is_stored_by_id(session, inputs, output, settings):
+    for name, value in settings.items():
+        session.conf.set(name, value)
     outlets = [f"o{n}" for n in range(20)]
     folder = inputs(
         price_obs=[
             *[("hot", outlet, 10, f"2020-0{month}-15") for outlet in outlets for month in (1, 2)],
-            *[(code, "o1", 5, "2020-01-15") for code in "az"],
+            *[(code, "o1", 5, "2020-01-15") for code in "abyz"],
         ],
         outlet_groups=[(outlet, "Cadena", outlet, "Lima") for outlet in outlets],
-        products=[("a",), ("hot",), ("z",)],
+        products=[(code,) for code in [*"abyz", "hot"]],
     )
-    report = price_evolution(slicing_spark, folder)
-    assert assert_stored_in_order(report, "product_id", "id") == [17, 17, 16]
+    report = build_evolution(scan_tables(session, folder, *EVOLUTION_INPUTS))
+    report.write.parquet(output)
+    sizes = assert_stored_in_order(session.read.parquet(output), "id")
+    assert sum(sizes) == 58 and len(sizes) > 1
+    if settings:
+        assert max(sizes) <= 9
+    else:
+        assert report._jdf.queryExecution().executedPlan().toString().count(" Exchange ") == 1
