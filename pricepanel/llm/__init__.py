@@ -4,9 +4,9 @@ Nothing else in the library depends on this subpackage. Each operator takes and
 ``jobs`` applies them to a folder of tables with production parameters.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry the helpers that they call, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import pricepanel
+
+# Tasks carry the helpers that they refer to, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(pricepanel)

@@ -1,5 +1,7 @@
 """The corpus jobs on the generated tables: whole results, and accuracy on held-out rows."""
 
+import subprocess
+import sys
 import zlib
 
 import duckdb
@@ -7,9 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 from pricepanel.jobs import equivalent_sql
 from pricepanel.llm import jobs
+from pricepanel.llm.count_vectors import CountVector
+from pricepanel.llm.routing import Router
 from tests.llm.corpus import by_id, plan_of
 from tests.support import assert_same_rows, sample_tables
 
@@ -110,3 +115,9 @@ def test_every_document_is_encoded_once_and_decodes_to_itself(standard_spark, fo
     assert plan_of(encoded).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(encoded)
     lossless = {row.doc_id for row in encoded.collect() if row.lossless}
     assert lossless == column(folder, "documents", "text").keys()
+
+
+def test_what_tasks_carry_loads_where_the_library_is_not_installed():
+    load = "import pickle, sys; sys.modules['pricepanel'] = None; pickle.load(sys.stdin.buffer)"
+    carried = cloudpickle.dumps([CountVector, Router])
+    subprocess.run([sys.executable, "-c", load], input=carried, check=True)
