@@ -13,10 +13,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 
+from pricepanel.llm.double_array import ROOT, DoubleArray
 from pricepanel.llm.vocabulary import Vocabulary
 
 # SentencePiece allows this character in no piece, so no match runs from one word into the next.
 _SEPARATOR = "\0"
+# UTF-8 uses no byte from this one on.
+_UTF8_BYTES = 0xF5
 
 # Source, target, score and the number of ids that are written for it.
 Edge = tuple[int, int, float, int]
@@ -85,7 +88,8 @@ class PieceMatcher:
         buffers = pa.py_buffer(bounds), pa.py_buffer(data)
         words = pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers).dictionary_encode()
         first_word = np.searchsorted(bounds, text_bounds)
-        return Words(data, bounds, first_word, words.indices.to_numpy(), words.dictionary.tolist())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return Words(data, bounds, first_word, words.indices.to_numpy(), distinct)
 
     def lattice(self, words: list[str]) -> Lattice:
         """Every match of a piece in the words, and an edge for each character without a piece."""
@@ -94,9 +98,7 @@ class PieceMatcher:
         word_ends = np.cumsum(spans) - 1
         depth = np.arange(spans.sum()) - np.repeat(word_ends - spans + 1, spans)
 
-        # Aho-Corasick reports matches by their end, and the longest of one end first.
-        matches = np.fromiter(chain.from_iterable(self._automaton.iter(joined)), np.int32)
-        target, piece = matches[::2], matches[1::2]
+        target, piece = self.matches(joined)
         n_chars, n_bytes = self._piece_sizes
         unspelled = depth > 0
         unspelled[target[n_chars[piece] == 1]] = False
@@ -113,6 +115,11 @@ class PieceMatcher:
         source = target - n_chars[piece]
         return Lattice(source, target, piece, size, depth_bounds, word_ends, len(depth))
 
+    def matches(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Each match's last character and piece, ordered by that character and longest first."""
+        found = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int32)
+        return found[::2], found[1::2]
+
     def edges(self, word: str) -> list[Edge]:
         """The lattice of a single word as a plain list, sorted by source and then by target."""
         n_chars, scores = self._as_lists
@@ -154,3 +161,37 @@ class PieceMatcher:
         separable[ord(_SEPARATOR), :] = separable[:, ord(_SEPARATOR)] = True
         separable[:, 0x80:0xC0] = False
         return separable.ravel()
+
+
+class TrieMatcher(PieceMatcher):
+    """Finds the same matches without making a Python object for each.
+
+    That pays where the lattice is built anew over all words of every chunk, as for sampling.
+    """
+
+    def matches(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Walk backwards from the ends of all characters at once, a byte per step."""
+        trie, piece_of = self._reversed_pieces
+        data = np.frombuffer((_SEPARATOR + text).encode(), np.uint8)
+        at = np.flatnonzero(np.append(data[1:] & 0xC0 != 0x80, True))[1:]
+        ends, states = np.arange(len(at), dtype=np.int32), np.full(len(at), ROOT, np.int32)
+        found = [(ends[:0], states[:0])]
+        while len(at):
+            alive, states = trie.advance(states, data.take(at))
+            at, ends, pieces = at.take(alive) - 1, ends.take(alive), piece_of.take(states)
+            accepted = np.flatnonzero(pieces != self.vocabulary.unknown)
+            found.append((ends.take(accepted), pieces.take(accepted)))
+        ends, pieces = map(np.concatenate, zip(*reversed(found)))
+        order = np.argsort(ends, kind="stable")
+        return ends.take(order), pieces.take(order)
+
+    @cached_property
+    def _reversed_pieces(self) -> tuple[DoubleArray, np.ndarray]:
+        """The trie of the pieces' bytes from last to first, and the piece of each of its states."""
+        pieces = self.vocabulary.pieces
+        spelled = np.array([text.encode()[::-1] for text in pieces])
+        symbols = spelled.view(np.uint8).reshape(len(spelled), -1)
+        trie, accepting = DoubleArray.build(symbols, np.count_nonzero(symbols, axis=1), _UTF8_BYTES)
+        piece_of = np.full(len(trie.base), self.vocabulary.unknown, np.int32)
+        piece_of[accepting] = list(pieces.values())
+        return trie, piece_of

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricepanel.llm.batches import per_chunk
-from pricepanel.llm.lattice import Lattice, PieceMatcher, Words
+from pricepanel.llm.lattice import Lattice, TrieMatcher, Words
 from pricepanel.llm.text import GOLDEN, scramble
 from pricepanel.llm.vocabulary import Vocabulary
 
@@ -72,7 +72,7 @@ def verified_pieces(
 def _encoder(vocabulary: Vocabulary, alpha: float) -> Callable[[pa.Array, pa.Array], pa.Array]:
     if alpha < 0:
         raise ValueError("alpha must not be negative")
-    matcher = PieceMatcher(vocabulary)
+    matcher = TrieMatcher(vocabulary)
     log_weights = alpha * vocabulary.scores.astype(np.float64)
 
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from pricepanel.llm.lattice import PieceMatcher, TrieMatcher
 from pricepanel.llm.piece_codec import decoded_text, sampled_pieces
 from pricepanel.llm.token_counts import token_count
 from pricepanel.llm.vocabulary import SPACE_MARKER, Vocabulary
@@ -137,3 +138,12 @@ def test_texts_beyond_one_chunk_keep_their_rows(spark, vocabulary, monkeypatch,
     docs = spark.range(5, numPartitions=1).select(F.repeat(F.lit(" the"), repeats).alias("text"))
     counted = docs.select(token_count(F.ltrim("text"), vocabulary)).collect()
     assert [n for (n,) in counted] == [700_000, 1, 0, 1_200_000, 2]
+
+
+def test_the_trie_finds_the_matches_of_the_automaton_in_their_order(load):
+    overlapping = dict.fromkeys(["a", "aa", "aaa", " é", "é", "éa", "語", "語語", "😀a"], -1.0)
+    for vocabulary in (load(unigram_model(overlapping)), Vocabulary.load()):
+        automaton, trie = PieceMatcher(vocabulary), TrieMatcher(vocabulary)
+        for text in ["", "aaaa éa語語語😀aa\0a", *filter(None, TEXTS)]:
+            for expected, found in zip(automaton.matches(text), trie.matches(text)):
+                assert found.tolist() == expected.tolist()
