@@ -18,6 +18,9 @@ BLOCK_BYTES = 8 * LANES
 # Longer words are rare, and share the last filter.
 LONGEST_SHARD = 64
 
+# The false positives of a word grow with its length, and each is as long as the word. This many
+# times the usual bits make them so rare in the last filter that even a huge word has next to none.
+_LONG_WORD_ROOM = 32
 _LANE_SALTS = scramble(np.arange(1, LANES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -31,6 +34,7 @@ class LengthShards:
     def sized_for(cls, words_per_shard: Mapping[int, int], bits_per_word: float) -> "LengthShards":
         """Give each length room for its words; a length without words gets no block."""
         words = np.array([words_per_shard.get(shard, 0) for shard in range(LONGEST_SHARD + 1)])
+        words[LONGEST_SHARD] *= _LONG_WORD_ROOM
         blocks = [math.ceil(bits) for bits in words * bits_per_word / (8 * BLOCK_BYTES)]
         return cls(np.cumsum([0, *blocks]))
 

@@ -1,6 +1,7 @@
 """Spelling variants against comparing every pair of words."""
 
 import random
+import string
 from itertools import combinations
 
 import pytest
@@ -74,6 +75,15 @@ def test_few_edits_pass_the_filters_and_the_join_removes_the_false_ones(spark):
     assert len(passed) < len(spelled) / 5
 
 
+def test_no_false_edit_of_a_huge_word_is_spelled(spark):
+    draw = random.Random(2)
+    sizes = [40_000, *[70] * 2000]
+    huge, *others = ("".join(draw.choices(string.ascii_lowercase, k=size)) for size in sizes)
+    vocabulary = table(spark, [(word, 1) for word in (huge, huge[1:], *others)], SCHEMA)
+    lengths = probable_pairs(vocabulary).select(F.length("word"), F.length("other"))
+    assert lengths.collect() == [(40_000, 39_999)]
+
+
 def test_words_are_maximal_runs_with_only_ascii_in_lower_case(spark):
     texts = [None, "", "ÉCOLIER Écolier écolier écolier, short short", "WORDING1wording×ā once"]
     runs = documents(spark, texts).select(F.explode(letter_runs(F.col("text"))).alias("run"))
