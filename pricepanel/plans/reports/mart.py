@@ -31,7 +31,7 @@ def price_mart_build(
     order, so that a filter on the date skips most of its files. No observation is lost to an
     unknown code: such codes get placeholder rows in ``product_dimension`` and ``outlet_dimension``,
     and the null code has key 0. Every run numbers the codes anew and replaces these three tables;
-    their names move on only once all three are written. ``calendar_dimension`` is made only once.
+    none is published before all three are written. ``calendar_dimension`` is made only once.
 
     The tables lie in ``database``, by default the current one. Returns their join.
     """
@@ -40,15 +40,17 @@ def price_mart_build(
     calendar = calendar_table(spark, output, database)
     dimensions = [CatalogTable(spark, name, output, database) for name in _DIMENSIONS]
     daily_prices = CatalogTable(spark, "daily_prices", output, database)
+    drafts = {}
     with temporary_staging(spark):
         facts = days = stage_result(_daily_figures(inputs["price_obs"]), "daily_figures")
         for dimension, (register, code, key) in zip(dimensions, _DIMENSIONS.values()):
-            dimension.files.replace(_dimension(inputs[register], days, code, key))
-            keys = dimension.files.read().select(code, key)
+            drafts[dimension] = dimension.files.draft(_dimension(inputs[register], days, code, key))
+            keys = drafts[dimension].read().select(code, key)
             facts = join_lookup(facts, keys, [code], "inner", match_nulls=True)
-        daily_prices.files.replace(sort_rows(facts.select(*FACT_KEY, *MEASURES), FACT_KEY))
-    for table in (*dimensions, daily_prices):
-        table.show_latest_files()
+        ordered = sort_rows(facts.select(*FACT_KEY, *MEASURES), FACT_KEY)
+        drafts[daily_prices] = daily_prices.files.draft(ordered)
+    for table, draft in drafts.items():
+        table.publish(draft)
 
     products, outlets = dimensions
     return spark.sql(f"""

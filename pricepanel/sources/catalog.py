@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.sources.folders import Folder
-from pricepanel.sources.tables import SnapshotTable
+from pricepanel.sources.tables import Draft, SnapshotTable
+
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 _log = logging.getLogger(__name__)
 
@@ -20,6 +22,21 @@ def catalog_folder(spark: SparkSession, chosen: str | None, database: str | None
     return f"{home.locationUri}/output-{uuid.uuid4().hex}"
 
 
+def restore_names(spark: SparkSession, folder: str, database: str | None = None) -> list[str]:
+    """Enter the snapshot tables of an output folder in the catalog, and return the new names.
+
+    This serves sessions whose catalog does not outlive them. No row is written, and a name that is
+    taken stays as it is.
+    """
+    restored = []
+    for name in Folder(spark, folder).names():
+        table = CatalogTable(spark, name, folder, database)
+        if table.files.location and not spark.catalog.tableExists(table.name):
+            table.show_latest_files()
+            restored.append(name)
+    return restored
+
+
 class CatalogTable:
     """Table ``table`` of ``database``, or of the current one, with its files in ``folder/table``.
 
@@ -45,13 +62,18 @@ class CatalogTable:
     def create(self, rows: DataFrame) -> None:
         """Make the table from ``rows``, in their order; if it exists, fail and leave it alone."""
         self._drop_views()
-        writer = rows.write.format("parquet").option("path", self.files.next_location())
-        writer.mode("errorifexists").saveAsTable(self.name)
+        first = Draft(self.spark, self.files.next_location(), rows.schema)
+        rows.write.saveAsTable(self.name, "parquet", "errorifexists", path=first.location)
+        self.files.publish(first)
 
     def create_if_missing(self, rows: DataFrame) -> None:
-        """Make the table from ``rows``, unless it exists."""
+        """Make the table from ``rows``, unless it exists; files without a name get it back."""
         self._drop_views()
-        if not self.exists:
+        if self.exists:
+            return
+        if self.files.location:
+            self.show_latest_files()
+        else:
             self.create(rows)
 
     def refresh(self, rows: DataFrame) -> None:
@@ -59,29 +81,42 @@ class CatalogTable:
 
         The name shows the old rows until the new ones are written in full.
         """
-        self.files.replace(rows)
-        self.show_latest_files()
+        self.publish(self.files.draft(rows))
+
+    def publish(self, draft: Draft) -> None:
+        """Show a draft of ``files`` by name, and then to the readers of the folder.
+
+        In this order, no stop leaves the name on a version that counts as superseded.
+        """
+        self._show(draft.read(), draft.location)
+        self.files.publish(draft)
 
     def show_latest_files(self) -> None:
-        """Make the name show the latest complete write.
+        """Make the name show the latest published version."""
+        self._show(self.files.read(), self.files.location)
+
+    def _show(self, rows: DataFrame, folder: str) -> None:
+        """Make the name show ``rows``, which lie in ``folder``.
 
         An external Parquet table switches its location in one step. A table that is managed, or
         laid out in another way, has the rows inserted. One with other columns is renamed.
         """
         self._drop_views()
-        rows, details = self.files.read(), self._details()
+        details = self._details()
         if details and sorted(self.read().dtypes) != sorted(rows.dtypes):
             aside = _quoted(self.database, f"{self.table}_superseded_{uuid.uuid4().hex[:8]}")
             self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {aside}")
             _log.warning("table %s had other columns, and is now called %s", self.name, aside)
             details = {}
-        location = self.files.location.replace("\\", "\\\\").replace("'", "\\'")
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
         if not details:
             self.spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{location}'")
+            if "partition_columns" in self._details():
+                self.spark.catalog.recoverPartitions(self.name)
         elif _is_one_parquet_folder(details):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
         else:
-            rows.select(self.read().columns).write.insertInto(self.name, overwrite=True)
+            _overwrite_whole(rows.select(self.read().columns), self.name)
         self.spark.catalog.refreshTable(self.name)
 
     def _details(self) -> dict:
@@ -103,6 +138,17 @@ def _quoted(*parts: str | None) -> str:
     return ".".join(f"`{part.replace('`', '``')}`" for part in parts if part)
 
 
+def _overwrite_whole(rows: DataFrame, name: str) -> None:
+    """A session that overwrites dynamically would keep the partitions that have no new rows."""
+    settings = rows.sparkSession.conf
+    mode = settings.get(_OVERWRITE_MODE)
+    settings.set(_OVERWRITE_MODE, "static")
+    try:
+        rows.write.insertInto(name, overwrite=True)
+    finally:
+        settings.set(_OVERWRITE_MODE, mode)
+
+
 def _is_one_parquet_folder(details: dict) -> bool:
     is_plain = not details.keys() & {"partition_columns", "bucket_columns"}
     return is_plain and details["type"] == "EXTERNAL" and details["provider"].lower() == "parquet"

@@ -6,6 +6,7 @@ folders, so a job may be stopped at any moment. A table has one writer at a time
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,6 +43,19 @@ def with_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*casts).toDF(*schema.names)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A version of a table that is written in full, but that its readers do not see yet."""
+
+    spark: SparkSession
+    location: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        """The written rows."""
+        return read_folder(self.spark, self.location, self.schema)
+
+
 class SnapshotTable:
     """A table whose rows are all replaced at once, each time in a new folder ``version=N``.
 
@@ -84,13 +98,22 @@ class SnapshotTable:
 
         ``check`` receives the written rows before they become visible, and may raise.
         """
+        draft = self.draft(rows)
+        if check:
+            check(draft.read())
+        self.publish(draft)
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write the next version, and leave the table as it is."""
         location = self.next_location()
         rows.write.options(**NO_SUCCESS_FILE).partitionBy(*self.partition_by).parquet(location)
-        if check:
-            check(read_folder(self.spark, location, rows.schema))
-        Folder(self.spark, location).touch(_COMPLETE)
-        self._schema = rows.schema
-        _log.info("published %s", location)
+        return Draft(self.spark, location, rows.schema)
+
+    def publish(self, draft: Draft) -> None:
+        """Make the latest draft the table's current version."""
+        Folder(self.spark, draft.location).touch(_COMPLETE)
+        self._schema = draft.schema
+        _log.info("published %s", draft.location)
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, which a retention job may remove."""

@@ -1,6 +1,7 @@
 """Real catalog tables, and the jobs that keep them for readers who have only SQL."""
 
 import uuid
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -16,9 +17,10 @@ from pricepanel.plans.reports.reconciliation import (
     evolution_stage_reconciliation,
 )
 from pricepanel.sources import staging
-from pricepanel.sources.catalog import CatalogTable
+from pricepanel.sources.catalog import CatalogTable, restore_names
 from pricepanel.sources.inputs import scan_tables
 from pricepanel.sources.staging import Stages
+from pricepanel.sources.tables import SnapshotTable
 from tests.support import (
     Stopped,
     assert_same_rows,
@@ -59,6 +61,14 @@ def test_a_second_create_fails_without_harm(spark, table):
     assert tuples(table.read()) == [("a", 1)] == tuples(table.files.read())
 
 
+def test_a_table_whose_name_was_forgotten_is_not_made_again(spark, table):
+    table.create(frame(spark, [("a", 1)], PAIRS))
+    files = table.read().inputFiles()
+    spark.sql(f"DROP TABLE {table.name}")
+    table.create_if_missing(frame(spark, [("b", 2)], PAIRS))
+    assert tuples(table.read()) == [("a", 1)] and table.read().inputFiles() == files
+
+
 def test_refreshes_keep_one_table_with_its_columns_in_order(spark, table):
     table.refresh(frame(spark, [("a", 1)], PAIRS))
     spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES ('steward' = 'pricing')")
@@ -84,6 +94,39 @@ def test_a_table_that_someone_else_made_has_its_rows_replaced(spark, table, layo
     assert spark.catalog.getTable(table.name).tableType == "MANAGED"
 
 
+def test_a_refresh_leaves_no_old_partition_where_overwrites_are_dynamic(spark, output, database):
+    session, mode = spark.newSession(), "spark.sql.sources.partitionOverwriteMode"
+    session.conf.set(mode, "dynamic")
+    table = CatalogTable(session, "by_key", output, database)
+    frame(session, [("a", 1)], PAIRS).write.saveAsTable(table.name, "parquet", partitionBy="k")
+    table.refresh(frame(session, [("b", 2)], PAIRS))
+    assert tuples(table.read()) == [(2, "b")] and session.conf.get(mode).lower() == "dynamic"
+
+
+def test_the_files_behind_a_name_are_not_offered_for_removal(spark, table):
+    for size in (1, 2):
+        table.refresh(spark.range(size))
+    with patch.object(spark, "sql", side_effect=Stopped("catalog")), pytest.raises(Stopped):
+        table.refresh(spark.range(3))
+    assert table.read().count() == 2 and table.files.folder.numbers("version") == [1, 2, 3]
+    assert [folder[-9:] for folder in table.files.superseded_folders()] == ["version=1"]
+
+
+def test_an_empty_catalog_gets_back_the_names_of_all_published_tables(spark, output, database):
+    rows = frame(spark, [(1, "a"), (2, None)], "v bigint, k string")
+    for name, partition_by in {"plain": [], "by_key": ["k"], "taken": []}.items():
+        SnapshotTable(spark, f"{output}/{name}", partition_by).replace(rows)
+    for name in ("plain", "unfinished"):
+        SnapshotTable(spark, f"{output}/{name}").draft(rows.limit(0))
+    spark.sql(f"CREATE VIEW {database}.taken AS SELECT 7")
+
+    assert restore_names(spark, output, database) == ["by_key", "plain"]
+    for name in ("by_key", "plain"):
+        assert tuples(spark.sql(f"SELECT * FROM {database}.{name}")) == tuples(rows)
+    assert tuples(spark.table(f"{database}.taken")) == [(7,)]
+    assert restore_names(spark, output, database) == []
+
+
 def test_views_make_way_for_the_table(spark, output):
     spark.sql("CREATE VIEW shadowed AS SELECT 1 AS id")
     spark.range(5).createTempView("shadowed")
@@ -143,6 +186,7 @@ def test_a_rerun_of_the_mart_replaces_all_but_the_calendar(spark, messy, inputs,
         price_mart_build(spark, messy, output, database)
     assert tuples(stored("product_dimension"), "product_key", "product_id") == [(0, None), (1, "A")]
     assert tuples(stored("daily_prices"), *FACT_KEY) == tuples(first, *FACT_KEY)
+    assert SnapshotTable(spark, f"{output}/product_dimension").location.endswith("version=1")
 
     star = price_mart_build(spark, messy, output, database)
     assert_same_rows(star, run_sql(messy, equivalent_sql(price_mart_build)))
