@@ -73,14 +73,18 @@ class PartitionedTable:
     def current(self, chosen: Partitions | Column | None = None) -> DataFrame:
         """The writer's view of all rows, or of the partitions that are listed or meet a condition.
 
-        A rewrite that was stopped is finished first.
+        A rewrite that was stopped is finished first. Given a list, the other partitions' files are
+        not even listed, so the cost of a small load does not grow with the table.
         """
         if self.folder.holds(_PENDING):
             self._overwrite_from_pending().move_to(self._retired_path())
         if chosen is None:
             return self.read()
-        condition = chosen if isinstance(chosen, Column) else one_of(self.partition, chosen)
-        return self._stored().where(condition).select(self.schema.names)
+        if isinstance(chosen, Column):
+            return self._stored().where(chosen).select(self.schema.names)
+        names = sorted({*map(self._folder_name, chosen)} & {*self.folder.names()})
+        rows = read_folder(self.spark, self.folder.path, self._stored_schema, names)
+        return rows.select(self.schema.names)
 
     def partitions(self) -> list[int | None]:
         """The values that have a folder, null first; no file is opened."""
@@ -156,6 +160,9 @@ class PartitionedTable:
     def _stored(self) -> DataFrame:
         return read_folder(self.spark, self.folder.path, self._stored_schema)
 
+    def _folder_name(self, value: int | None) -> str:
+        return f"{self.partition}={_NULL_PARTITION if value is None else value}"
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         return with_schema(rows, self.schema).withColumn(self.partition, self._value)
 
@@ -174,8 +181,7 @@ class PartitionedTable:
             gathered = self._gathered(rows)
             _, filled = write_with_values(gathered, f"{draft.path}/rows", F.col(self.partition))
             for value in set(touched) - set(filled):
-                name = f"{self.partition}={_NULL_PARTITION if value is None else value}"
-                draft.touch(f"emptied/{name}")
+                draft.touch(f"emptied/{self._folder_name(value)}")
             draft.move_to(f"{self.folder.path}/{_PENDING}")
             self._overwrite_from_pending().move_to(draft.path)
         _log.info("rewrote %d partitions of %s", len(touched), self.folder.path)

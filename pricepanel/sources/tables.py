@@ -29,11 +29,17 @@ def publish_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     _log.info("published %s", path)
 
 
-def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A folder's rows with the declared columns in order; none if it does not exist yet."""
-    if not Folder(spark, path).exists():
+def read_folder(
+    spark: SparkSession, path: str, schema: StructType, only: Sequence[str] | None = None
+) -> DataFrame:
+    """A folder's rows with the declared columns in order; none if it does not exist yet.
+
+    ``only`` may name the partition folders to read.
+    """
+    paths = [path] if only is None else [f"{path}/{name}" for name in only]
+    if not paths or not Folder(spark, path).exists():
         return with_schema(spark.range(0).select(), schema)
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths).select(schema.names)
 
 
 def with_schema(rows: DataFrame, schema: StructType) -> DataFrame:

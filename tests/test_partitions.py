@@ -44,6 +44,14 @@ def test_an_upsert_rewrites_only_its_partitions_and_leaves_plain_parquet(spark,
     assert not list(Path(table.folder.path).glob("_*/**/*.parquet"))
 
 
+@pytest.mark.parametrize("chosen", [[None], [None, 2, 99], [1], [99], []], ids=str)
+def test_only_the_files_of_the_chosen_partitions_are_listed(table, chosen):
+    rows = table.current(chosen)
+    assert tuples(rows) == [row for row in START if row[1] in chosen]
+    listed = {Path(file).parent for file in rows.inputFiles()}
+    assert len(listed) == len({*chosen} - {99}) and rows.dtypes == table.read().dtypes
+
+
 def test_an_update_skips_the_partitions_in_which_it_alters_nothing(table):
     before = files_by_folder(table.folder.path)
     table.update(lambda rows: rows.withColumn("v", F.least("v", F.lit(3))))
