@@ -14,6 +14,8 @@ NO_NODE = -1
 _EXPANDED_AT_ONCE = 4
 _OFFERS_AT_ONCE = 4
 _WALKS_AT_ONCE = 256
+# Gathered vectors are multiplied while they are still in the processor's cache.
+_GATHERED_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -47,13 +49,14 @@ class Graph:
             stop = min(done + batch, *(size for size in sizes if size > done))
             graph._insert(np.arange(done, stop), degree, width)
             done = stop
-        ring = np.roll(np.arange(count), -1)
+        ring = np.roll(np.arange(count, dtype=np.int32), -1)
         return cls(graph.vectors, [np.column_stack([graph.layers[0], ring]), *graph.layers[1:]])
 
     @classmethod
     def over(cls, vectors: np.ndarray, layers: list[np.ndarray]) -> "Graph":
         """A graph that walks on single-precision vectors, scaled alike so that none overflows."""
-        return cls((vectors / np.abs(vectors).max()).astype(np.float32), layers)
+        scaled = (vectors / np.abs(vectors).max()).astype(np.float32)
+        return cls(scaled, [layer.astype(np.int32) for layer in layers])
 
     def search(self, queries: np.ndarray, width: int) -> np.ndarray:
         """Per query, the best ``width`` nodes found, in no order and padded with ``NO_NODE``."""
@@ -61,14 +64,14 @@ class Graph:
         found = []
         for at in range(0, len(scaled), _WALKS_AT_ONCE):
             batch = scaled[at : at + _WALKS_AT_ONCE]
-            nodes = np.zeros((len(batch), 1), np.intp)
+            nodes = np.zeros((len(batch), 1), np.int32)
             for layer in reversed(self.layers[1:]):
                 nodes = self._walk(layer, batch, nodes, _EXPANDED_AT_ONCE)
             found.append(self._walk(self.layers[0], batch, nodes, width))
         return np.concatenate(found)
 
     def _insert(self, new: np.ndarray, degree: int, width: int) -> None:
-        nodes = np.zeros((len(new), 1), np.intp)
+        nodes = np.zeros((len(new), 1), np.int32)
         for layer in reversed(self.layers):
             belongs = new[0] < len(layer)
             reach = width if belongs else _EXPANDED_AT_ONCE
@@ -85,17 +88,19 @@ class Graph:
         width = max(width, _EXPANDED_AT_ONCE)
         rows = np.arange(len(queries))[:, None]
         seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, NO_NODE] = True
-        nodes = np.full((len(queries), width), NO_NODE)
+        # The first column stands for NO_NODE.
+        seen[:, 0] = True
+        nodes = np.full((len(queries), width), NO_NODE, np.int32)
         scores = np.full(nodes.shape, -np.inf, np.float32)
         waiting = scores.copy()
         result = nodes.copy()
         while len(rows):
             entries = np.sort(entries, axis=1)
-            fresh = ~seen[rows, entries]
+            cells = entries + (rows * seen.shape[1] - NO_NODE)
+            fresh = ~seen.take(cells)
             fresh[:, 1:] &= entries[:, 1:] != entries[:, :-1]
-            seen[rows, entries] = True
-            entries = np.where(fresh, entries, NO_NODE)
+            seen.ravel()[cells] = True
+            entries = (entries - NO_NODE) * fresh + NO_NODE
             gained = self._scores(queries[rows[:, 0]], entries)
 
             pooled = np.hstack([scores, gained])
@@ -110,7 +115,8 @@ class Graph:
             following = np.argpartition(waiting, -_EXPANDED_AT_ONCE, axis=1)[:, -_EXPANDED_AT_ONCE:]
             np.put_along_axis(waiting, following, -np.inf, axis=1)
             expanded = np.take_along_axis(nodes, following, axis=1)
-            entries = np.where(expanded[..., None] == NO_NODE, NO_NODE, layer[expanded])
+            entries = layer.take(expanded, axis=0)
+            entries[expanded == NO_NODE] = NO_NODE
             entries = entries.reshape(len(rows), _EXPANDED_AT_ONCE * layer.shape[1])
         return result
 
@@ -120,7 +126,7 @@ class Graph:
         order = np.argsort(-scores, axis=1, kind="stable")
         candidates = np.take_along_axis(candidates, order, axis=1)
         scores = np.take_along_axis(scores, order, axis=1)
-        points = self.vectors[candidates]
+        points = self.vectors.take(candidates, axis=0)
         shadows = np.triu(points @ points.transpose(0, 2, 1) > scores[:, None, :], 1)
         passed_over = candidates == NO_NODE
         for at in range(candidates.shape[1]):
@@ -146,5 +152,10 @@ class Graph:
                 layer[owners[full]] = self._select(owners[full], merged[full], layer.shape[1])
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        products = (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
-        return np.where(nodes == NO_NODE, np.float32(-np.inf), products)
+        products = np.empty((*nodes.shape, 1), np.float32)
+        step = max(1, _GATHERED_BYTES // (nodes.shape[1] * self.vectors[0].nbytes))
+        for at in range(0, len(nodes), step):
+            part = slice(at, at + step)
+            gathered = self.vectors.take(nodes[part], axis=0)
+            np.matmul(gathered, queries[part, :, None], out=products[part])
+        return np.where(nodes == NO_NODE, np.float32(-np.inf), products[:, :, 0])
