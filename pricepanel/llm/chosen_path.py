@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pricepanel.llm.batches import per_chunk
 from pricepanel.llm.columns import uniform_hash
 from pricepanel.llm.text import scramble
-from pricepanel.operators.lookups import join_lookup
+from pricepanel.operators.lookups import join_lookup, never_broadcast
 from pricepanel.operators.skew import split_by_keys
 from pricepanel.sources.staging import stage_result
 
@@ -101,7 +101,8 @@ def candidate_links(sets: DataFrame, search: Search) -> DataFrame:
     frontier = sketches.withColumn("path", F.explode(F.lit(list(range(search.runs)))))
     small, whole = [], []
     for stride in _STRIDES:
-        shared = stage_result(_split(frontier, stride, search).join(sketches, "id"), "buckets")
+        placed = _split(frontier, stride, search).join(never_broadcast(sketches), "id")
+        shared = stage_result(placed, "buckets")
         small.append(shared.where("leader IS NULL"))
         frontier = shared.where("leader IS NOT NULL")
         if frontier.isEmpty():
@@ -158,7 +159,7 @@ def _split(frontier: DataFrame, stride: int, search: Search) -> DataFrame:
     )
     is_large = F.col("size") > search.bucket_limit
     name = F.when(is_large, F.col("path")).otherwise(F.col("members")).alias("path")
-    shared = join_lookup(visits, buckets.where("size > 1"), ["path"], "inner")
+    shared = join_lookup(visits, never_broadcast(buckets.where("size > 1")), ["path"], "inner")
     return shared.select("id", name, F.when(is_large, F.col("leader")).alias("leader")).distinct()
 
 

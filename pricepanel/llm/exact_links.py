@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 
 from pricepanel.llm.batches import per_chunk
 from pricepanel.llm.text import ranges, tally
-from pricepanel.operators.lookups import join_lookup
+from pricepanel.operators.lookups import join_lookup, never_broadcast
 from pricepanel.operators.numbering import top_per_group
 from pricepanel.sources.staging import stage_result
 
@@ -142,9 +142,10 @@ def _undecided(sets: DataFrame, gain: int) -> DataFrame:
     unsettled = sets.where("NOT settled").select("group").distinct()
     open_sets = join_lookup(sets, unsettled, ["group"], "left_semi")
     tokens = open_sets.select("group", "id", F.explode("deviation").alias("token"))
-    recurring = tokens.groupBy("group", "token").count().where("count > 1")
+    recurring = never_broadcast(tokens.groupBy("group", "token").count().where("count > 1"))
     shared = join_lookup(tokens, recurring, ["group", "token"], "left_semi").groupBy("id")
-    pruned = sets.drop("deviation").join(shared.agg(F.array_agg("token").alias("deviation")), "id")
+    kept = never_broadcast(shared.agg(F.array_agg("token").alias("deviation")))
+    pruned = sets.drop("deviation").join(kept, "id")
     return pruned.where(gain * F.size("deviation").cast("long") >= F.col("excess") + F.col("least"))
 
 

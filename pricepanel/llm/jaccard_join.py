@@ -18,7 +18,7 @@ from pricepanel.llm.exact_links import Checking, verify_links
 from pricepanel.llm.sieve import look_up_few, possibly_in
 from pricepanel.llm.text import ngram_hashes, tally, word_hashes
 from pricepanel.operators.components import connected_components
-from pricepanel.operators.lookups import join_lookup
+from pricepanel.operators.lookups import join_lookup, never_broadcast
 from pricepanel.sources.staging import stage_result, staged_outcome
 
 
@@ -89,28 +89,30 @@ def _distinct_sets(texts: DataFrame, ngram: int) -> tuple[DataFrame, DataFrame]:
     rows = stage_result(sketches, "sketches")
     documents = stage_result(rows.groupBy("id").agg(F.min("digest").alias("digest")), "documents")
     copies = documents.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    sets = rows.where("size > 0").drop("id").distinct().join(copies, "digest")
+    sets = rows.where("size > 0").drop("id").distinct().join(never_broadcast(copies), "digest")
     return documents, stage_result(sets, "sets")
 
 
 def _members(texts: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """The sets that are in a group of candidates, each with its ``group`` and its text."""
     listed = groups.select(F.explode(F.array("node", "root")), "root").toDF("id", "group")
-    members = stage_result(listed.distinct().join(sets.drop("sketch"), "id"), "candidates")
+    members = listed.distinct().join(never_broadcast(sets.drop("sketch")), "id")
+    members = stage_result(members, "candidates")
     wanted = texts.dropna().where(possibly_in(members.select("id"), "id"))
-    return stage_result(join_lookup(wanted, members, ["id"], "inner").distinct(), "texts")
+    with_texts = join_lookup(wanted, never_broadcast(members), ["id"], "inner")
+    return stage_result(with_texts.distinct(), "texts")
 
 
 def _per_document(documents: DataFrame, sets: DataFrame, checked: DataFrame) -> DataFrame:
     """Hand each set's class and links to its documents, which are also linked to each other."""
     roots = connected_components(checked, "id", "root").toDF("id", "root")
     links = checked.groupBy("id").agg(F.sum("links").alias("links"))
-    of_sets = sets.join(links, "id", "left").join(roots, "id", "left")
-    of_sets = of_sets.select(
+    of_sets = sets.join(never_broadcast(links), "id", "left")
+    of_sets = of_sets.join(never_broadcast(roots), "id", "left").select(
         "digest",
         F.coalesce("root", "id").alias("root"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
     )
-    return join_lookup(documents, of_sets, ["digest"]).select(
+    return join_lookup(documents, never_broadcast(of_sets), ["digest"]).select(
         "id", F.coalesce("root", "id").alias("root"), F.coalesce("links", F.lit(0)).alias("links")
     )

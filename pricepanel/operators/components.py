@@ -8,7 +8,7 @@ the neighbours of a hub are never gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.operators.lookups import join_lookup
+from pricepanel.operators.lookups import join_lookup, never_broadcast
 from pricepanel.sources.staging import stage_result
 
 
@@ -36,7 +36,7 @@ def _are_stars(links: DataFrame) -> bool:
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     """Point each link at the smallest root of its own root, if that has one."""
     parents = links.groupBy("node").agg(F.min("root")).toDF("root", "parent")
-    return join_lookup(links, parents, ["root"]).select(
+    return join_lookup(links, never_broadcast(parents), ["root"]).select(
         "node", F.coalesce("parent", "root").alias("root")
     )
 
@@ -45,5 +45,5 @@ def _merge_roots(links: DataFrame) -> DataFrame:
     """Keep each node's link to its smallest root, and link its other roots to that one."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     member = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = join_lookup(links, smallest, ["node"])
+    joined = join_lookup(links, never_broadcast(smallest), ["node"])
     return joined.select(member.alias("node"), F.col("smallest").alias("root")).distinct()

@@ -33,6 +33,15 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Have the next join shuffle ``table``, however small Spark takes it to be.
+
+    Spark judges a table by the files that it comes from. Once its rows are exploded, or unpacked
+    from a few well-compressed columns, it can take hundreds of times that in the driver's memory.
+    """
+    return table.hint("merge")
+
+
 def is_broadcastable(lookup: DataFrame) -> bool:
     """Whether Spark, by its estimate of the table's size, will broadcast it in a join."""
     size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -12,6 +12,7 @@ from pricepanel.llm.exact_links import Checking
 from pricepanel.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from pricepanel.llm.sieve import MAX_BITS, possibly_in
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, table, unspaced, words
+from tests.support import tuples, written_plans
 
 
 def every_pair(texts: list[str]) -> list[tuple]:
@@ -142,3 +143,13 @@ def test_rows_are_scanned_twice_only_while_the_sieve_can_pay(spark, monkeypatch,
 
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
+
+
+def test_tables_with_a_row_per_set_or_bucket_are_not_broadcast(spark):
+    draw, original = random.Random(3), [f"word{n}" for n in range(200)]
+    texts = [edited(original, n % 5, draw) for n in range(12)]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    with written_plans() as plans:
+        assert tuples(jaccard_join(docs)) == every_pair(texts)
+    for name in ("sets", "buckets", "links", "candidates", "texts", "classes"):
+        assert "BroadcastExchange" not in plans[name], name

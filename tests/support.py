@@ -113,6 +113,20 @@ def stop_after_write(table: str, after: int = 0) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def written_plans() -> Iterator[dict[str, str]]:
+    """Collect the physical plan of each result that is staged in the block, by its name."""
+    write, plans = DataFrameWriter.parquet, {}
+
+    def note_and_write(writer: DataFrameWriter, path: str, *options) -> None:
+        name = path.rpartition("/")[2].partition("-")[0]
+        plans[name] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, *options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
 def files_by_folder(table: str) -> dict[str, set[str]]:
     """The names of the data files in each partition of a table."""
     folders = Path(table).glob("*=*")
