@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.labels import plain_text
-from pricepanel.operators.lookups import all_present, join_lookup
+from pricepanel.operators.lookups import all_present, join_lookup, never_broadcast
 from pricepanel.plans.models.holdout import is_held_out
 from pricepanel.sources.inputs import Source, scan_tables
 from pricepanel.sources.staging import stage_result
@@ -49,7 +49,7 @@ def partner_item_matching(spark: SparkSession, source: Source) -> DataFrame:
     items = described.groupBy("partner_code").agg(F.min("partner_desc").alias("partner_desc"))
     catalogue = stage_result(_catalogue_words(tables["products"]), "catalogue_words")
 
-    offered = (
+    offered = never_broadcast(
         _signatures(catalogue)
         .groupBy("word", "signature")
         .agg(F.min(F.struct("place", "product_id")).alias("best"), F.count("*").alias("rivals"))
@@ -72,7 +72,7 @@ def partner_item_matching(spark: SparkSession, source: Source) -> DataFrame:
     known = tables["products"].select("product_id")
     links = join_lookup(tables["partner_codes"].distinct(), known, ["product_id"], "left_semi")
     counted = items.join(links.groupBy("partner_code").count(), "partner_code", "left")
-    return counted.join(matches, "partner_code", "left").select(
+    return counted.join(never_broadcast(matches), "partner_code", "left").select(
         "partner_code",
         "partner_desc",
         is_held_out("partner_code").alias("held_out"),
@@ -116,15 +116,17 @@ def _item_words(items: DataFrame, catalogue: DataFrame) -> DataFrame:
         for name in ("form", "maker")
     ]
     mentioned = join_lookup(spelled_out, terms, ["written"], "inner").groupBy("partner_code")
-    details = items.join(mentioned.agg(*first_mentions), "partner_code", "left").select(
+    mentions = never_broadcast(mentioned.agg(*first_mentions))
+    details = items.join(mentions, "partner_code", "left").select(
         "partner_code",
         _strength("partner_desc").alias("strength"),
         "form",
         F.nullif(F.regexp_extract(F.lower("partner_desc"), _PACK, 1), F.lit("")).alias("pack"),
         "maker",
     )
-    named = join_lookup(words, _similar_words(words, catalogue), ["written"], "inner")
-    return join_lookup(named, details, ["partner_code"], "inner")
+    similar = never_broadcast(_similar_words(words, catalogue))
+    named = join_lookup(words, similar, ["written"], "inner")
+    return join_lookup(named, never_broadcast(details), ["partner_code"], "inner")
 
 
 def _similar_words(item_words: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -142,7 +144,8 @@ def _similar_words(item_words: DataFrame, catalogue: DataFrame) -> DataFrame:
         vocabulary = rows.select(column).distinct()
         return vocabulary.select(column, F.explode(F.array_distinct(shortened)).alias("variant"))
 
-    pairs = variants(item_words, "written").join(variants(catalogue, "word"), "variant")
+    known = never_broadcast(variants(catalogue, "word"))
+    pairs = variants(item_words, "written").join(known, "variant")
     exact = F.col("written") == F.col("word")
     name_score = F.when(exact, NAME_SCORE).otherwise(MISSPELLED_NAME_SCORE)
     return pairs.select("written", "word", name_score.alias("name_score")).distinct()

@@ -104,3 +104,10 @@ def test_hot_keys_on_either_side_go_around_the_buckets(slicing_spark):
         lookup_fallback(panel, values, values, ["key"], "value"),
     )
     assert_same_rows(bucketed.join_lookup(unique), join_lookup(values, unique, ["key"]))
+
+
+def test_exploded_words_and_signatures_are_never_broadcast(standard_spark):
+    plan = _plan(JOBS["partner_item_matching"](standard_spark, sample_tables("sf0.001")))
+    for key in ("signature", "variant"):
+        assert re.search(f"SortMergeJoin .*{key}", plan)
+        assert not re.search(f"BroadcastHashJoin .*{key}", plan)
