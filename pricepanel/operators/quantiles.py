@@ -250,7 +250,7 @@ def leave_one_out_medians(
             .agg(F.when(F.col("rest_count") > 0, midpoint).alias("rest_median"))
         )
 
-    return per_series(counts, keys, summarise, counted_by=value)
+    return per_series(counts, keys, summarise, counted_by=value, sorts=4)
 
 
 def _summariser(

@@ -17,7 +17,7 @@ from pricepanel.operators.lookups import all_present, join_lookup
 from pricepanel.operators.numbering import first_per_group
 from pricepanel.operators.quantiles import leave_one_out_medians, uncounted_median
 from pricepanel.plans.reports.picks import PICK_INPUTS, competitor_observations
-from pricepanel.plans.shared.observations import PRODUCT_MONTH, priced
+from pricepanel.plans.shared.observations import PRODUCT_MONTH, amount_counts, priced
 from pricepanel.plans.shared.outlets import CHAIN_FAMILY, GROUP
 from pricepanel.sources.inputs import Source, scan_table, scan_tables
 from pricepanel.sources.staging import stage_result
@@ -108,7 +108,8 @@ def rest_of_family_median(spark: SparkSession, source: Source) -> DataFrame:
     groups = scan_table(spark, source, "outlet_groups").select("outlet_id", *GROUP).dropna()
     rows = _priced_by(spark, source, first_per_group(groups, ["outlet_id"], GROUP))
     family_month = [*PRODUCT_MONTH, "family"]
-    counts = value_frequencies(rows, [*family_month, "subfamily"], "amount")
+    everywhere = priced(scan_table(spark, source, "price_obs"))
+    counts = amount_counts(rows, [*family_month, "subfamily"], drawn_from=everywhere)
     counts = stage_result(counts, "subfamily_price_counts")
     return leave_one_out_medians(counts, family_month, "subfamily", "amount").select(
         "product_id",
