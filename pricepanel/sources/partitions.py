@@ -141,20 +141,29 @@ class PartitionedTable:
         self._rewrite(self._placed(rows).where(one_of(self.partition, touched)), touched)
 
     def append_missing(
-        self, rows: DataFrame, among: Column | None = None
+        self, rows: DataFrame, among: Column | None = None, in_ranges: bool = False
     ) -> tuple[DataFrame, Partitions]:
         """Add those of the distinct ``rows`` that the table lacks; returns what ``locate`` does.
 
         No file is rewritten, and repeating a stopped call adds just the rest. ``among`` may
-        narrow down the stored rows that could be equal to a given one.
+        narrow down the stored rows that could be equal to a given one. Rows that come
+        ``in_ranges`` of their partitions, few to a task, are written without another shuffle.
         """
         rows, touched = self.locate(with_schema(rows, self.schema))
         stored = self.current(touched).where(F.lit(True) if among is None else among)
+        held = {*touched} & {*self.partitions()}
+        has_folder = F.coalesce(one_of(self.partition, held), F.lit(False))
+        doubtful, fresh = (
+            self._placed(rows).where(side).select(rows.columns)
+            for side in (has_folder, ~has_folder)
+        )
         # An anti join alone would shuffle the stored rows; this way a small batch is broadcast.
-        known = join_lookup(stored, rows, rows.columns, "left_semi", match_nulls=True)
-        missing = join_lookup(rows, known, rows.columns, "left_anti", match_nulls=True)
+        known = join_lookup(stored, doubtful, rows.columns, "left_semi", match_nulls=True)
+        missing = join_lookup(doubtful, known, rows.columns, "left_anti", match_nulls=True)
         if touched:
-            self._gathered(missing).write.parquet(self.folder.path, "append", self.partition)
+            arranged = self._placed(fresh) if in_ranges else self._gathered(fresh)
+            added = arranged.union(self._gathered(missing))
+            added.write.parquet(self.folder.path, "append", self.partition)
         return rows, touched
 
     def _stored(self) -> DataFrame:

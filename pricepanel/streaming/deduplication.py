@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.functions.months import period_of
-from pricepanel.plans.shared.observations import REPORT_COLUMNS
+from pricepanel.operators.running import in_one_shuffle
+from pricepanel.plans.shared.observations import ITEM, REPORT_COLUMNS
 from pricepanel.sources.inputs import Source
 from pricepanel.sources.loads import DEFAULT_LOADS, Delivery
 from pricepanel.sources.partitions import PartitionedTable
@@ -23,7 +24,10 @@ class DeduplicatedLoad(StreamingJob):
         self.reports = PartitionedTable(spark, f"{output}/reports", report, derived=month)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.reports.append_missing(batch.select(REPORT_COLUMNS).distinct())
+        # One shuffle by ranges of time brings together both the copies and the months.
+        reports, by_time = batch.select(REPORT_COLUMNS), ["observed_at", *ITEM, "amount"]
+        once = in_one_shuffle(reports, by_time, lambda part: part.distinct(), by_range=True)
+        self.reports.append_missing(once, in_ranges=True)
 
     def result(self) -> DataFrame:
         return self.reports.read()
