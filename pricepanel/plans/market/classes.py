@@ -9,7 +9,13 @@ from pricepanel.functions.pricing import ratio
 from pricepanel.operators.frequencies import FREQUENCY, value_frequencies
 from pricepanel.operators.lookups import join_lookup
 from pricepanel.operators.quantiles import group_median, weighted_median
-from pricepanel.operators.running import Reach, Running, row_position, running_totals
+from pricepanel.operators.running import (
+    Reach,
+    Running,
+    in_one_shuffle,
+    row_position,
+    running_totals,
+)
 from pricepanel.plans.shared.observations import ITEM, item_medians, priced
 from pricepanel.sources.inputs import Source, scan_table
 from pricepanel.sources.schemas import DRUG_CLASS_LEVELS
@@ -32,7 +38,7 @@ def drug_class_rollup(spark: SparkSession, source: Source) -> DataFrame:
     depths = range(len(DRUG_CLASS_LEVELS) + 1)
     paths = F.array(*[F.to_json(F.slice(F.array(*DRUG_CLASS_LEVELS), 1, n)) for n in depths])
     classes = scan_table(spark, source, "products").select(
-        "product_id", "laboratory", F.explode(paths).alias("path")
+        "product_id", "laboratory", paths.alias("paths")
     )
     rows = priced(scan_table(spark, source, "price_obs"))
     rows = rows.withColumn("quarter_start", F.trunc(F.col("observed_at").cast("date"), "quarter"))
@@ -40,10 +46,15 @@ def drug_class_rollup(spark: SparkSession, source: Source) -> DataFrame:
     per_class = ["path", "quarter_start"]
 
     def by_class(product_rows: DataFrame) -> DataFrame:
-        return join_lookup(product_rows, classes, ["product_id"], "inner")
+        classified = join_lookup(product_rows, classes, ["product_id"], "inner")
+        return classified.withColumn("path", F.explode("paths"))
 
-    counts = by_class(value_frequencies(rows, per_product, "amount"))
-    counts = value_frequencies(counts, per_class, "amount", FREQUENCY)
+    def count_prices(part: DataFrame) -> DataFrame:
+        of_products = by_class(value_frequencies(part, per_product, "amount"))
+        return value_frequencies(of_products, per_class, "amount", FREQUENCY)
+
+    # With a quarter's equal amounts in one task, that task can finish their counts at every level.
+    counts = in_one_shuffle(rows, ["quarter_start", "amount"], count_prices)
     medians = weighted_median(counts, per_class, "amount", "median_amount", "observation_count")
     members = (
         by_class(rows.select(per_product).distinct())

@@ -45,3 +45,7 @@ def test_tasks_grow_with_the_rows(spark, monkeypatch):
 
 def test_medians_of_the_rest_are_sorted_in_small_shares(first_step):
     assert _deals_out(first_step("rest_of_family_median"), "product_id", "period", "family")
+
+
+def test_class_prices_are_dealt_out_before_they_are_counted(first_step):
+    assert _deals_out(first_step("drug_class_rollup"), "quarter_start", "amount")
