@@ -49,3 +49,7 @@ def test_medians_of_the_rest_are_sorted_in_small_shares(first_step):
 
 def test_class_prices_are_dealt_out_before_they_are_counted(first_step):
     assert _deals_out(first_step("drug_class_rollup"), "quarter_start", "amount")
+
+
+def test_competitor_prices_are_dealt_out_before_they_are_counted(first_step):
+    assert _deals_out(first_step("two_level_price_pick"), "product_id", "period")
