@@ -16,7 +16,7 @@ from pricepanel.plans.models.price_levels import outlet_price_levels
 from pricepanel.plans.models.price_trends import market_price_forecast
 from pricepanel.sources.inputs import scan_tables
 from pricepanel.sources.schemas import MONEY, SCHEMAS
-from tests.support import run_sql, sample_tables, tuples
+from tests.support import run_sql, sample_tables, tuples, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -211,6 +211,22 @@ def test_price_levels_are_the_least_squares_solution(spark, messy):
     assert tuples(outlet_price_levels(spark, messy)) == list(zip(outlets, counts, levels))
 
 
+@pytest.mark.parametrize("session", ["spark", "slicing_spark"])
+def test_price_levels_move_whole_items_between_steps(request, inputs, session):
+    outlets = [f"o{n:02}" for n in range(12)]
+    # The first, the 64th and the 65th month: one more than a row's bits can hold.
+    days = ["2015-01-15", "2020-04-15", "2020-05-15"]
+    prices = [("p", one, 4 ** (n % 2), day) for n, one in enumerate(outlets) for day in days]
+    folder = inputs(price_obs=[*prices, ("q", "solo", 5, days[0])])
+    with written_plans() as plans:
+        found = tuples(outlet_price_levels(request.getfixturevalue(session), folder))
+    levels = [pytest.approx(2 ** (sign / 1.1)) for sign in (-1, 1)] * 6
+    assert found == [*zip(outlets, [3] * 12, levels), ("solo", 1, pytest.approx(1))]
+    shuffles = [line for line in plans["outlet_effects"].splitlines() if "Exchange hash" in line]
+    by_month = [line for line in shuffles if "period" in line]
+    assert len(by_month) == (1 if session == "slicing_spark" else 0)
+
+
 def test_matches_agree_with_the_hand_kept_links(standard_spark, tables):
     tested = partner_item_matching(standard_spark, tables).where("held_out AND known_links > 0")
     links = set(tuples(tables["partner_codes"]))
