@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.dates import wall_clock_micros
 from pricepanel.functions.months import period_of
 from pricepanel.operators.lookups import join_lookup, only_keys_of
-from pricepanel.operators.running import Reach, Running, Ties, running_totals
+from pricepanel.operators.running import Reach, Running, Ties, in_one_shuffle, running_totals
 from pricepanel.plans.shared.observations import priced
 from pricepanel.sources.inputs import Source
 from pricepanel.sources.loads import DEFAULT_LOADS, Delivery
@@ -48,14 +48,21 @@ class RevisionResponse(StreamingJob):
         self.responses = PartitionedTable(spark, f"{output}/responses", response, derived=issued)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        instants = priced(batch).groupBy("product_id", F.col("observed_at").alias("at"))
-        figures = instants.agg(
-            F.count("*").alias("observation_count"),
-            F.min("amount").alias("min_amount"),
-            F.max("amount").alias("max_amount"),
-            F.lit(batch_id).alias("batch"),
-        )
-        grown, months = self.prices.append_missing(figures, F.col("batch") == batch_id)
+        instant = ["at", "product_id"]
+
+        def summarise(prices: DataFrame) -> DataFrame:
+            return prices.groupBy(instant).agg(
+                F.count("*").alias("observation_count"),
+                F.min("amount").alias("min_amount"),
+                F.max("amount").alias("max_amount"),
+                F.lit(batch_id).alias("batch"),
+            )
+
+        # One shuffle by ranges of time brings together both the instants and the months.
+        prices = priced(batch).select("product_id", F.col("observed_at").alias("at"), "amount")
+        figures = in_one_shuffle(prices, instant, summarise, by_range=True)
+        of_batch = F.col("batch") == batch_id
+        grown, months = self.prices.append_missing(figures, of_batch, in_ranges=True)
         revisions = batch.where("NOT withdrawn AND factory_price > 0").drop("product_id")
         links = self.fixed["crosswalk"].distinct()
         watches = join_lookup(revisions.distinct(), links, ["list_code"], "inner")

@@ -6,6 +6,7 @@ import pytest
 
 from pricepanel.sources.inputs import scan_table
 from pricepanel.streaming.deduplication import DeduplicatedLoad
+from pricepanel.streaming.revision_response import RevisionResponse
 from tests.support import written_plans
 
 
@@ -13,6 +14,7 @@ from tests.support import written_plans
     ("job", "table"),
     [
         (DeduplicatedLoad, "reports"),
+        (RevisionResponse, "prices"),
     ],
 )
 def test_rows_of_new_months_are_written_without_a_join_or_shuffle(spark, messy, output, job, table):
