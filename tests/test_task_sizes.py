@@ -53,3 +53,7 @@ def test_class_prices_are_dealt_out_before_they_are_counted(first_step):
 
 def test_competitor_prices_are_dealt_out_before_they_are_counted(first_step):
     assert _deals_out(first_step("two_level_price_pick"), "product_id", "period")
+
+
+def test_market_prices_are_dealt_out_before_they_are_counted(first_step):
+    assert _deals_out(first_step("trailing_market_median"), "product_id", "period")
