@@ -17,7 +17,10 @@ from tests.support import written_plans
         (RevisionResponse, "prices"),
     ],
 )
-def test_rows_of_new_months_are_written_without_a_join_or_shuffle(spark, messy, output, job, table):
+def test_rows_of_new_months_are_written_without_a_join_or_shuffle(
+    standard_spark, messy, output, job, table
+):
+    spark = standard_spark
     prices, revisions = (scan_table(spark, messy, n) for n in ("price_obs", "list_price_revisions"))
     with written_plans() as plans:
         job(spark, messy, output).apply_batch(prices.unionByName(revisions, True), 0)
