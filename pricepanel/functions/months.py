@@ -35,3 +35,17 @@ def year_and_month(period: str = "period") -> list[Column]:
 def first_day_of(period: Column) -> Column:
     """First day of the month with this index."""
     return F.make_date(year_of(period), month_of(period), F.lit(1))
+
+
+def month_bits(first: Column, last: Column, year: Column) -> Column:
+    """The months from ``first`` to ``last`` as bits of an integer; bit 0 is January of ``year``."""
+
+    def bit(period: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1), (period - year * 12).cast("int"))
+
+    return bit(last + 1) - bit(first)
+
+
+def month_bit(period: Column) -> Column:
+    """One month as a bit of its own year."""
+    return month_bits(period, period, year_of(period))

@@ -49,6 +49,13 @@ def densify_panel(series: DataFrame, months: Axis) -> DataFrame:
     return series.withColumn("period", F.explode(axis_array(months)))
 
 
+def spread_to_months(rows: DataFrame, year: str, bits: str) -> DataFrame:
+    """Repeat every row for each month of its ``year`` that is set in ``bits``, in ``period``."""
+    months = rows.withColumn("_month", F.explode(axis_array(range(12))))
+    chosen = months.where(F.getbit(bits, F.col("_month").cast("int")) == 1)
+    return chosen.withColumn("period", F.col(year) * 12 + F.col("_month")).drop("_month")
+
+
 def lookback_reach(months: int, year_to_date: bool = False) -> tuple[Column, Column]:
     """The first and the last month whose look-back window holds a row's ``period``.
 

@@ -15,13 +15,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.functions.months import year_of
+from pricepanel.functions.months import month_bit, month_bits, year_of
 from pricepanel.operators.frequencies import FREQUENCY, value_frequencies
 from pricepanel.operators.lookups import join_lookup
-from pricepanel.operators.panel import Axis, axis_array, lookback_reach
+from pricepanel.operators.panel import lookback_reach, spread_to_months
 from pricepanel.operators.running import Reach, Running, Scan, Ties, per_series
 
 _HALF = Decimal("0.5")
+# A count with the running weights of twelve months takes the room of about this many plain ones.
+_YEAR_WIDTH = 4
 
 
 class Ranks:
@@ -166,27 +168,38 @@ def trailing_quantiles(
     year_to_date: bool,
     size: str,
     also: Sequence[Column] = (),
-    only: Axis | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Quantiles over the look-back window of every ``period`` that has a row in its window.
 
     ``counts`` is per key and ``period``. Monthly quantiles cannot be combined, but counts can. A
-    count is shuffled once per year that looks back on it, and copied to its months only afterwards.
-    ``only`` names the months to compute, where not all are wanted.
+    count is shuffled and sorted once per year that looks back on it, and one scan ranks it in all
+    twelve windows of that year. ``only`` may list the keys and periods to compute.
     """
     first, last = lookback_reach(months, year_to_date)
+    series, year = [*keys, "_year"], F.col("_year")
     yearly = counts.withColumn("_year", F.explode(F.sequence(year_of(first), year_of(last))))
-    january = F.col("_year").cast("long") * 12
-    targets = F.sequence(F.greatest(first, january), F.least(last, january + 11))
-    if only is not None:
-        targets = F.array_intersect(targets, axis_array(only))
-    summarise = _summariser([*keys, "_year", "period"], value, fractions, size, also, Ties.FEW)
+    targets = month_bits(F.greatest(first, year * 12), F.least(last, year * 12 + 11), year)
+    yearly = yearly.withColumn("_targets", targets).drop("period")
+
+    weights = {f"_in_{n}": F.expr(f"{FREQUENCY} * getbit(_targets, {n})") for n in range(12)}
+    ranks, monthly = Ranks(value), [Ranks(value, weight) for weight in weights]
+    totals = {name: total for month in monthly for name, total in month.totals().items()}
+    of_period = {
+        ranks.through: _by_month([month.through for month in monthly]),
+        ranks.size: _by_month([month.size for month in monthly]),
+    }
+    results = [ranks.quantile(fraction).alias(name) for name, fraction in fractions.items()]
 
-    def summarise_months(rows: DataFrame, scan: Scan) -> DataFrame:
-        return summarise(rows.withColumn("period", F.explode(targets)), scan).drop("_year")
+    def summarise(rows: DataFrame, scan: Scan) -> DataFrame:
+        if only is not None:
+            rows = _narrow_targets(rows, only, keys)
+        ranked = scan(rows.withColumns(weights), series, [value], totals)
+        windows = spread_to_months(ranked, "_year", "_targets").withColumns(of_period)
+        figures = *results, F.max(ranks.size).alias(size), *also
+        return windows.groupBy(*series, "period").agg(*figures).drop("_year")
 
-    copies = min(12, max(months, 11) if year_to_date else months)
-    return per_series(yearly, [*keys, "_year"], summarise_months, counted_by=value, fan_out=copies)
+    return per_series(yearly, series, summarise, counted_by=value, fan_out=_YEAR_WIDTH)
 
 
 def median_and_deviation(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -253,6 +266,21 @@ def leave_one_out_medians(
     return per_series(counts, keys, summarise, counted_by=value, sorts=4)
 
 
+def _by_month(columns: Sequence[str]) -> Column:
+    """Of twelve columns, January first, the one for the month of a row's ``period``."""
+    cases = " ".join(f"WHEN {month} THEN {name}" for month, name in enumerate(columns))
+    return F.expr(f"CASE period - _year * 12 {cases} END")
+
+
+def _narrow_targets(rows: DataFrame, only: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep in ``_targets`` the months that ``only`` lists, by a join with one row for a year."""
+    period = F.col("period")
+    years = only.groupBy(*keys, year_of(period).alias("_year"))
+    wanted = years.agg(F.bit_or(month_bit(period)).alias("_wanted"))
+    joined = rows.join(wanted.hint("shuffle_hash"), [*keys, "_year"])
+    return joined.withColumn("_targets", F.expr("_targets & _wanted")).where("_targets != 0")
+
+
 def _summariser(
     keys: Sequence[str],
     value: str,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.months import year_and_month
 from pricepanel.operators.frequencies import FREQUENCY, value_frequencies
-from pricepanel.operators.lookups import all_present, only_keys_of
+from pricepanel.operators.lookups import all_present, is_broadcastable, only_keys_of
 from pricepanel.operators.panel import Axis, spread_to_later_months
 from pricepanel.operators.quantiles import trailing_quantiles
 from pricepanel.plans.reports.market_median import LOOKBACK_MONTHS, market_amounts
@@ -101,22 +101,18 @@ class IncrementalMedians:
         """Replace the medians of these product-months, from only the months in their windows."""
         due, months = self.medians.locate(due)
         earlier = self.counts.current(_shifted(months, -_LONGEST_WINDOW, -1))
-        window = F.sequence(F.col("period") - _LONGEST_WINDOW, F.col("period") - 1)
-        in_windows = only_keys_of(due.withColumn("period", F.explode(window)), PRODUCT_MONTH)
-        prices = earlier.where(F.col(FREQUENCY) > 0).transform(in_windows)
-        last_received = [F.max("last_received_at").alias("last_received_at")]
         medians = trailing_quantiles(
-            value_frequencies(prices, PRODUCT_MONTH, "amount", FREQUENCY, last_received),
+            _narrowed(earlier.where(F.col(FREQUENCY) > 0), due),
             ["product_id"],
             "amount",
             {"median_amount": 0.5},
             LOOKBACK_MONTHS,
             year_to_date=True,
             size="price_count",
-            also=last_received,
-            only=months,
+            also=[F.max("last_received_at").alias("last_received_at")],
+            only=due,
         )
-        self.medians.merge(medians.join(due, PRODUCT_MONTH, "left_semi"), due, months)
+        self.medians.merge(medians, due, months)
 
 
 def trailing_median_incremental_refresh(
@@ -146,6 +142,13 @@ def _count(rows: DataFrame, outlets: DataFrame) -> DataFrame:
     return value_frequencies(market_amounts(rows, outlets), cell, "amount", also=[last_received])
 
 
+def _narrowed(counts: DataFrame, touched: DataFrame) -> DataFrame:
+    """Drop early the counts of products that a small load leaves alone, which needs no shuffle."""
+    if not is_broadcastable(touched):
+        return counts
+    return counts.transform(only_keys_of(touched, ["product_id"]))
+
+
 def _shifted(months: Axis, first: int, last: int) -> set[int]:
     """The months from ``first`` to ``last`` after one of the given ones."""
     return {month + by for month in months if month is not None for by in range(first, last + 1)}
