@@ -1,12 +1,12 @@
 """Trailing market medians, kept current without counting old observations again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricepanel.functions.months import year_and_month
+from pricepanel.functions.months import month_bit, month_bits, year_and_month, year_of
 from pricepanel.operators.frequencies import FREQUENCY, value_frequencies
 from pricepanel.operators.lookups import all_present, is_broadcastable, only_keys_of
-from pricepanel.operators.panel import Axis, spread_to_later_months
+from pricepanel.operators.panel import Axis, lookback_reach, spread_to_months
 from pricepanel.operators.quantiles import trailing_quantiles
 from pricepanel.plans.reports.market_median import LOOKBACK_MONTHS, market_amounts
 from pricepanel.plans.shared.observations import PRODUCT_MONTH
@@ -87,15 +87,30 @@ class IncrementalMedians:
         self.market.replace(settled)
 
     def _due(self, new: DataFrame, months: Axis, load: int) -> DataFrame:
-        """The product-months that a load is the first to see, or whose window it adds to."""
+        """The product-months that a load is the first to see, or whose window it adds to.
+
+        The stored counts include the load's own. One pass reduces them to a row per product and
+        year, whose sets of months are bits; those beyond December belong to the next year.
+        """
         stored = self.counts.current(_shifted(months, 0, _LONGEST_WINDOW))
-        of_products = stored.transform(only_keys_of(new, ["product_id"]))
-        seen = of_products.groupBy(PRODUCT_MONTH).agg((F.min("load") == load).alias("first_seen"))
-        new_prices = new.where(F.col(FREQUENCY) > 0).select(PRODUCT_MONTH).distinct()
-        grown = spread_to_later_months(new_prices, LOOKBACK_MONTHS, year_to_date=True)
-        grown = grown.distinct().withColumn("grown", F.lit(True))
-        due = seen.join(grown, PRODUCT_MONTH, "left").where("first_seen OR grown")
-        return due.select(PRODUCT_MONTH)
+        stored = _narrowed(stored.where(all_present("product_id")), new)
+        period, is_new = F.col("period"), F.col("load") == load
+        reach = month_bits(*lookback_reach(LOOKBACK_MONTHS, year_to_date=True), year_of(period))
+
+        def months_where(condition: Column, bits: Column) -> Column:
+            return F.bit_or(F.when(condition, bits).otherwise(0))
+
+        years = stored.groupBy("product_id", year_of(period).alias("year")).agg(
+            F.bit_or(month_bit(period)).alias("seen"),
+            months_where(is_new, month_bit(period)).alias("seen_now"),
+            months_where(F.col("load") < load, month_bit(period)).alias("seen_before"),
+            months_where(is_new & (F.col(FREQUENCY) > 0), reach).alias("grown"),
+        )
+        year_before = Window.partitionBy("product_id").orderBy("year").rangeBetween(-1, -1)
+        carried = F.shiftright(F.zeroifnull(F.max("grown").over(year_before)), 12)
+        is_due = F.expr("(seen_now & ~seen_before) | (seen & (grown | carried))")
+        due = years.withColumn("carried", carried).withColumn("due", is_due)
+        return spread_to_months(due, "year", "due").select(PRODUCT_MONTH)
 
     def _revise(self, due: DataFrame) -> None:
         """Replace the medians of these product-months, from only the months in their windows."""

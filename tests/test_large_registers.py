@@ -4,6 +4,7 @@ import pytest
 
 from pricepanel.jobs import JOBS, equivalent_sql
 from pricepanel.operators import skew
+from pricepanel.plans.loads.incremental_medians import IncrementalMedians
 from tests.support import assert_same_rows, run_sql, written_plans
 
 _BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -36,3 +37,15 @@ def test_the_history_sorts_no_observations_by_outlet(plans_of):
     assert _steps(plans["counts"], "Join", "outlet_id")
     assert not _steps(plans["counts"], "Sort [", "outlet_id")
     assert not _steps(plans["market_medians"], "Exchange hashpartitioning", "period")
+
+
+def test_the_medians_that_a_load_affects_are_found_in_one_pass(plans_of, monkeypatch):
+    revise, plans = IncrementalMedians._revise, []
+
+    def note_and_revise(medians, due):
+        plans.append(due._jdf.queryExecution().executedPlan().toString())
+        revise(medians, due)
+
+    monkeypatch.setattr(IncrementalMedians, "_revise", note_and_revise)
+    plans_of("trailing_median_incremental_refresh")
+    assert max(len(_steps(plan, "FileScan")) for plan in plans) == 1
