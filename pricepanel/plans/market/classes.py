@@ -7,7 +7,7 @@ from pricepanel.functions.labels import compact_key
 from pricepanel.functions.months import year_and_month
 from pricepanel.functions.pricing import ratio
 from pricepanel.operators.frequencies import FREQUENCY, value_frequencies
-from pricepanel.operators.lookups import join_lookup
+from pricepanel.operators.lookups import hashed, join_lookup
 from pricepanel.operators.quantiles import group_median, weighted_median
 from pricepanel.operators.running import (
     Reach,
@@ -93,13 +93,12 @@ def chained_price_index(spark: SparkSession, source: Source) -> DataFrame:
     )
     plausible = F.expr("2 * price >= old_price AND price <= 2 * old_price")
     change = F.when(plausible, F.log(ratio("price", "old_price")))
-    per_product = steps.groupBy("product_id", "period", "since").agg(
-        F.count(change).alias("items"), F.sum(change).alias("change")
-    )
+    # A product's items lie in all tasks, so sums by product would hold nearly a row for each step.
+    changes = steps.select("product_id", "period", "since", change.alias("change"))
     per_class = (
-        join_lookup(per_product, classes, ["product_id"], "inner")
+        join_lookup(changes, hashed(classes), ["product_id"], "inner")
         .groupBy("atc1", "period", "since")
-        .agg(F.sum("items").alias("items"), F.sum("change").alias("change"))
+        .agg(F.count("change").alias("items"), F.sum("change").alias("change"))
     )
 
     class_history = Window.partitionBy("atc1").orderBy("period")

@@ -49,3 +49,10 @@ def test_the_medians_that_a_load_affects_are_found_in_one_pass(plans_of, monkeyp
     monkeypatch.setattr(IncrementalMedians, "_revise", note_and_revise)
     plans_of("trailing_median_incremental_refresh")
     assert max(len(_steps(plan, "FileScan")) for plan in plans) == 1
+
+
+def test_the_price_index_holds_sums_by_class_only(plans_of):
+    plan = plans_of("chained_price_index")["result"]
+    assert _steps(plan, "Aggregate", "atc1", "since")
+    assert not _steps(plan, "Aggregate", "product_id", "since")
+    assert not _steps(plan, "SortMergeJoin")
