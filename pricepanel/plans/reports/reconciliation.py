@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.months import period_from, year_and_month
-from pricepanel.operators.frequencies import FREQUENCY, value_frequencies
+from pricepanel.operators.frequencies import FREQUENCY
 from pricepanel.operators.lookups import join_lookup
+from pricepanel.operators.ordering import sort_rows
 from pricepanel.operators.panel import densify_panel, stage_with_months
 from pricepanel.plans.reports.evolution import EVOLUTION_INPUTS, Evolution
 from pricepanel.plans.reports.picks import (
@@ -70,22 +71,25 @@ def evolution_in_stages(tables: Mapping[str, DataFrame], stages: Stages) -> Data
     stages.keep("months", observed.select(*year_and_month()).distinct())
 
     rows = competitor_observations(*[tables[name] for name in PICK_INPUTS])
-    counts = value_frequencies(rows, [*SERIES, "period"], "amount", "copies")
-    by_subfamily = stages.keep("subfamily_prices", ranked_prices(counts, SERIES))
+    counts = ranked_prices(rows, SERIES, "copies", drawn_from=with_period(tables["price_obs"]))
+    by_subfamily = stages.keep("subfamily_prices", counts)
     family, classified = SERIES[:-1], _with_period(by_subfamily.where("family IS NOT NULL"))
-    pooled = value_frequencies(classified, [*family, "period"], "amount", FREQUENCY)
-    by_family = stages.keep("family_prices", ranked_prices(pooled, family))
+    by_family = stages.keep("family_prices", ranked_prices(classified, family, FREQUENCY))
 
     ranked = by_subfamily.unionByName(by_family.withColumn("subfamily", whole_family_label()))
     winners = join_lookup(ranked.where("price_rank = 1"), tables["products"], ["product_id"])
     shown = ["product_id", "gtin", *GROUP, "amount", "year", "month"]
     picks = stages.keep("picks", winners.select(shown).distinct())
     series = stages.keep("series", picks.select(SERIES).distinct())
-    panel = stages.keep("panel", densify_panel(series, months).select(*SERIES, *year_and_month()))
+    # With a product's series side by side, its months are read off the panel before any shuffle.
+    dense = densify_panel(sort_rows(series, SERIES), months)
+    panel = stages.keep("panel", dense.select(*SERIES, *year_and_month()))
 
     evolution = Evolution(tables)
-    linked = evolution.with_partner_items(_with_period(panel))
-    return evolution.report(evolution.with_prices_and_flags(linked, _with_period(picks)))
+    linked = evolution.with_partner_items(series)
+    product_months = _with_period(panel).select(PRODUCT_MONTH).distinct()
+    unfilled = evolution.with_prices_and_flags(linked, product_months, _with_period(picks))
+    return evolution.report(unfilled)
 
 
 def _with_period(stage: DataFrame) -> DataFrame:

@@ -56,3 +56,9 @@ def test_the_price_index_holds_sums_by_class_only(plans_of):
     assert _steps(plan, "Aggregate", "atc1", "since")
     assert not _steps(plan, "Aggregate", "product_id", "since")
     assert not _steps(plan, "SortMergeJoin")
+
+
+def test_the_reconciliation_shuffles_neither_its_counts_again_nor_its_panel(plans_of):
+    plans = plans_of("evolution_stage_reconciliation")
+    assert len(_steps(plans["family_prices"], "Exchange")) == 1
+    assert not _steps(plans["evolution_rows"], "Exchange hashpartitioning", "subfamily", "period")
