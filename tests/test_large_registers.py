@@ -5,7 +5,7 @@ import pytest
 from pricepanel.jobs import JOBS, equivalent_sql
 from pricepanel.operators import skew
 from pricepanel.plans.loads.incremental_medians import IncrementalMedians
-from tests.support import assert_same_rows, run_sql, written_plans
+from tests.support import assert_same_rows, assert_stored_in_order, run_sql, written_plans
 
 _BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -62,3 +62,10 @@ def test_the_reconciliation_shuffles_neither_its_counts_again_nor_its_panel(plan
     plans = plans_of("evolution_stage_reconciliation")
     assert len(_steps(plans["family_prices"], "Exchange")) == 1
     assert not _steps(plans["evolution_rows"], "Exchange hashpartitioning", "subfamily", "period")
+
+
+def test_the_finished_evolution_is_sorted_only_in_ranges_of_a_fixed_size(plans_of, spark, messy):
+    plan = plans_of("price_evolution")["version=1"]
+    assert _steps(plan, "Exchange rangepartitioning", "series_row", "REPARTITION_BY_NUM")
+    assert not _steps(plan, "SortMergeJoin", "desc_rank")
+    assert_stored_in_order(JOBS["price_evolution"](spark, messy), "id")
