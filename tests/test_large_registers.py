@@ -69,3 +69,10 @@ def test_the_finished_evolution_is_sorted_only_in_ranges_of_a_fixed_size(plans_o
     assert _steps(plan, "Exchange rangepartitioning", "series_row", "REPARTITION_BY_NUM")
     assert not _steps(plan, "SortMergeJoin", "desc_rank")
     assert_stored_in_order(JOBS["price_evolution"](spark, messy), "id")
+
+
+def test_the_unfilled_evolution_sorts_no_observations_and_checks_only_its_series(plans_of):
+    plans = plans_of("price_evolution_staleness")
+    assert _steps(plans["group_picks"], "Join", "outlet_id")
+    assert not _steps(plans["group_picks"], "Sort [", "outlet_id")
+    assert not _steps(plans["evolution_rows"], "LeftSemi")
