@@ -195,6 +195,11 @@ def in_one_shuffle(
     )
 
 
+def join_in_shares(rows: DataFrame, lookup: DataFrame, keys: Columns) -> DataFrame:
+    """Left-join a large ``lookup`` with unique, non-null keys, in tasks of a fixed size."""
+    return per_series(rows, keys, lambda part, _: part, attach=lookup)
+
+
 def running_totals(
     rows: DataFrame, keys: Columns, order: Columns, totals: Totals, ties: Ties = Ties.FEW
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pricepanel.functions.pricing import ratio
 from pricepanel.operators.frequencies import FREQUENCY
 from pricepanel.operators.lookups import all_present, join_lookup
 from pricepanel.operators.quantiles import group_median, median_and_deviation
+from pricepanel.operators.running import join_in_shares
 from pricepanel.plans.shared.observations import (
     PRODUCT_MONTH,
     REPORT_COLUMNS,
@@ -88,7 +89,7 @@ def price_outliers(spark: SparkSession, source: Source) -> DataFrame:
     amount, median = F.col("amount"), F.col("median")
     far = F.abs(amount - median) > OUTLIER_DEVIATIONS * F.col("deviation")
     extreme = (amount > OUTLIER_FACTOR * median) | (OUTLIER_FACTOR * amount < median)
-    rows = join_lookup(priced(observations), judged, PRODUCT_MONTH, "inner")
+    rows = join_in_shares(priced(observations), judged, PRODUCT_MONTH)
     return rows.where(extreme & far).select(
         *REPORT_COLUMNS,
         median.cast("double").alias("month_median"),

@@ -76,3 +76,9 @@ def test_the_unfilled_evolution_sorts_no_observations_and_checks_only_its_series
     assert _steps(plans["group_picks"], "Join", "outlet_id")
     assert not _steps(plans["group_picks"], "Sort [", "outlet_id")
     assert not _steps(plans["evolution_rows"], "LeftSemi")
+
+
+def test_observations_meet_their_medians_in_shares_of_a_fixed_size(plans_of):
+    plan = plans_of("price_outliers")["result"]
+    assert _steps(plan, "Exchange hashpartitioning(product_id", "period", "REPARTITION_BY_NUM")
+    assert len(_steps(plan, "Exchange")) == 2
