@@ -120,7 +120,7 @@ class PartitionedTable:
         """
         stored = self.current(touched)
         kept = join_lookup(stored, replaced, replaced.columns, "left_anti", match_nulls=True)
-        self._rewrite(kept.union(with_schema(rows, self.schema)), touched)
+        self.rewrite(kept.union(with_schema(rows, self.schema)), touched)
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions in which ``change`` alters a row.
@@ -130,7 +130,7 @@ class PartitionedTable:
         values = F.struct(*self.schema.names)
         tried = change(self.current().withColumn("_before", values))
         touched = self.partitions_of(tried.where(~values.eqNullSafe(F.col("_before"))))
-        self._rewrite(change(self.current(touched)), touched)
+        self.rewrite(change(self.current(touched)), touched)
 
     def mirror(self, rows: DataFrame, compared: Sequence[str]) -> None:
         """Take from ``rows`` every partition that differs from the stored one in ``compared``."""
@@ -138,7 +138,7 @@ class PartitionedTable:
         sides = (side.groupBy(self._value.alias("_value")) for side in (rows, self.current()))
         given, stored = (set(side.agg(*figures).collect()) for side in sides)
         touched = {value for value, *_ in given ^ stored}
-        self._rewrite(self._placed(rows).where(one_of(self.partition, touched)), touched)
+        self.rewrite(self._placed(rows).where(one_of(self.partition, touched)), touched)
 
     def append_missing(
         self, rows: DataFrame, among: Column | None = None, in_ranges: bool = False
@@ -166,20 +166,7 @@ class PartitionedTable:
             added.write.parquet(self.folder.path, "append", self.partition)
         return rows, touched
 
-    def _stored(self) -> DataFrame:
-        return read_folder(self.spark, self.folder.path, self._stored_schema)
-
-    def _folder_name(self, value: int | None) -> str:
-        return f"{self.partition}={_NULL_PARTITION if value is None else value}"
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return with_schema(rows, self.schema).withColumn(self.partition, self._value)
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """The rows by partition; adaptive execution splits a large one over several tasks."""
-        return self._placed(rows).hint("rebalance", self.partition)
-
-    def _rewrite(self, rows: DataFrame, touched: Partitions) -> None:
+    def rewrite(self, rows: DataFrame, touched: Partitions) -> None:
         """Make ``rows`` the whole content of the ``touched`` partitions."""
         if not touched:
             return
@@ -195,6 +182,19 @@ class PartitionedTable:
             self._overwrite_from_pending().move_to(draft.path)
         _log.info("rewrote %d partitions of %s", len(touched), self.folder.path)
 
+    def _stored(self) -> DataFrame:
+        return read_folder(self.spark, self.folder.path, self._stored_schema)
+
+    def _folder_name(self, value: int | None) -> str:
+        return f"{self.partition}={_NULL_PARTITION if value is None else value}"
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return with_schema(rows, self.schema).withColumn(self.partition, self._value)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows by partition; adaptive execution splits a large one over several tasks."""
+        return self._placed(rows).hint("rebalance", self.partition)
+
     def _overwrite_from_pending(self) -> Folder:
         """Apply the staged rows, which may be done any number of times, and return their folder."""
         pending = Folder(self.spark, f"{self.folder.path}/{_PENDING}")

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from pricepanel.functions.months import period_of
 from pricepanel.operators.lookups import join_lookup, only_keys_of
 from pricepanel.operators.numbering import top_per_group
-from pricepanel.operators.running import Reach, Running, Ties, running_totals
+from pricepanel.operators.running import Reach, Running, Ties, row_position, running_totals
 from pricepanel.plans.shared.observations import ITEM, latest_reports, priced_at_outlets
 from pricepanel.plans.shared.outlets import outlet_departments
 from pricepanel.sources.inputs import Source
 from pricepanel.sources.loads import DEFAULT_LOADS, Delivery
 from pricepanel.sources.partitions import PartitionedTable, hash_bucket
 from pricepanel.sources.schemas import MONEY, TIME, schema_ddl
+from pricepanel.sources.staging import stage_result
 from pricepanel.streaming.job import StreamingJob
 
 CHEAPEST_SHOWN = 3
@@ -67,6 +68,7 @@ class PriceJumpAlerts(StreamingJob):
 
     That is always the first to arrive among the reports with the latest observation time so far,
     so a running maximum in order of arrival finds it, and no loop over the reports is needed.
+    One such pass over a batch and the buckets that it touches gives both alerts and new prices.
     """
 
     name = "price_jump_alerts"
@@ -79,10 +81,10 @@ class PriceJumpAlerts(StreamingJob):
         self.accepted = PartitionedTable(spark, f"{output}/last_accepted", report, *by_item)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new, buckets = self.accepted.locate(priced_at_outlets(batch).drop("period"))
-        remembered = self.accepted.current(buckets).transform(only_keys_of(new, ITEM))
-        reports = new.withColumn("is_new", F.lit(True))
-        reports = reports.unionByName(remembered.withColumn("is_new", F.lit(False)))
+        new = priced_at_outlets(batch).drop("period")
+        buckets = self.accepted.partitions_of(new)
+        remembered = self.accepted.current(buckets).withColumn("is_new", F.lit(False))
+        reports = remembered.unionByName(new.withColumn("is_new", F.lit(True)))
         # Larger for a later observation; among equal ones, larger for the first to arrive.
         standing = F.struct(
             "observed_at",
@@ -94,12 +96,21 @@ class PriceJumpAlerts(StreamingJob):
         )
 
         arrival = ["is_new", "received_at", "observed_at", "amount"]
-        previous = {"previous": Running("max", standing, Reach.BEFORE)}
-        jumps = running_totals(reports, ITEM, arrival, previous, Ties.MANY).where(
+        totals = {
+            "previous": Running("max", standing, Reach.BEFORE),
+            "position": row_position(),
+            "reports": Running("sum", F.lit(1), Reach.WHOLE),
+        }
+        is_jump = F.expr(
             "observed_at > previous.observed_at "
             "AND (amount > 1.25 * previous.amount OR amount < 0.75 * previous.amount)"
         )
-        alerts = jumps.select(
+        last = F.when(F.col("position") == F.col("reports"), F.greatest("previous", standing))
+        judged = running_totals(reports, ITEM, arrival, totals, Ties.MANY).select(
+            *new.columns, "previous", is_jump.alias("is_jump"), last.alias("last")
+        )
+        outcome = stage_result(judged.where("is_jump OR last IS NOT NULL"), "judged_reports")
+        alerts = outcome.where("is_jump").select(
             *ITEM,
             "observed_at",
             "received_at",
@@ -109,9 +120,9 @@ class PriceJumpAlerts(StreamingJob):
         )
         # Alerts go first: until all of them are stored, a repeated batch must find the old prices.
         self.alerts.append_missing(alerts)
-        last = reports.groupBy(ITEM).agg(F.max(standing).alias("last"))
-        accepted = last.select(*ITEM, "last.amount", "last.observed_at", "last.received_at")
-        self.accepted.merge(accepted, new.select(ITEM).distinct(), buckets)
+        latest = outcome.where("last IS NOT NULL")
+        accepted = latest.select(*ITEM, "last.amount", "last.observed_at", "last.received_at")
+        self.accepted.rewrite(accepted, buckets)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

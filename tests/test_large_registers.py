@@ -82,3 +82,9 @@ def test_observations_meet_their_medians_in_shares_of_a_fixed_size(plans_of):
     plan = plans_of("price_outliers")["result"]
     assert _steps(plan, "Exchange hashpartitioning(product_id", "period", "REPARTITION_BY_NUM")
     assert len(_steps(plan, "Exchange")) == 2
+
+
+def test_one_pass_gives_a_batch_its_alerts_and_its_last_prices(plans_of):
+    plans = plans_of("stream_price_jump_alerts")
+    assert not _steps(plans["rows"], "Join") and not _steps(plans["rows"], "Aggregate")
+    assert len(_steps(plans["judged_reports"], "Exchange")) == 1
