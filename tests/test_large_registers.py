@@ -88,3 +88,9 @@ def test_one_pass_gives_a_batch_its_alerts_and_its_last_prices(plans_of):
     plans = plans_of("stream_price_jump_alerts")
     assert not _steps(plans["rows"], "Join") and not _steps(plans["rows"], "Aggregate")
     assert len(_steps(plans["judged_reports"], "Exchange")) == 1
+
+
+def test_the_corrected_history_is_joined_and_filled_in_shares_of_a_fixed_size(plans_of):
+    plan = plans_of("price_history_corrected")["version=1"]
+    assert _steps(plan, "Exchange hashpartitioning(product_id", "list_code", "REPARTITION_BY_NUM")
+    assert not _steps(plan, "FullOuter")
